@@ -1,0 +1,89 @@
+"""Questions about courses and students that go beyond the report page."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from rollbook.enrolment import DIM_COURSE, FACT, KEY, LANDING, STUDENT_TRAITS
+from rollbook.functions.metrics import DELAYED, IN_PROGRESS, ON_TIME
+from rollbook.operators.breakdown import by_each_attribute, lowest_split_path
+from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.operators.ranking import rank_groups, top_per_group
+from rollbook.plans.layers import columns_through, read_star, with_timeliness
+from rollbook.plans.report import AVERAGE_COMPLETION_DAYS, AVERAGES, HEADLINE_MEASURES, TIMED_ENROLMENTS, student_star
+from rollbook.sources.lakehouse import Lakehouse
+
+
+def completion_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many enrolments are on time, delayed or in progress, straight from all landed rows taken as one extract."""
+    extract = Lakehouse(spark, tables_dir).read(LANDING).drop("processing_date")
+    silver = with_timeliness(dedupe_by_key(columns_through(extract, "completion_date"), KEY))
+    counts = silver.groupBy("course_completion_rate").agg(F.count("*").alias("enrolments"))
+    return rank_groups(counts, [F.asc("course_completion_rate")])
+
+
+def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact with its student's and its course's attributes, null where a dimension lacks the id."""
+    return read_star(Lakehouse(spark, tables_dir)).joined()
+
+
+def course_measures(facts: DataFrame) -> DataFrame:
+    """The students and averages of each course. It has one fact per student, so no distinct count is needed."""
+    averages = [F.avg(average.column).alias(average.name) for average in AVERAGES]
+    return facts.groupBy("course_id").agg(F.count("*").alias("total_students"), *averages)
+
+
+def measures_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The students and averages of each course that has facts, ranked by average score."""
+    star = read_star(Lakehouse(spark, tables_dir), [DIM_COURSE])
+    courses = course_measures(star.fact)
+    named = star.attach(courses, DIM_COURSE.key).select(*DIM_COURSE.columns, *courses.drop("course_id").columns)
+    return rank_groups(named, [F.round("average_score", 6).desc(), F.asc("course_id")])
+
+
+def measures_by_student_attribute(
+    spark: SparkSession, tables_dir: str, attributes: Sequence[str] = STUDENT_TRAITS
+) -> DataFrame:
+    """The five headline measures for each value of each student attribute."""
+    return by_each_attribute(student_star(spark, tables_dir), HEADLINE_MEASURES, attributes)
+
+
+def fact_totals(spark: SparkSession, tables_dir: str, by: Sequence[str] = ("student_id",)) -> DataFrame:
+    """The number of facts and the sum of every numeric fact column, per student unless grouped otherwise."""
+    numeric = [field.name for field in FACT.schema if isinstance(field.dataType, NumericType)]
+    groups = Lakehouse(spark, tables_dir).read(FACT).groupBy(*by)
+    return groups.agg(F.count("*").alias("enrolments"), *(F.sum(name).alias(f"sum_{name}") for name in numeric))
+
+
+def cohort_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timeliness and average results of those who enrolled in each course in each month."""
+    category = F.col("course_completion_rate")
+    on_time, delayed = F.count_if(category == ON_TIME), F.count_if(category == DELAYED)
+    facts = Lakehouse(spark, tables_dir).read(FACT)
+    return facts.groupBy("course_id", F.trunc("enrollment_date", "month").alias("cohort_month")).agg(
+        F.count("*").alias("enrolments"),
+        on_time.alias("on_time"),
+        delayed.alias("delayed"),
+        F.count_if(category == IN_PROGRESS).alias("in_progress"),
+        F.try_divide(on_time, on_time + delayed).alias("on_time_share"),
+        F.avg("completion_time_days").alias("average_completion_days"),
+        F.avg("performance_score").alias("average_score"),
+    )
+
+
+def top_students_per_course(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` best scores of each course. Names are looked up only for those."""
+    star = read_star(Lakehouse(spark, tables_dir))
+    best = top_per_group(star.fact, ["course_id"], [F.desc("performance_score"), F.asc("student_id")], k)
+    named = star.attach(best, star.dimensions)
+    return named.select("course_id", "student_id", "course_name", "name", "performance_score", "sort_rank")
+
+
+def greedy_split_path(
+    spark: SparkSession, tables_dir: str, candidates: Sequence[str] = STUDENT_TRAITS, min_enrolments: int = 30
+) -> DataFrame:
+    """Narrow down, one attribute at a time, to the group of students that completes its courses fastest."""
+    star = student_star(spark, tables_dir)
+    return lowest_split_path(star, AVERAGE_COMPLETION_DAYS, TIMED_ENROLMENTS, candidates, min_enrolments)

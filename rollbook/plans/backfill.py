@@ -1,0 +1,136 @@
+"""Loading many days at once.
+
+The tables end exactly as if the daily load had run for each day in date order, but each table is merged once per
+pass instead of once per day: a pass works out every day's versions together and upserts the last one of each key.
+A pass is published as a whole, so after a stop the job continues with the first unfinished pass.
+"""
+
+import logging
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from rollbook.enrolment import (
+    BRONZE,
+    DIM_COURSE,
+    DIM_STUDENT,
+    FACT,
+    GOLD_TABLES,
+    KEY,
+    LOADED_TABLES,
+    SILVER,
+    STANDARD_RULES,
+    CleaningRules,
+)
+from rollbook.operators.frames import union_all
+from rollbook.operators.merge import rows_seen_on_their_day
+from rollbook.plans.layers import clean, daily_choices, days_in, dimension_rows, latest_versions, rows_of_days
+from rollbook.plans.progress import Run, notes_for_days
+from rollbook.session import side_by_side
+from rollbook.sources.lakehouse import Lakehouse, Staged
+from rollbook.sources.scratch import Scratch
+from rollbook.table_spec import TableSpec
+
+log = logging.getLogger(__name__)
+
+DAYS_PER_PASS = 31
+
+# By table name, the days of a pass that the table does not have yet.
+DaysDue = Mapping[str, Sequence[date]]
+
+
+def backfill(
+    lake: Lakehouse,
+    landed: DataFrame,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    rules: CleaningRules = STANDARD_RULES,
+    days_per_pass: int = DAYS_PER_PASS,
+) -> list[date]:
+    """Load the landed days from ``first_day`` to ``last_day`` into all five tables, and return those it loaded.
+
+    Days without rows and days that are already loaded are skipped.
+    """
+
+    def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
+        with Scratch(lake.spark, "choices") as scratch:
+            choices = scratch.materialise(daily_choices(rows_of_days(landed, days)))
+            return stage_choices(lake, choices, rules, days, due)
+
+    landed_days = [day for day in days_in(landed) if first_day <= day <= last_day]
+    return _run_passes(lake, LOADED_TABLES, landed_days, days_per_pass, stage_pass)
+
+
+def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
+    """Move every day that is waiting in Bronze or Silver on to Gold, as after an outage, and return those days."""
+
+    def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
+        return _stage_from_bronze(lake, _stored_choices(lake, days), rules, days, due)
+
+    stored_dates = union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER))
+    return _run_passes(lake, (SILVER, *GOLD_TABLES), days_in(stored_dates), days_per_pass, stage_pass)
+
+
+def stage_choices(
+    lake: Lakehouse, choices: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
+) -> list[Staged]:
+    """Stage one merge for each of the five tables from the daily choices of ``days``."""
+    into_bronze = rows_of_days(latest_versions(choices), due[BRONZE.name])
+    out_of_bronze = _seen_by_next_stage(_stored_choices(lake, days), choices)
+    bronze, later_tables = side_by_side(
+        lake.spark,
+        [
+            partial(lake.stage_upsert, BRONZE, into_bronze),
+            partial(_stage_from_bronze, lake, out_of_bronze, rules, days, due),
+        ],
+    )
+    return [bronze, *later_tables]
+
+
+def _stage_from_bronze(
+    lake: Lakehouse, bronze: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
+) -> list[Staged]:
+    with Scratch(lake.spark, "cleaned") as scratch:
+        cleaned = scratch.materialise(clean(bronze, rules))
+        silver = _seen_by_next_stage(rows_of_days(lake.read_or_empty(SILVER), days), cleaned)
+        last_versions = [
+            (SILVER, latest_versions(cleaned)),
+            (DIM_STUDENT, dimension_rows(silver, DIM_STUDENT)),
+            (DIM_COURSE, dimension_rows(silver, DIM_COURSE)),
+            (FACT, latest_versions(silver.select(*FACT.columns))),
+        ]
+        merges = [
+            partial(lake.stage_upsert, table, rows_of_days(rows, due[table.name])) for table, rows in last_versions
+        ]
+        return side_by_side(lake.spark, merges)
+
+
+def _stored_choices(lake: Lakehouse, days: Sequence[date]) -> DataFrame:
+    return daily_choices(rows_of_days(lake.read_or_empty(BRONZE), days))
+
+
+def _seen_by_next_stage(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return rows_seen_on_their_day(stored, incoming, KEY, "processing_date")
+
+
+def _run_passes(
+    lake: Lakehouse,
+    tables: Sequence[TableSpec],
+    days: Sequence[date],
+    days_per_pass: int,
+    stage_pass: Callable[[Sequence[date], DaysDue], list[Staged]],
+) -> list[date]:
+    unfinished = [day for day in days if not all(Run(day).has_reached(lake, table) for table in tables)]
+    for start in range(0, len(unfinished), days_per_pass):
+        this_pass = unfinished[start : start + days_per_pass]
+        due = {table.name: [day for day in this_pass if not Run(day).has_reached(lake, table)] for table in tables}
+        # When a gap is filled, the days after it are read too, so that an old version never replaces theirs.
+        finished_later = [day for day in days if day > this_pass[0] and day not in unfinished]
+        merges = stage_pass([*this_pass, *finished_later], due)
+        lake.publish(*merges, progress=ChainMap(*(notes_for_days(table, due[table.name]) for table in tables)))
+        for staged in merges:
+            log.info("%s to %s: merged into %s: %s", this_pass[0], this_pass[-1], staged.table.name, staged.metrics)
+    return unfinished

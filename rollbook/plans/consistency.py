@@ -1,0 +1,87 @@
+"""Checks that the layers agree with each other."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT, KEY, LANDING, SILVER
+from rollbook.functions.compare import differing_fields
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.frames import union_all
+from rollbook.operators.quality import attribute_conflicts
+from rollbook.plans.layers import columns_through, daily_choices, read_star, rejection_reason
+from rollbook.sources.lakehouse import Lakehouse
+
+
+def silver_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrolments that only Silver or only the fact table has, or on whose values the two differ."""
+    lake = Lakehouse(spark, tables_dir)
+    compared = [name for name in FACT.attributes if name != "processing_date"]
+    silver, gold = (
+        lake.read(table).select(*KEY, F.struct(*compared).alias(side), F.col("processing_date").alias(f"{side}_date"))
+        for side, table in (("silver", SILVER), ("gold", FACT))
+    )
+    in_both = F.isnotnull("silver") & F.isnotnull("gold")
+    finding = F.when(in_both, "different").when(F.isnull("gold"), "missing_in_gold").otherwise("missing_in_silver")
+    return (
+        silver.join(gold, list(KEY), "full")
+        .where(~F.equal_null("silver", "gold"))
+        .select(
+            *KEY,
+            finding.alias("finding"),
+            F.when(in_both, differing_fields("silver", "gold", compared)).alias("differing_columns"),
+            "silver_date",
+            "gold_date",
+        )
+    )
+
+
+def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student and course ids that facts use but their dimension lacks, and those that no fact uses."""
+    star = read_star(Lakehouse(spark, tables_dir))
+    return union_all(
+        star.unmatched_ids(f"{entity}_id").select(
+            F.when(F.col("fact_rows") > 0, f"missing_{entity}").otherwise(f"unused_{entity}").alias("finding"),
+            F.col(f"{entity}_id").alias("entity_id"),
+            "fact_rows",
+        )
+        for entity in ("student", "course")
+    )
+
+
+def incremental_vs_rebuild_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrolments whose last delivery is invalid although an earlier one was valid.
+
+    Daily loads keep the earlier version in Silver, whereas a rebuild from Bronze drops the enrolment.
+    """
+    landed = drop_missing_required(Lakehouse(spark, tables_dir).read(LANDING), KEY)
+    choices = daily_choices(columns_through(landed, "completion_date"))
+    day = F.col("processing_date")
+    last_valid_day = F.max(F.when(F.isnull("reason"), day)).over(Window.partitionBy(*KEY))
+    return (
+        choices.select(*KEY, day, rejection_reason().alias("reason"))
+        .withColumn("kept_date", last_valid_day)
+        .where(day > F.col("kept_date"))
+        .groupBy(*KEY, "kept_date")
+        .agg(
+            F.max(day).alias("rejected_date"),
+            F.max_by("reason", day).alias("reason"),
+            F.count("*").alias("rejected_days"),
+        )
+    )
+
+
+def dimension_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where one day's Silver rows disagree about a student or a course, so that the dimension load discards a value."""
+    silver = Lakehouse(spark, tables_dir).read(SILVER)
+    return union_all(
+        attribute_conflicts(silver, ["processing_date", *dimension.key], dimension.attributes).select(
+            "processing_date",
+            F.lit(dimension.name).alias("table_name"),
+            F.col(dimension.key[0]).alias("entity_id"),
+            "attribute_name",
+            "source_rows",
+            "distinct_values",
+            "commonest_rows",
+        )
+        for dimension in (DIM_STUDENT, DIM_COURSE)
+    )

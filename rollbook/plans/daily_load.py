@@ -1,0 +1,149 @@
+"""The daily load: one day of deliveries through Bronze and Silver into the star schema.
+
+Stages hand over only through stored tables and record their progress as they publish, so a load that stopped
+anywhere is finished by starting it again with the same arguments.
+"""
+
+import logging
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import (
+    BRONZE,
+    EXTRACT_SCHEMA,
+    GOLD_TABLES,
+    LOADED_TABLES,
+    REQUIRED,
+    SILVER,
+    STANDARD_RULES,
+    CleaningRules,
+)
+from rollbook.functions.compare import any_null
+from rollbook.operators.merge import MergeMetrics
+from rollbook.plans.ingest import MIN_ROWS, land_new_extracts
+from rollbook.plans.layers import clean, columns_through, daily_choices, gold_rows, rows_of_days
+from rollbook.plans.progress import Run
+from rollbook.session import side_by_side
+from rollbook.sources.drop_folder import as_utc
+from rollbook.sources.lakehouse import Lakehouse, Staged
+from rollbook.sources.landing import LandingFolder
+from rollbook.table_spec import TableSpec
+
+log = logging.getLogger(__name__)
+
+# The metrics of each merge that a call carried out, by table name. Merges that were already finished are absent.
+LoadReport = dict[str, MergeMetrics]
+
+
+@dataclass(frozen=True)
+class Retry:
+    """How often a failed stage is tried again, and how long to wait before each try."""
+
+    times: int = 2
+    pause_seconds: float = 120
+
+
+STANDARD_RETRY = Retry()
+NO_RETRY = Retry(times=0)
+
+
+def run_daily_load(
+    lake: Lakehouse,
+    drop_dir: str,
+    landing_dir: str,
+    run_time: datetime,
+    rules: CleaningRules = STANDARD_RULES,
+    retry: Retry = STANDARD_RETRY,
+    min_rows: int = MIN_ROWS,
+) -> LoadReport:
+    """Land the day's new extracts and load that landing partition into all five tables.
+
+    Every stage takes its date from ``run_time``, so a load that runs past midnight stays on its day.
+    """
+    run_time = as_utc(run_time)
+    run = Run(run_time.date(), label=run_time.isoformat())
+    if not run.has_reached(lake, BRONZE):
+        land_new_extracts(lake.spark, drop_dir, landing_dir, run_time, min_rows)
+    landed = LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA).read([run.day])
+    return load_day(lake, landed, run, rules, retry)
+
+
+def load_day(
+    lake: Lakehouse,
+    landed: DataFrame,
+    run: Run,
+    rules: CleaningRules = STANDARD_RULES,
+    retry: Retry = STANDARD_RETRY,
+    stop_after: TableSpec = LOADED_TABLES[-1],
+) -> LoadReport:
+    """Take the run's day of ``landed`` through Bronze, Silver and Gold, or only as far as the table ``stop_after``.
+
+    Each stage starts once the one before it has succeeded.
+    """
+    tables = LOADED_TABLES[: LOADED_TABLES.index(stop_after) + 1]
+    report = _with_retry(partial(load_bronze, lake, landed, run), retry)
+    if SILVER in tables:
+        report |= _with_retry(partial(load_silver, lake, run, rules), retry)
+    return report | _with_retry(partial(load_gold, lake, run, [t for t in tables if t in GOLD_TABLES]), retry)
+
+
+def load_bronze(lake: Lakehouse, landed: DataFrame, run: Run) -> LoadReport:
+    """Upsert one row per enrolment from the run's day of ``landed`` into Bronze. Nothing is validated yet."""
+    if run.has_reached(lake, BRONZE):
+        return {}
+    return _publish(lake, run, [lake.stage_upsert(BRONZE, daily_choices(rows_of_days(landed, [run.day])))])
+
+
+def load_silver(lake: Lakehouse, run: Run, rules: CleaningRules = STANDARD_RULES) -> LoadReport:
+    """Clean the Bronze rows of the run's day and upsert them into Silver.
+
+    An invalid row is dropped, which leaves the enrolment's earlier Silver row in place.
+    """
+    if run.has_reached(lake, SILVER):
+        return {}
+    changed = rows_of_days(lake.read(BRONZE), [run.day])
+    merge = partial(lake.stage_upsert, SILVER, clean(daily_choices(changed), rules))
+    staged, funnel = side_by_side(lake.spark, [merge, partial(_funnel, changed)])
+    log.info("%s: %d Bronze rows, %d without duplicates, %d with all required columns", run.day, *funnel)
+    return _publish(lake, run, [staged])
+
+
+def load_gold(lake: Lakehouse, run: Run, tables: Sequence[TableSpec] = GOLD_TABLES) -> LoadReport:
+    """Upsert the Silver rows of the run's day into both dimensions and then the fact table.
+
+    The three merges are written and checked side by side, and none is published unless all have passed.
+    """
+    due = [table for table in tables if not run.has_reached(lake, table)]
+    if not due:
+        return {}
+    changed = rows_of_days(lake.read(SILVER), [run.day])
+    merges = [partial(lake.stage_upsert, table, gold_rows(changed, table)) for table in due]
+    return _publish(lake, run, side_by_side(lake.spark, merges))
+
+
+def _funnel(bronze: DataFrame) -> tuple[int, int, int]:
+    choices = daily_choices(columns_through(bronze, "enrollment_date"))
+    return bronze.count(), *choices.agg(F.count("*"), F.count_if(~any_null(REQUIRED))).first()
+
+
+def _publish(lake: Lakehouse, run: Run, merges: Sequence[Staged]) -> LoadReport:
+    for staged in merges:
+        lake.publish(staged, progress=run.note(staged.table))
+        log.info("%s: merged into %s: %s", run.day, staged.table.name, staged.metrics)
+    return {staged.table.name: staged.metrics for staged in merges}
+
+
+def _with_retry(stage: Callable[[], LoadReport], retry: Retry) -> LoadReport:
+    for _ in range(retry.times):
+        try:
+            return stage()
+        except Exception:
+            log.exception("a stage failed and is tried again in %s seconds", retry.pause_seconds)
+            time.sleep(retry.pause_seconds)
+    return stage()

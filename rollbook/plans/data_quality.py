@@ -1,0 +1,135 @@
+"""What is wrong with the delivered rows, and the gates that keep bad loads out.
+
+Jobs that write publish to ``output_dir``, by default a new scratch folder, and only read ``tables_dir``.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.enrolment import BRONZE, EXTRACT_COLUMNS, FACT, KEY, LANDING, REQUIRED, SCORE_WEIGHTS, SILVER
+from rollbook.errors import MergeConflict, NotNullViolation
+from rollbook.functions.compare import any_null, any_of
+from rollbook.functions.metrics import performance_score
+from rollbook.operators.dedupe import count_copies, flag_survivors
+from rollbook.operators.merge import check_merge, source_conflicts
+from rollbook.operators.quality import check_not_null, gate_days, null_profile
+from rollbook.plans.layers import days_in, latest_versions, rejection_reason, rows_of_days
+from rollbook.plans.progress import Run, notes_for_days
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.scratch import materialise
+from rollbook.table_spec import TableSpec
+
+log = logging.getLogger(__name__)
+
+QUARANTINE = TableSpec("quarantine", StructType([*LANDING.schema]).add("reason", "string", nullable=False))
+CHECKED_CANDIDATE = TableSpec("checked_candidate", BRONZE.schema)
+
+
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct landed rows, each with its number of ``copies``."""
+    return count_copies(Lakehouse(spark, tables_dir).read(LANDING))
+
+
+def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each processing date, the Bronze rows that are left after each cleaning rule."""
+    rows = count_copies(Lakehouse(spark, tables_dir).read(BRONZE))
+    return rows.groupBy("processing_date").agg(
+        F.sum("copies").alias("input_rows"),
+        F.count("*").alias("distinct_rows"),
+        F.count_if(~any_null(REQUIRED)).alias("required_rows"),
+        F.count_if(rejection_reason().isNull()).alias("valid_rows"),
+    )
+
+
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every landed row that the daily loads discard, unchanged and with the ``reason``."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    rows = flag_survivors(lake.read(LANDING), [*KEY, "processing_date"])
+    reason = F.when(F.col("is_survivor"), rejection_reason()).otherwise("duplicate")
+    return lake.replace(QUARANTINE, rows.withColumn("reason", reason).where(F.isnotnull("reason")))
+
+
+def not_null_contract_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check Bronze, before any defaults, against the NOT NULL columns of Silver and of the fact table.
+
+    The candidate is published only if it passes. The findings, one row per column, are returned either way.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    candidate = lake.read(BRONZE)
+    try:
+        check_not_null(candidate, SILVER.not_null, SILVER.name)
+    except NotNullViolation as violation:
+        log.warning("the candidate is not published: %s", violation)
+    else:
+        lake.replace(CHECKED_CANDIDATE, candidate)
+    return null_profile(candidate, SILVER.not_null).select(
+        "column_name",
+        F.col("column_name").isin(FACT.not_null).alias("binds_fact"),
+        "checked_rows",
+        "null_rows",
+        (F.col("null_rows") == 0).alias("passed"),
+    )
+
+
+def null_rate_gate(
+    spark: SparkSession,
+    tables_dir: str,
+    max_null_rate: float = 0.05,
+    min_volume_ratio: float = 0.5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Profile the nulls and size of each landed day, and load only the days within both limits into Bronze.
+
+    Returns the profile of all days, one row per day and column.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    landed = lake.read(LANDING)
+    limits = (max_null_rate, min_volume_ratio)
+    profile = materialise(gate_days(landed, "processing_date", EXTRACT_COLUMNS, REQUIRED, *limits), "day-profile")
+    verdicts = sorted(profile.select("processing_date", "day_passed").distinct().collect())
+    for day, passed in verdicts:
+        if not passed:
+            log.warning("%s is held back: too many missing keys or too few rows", day)
+    admitted = [day for day, passed in verdicts if passed and not Run(day).has_reached(lake, BRONZE)]
+    if admitted:
+        batch = latest_versions(rows_of_days(landed, admitted))
+        lake.publish(lake.stage_upsert(BRONZE, batch), progress=notes_for_days(BRONZE, admitted))
+    return profile
+
+
+def merge_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys that each landed day repeats, for which Bronze refuses that day unless it is deduplicated first.
+
+    The last day is also offered, as it stands, to the check that guards every upsert, and a refusal is logged.
+    Bronze is not changed.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    bronze, landed = lake.read(BRONZE), lake.read(LANDING)
+    try:
+        check_merge(bronze, rows_of_days(landed, days_in(landed)[-1:]), KEY)
+    except MergeConflict as conflict:
+        log.warning("an upsert of the last landed day as it stands is refused: %s", conflict)
+    return source_conflicts(bronze, landed, KEY, per=["processing_date"])
+
+
+def default_fill_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each course, how many marks are missing and how far counting them as zero lowers its average score."""
+    marks = {
+        "missing_quiz": "quiz_average_score",
+        "missing_assignment": "assignment_average_score",
+        "missing_project": "project_score",
+    }
+    valid = Lakehouse(spark, tables_dir).read(BRONZE).where(rejection_reason().isNull()).distinct()
+    gaps = {name: F.isnull(mark) | F.isnan(mark) for name, mark in marks.items()}
+    rows = valid.withColumns(gaps).fillna(0.0, list(marks.values()))
+    fully_marked, score = ~any_of(F.col(name) for name in marks), performance_score(SCORE_WEIGHTS)
+    return rows.groupBy("course_id").agg(
+        F.count("*").alias("enrolments"),
+        *(F.count_if(name).alias(name) for name in marks),
+        F.count_if(fully_marked).alias("fully_marked"),
+        F.avg(score).alias("average_score"),
+        F.avg(F.when(fully_marked, score)).alias("average_score_fully_marked"),
+    )

@@ -1,0 +1,117 @@
+"""Keeping the dimensions current, with and without history.
+
+Jobs that write publish to ``output_dir``, by default a new scratch folder, and only read ``tables_dir``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, KEY, SILVER
+from rollbook.operators.frames import union_all
+from rollbook.operators.history import as_of_join, changed_versions, first_versions
+from rollbook.operators.merge import upsert
+from rollbook.plans.layers import daily_offers, dimension_rows
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+STUDENT_HISTORY = TableSpec(
+    "dim_student_history",
+    StructType([*DIM_STUDENT.schema])
+    .add("version_no", "integer", nullable=False)
+    .add("valid_from", "date")
+    .add("valid_to", "date")
+    .add("is_current", "boolean", nullable=False),
+    key=("student_id", "version_no"),
+)
+
+GRADE_LEVEL_BRIDGE = TableSpec(
+    "student_grade_level_bridge",
+    StructType()
+    .add("student_id", "string", nullable=False)
+    .add("grade_level", "string", nullable=False)
+    .add("enrolments", "long", nullable=False)
+    .add("first_enrolled", "date")
+    .add("last_enrolled", "date")
+    .add("is_current", "boolean", nullable=False),
+    key=("student_id", "grade_level"),
+)
+
+PROFILE_COLUMNS = ("age", "parent_involvement", "preferred_learning_style", "language_proficiency")
+
+
+def upsert_dim_student(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite each student with their newest Silver row, and return the dimension with each row's ``merge_action``."""
+    return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_STUDENT)
+
+
+def upsert_dim_course(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite each course with its newest Silver row, and return the dimension with each row's ``merge_action``."""
+    return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_COURSE)
+
+
+def _overwrite_dimension(lake: Lakehouse, dimension: TableSpec) -> DataFrame:
+    # Each day's offer overwrites the one before it, so only the last one needs merging.
+    before = lake.read_or_empty(dimension)
+    staged = lake.stage_upsert(dimension, dimension_rows(lake.read(SILVER), dimension))
+    lake.publish(staged)
+    return upsert(before, staged.new_rows, dimension.key)
+
+
+def dim_student_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record each change of a student's attributes in Silver as a new dated version, and return all versions.
+
+    The history starts from the stored dimension. Days that were applied before add nothing.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    if not lake.exists(STUDENT_HISTORY):
+        lake.replace(STUDENT_HISTORY, first_versions(lake.read_or_empty(DIM_STUDENT)))
+    offers = daily_offers(lake.read(SILVER), DIM_STUDENT)
+    changes = changed_versions(lake.read(STUDENT_HISTORY), offers, DIM_STUDENT.key, "processing_date")
+    lake.upsert(STUDENT_HISTORY, changes)
+    return lake.read(STUDENT_HISTORY)
+
+
+def student_profile_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each Silver enrolment with the student's attributes as they were known on the day of enrolment.
+
+    The ``profile_source`` is delivered for a profile from Silver, stored when only the dimension knew the student by
+    then, and otherwise none.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    silver = lake.read(SILVER)
+    delivered = daily_offers(silver, DIM_STUDENT).withColumnRenamed("processing_date", "profile_date")
+    profiles = union_all(
+        rows.withColumn("profile_source", F.lit(source))
+        for source, rows in (("delivered", delivered), ("stored", lake.read(DIM_STUDENT)))
+    ).select("student_id", "profile_source", "profile_date", *PROFILE_COLUMNS)
+    enrolments = silver.select(*KEY, "enrollment_date")
+    return (
+        as_of_join(enrolments, profiles, DIM_STUDENT.key, at="enrollment_date", since="profile_date")
+        .select(*enrolments.columns, "profile_source", "profile_date", *PROFILE_COLUMNS)
+        .fillna({"profile_source": "none"})
+    )
+
+
+def student_grade_level_bridge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the grade levels at which each student has enrolled, marking that of their newest enrolment as current.
+
+    In many courses the level belongs to the student, so the course dimension's single value cannot tell it.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    newest_is_least = F.struct(
+        -F.unix_date("processing_date"), F.isnull("enrollment_date"), -F.unix_date("enrollment_date"), "course_id"
+    )
+    levels = (
+        lake.read(SILVER)
+        .where(F.isnotnull("grade_level"))
+        .groupBy(*GRADE_LEVEL_BRIDGE.key)
+        .agg(
+            F.count("*").alias("enrolments"),
+            F.min("enrollment_date").alias("first_enrolled"),
+            F.max("enrollment_date").alias("last_enrolled"),
+            F.min(newest_is_least).alias("newest"),
+        )
+    )
+    is_current = F.row_number().over(Window.partitionBy("student_id").orderBy("newest")) == 1
+    return lake.replace(GRADE_LEVEL_BRIDGE, levels.withColumn("is_current", is_current))

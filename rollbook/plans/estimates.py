@@ -1,0 +1,96 @@
+"""Figures from mergeable summaries, where a small error buys a much cheaper job."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.enrolment import FACT, KEY, LANDING
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.frames import small_frame, union_all
+from rollbook.operators.measures import cell_columns, every_combination, spread_over
+from rollbook.plans.report import SLICERS, student_star
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+# 2**14 HyperLogLog registers: a standard error of 0.8 % in at most 16 KiB.
+_SKETCH_BITS = 14
+
+STUDENT_SKETCHES = TableSpec(
+    "daily_student_sketches",
+    StructType()
+    .add("course_id", "string")
+    .add("processing_date", "date")
+    .add("landed_rows", "long")
+    .add("students", "binary"),
+    key=("course_id", "processing_date"),
+)
+
+
+def approx_students_by_slicer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts and estimated distinct students for every way of setting each slicer to one value or to none.
+
+    Each fact goes into one sketch, that of its three values. Coarser settings merge those sketches.
+    """
+    finest = student_star(spark, tables_dir).joined().groupBy(*SLICERS).agg(F.count("*").alias("facts"), _sketch())
+    slices = every_combination(SLICERS)
+    cells = (
+        spread_over(finest, slices)
+        .groupBy(*cell_columns(slices))
+        .agg(F.sum("facts").alias("facts"), F.hll_sketch_estimate(F.hll_union_agg("students")).alias("students"))
+    )
+    total_of_nothing = small_frame(spark, [(slices[0].name, 0, 0)], "slice_name string, facts long, students long")
+    return (
+        union_all([cells, total_of_nothing])
+        .groupBy(F.col("slice_name").alias("sliced_by"), *SLICERS)
+        .agg(F.sum("facts").alias("enrolments"), F.sum("students").alias("approx_students"))
+    )
+
+
+def approx_students_to_date(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each course's estimated distinct students on each landed day and up to it, from sketches kept in ``output_dir``."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    sketch_landed_days(lake, lake.read(LANDING))
+    return students_from_sketches(lake)
+
+
+def sketch_landed_days(lake: Lakehouse, landed: DataFrame) -> None:
+    """Store a sketch of the students per course for each whole day in ``landed``, which need hold only new days."""
+    per_day = drop_missing_required(landed, KEY).groupBy(*STUDENT_SKETCHES.key)
+    lake.upsert(STUDENT_SKETCHES, per_day.agg(F.count("*").alias("landed_rows"), _sketch()))
+
+
+def students_from_sketches(lake: Lakehouse) -> DataFrame:
+    """The daily and running estimates from the stored sketches alone."""
+    to_date = Window.partitionBy("course_id").orderBy("processing_date").rowsBetween(Window.unboundedPreceding, 0)
+    return lake.read(STUDENT_SKETCHES).select(
+        *STUDENT_SKETCHES.key,
+        "landed_rows",
+        F.hll_sketch_estimate("students").alias("approx_students_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("students").over(to_date)).alias("approx_students_to_date"),
+    )
+
+
+def approx_completion_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The median and 90th percentile of completion days per course, which outliers move less than the mean.
+
+    The summary is a histogram with one bin per number of days. It is bounded by the calendar, is cheaper to build
+    than a quantile sketch and has no error at all.
+    """
+    histogram = Lakehouse(spark, tables_dir).read(FACT).groupBy("course_id", "completion_time_days").count()
+    days, course = F.col("completion_time_days"), Window.partitionBy("course_id")
+    timed = F.when(days.isNotNull(), F.col("count")).otherwise(0)
+    cumulative = histogram.withColumns(
+        {"at_or_below": F.sum(timed).over(course.orderBy(days)), "timed_enrolments": F.sum(timed).over(course)}
+    )
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("at_or_below") * 100 >= F.col("timed_enrolments") * percent, days))
+
+    return cumulative.groupBy("course_id", "timed_enrolments").agg(
+        quantile(50).alias("median_days"), quantile(90).alias("p90_days")
+    )
+
+
+def _sketch() -> Column:
+    # The sketch would skip an empty id, but not its hash.
+    return F.hll_sketch_agg(F.xxhash64("student_id"), _SKETCH_BITS).alias("students")

@@ -1,0 +1,159 @@
+"""Audits of the dropped extracts, over a catalogue of the drop folder that is kept as tables.
+
+``extract_files`` lists the files with their header lines, ``extract_lines`` holds every line after the header, and
+``load_runs`` has the start of each daily load. Times are in UTC, without a zone.
+"""
+
+import string
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.enrolment import BRONZE, DIM_COURSE, DIM_STUDENT, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FACT, KEY, SILVER
+from rollbook.functions.csv_text import field_count, field_value, is_blank, raw_fields
+from rollbook.functions.parsing import INFERRED_TYPES, narrowest_type_index
+from rollbook.operators.cleaning import apply_types, split_lines
+from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.plans.ingest import MIN_ROWS
+from rollbook.plans.layers import columns_through, rejection_reason
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+LOAD_RUNS = TableSpec("load_runs", StructType().add("run_id", "long").add("started_at", "timestamp_ntz"))
+EXTRACT_FILES = TableSpec(
+    "extract_files",
+    StructType()
+    .add("file_id", "long")
+    .add("file_name", "string")
+    .add("modified_at", "timestamp_ntz")
+    .add("header_line", "string"),
+)
+EXTRACT_LINES = TableSpec(
+    "extract_lines", StructType().add("line_id", "long").add("file_id", "long").add("line_text", "string")
+)
+
+
+def file_pickup_audit(spark: SparkSession, tables_dir: str, min_rows: int = MIN_ROWS) -> DataFrame:
+    """For each file, how many runs had it in their time window and what became of it.
+
+    The ``outcome`` is missed, empty, too_short, landed_again or landed. A file is missed when it arrives after the
+    last run of its day, because the next day's window starts at midnight.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    files = lake.read(EXTRACT_FILES)
+    in_window = (F.to_date("modified_at") == F.to_date("started_at")) & (F.col("modified_at") < F.col("started_at"))
+    seen = (
+        files.join(lake.read(LOAD_RUNS), in_window, "left")
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.count("run_id").alias("runs_seen"),
+            F.min_by("run_id", F.struct("started_at", "run_id")).alias("first_run_id"),
+        )
+    )
+    runs, rows = F.col("runs_seen"), F.coalesce("count", F.lit(0))
+    outcome = (
+        F.when(runs == 0, "missed")
+        .when(rows == 0, "empty")
+        .when(rows < min_rows, "too_short")
+        .when(runs > 1, "landed_again")
+        .otherwise("landed")
+    )
+    return seen.join(_data_lines(lake).groupBy("file_id").count(), "file_id", "left").select(
+        "file_id",
+        "file_name",
+        rows.alias("data_rows"),
+        "runs_seen",
+        "first_run_id",
+        outcome.alias("outcome"),
+        F.when(rows >= min_rows, rows * runs).otherwise(0).alias("landed_rows"),
+    )
+
+
+def extract_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each file, whether its header is the expected one and how many of its rows have too few or too many fields.
+
+    The loads bind fields by position, so a reordered header puts values in the wrong columns without any error.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    expected, width = F.lit(EXTRACT_COLUMNS), len(EXTRACT_COLUMNS)
+    header = F.translate("header_line", string.ascii_uppercase, string.ascii_lowercase)
+    names = F.transform(raw_fields(header), lambda field: F.coalesce(field_value(field), F.lit("")))
+    absent = is_blank(F.col("header_line"))
+    state = (
+        F.when(absent, "absent")
+        .when(names == expected, "ok")
+        .when(F.array_sort(names) == F.array_sort(expected), "reordered")
+        .otherwise("different")
+    )
+    first_mismatch = F.array_position(F.zip_with(names, expected, F.equal_null), False).cast("int")
+    shapes = (
+        _data_lines(lake)
+        .select("file_id", field_count(F.col("line_text")).alias("fields"))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("data_rows"),
+            F.count_if(F.col("fields") < width).alias("short_rows"),
+            F.count_if(F.col("fields") > width).alias("long_rows"),
+        )
+    )
+    return (
+        lake.read(EXTRACT_FILES)
+        .select(
+            "file_id",
+            state.alias("header_state"),
+            F.when(~absent & (first_mismatch > 0), first_mismatch).alias("first_bad_position"),
+        )
+        .join(shapes, "file_id", "left")
+        .fillna(0, ["data_rows", "short_rows", "long_rows"])
+    )
+
+
+def infer_extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrowest type that holds every value under each header field of each file, which shows type drift."""
+    lake = Lakehouse(spark, tables_dir)
+    judged = (
+        _fields(_data_lines(lake), "line_text", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("file_id", "field_position")
+        .agg(F.max(narrowest_type_index(F.col("value"))).alias("type_index"), F.count("*").alias("value_count"))
+    )
+    headers = _fields(lake.read(EXTRACT_FILES).where(~is_blank(F.col("header_line"))), "header_line", "column_name")
+    return headers.join(judged, ["file_id", "field_position"], "left").select(
+        *headers.columns,
+        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type_index"), F.lit("string")).alias("inferred_type"),
+        F.coalesce("value_count", F.lit(0)).alias("value_count"),
+    )
+
+
+def read_extract_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data line as a typed row that still knows its line and file. A bad value alone becomes null."""
+    lines = Lakehouse(spark, tables_dir).read(EXTRACT_LINES)
+    return apply_types(split_lines(lines, "line_text", EXTRACT_SCHEMA), EXTRACT_SCHEMA)
+
+
+def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows each layer would hold after a full refresh from all the lines, without writing any of them."""
+    extract = columns_through(read_extract_typed(spark, tables_dir).drop("line_id", "file_id"), "completion_date")
+    bronze = dedupe_by_key(extract, KEY).select(*KEY, rejection_reason().isNull().alias("valid"))
+    valid = F.col("valid")
+    tables = bronze.agg(
+        F.count("*").alias(BRONZE.name),
+        F.count_if(valid).alias(SILVER.name),
+        F.count_distinct(F.when(valid, F.col("student_id"))).alias(DIM_STUDENT.name),
+        F.count_distinct(F.when(valid, F.col("course_id"))).alias(DIM_COURSE.name),
+        F.count_if(valid).alias(FACT.name),
+    )
+    raw = extract.agg(F.lit("raw").alias("layer_name"), F.count("*").alias("row_count"))
+    return raw.unionByName(tables.unpivot([], tables.columns, "layer_name", "row_count"))
+
+
+def _data_lines(lake: Lakehouse) -> DataFrame:
+    return lake.read(EXTRACT_LINES).where(~is_blank(F.col("line_text")))
+
+
+def _fields(lines: DataFrame, line_column: str, value_column: str) -> DataFrame:
+    fields = lines.select("file_id", F.posexplode(raw_fields(F.col(line_column))).alias("offset", "field"))
+    return fields.select(
+        "file_id", (F.col("offset") + 1).alias("field_position"), field_value(F.col("field")).alias(value_column)
+    )

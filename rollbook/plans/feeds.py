@@ -1,0 +1,47 @@
+"""The daily deduplication and upsert for feeds other than enrolments."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.operators.merge import MergeMetrics
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+EVENTS = TableSpec(
+    "events",
+    StructType()
+    .add("user_id", "long")
+    .add("event_type", "string")
+    .add("event_id", "long")
+    .add("ts", "timestamp_ntz")
+    .add("value", "double")
+    .add("props", "string"),
+)
+LATEST_EVENTS = TableSpec(
+    "latest_events", StructType([*EVENTS.schema]).add("processing_date", "date"), key=("user_id", "event_type")
+)
+
+
+def load_feed(
+    lake: Lakehouse, table: TableSpec, rows: DataFrame, required: Sequence[str], prefer: Sequence[Column] = ()
+) -> MergeMetrics:
+    """Upsert a feed on the table's key as if each ``processing_date`` were loaded in turn.
+
+    Rows without a ``required`` column are dropped, and within a day the first row in the ``prefer`` order stands for
+    its key. A later day replaces an earlier one entirely, so one merge of each key's last row does for all days.
+    """
+    complete = drop_missing_required(rows, required).select(*table.columns)
+    return lake.upsert(table, dedupe_by_key(complete, table.key, prefer=[F.desc("processing_date"), *prefer]))
+
+
+def upsert_other_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each user's latest event of each type, and return that table as published to ``output_dir``."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    events = lake.read(EVENTS).withColumn("processing_date", F.to_date("ts"))
+    load_feed(lake, LATEST_EVENTS, events, required=[*LATEST_EVENTS.key, "ts"], prefer=[F.desc("ts")])
+    return lake.read(LATEST_EVENTS)

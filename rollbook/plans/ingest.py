@@ -1,0 +1,70 @@
+"""Moving extracts from the drop folder to the landing folder."""
+
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.enrolment import EXTRACT_SCHEMA
+from rollbook.operators.frames import union_all
+from rollbook.plans.layers import stamp_processing_date
+from rollbook.sources.drop_folder import DropFolder, as_utc, midnight
+from rollbook.sources.landing import LandingFolder
+
+log = logging.getLogger(__name__)
+
+# An extract with fewer data rows than this is taken for a broken export.
+MIN_ROWS = 2
+
+
+@dataclass(frozen=True)
+class Pickup:
+    """The data rows of each extract that a run saw, by whether it was landed or skipped as too short."""
+
+    landed: Mapping[str, int]
+    skipped: Mapping[str, int]
+
+
+def land_new_extracts(
+    spark: SparkSession, drop_dir: str, landing_dir: str, run_time: datetime, min_rows: int = MIN_ROWS
+) -> Pickup:
+    """Append the extracts modified between UTC midnight and ``run_time`` to that day's landing partition.
+
+    Fields land as the text they were delivered in, so that nothing is lost before the typed read. Landing only
+    appends: a second run on one day lands the morning's extracts again, and the Bronze load removes the copies.
+    """
+    day = as_utc(run_time).date()
+    rows, pickup = _pick_up(spark, drop_dir, day, run_time, min_rows)
+    if pickup.landed:
+        LandingFolder(spark, landing_dir, EXTRACT_SCHEMA).append(rows)
+    return pickup
+
+
+def reland_days(
+    spark: SparkSession, drop_dir: str, landing_dir: str, days: Iterable[date], min_rows: int = MIN_ROWS
+) -> dict[date, Pickup]:
+    """Replace each day's landing partition by all extracts modified on that day, at any hour.
+
+    This undoes a double run and recovers extracts that came after the day's last run. A day without a usable extract
+    keeps what it has, so that emptying the drop folder cannot wipe the history.
+    """
+    found = {day: _pick_up(spark, drop_dir, day, midnight(day + timedelta(days=1)), min_rows) for day in days}
+    replacements = [rows for rows, pickup in found.values() if pickup.landed]
+    if replacements:
+        LandingFolder(spark, landing_dir, EXTRACT_SCHEMA).replace_days(union_all(replacements))
+    return {day: pickup for day, (_, pickup) in found.items()}
+
+
+def _pick_up(spark: SparkSession, drop_dir: str, day: date, until: datetime, min_rows: int) -> tuple[DataFrame, Pickup]:
+    extracts = DropFolder(spark, drop_dir, EXTRACT_SCHEMA, midnight(day), until)
+    counts = extracts.row_counts()
+    pickup = Pickup(
+        landed={name: rows for name, rows in counts.items() if rows >= min_rows},
+        skipped={name: rows for name, rows in counts.items() if rows < min_rows},
+    )
+    log.info("%s: landing %d rows from %d extracts", day, sum(pickup.landed.values()), len(pickup.landed))
+    for name, rows in pickup.skipped.items():
+        log.warning("%s: skipping %s, which has %d data rows", day, name, rows)
+    return stamp_processing_date(extracts.read(skip=pickup.skipped), day), pickup

@@ -1,0 +1,109 @@
+"""What each daily load changes, worked out for all days at once and without running the loads."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import DEFAULTS, FACT, GOLD_TABLES, KEY, LANDING, SILVER
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.frames import small_frame, union_all
+from rollbook.operators.history import change_feed
+from rollbook.operators.measures import Count, subtotals
+from rollbook.operators.star import Star
+from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, rejection_reason
+from rollbook.plans.report import AVERAGES, TOTAL_COURSES, TOTAL_STUDENTS
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.scratch import materialise
+from rollbook.table_spec import TableSpec
+
+
+def gold_merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that each Silver day inserts, updates and leaves untouched in each Gold table, merged in date order."""
+    lake = Lakehouse(spark, tables_dir)
+    merges = union_all(_inserts_and_updates(lake, table) for table in GOLD_TABLES)
+    affected = F.col("rows_inserted") + F.col("rows_updated")
+    total = F.sum("rows_inserted").over(Window.partitionBy("table_name").orderBy("processing_date"))
+    return merges.select(
+        "processing_date",
+        "table_name",
+        "rows_inserted",
+        "rows_updated",
+        F.lit(0).cast("long").alias("rows_deleted"),
+        affected.alias("rows_affected"),
+        (total - affected).alias("rows_untouched"),
+        total.alias("total_rows"),
+    ).where(F.isnotnull("processing_date"))
+
+
+def _inserts_and_updates(lake: Lakehouse, table: TableSpec) -> DataFrame:
+    """A key's first day inserts it and later days update it. Stored keys count as inserted on a null day."""
+    offered = lake.read(SILVER).select(*table.key, "processing_date")
+    if table.key != SILVER.key:
+        offered = offered.distinct()
+    sightings = union_all([offered, lake.read(table).select(*table.key)])
+    is_first = F.row_number().over(Window.partitionBy(*table.key).orderBy("processing_date")) == 1
+    return (
+        sightings.withColumn("is_first", is_first)
+        .groupBy("processing_date")
+        .agg(F.count_if("is_first").alias("rows_inserted"), F.count_if(~F.col("is_first")).alias("rows_updated"))
+        .withColumn("table_name", F.lit(table.name))
+    )
+
+
+def delivery_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each enrolment and day it was delivered, whether anything changed since its last delivery, and what."""
+    landed = drop_missing_required(Lakehouse(spark, tables_dir).read(LANDING), KEY)
+    return change_feed(daily_choices(landed), KEY, "processing_date")
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many facts each landed day moves from one status to another. A null ``from_status`` is a new enrolment."""
+    lake = Lakehouse(spark, tables_dir)
+    valid = daily_choices(columns_through(lake.read(LANDING), "status")).where(rejection_reason().isNull())
+    delivered = valid.select(*KEY, "processing_date", "status").fillna({"status": DEFAULTS["status"]})
+    timeline = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("processing_date"))
+    return (
+        union_all([delivered, lake.read(FACT).select(*KEY, "status")])
+        .withColumn("from_status", F.lag("status").over(timeline))
+        .where(F.isnotnull("processing_date"))
+        .groupBy("processing_date", "from_status", F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("enrolments"))
+    )
+
+
+def kpi_trend_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of the fact table and the five headline measures as they stand after each landed day is loaded.
+
+    Every version of a fact counts from the day it is loaded until the day it is replaced, and a student or course
+    from its first day on. Rows are added up per such span of days before the spans are laid over the days, so the
+    facts are never repeated for each day.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    landed = lake.read(LANDING)
+    columns = [*KEY, *(average.column for average in AVERAGES)]
+    cleaned = clean(daily_choices(columns_through(landed, "project_score")))
+    loaded = materialise(cleaned.select(*columns, F.col("processing_date").alias("since")), "fact-versions")
+    versions = union_all([loaded, lake.read(FACT).select(*columns)])
+
+    enrolments = Count("enrolments")
+    until = F.lead("since").over(Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("since")))
+    dated_facts = Star(versions.withColumn("until", until), grain=[*KEY, "since"], dimensions={})
+    newcomers = [
+        versions.groupBy(total.column).agg(F.min(F.struct("since"))["since"].alias("since"))
+        .groupBy("since")
+        .agg(F.count("*").alias(total.name))
+        for total in (TOTAL_STUDENTS, TOTAL_COURSES)
+    ]
+    all_days = small_frame(spark, [(None,)], "since date")
+    spans = union_all([subtotals(dated_facts, [enrolments, *AVERAGES], ["since", "until"]), *newcomers, all_days])
+
+    days = F.lit(days_in(landed)).cast("array<date>")
+    covered = F.filter(days, lambda day: (day >= F.coalesce("since", day)) & (F.isnull("until") | (day < F.col("until"))))
+    return (
+        spans.withColumn("processing_date", F.explode(covered))
+        .groupBy("processing_date")
+        .agg(
+            enrolments.result().alias(enrolments.name),
+            *(F.coalesce(F.sum(total.name), F.lit(0)).alias(total.name) for total in (TOTAL_STUDENTS, TOTAL_COURSES)),
+            *(average.result().alias(average.name) for average in AVERAGES),
+        )
+    )

@@ -1,0 +1,76 @@
+"""One-off jobs that rebuild or correct a whole table.
+
+Each reads ``tables_dir`` and publishes to ``output_dir``, by default a new scratch folder. Pass ``tables_dir`` there
+to change the table in place; its earlier state stays readable until the new one is complete.
+"""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from rollbook.enrolment import BRONZE, FACT, KEY, LANDING, SCORE_WEIGHTS, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.functions.metrics import IN_PROGRESS, performance_score
+from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.plans.layers import clean
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+# What an older load wrote as the completion date of an unfinished course.
+PLACEHOLDER_COMPLETION = date(9999, 12, 31)
+
+_RENAMED = {"course_completion_rate": "completion_timeliness"}
+
+# A table of its own, so that loads and reports keep working on the old one until they are switched over.
+MIGRATED_FACT = TableSpec(
+    "fact_enrolment_v2",
+    StructType([StructField(_RENAMED.get(old.name, old.name), old.dataType, old.nullable) for old in FACT.schema]),
+    KEY,
+)
+
+
+def rebuild_bronze_from_landing(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover Bronze from the whole landing history: the last delivery of each enrolment, valid or not."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    return lake.replace(BRONZE, dedupe_by_key(lake.read(LANDING), KEY, prefer=[F.desc("processing_date")]))
+
+
+def rebuild_silver_from_bronze(
+    spark: SparkSession, tables_dir: str, rules: CleaningRules = STANDARD_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Clean every distinct Bronze row again, as is needed after a change of the ``rules``."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    return lake.replace(SILVER, clean(lake.read(BRONZE).distinct(), rules))
+
+
+def repair_placeholder_completions(
+    spark: SparkSession, tables_dir: str, placeholder: date = PLACEHOLDER_COMPLETION, output_dir: str | None = None
+) -> DataFrame:
+    """Mark Silver rows with the placeholder completion date as unfinished, and return all rows with ``repaired``.
+
+    Each such row adds some three million days to the average completion time. Only those rows are written.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    repaired = F.col("repaired")
+    corrections = {"completion_date": None, "completion_time_days": None, "course_completion_rate": IN_PROGRESS}
+    rows = (
+        lake.read(SILVER)
+        .withColumn("repaired", F.col("completion_date").eqNullSafe(placeholder))
+        .withColumns({name: F.when(repaired, value).otherwise(F.col(name)) for name, value in corrections.items()})
+    )
+    lake.upsert(SILVER, rows.where(repaired))
+    return rows
+
+
+def migrate_fact_scores(
+    spark: SparkSession, tables_dir: str, weights: Mapping[str, float] = SCORE_WEIGHTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the facts with a score out of 100, and the completion category named ``completion_timeliness``.
+
+    The score is worked out from the marks and not from the stored score, so a repeat cannot scale it twice.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    rescored = lake.read(FACT).withColumn("performance_score", performance_score(weights) / sum(weights.values()))
+    return lake.replace(MIGRATED_FACT, rescored.withColumnsRenamed(_RENAMED))

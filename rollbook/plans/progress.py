@@ -1,0 +1,39 @@
+"""The record of which day has been merged into which table.
+
+A note is published together with the merge it describes, so it exists exactly if the merge took effect.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.table_spec import TableSpec
+
+
+@dataclass(frozen=True)
+class Run:
+    """One load of one day.
+
+    Without a ``label``, the run skips every table that already has the day. Give it a new label to load the day
+    again, as when more extracts have landed; restarting under that label then skips only what this run finished.
+    """
+
+    day: date
+    label: str | None = None
+
+    def has_reached(self, lake: Lakehouse, table: TableSpec) -> bool:
+        note = lake.progress.get(self._step(table))
+        return note is not None and self.label in (None, note["label"])
+
+    def note(self, *tables: TableSpec) -> dict[str, dict]:
+        """The progress to publish with this run's merges into the tables."""
+        return {self._step(table): {"label": self.label} for table in tables}
+
+    def _step(self, table: TableSpec) -> str:
+        return f"{self.day}/{table.name}"
+
+
+def notes_for_days(table: TableSpec, days: Iterable[date]) -> dict[str, dict]:
+    """The progress to publish with one merge that brings several days into a table."""
+    return {step: note for day in days for step, note in Run(day).note(table).items()}

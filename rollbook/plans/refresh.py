@@ -1,0 +1,57 @@
+"""Rebuilding all five tables from a single extract, with no regard to earlier state."""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from rollbook.enrolment import (
+    BRONZE,
+    EXTRACT_SCHEMA,
+    FACT,
+    GOLD_TABLES,
+    LOADED_TABLES,
+    SILVER,
+    STANDARD_RULES,
+    CleaningRules,
+)
+from rollbook.plans.layers import clean, daily_choices, gold_rows, stamp_processing_date
+from rollbook.plans.progress import Run
+from rollbook.session import side_by_side
+from rollbook.sources.csv_files import read_csv_typed
+from rollbook.sources.lakehouse import Lakehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    """The rows of the extract, as ``raw``, and of each table, and the facts in each completion category."""
+
+    row_counts: Mapping[str, int]
+    facts_per_category: Mapping[str, int]
+
+
+def refresh_from_extract(
+    lake: Lakehouse, extract_path: str, run_date: date, rules: CleaningRules = STANDARD_RULES
+) -> RefreshReport:
+    """Replace Bronze, Silver and Gold by what the CSV file or folder at ``extract_path`` gives.
+
+    Each layer is built from the written one before it, so the extract is parsed once. Readers see the earlier
+    tables until all five new ones are published together.
+    """
+    extract = read_csv_typed(lake.spark, extract_path, EXTRACT_SCHEMA)
+    bronze = lake.stage_replace(BRONZE, daily_choices(stamp_processing_date(extract, run_date)))
+    silver = lake.stage_replace(SILVER, clean(bronze.new_rows, rules))
+    gold = side_by_side(
+        lake.spark, [partial(lake.stage_replace, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
+    )
+    lake.publish(bronze, silver, *gold, progress=Run(run_date).note(*LOADED_TABLES), restart=True)
+
+    layers = {"raw": extract} | {table.name: lake.read(table) for table in LOADED_TABLES}
+    per_category = lake.read(FACT).groupBy("course_completion_rate").count()
+    categories, *counts = side_by_side(lake.spark, [per_category.collect, *(rows.count for rows in layers.values())])
+    report = RefreshReport(dict(zip(layers, counts, strict=True)), dict(sorted(categories)))
+    log.info("%s: rows per layer %s, facts per category %s", run_date, report.row_counts, report.facts_per_category)
+    return report

@@ -1,0 +1,87 @@
+"""Runs of the loads on a folder of existing tables, returning what they leave behind.
+
+The tables in ``tables_dir`` are only read. Results are published to ``output_dir``, by default a new scratch folder,
+so a load can be tried on real data before it is let loose on it. Pass ``tables_dir`` there to load in place.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import DIM_STUDENT, FACT, LANDING, LOADED_TABLES, SILVER
+from rollbook.operators.frames import union_all
+from rollbook.plans.backfill import backfill, catch_up
+from rollbook.plans.daily_load import NO_RETRY, load_day, load_gold, load_silver
+from rollbook.plans.layers import read_star
+from rollbook.plans.progress import Run
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.scratch import new_scratch_folder
+
+_IDENTIFYING_COLUMNS = ("student_id", "course_id", "name", "course_name", "status", "processing_date")
+
+
+def bronze_to_silver(
+    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 2, 29), output_dir: str | None = None
+) -> DataFrame:
+    """Silver after the Bronze rows of ``run_date`` have been cleaned and merged into it."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    load_silver(lake, Run(run_date))
+    return lake.read(SILVER)
+
+
+def silver_to_gold(
+    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 2, 26), output_dir: str | None = None
+) -> DataFrame:
+    """The joined star after the Silver rows of ``run_date`` have been merged into its three tables."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    load_gold(lake, Run(run_date))
+    return read_star(lake).joined()
+
+
+def first_load_bootstrap(
+    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 3, 4), output_dir: str | None = None
+) -> DataFrame:
+    """The facts of a new environment after its tables have been created and its first landed day loaded."""
+    lake = Lakehouse(spark, output_dir or new_scratch_folder(spark, "tables"))
+    lake.create_missing(LOADED_TABLES)
+    load_day(lake, Lakehouse(spark, tables_dir).read(LANDING), Run(run_date), retry=NO_RETRY)
+    return lake.read(FACT)
+
+
+def backfill_landed_days(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The joined star after the landed days of a range have been loaded in date order."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    backfill(lake, lake.read(LANDING), first_day, last_day)
+    return read_star(lake).joined()
+
+
+def catch_up_lagging_layers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The joined star after every day waiting in Bronze or Silver has been moved on."""
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    catch_up(lake)
+    return read_star(lake).joined()
+
+
+def resume_failed_run(
+    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 3, 4), output_dir: str | None = None
+) -> DataFrame:
+    """A recovery drill: stop a day's load after its first Gold merge, then start it again from stored state alone.
+
+    Returns the identifying columns of every row of the five tables, to show that none was lost or doubled.
+    """
+    stopped = Lakehouse.branch(spark, tables_dir, output_dir)
+    load_day(stopped, stopped.read(LANDING), Run(run_date), retry=NO_RETRY, stop_after=DIM_STUDENT)
+
+    restarted = Lakehouse(spark, stopped.root)
+    load_day(restarted, restarted.read(LANDING), Run(run_date), retry=NO_RETRY)
+
+    tables = [restarted.read(table).withColumn("table_name", F.lit(table.name)) for table in LOADED_TABLES]
+    shown = ["table_name", *_IDENTIFYING_COLUMNS]
+    return union_all(rows.select(*(name for name in shown if name in rows.columns)) for rows in tables)

@@ -1,0 +1,173 @@
+"""The one-page performance report: its five measures, its charts and its slicers."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import DIM_STUDENT
+from rollbook.operators import breakdown
+from rollbook.operators.frames import union_all
+from rollbook.operators.measures import (
+    Count,
+    DistinctCount,
+    Mean,
+    Measure,
+    Selection,
+    Slice,
+    Sum,
+    available_values,
+    evaluate,
+    every_combination,
+    summarise,
+)
+from rollbook.operators.ranking import rank_groups
+from rollbook.operators.star import Star
+from rollbook.plans.layers import read_star
+from rollbook.sources.lakehouse import Lakehouse
+
+TOTAL_STUDENTS = DistinctCount("total_students", "student_id")
+TOTAL_COURSES = DistinctCount("total_courses", "course_id")
+AVERAGE_SCORE = Mean("average_score", "performance_score")
+AVERAGE_COMPLETION_DAYS = Mean("average_completion_days", "completion_time_days")
+AVERAGE_QUIZ_SCORE = Mean("average_quiz_score", "quiz_average_score")
+AVERAGES = (AVERAGE_SCORE, AVERAGE_COMPLETION_DAYS, AVERAGE_QUIZ_SCORE)
+HEADLINE_MEASURES = (TOTAL_STUDENTS, TOTAL_COURSES, *AVERAGES)
+
+ENROLMENTS = Count("enrolments")
+TIMED_ENROLMENTS = Count("timed_enrolments", "completion_time_days")
+TOTAL_HOURS = Sum("total_hours", "time_spent_on_course_hrs")
+
+SLICERS = ("status", "final_grade", "language_proficiency")
+TREE_LEVELS = ("preferred_learning_style", "parent_involvement")
+
+# The state in which the report opens, and the selections that its readers have saved.
+OPEN_NODE = {"preferred_learning_style": ["Visual"]}
+SLICER_SELECTION = {"status": ["Dropped"], "language_proficiency": ["Basic"]}
+SAVED_SELECTIONS = {
+    "slicers": {
+        "status": ["Completed"],
+        "final_grade": ["A", "B"],
+        "language_proficiency": ["Intermediate", "Advanced"],
+    },
+    "cross_visual": {"age": [16], "preferred_learning_style": ["Visual"]},
+    "course_level": {"grade_level": ["Grade 12"], "status": ["Dropped"]},
+    "unused_value": {"status": ["Suspended"]},
+}
+
+
+def student_star(spark: SparkSession, tables_dir: str) -> Star:
+    """The stored facts with the student dimension."""
+    return read_star(Lakehouse(spark, tables_dir), [DIM_STUDENT])
+
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five headline measures over all facts, in one row."""
+    return summarise(read_star(Lakehouse(spark, tables_dir), []), HEADLINE_MEASURES)
+
+
+def students_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct students per status, largest first. A student counts under every status they have."""
+    return _students_by(spark, tables_dir, "status")
+
+
+def students_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct students per final grade, largest first. A student counts under every grade they have."""
+    return _students_by(spark, tables_dir, "final_grade")
+
+
+def _students_by(spark: SparkSession, tables_dir: str, category: str) -> DataFrame:
+    groups = summarise(read_star(Lakehouse(spark, tables_dir), []), [TOTAL_STUDENTS], by=[category])
+    share = F.col("total_students") / F.sum("total_students").over(Window.partitionBy())
+    return rank_groups(groups.withColumn("slice_share", share), [F.desc("total_students"), F.asc(category)])
+
+
+def hours_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours spent on courses per student age, largest first. Facts of unknown students fall under a null age."""
+    groups = summarise(student_star(spark, tables_dir), [TOTAL_HOURS], by=["age"])
+    # The last digits of a sum depend on the order of addition and must not decide a rank.
+    return rank_groups(groups, [F.round("total_hours", 2).desc(), F.asc_nulls_last("age")])
+
+
+def completion_drilldown(spark: SparkSession, tables_dir: str, levels: Sequence[str] = TREE_LEVELS) -> DataFrame:
+    """Average completion days overall and under each node of the breakdown tree."""
+    measures = [ENROLMENTS, TIMED_ENROLMENTS, AVERAGE_COMPLETION_DAYS]
+    return breakdown.drilldown(student_star(spark, tables_dir), measures, levels)
+
+
+def top_children(spark: SparkSession, tables_dir: str, levels: Sequence[str] = TREE_LEVELS, k: int = 5) -> DataFrame:
+    """The ``k`` nodes that take longest to complete under each parent of the breakdown tree."""
+    nodes = breakdown.drilldown(student_star(spark, tables_dir), [AVERAGE_COMPLETION_DAYS], levels)
+    return breakdown.highest_children(nodes, levels, AVERAGE_COMPLETION_DAYS.name, k)
+
+
+def lowest_split(
+    spark: SparkSession,
+    tables_dir: str,
+    node: Selection = OPEN_NODE,
+    candidates: Sequence[str] = TREE_LEVELS[1:],
+    measure: Measure = AVERAGE_COMPLETION_DAYS,
+) -> DataFrame:
+    """Under a node of the breakdown tree, the value of a candidate attribute with the lowest measure."""
+    return breakdown.lowest_split(student_star(spark, tables_dir), measure, TIMED_ENROLMENTS, node, candidates)
+
+
+def slicer_values(spark: SparkSession, tables_dir: str, selection: Selection = SLICER_SELECTION) -> DataFrame:
+    """The values that each slicer offers, and whether the other slicers' selections leave any fact with them."""
+    return available_values(student_star(spark, tables_dir), SLICERS, selection)
+
+
+def sliced_measures(
+    spark: SparkSession, tables_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
+) -> DataFrame:
+    """The five measures under each named selection, which may use any fact or dimension column."""
+    slices = [Slice(name, where=selection) for name, selection in selections.items()]
+    cells = evaluate(read_star(Lakehouse(spark, tables_dir)), HEADLINE_MEASURES, slices)
+    return cells.withColumnRenamed("slice_name", "selection_name")
+
+
+def slicer_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five measures for every way of setting each slicer to one value or to none."""
+    cells = evaluate(student_star(spark, tables_dir), HEADLINE_MEASURES, every_combination(SLICERS))
+    return cells.withColumnRenamed("slice_name", "sliced_by")
+
+
+def report_page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure and slicer value of the unfiltered page, as ``visual``, ``label``, ``sublabel`` and ``amount``.
+
+    All visuals read one published state of Gold, even if a load finishes meanwhile. Those that need the same
+    columns share a pass over the facts.
+    """
+    star = student_star(spark, tables_dir)
+    visual = F.col("slice_name")
+
+    totals = summarise(star, [TOTAL_COURSES, *AVERAGES])
+    kpis = totals.unpivot([], totals.columns, "label", "amount").withColumn("visual", F.lit("kpi"))
+
+    student_slices = [Slice("kpi"), Slice("status", ["status"]), Slice("grade", ["final_grade"])]
+    student_counts = evaluate(star, [TOTAL_STUDENTS], student_slices).select(
+        visual.alias("visual"),
+        F.when(visual == "kpi", TOTAL_STUDENTS.name).otherwise(F.coalesce("status", "final_grade")).alias("label"),
+        F.col(TOTAL_STUDENTS.name).alias("amount"),
+    )
+
+    trait_slices = [
+        Slice("hours", ["age"]),
+        Slice("style", TREE_LEVELS[:1]),
+        Slice("style_parent", TREE_LEVELS),
+        Slice("slicer", ["language_proficiency"]),
+    ]
+    trait_label = F.coalesce(F.col("age").cast("string"), "preferred_learning_style")
+    by_trait = evaluate(star, [TOTAL_HOURS, AVERAGE_COMPLETION_DAYS], trait_slices).select(
+        visual.alias("visual"),
+        F.when(visual == "slicer", "language_proficiency").otherwise(trait_label).alias("label"),
+        F.coalesce("parent_involvement", "language_proficiency").alias("sublabel"),
+        F.when(visual == "hours", F.col(TOTAL_HOURS.name))
+        .when(visual != "slicer", F.col(AVERAGE_COMPLETION_DAYS.name))
+        .alias("amount"),
+    )
+
+    fact_slicers = available_values(star, ["status", "final_grade"], {}).select(
+        F.lit("slicer").alias("visual"), F.col("slicer_name").alias("label"), F.col("slicer_value").alias("sublabel")
+    )
+    return union_all([by_trait, kpis, student_counts, fact_slicers])
