@@ -1,0 +1,54 @@
+"""What the jobs in ``consistency`` return, in DuckDB SQL."""
+
+from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT
+from rollbook.plans.shared_sql import FAULT, HAS_IDS, IDS, choices, listed
+
+_DIFFERENCES = listed(
+    "CASE WHEN s.{0} IS DISTINCT FROM g.{0} THEN '{0}' END",
+    [name for name in FACT.attributes if name != "processing_date"],
+)
+SILVER_GOLD_DISAGREEMENTS = f"""
+SELECT * FROM (
+    SELECT {IDS},
+           CASE WHEN g.student_id IS NULL THEN 'missing_in_gold' WHEN s.student_id IS NULL THEN 'missing_in_silver'
+                ELSE 'different' END AS finding,
+           CASE WHEN finding = 'different' THEN concat_ws(',', {_DIFFERENCES}) END AS differing_columns,
+           s.processing_date AS silver_date, g.processing_date AS gold_date
+    FROM silver_data s FULL JOIN fact_enrolment g USING ({IDS})
+) WHERE differing_columns IS DISTINCT FROM ''
+"""
+
+UNMATCHED_IDS = listed(
+    """
+    SELECT 'missing_{0}' AS finding, {0}_id AS entity_id, count(*) AS fact_rows
+    FROM fact_enrolment ANTI JOIN dim_{0} USING ({0}_id) GROUP BY {0}_id
+    UNION ALL SELECT 'unused_{0}', {0}_id, 0 FROM dim_{0} ANTI JOIN fact_enrolment USING ({0}_id)
+    """,
+    ["student", "course"],
+    "UNION ALL",
+)
+
+ENROLMENTS_KEPT_AT_OLD_VERSION = f"""
+WITH judged AS (
+    SELECT {IDS}, processing_date, {FAULT} AS fault FROM {choices("landing_rows")} WHERE {HAS_IDS}
+), kept AS (
+    SELECT {IDS}, max(processing_date) AS kept_date FROM judged WHERE fault IS NULL GROUP BY ALL
+)
+SELECT {IDS}, kept_date, max(processing_date) AS rejected_date, arg_max(fault, processing_date) AS reason,
+       count(*) AS rejected_days
+FROM kept JOIN judged USING ({IDS}) WHERE processing_date > kept_date
+GROUP BY ALL
+"""
+
+_VALUE_COUNTS = " UNION ALL ".join(
+    f"SELECT processing_date, '{table.name}', {table.key[0]}, '{name}', count(*) "
+    f"FROM silver_data GROUP BY processing_date, {table.key[0]}, {name}"
+    for table in (DIM_STUDENT, DIM_COURSE)
+    for name in table.attributes
+)
+CONFLICTING_ATTRIBUTES = f"""
+SELECT processing_date, table_name, entity_id, attribute_name,
+       sum(holders)::BIGINT AS source_rows, count(*) AS distinct_values, max(holders) AS commonest_rows
+FROM ({_VALUE_COUNTS}) counts(processing_date, table_name, entity_id, attribute_name, holders)
+GROUP BY ALL HAVING count(*) > 1
+"""

@@ -1,0 +1,10 @@
+"""What the job in ``feeds`` returns, in DuckDB SQL."""
+
+LATEST_EVENT_PER_USER_AND_TYPE = """
+SELECT user_id, event_type, event_id, ts, value, props, ts::DATE AS processing_date
+FROM events
+WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, event_type ORDER BY ts DESC, event_id NULLS LAST, value NULLS LAST, props NULLS LAST
+) = 1
+"""

@@ -1,0 +1,19 @@
+"""What the jobs in ``maintenance`` return with their default arguments, in DuckDB SQL."""
+
+from rollbook.plans.shared_sql import IDS, LEAST_FIRST, SCORE, cleaned, first_rows
+
+LAST_DELIVERIES = f"SELECT * FROM {first_rows('landing_rows', IDS, 'processing_date DESC, ' + LEAST_FIRST)}"
+
+CLEANED_BRONZE = f"SELECT * FROM {cleaned('(SELECT DISTINCT * FROM bronze_data)')}"
+
+REPAIRED_SILVER = """
+SELECT *, false AS repaired FROM silver_data WHERE completion_date IS DISTINCT FROM DATE '9999-12-31'
+UNION ALL
+SELECT * REPLACE (NULL AS completion_date, NULL AS completion_time_days, 'In-Progress' AS course_completion_rate), true
+FROM (SELECT * FROM silver_data WHERE completion_date = DATE '9999-12-31')
+"""
+
+MIGRATED_FACTS = f"""
+SELECT * REPLACE ({SCORE} / 0.5 AS performance_score) RENAME (course_completion_rate AS completion_timeliness)
+FROM fact_enrolment
+"""

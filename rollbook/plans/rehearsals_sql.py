@@ -1,0 +1,41 @@
+"""What the jobs in ``rehearsals`` return with their default arguments, in DuckDB SQL."""
+
+from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT, SILVER
+from rollbook.plans.shared_sql import (
+    IDS,
+    bronze_after,
+    choices,
+    cleaned,
+    loaded,
+    on_day,
+    passed_on,
+    reaching_gold,
+    star_after,
+)
+
+_LANDED_DAY = on_day("landing_rows", "2024-03-04")
+
+SILVER_AFTER_BRONZE_DAY = f"""
+WITH batch AS MATERIALIZED {cleaned(choices(on_day("bronze_data", "2024-02-29")))}
+SELECT * FROM {loaded(SILVER, "batch")}
+"""
+
+STAR_AFTER_SILVER_DAY = star_after(on_day("silver_data", "2024-02-26"))
+
+FACTS_AFTER_FIRST_LOAD = f"SELECT {', '.join(FACT.columns)} FROM {cleaned(choices(_LANDED_DAY))}"
+
+STAR_AFTER_BACKFILL = star_after(reaching_gold("landing_rows", "SELECT processing_date FROM landing_rows"))
+
+STAR_AFTER_CATCH_UP = star_after(
+    passed_on("silver_data", cleaned(choices("bronze_data")), "SELECT processing_date FROM silver_data")
+)
+
+ALL_ROWS_AFTER_ONE_LOAD = f"""
+WITH arrived AS MATERIALIZED {reaching_gold(_LANDED_DAY, "DATE '2024-03-04'")}
+SELECT 'bronze_data' AS table_name, {IDS}, name, course_name, status, processing_date
+FROM {bronze_after(choices(_LANDED_DAY))}
+UNION ALL SELECT 'silver_data', {IDS}, name, course_name, status, processing_date FROM {loaded(SILVER, "arrived")}
+UNION ALL SELECT 'dim_student', student_id, NULL, name, NULL, NULL, NULL FROM {loaded(DIM_STUDENT, "arrived")}
+UNION ALL SELECT 'dim_course', NULL, course_id, NULL, course_name, NULL, NULL FROM {loaded(DIM_COURSE, "arrived")}
+UNION ALL SELECT 'fact_enrolment', {IDS}, NULL, NULL, status, processing_date FROM {loaded(FACT, "arrived")}
+"""
