@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import KEY
-from rollbook.models.features import TERM_START, TRAIT_PRIOR_ROWS, typical_percentages, with_features
+from rollbook.models.features import (
+    TERM_START,
+    TRAIT_PRIOR_ROWS,
+    linear_score,
+    percentage_features,
+    percentage_means,
+    training_set,
+    trait_features,
+)
 from rollbook.plans.report import student_star
 from rollbook.sources.scratch import materialise
 
@@ -26,18 +34,19 @@ def completion_days_forecast(spark: SparkSession, tables_dir: str, term_start: d
     days = F.when(F.col("status") == "Completed", F.col("completion_time_days"))
     is_training = (enrolled < term_start) & days.isNotNull()
     history = star.fact.where(is_training)
-    totals = history.agg(F.count("*"), F.avg(days), *typical_percentages(["attendance_rate"]))
+    totals = history.agg(F.count("*"), F.avg(days), *percentage_means(["attendance_rate"]))
     training_rows, mean_days, mean_attendance = totals.first()
 
     if training_rows:
         course_mean = (F.sum(days) + _COURSE_PRIOR_ROWS * mean_days) / (F.count("*") + _COURSE_PRIOR_ROWS)
         courses = materialise(history.groupBy("course_id").agg(course_mean.alias("usual_days")), "course-days")
         usual_days = F.coalesce("usual_days", F.lit(mean_days))
-        rows = with_features(star.joined().join(courses, "course_id", "left"), {"attendance_rate": mean_attendance})
-        training = rows.where(is_training).withColumn("label", days - usual_days)
+        rows = star.joined().join(courses, "course_id", "left")
+        features = percentage_features({"attendance_rate": mean_attendance})
+        features += trait_features(star.dimensions["student_id"])
         learner = LinearRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False, solver="normal")
-        rows = learner.fit(training).transform(rows)
-        predicted = F.greatest(usual_days + F.col("prediction"), F.lit(0.0))
+        model = learner.fit(training_set(rows.where(is_training), features, days - usual_days))
+        predicted = F.greatest(usual_days + linear_score(model, features), F.lit(0.0))
     else:
         rows, predicted = star.fact, F.lit(None).cast("double")
     return rows.where(enrolled >= term_start).select(*KEY, days.alias("actual_days"), predicted.alias("predicted_days"))

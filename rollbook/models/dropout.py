@@ -3,12 +3,19 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import KEY
-from rollbook.models.features import TERM_START, TRAIT_PRIOR_ROWS, typical_percentages, with_features
+from rollbook.models.features import (
+    TERM_START,
+    TRAIT_PRIOR_ROWS,
+    linear_score,
+    percentage_features,
+    percentage_means,
+    training_set,
+    trait_features,
+)
 from rollbook.plans.report import student_star
 
 _PERCENTAGES = ("attendance_rate", "quiz_average_score", "assignment_average_score")
@@ -23,15 +30,16 @@ def dropout_risk_model(spark: SparkSession, tables_dir: str, term_start: date =
     star = student_star(spark, tables_dir)
     enrolled, dropped = F.col("enrollment_date"), F.col("status") == "Dropped"
     is_training = (enrolled < term_start) & F.col("status").isin("Dropped", "Completed")
-    totals = star.fact.where(is_training).agg(F.count("*"), F.count_if(dropped), *typical_percentages(_PERCENTAGES))
+    totals = star.fact.where(is_training).agg(F.count("*"), F.count_if(dropped), *percentage_means(_PERCENTAGES))
     training_rows, dropouts, *means = totals.first()
 
-    rows = with_features(star.joined(), dict(zip(_PERCENTAGES, means, strict=True)))
-    scored = rows.where(enrolled >= term_start)
+    rows = star.joined()
     if 0 < dropouts < training_rows:
+        features = percentage_features(dict(zip(_PERCENTAGES, means, strict=True)))
+        features += trait_features(star.dimensions["student_id"])
         learner = LogisticRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False, tol=1e-4)
-        scored = learner.fit(rows.where(is_training).withColumn("label", dropped.cast("double"))).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
+        model = learner.fit(training_set(rows.where(is_training), features, dropped))
+        risk = 1 / (1 + F.exp(-linear_score(model, features)))
     else:
         risk = F.lit((dropouts + 1) / (training_rows + 2))
-    return scored.select(*KEY, "status", risk.alias("dropout_risk"))
+    return rows.where(enrolled >= term_start).select(*KEY, "status", risk.alias("dropout_risk"))

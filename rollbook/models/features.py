@@ -1,9 +1,13 @@
-"""The model inputs shared by the predictions."""
+"""The inputs of the linear models, as plain column expressions."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +16,45 @@ from rollbook.enrolment import STUDENT_TRAITS
 # Enrolments before this day train the models, and those from it on are scored.
 TERM_START = date(2023, 9, 1)
 
-# A trait's coefficient is pulled towards zero as if by this many extra rows, which tames rare spellings.
+# The coefficient of a trait is pulled towards zero as if by this many extra rows.
 TRAIT_PRIOR_ROWS = 20.0
 
-_TRAIT_SLOTS = 512
+# A trait value held by a smaller share of the students, such as a stray spelling, gets no coefficient of its own.
+# This also bounds the number of features, at 100 per trait.
+_MIN_TRAIT_SHARE = 0.01
 
 
-def typical_percentages(columns: Sequence[str]) -> list[Column]:
-    """Aggregates, named after the columns, for the mean of each one's recorded values."""
-    return [F.coalesce(F.avg(_recorded(name)), F.lit(0.0)).alias(name) for name in columns]
+def trait_features(students: DataFrame) -> list[Column]:
+    """An indicator for each common value of each student trait. A missing student or a rare value sets none."""
+    traits = students.select(*(F.col(name).cast("string") for name in STUDENT_TRAITS))
+    holders = traits.unpivot([], traits.columns, "trait", "value").dropna().groupBy("trait", "value").count()
+    common = holders.where(F.col("count") >= _MIN_TRAIT_SHARE * students.count()).collect()
+    return [F.equal_null(trait, F.lit(value)).cast("double") for trait, value, _ in sorted(common)]
 
 
-def with_features(rows: DataFrame, typical: Mapping[str, float]) -> DataFrame:
-    """Add a ``features`` vector of the student's traits and of the percentages that ``typical`` has means for.
+def percentage_means(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the mean of each column's recorded values, to hand to ``percentage_features``."""
+    return [F.coalesce(F.avg(_recorded(name)), F.lit(0.0)) for name in columns]
 
-    Traits are hashed, so a missing student or an unseen value needs no special case. A percentage gives its distance
-    from the mean and a flag for not being recorded. Both are on a scale of 100, where the penalty hardly binds.
+
+def percentage_features(means: Mapping[str, float]) -> list[Column]:
+    """For each percentage, its distance from the mean and a flag for not being recorded.
+
+    Both are on a scale of 100, where the penalty meant for the traits hardly binds.
     """
-    numbers = {}
-    for name, mean in typical.items():
-        numbers[f"_{name}_offset"] = F.coalesce(_recorded(name) - mean, F.lit(0.0))
-        numbers[f"_{name}_unrecorded"] = _recorded(name).isNull().cast("double") * 100
-    traits = list(STUDENT_TRAITS)
-    hasher = FeatureHasher(numFeatures=_TRAIT_SLOTS, inputCols=traits, categoricalCols=traits, outputCol="_traits")
-    assembler = VectorAssembler(inputCols=[*numbers, "_traits"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(numbers))).drop(*numbers, "_traits")
+    distances = [F.coalesce(_recorded(name) - mean, F.lit(0.0)) for name, mean in means.items()]
+    return [*distances, *(_recorded(name).isNull().cast("double") * 100 for name in means)]
+
+
+def training_set(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    """The rows in the form that MLlib's estimators take."""
+    return rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    """A fitted model's linear predictor as an expression, so that scoring stays in generated code."""
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
+    return reduce(operator.add, terms, F.lit(model.intercept))
 
 
 def _recorded(name: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.compare import all_of, any_of
-from rollbook.operators.frames import union_all
+from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.star import Star
 
 # The values allowed in each named column. A row must meet all of them, and null meets none.
@@ -99,32 +99,43 @@ def every_combination(columns: Sequence[str]) -> list[Slice]:
     return [Slice(",".join(subset) or "all", subset) for subset in subsets]
 
 
+def summarise(star: Star, measures: Sequence[Measure], by: Sequence[str] = ()) -> DataFrame:
+    """The measures for each group of a single grouping, or in one row without one."""
+    return subtotals(star, measures, by).groupBy(*by).agg(*_results(measures))
+
+
 def evaluate(star: Star, measures: Sequence[Measure], slices: Sequence[Slice]) -> DataFrame:
     """One row per slice and group that has facts: ``slice_name``, the grouping columns and the measures.
 
     Columns that a slice does not group by are null in its rows, and null is otherwise a group like any other.
     A slice without grouping columns always has its one row.
-
-    Each distinct count gets a pass of its own, since only then can the facts be reduced before they are repeated for
-    the slices. The other measures share the last pass, so list the count with the fewest values last.
     """
-    passes = [[measure] for measure in measures if isinstance(measure, DistinctCount)] or [[]]
-    passes[-1] += [measure for measure in measures if not isinstance(measure, DistinctCount)]
     columns = _unique(column for part in slices for column in (*part.by, *part.where))
-    results = [finish(subtotals(star, group, columns), group, slices) for group in passes]
-    ungrouped = [part.name for part in slices if not part.by]
-    if ungrouped:
-        no_facts = star.fact.limit(0).withColumns(_terms(measures))
-        results.append(no_facts.agg(*_results(measures)).withColumn("slice_name", F.explode(F.lit(ungrouped))))
+    if grouping_columns(slices):
+        results = [finish(rows, group, slices) for rows, group in _passes(star, measures, columns)]
+    else:
+        results = [finish(subtotals(star, measures, columns), measures, slices)]
+    if ungrouped := [(part.name,) for part in slices if not part.by]:
+        zeros = {measure.name: F.lit(0) for measure in measures if isinstance(measure, Count | DistinctCount)}
+        results.append(small_frame(star.fact.sparkSession, ungrouped, "slice_name string").withColumns(zeros))
     if len(results) == 1:
         return results[0].select("slice_name", *grouping_columns(slices), *(measure.name for measure in measures))
     cells = union_all(results).groupBy("slice_name", *grouping_columns(slices))
     return cells.agg(*(F.max(measure.name).alias(measure.name) for measure in measures))
 
 
-def summarise(star: Star, measures: Sequence[Measure], by: Sequence[str] = ()) -> DataFrame:
-    """The measures for each group of a single grouping, or in one row without one."""
-    return evaluate(star, measures, [Slice("all", by)]).drop("slice_name")
+def _passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> list[tuple[DataFrame, list[Measure]]]:
+    """Subtotals for each distinct count on its own, since counting two ids at once leaves nothing to add up.
+
+    An id then has one row per combination of the columns at most, however many facts it has, so it is safe to
+    partition by it. The other measures share the last pass: list the count with the fewest values last.
+    """
+    counts = [measure for measure in measures if isinstance(measure, DistinctCount)]
+    others = [measure for measure in measures if measure not in counts]
+    if not counts:
+        return [(subtotals(star, others, columns), others)]
+    groups = [*([count] for count in counts[:-1]), [counts[-1], *others]]
+    return [(subtotals(star, group, columns).repartition(group[0].column), group) for group in groups]
 
 
 def available_values(star: Star, slicers: Sequence[str], selection: Selection) -> DataFrame:
@@ -150,16 +161,20 @@ def subtotals(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -
 
     Only the dimensions that hold one of the columns are joined.
     """
-    terms = _terms(measures)
+    terms = {name: term for measure in measures for name, term in measure.terms().items()}
     grain = _unique([*columns, *(measure.column for measure in measures if isinstance(measure, DistinctCount))])
-    rows = star.fact.withColumns(terms)
-    keys = star.keys_for(columns)
-    if keys:
-        fact_grain = _unique([*keys, *(column for column in grain if column in star.fact.columns)])
-        if not set(star.grain) <= set(fact_grain):
-            rows = _add_up(rows, fact_grain, terms)
-        rows = star.attach(rows, keys)
-    return _add_up(rows, grain, terms)
+
+    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        if set(star.grain) <= set(by):
+            return rows
+        sums = [F.sum(name).alias(name) for name in terms]
+        return rows.groupBy(*by).agg(*sums) if sums else rows.select(*by).distinct()
+
+    facts = star.fact.withColumns(terms)
+    if keys := star.keys_for(columns):
+        own_columns = [column for column in grain if column in star.fact.columns]
+        facts = star.attach(add_up(facts, _unique([*keys, *own_columns])), keys)
+    return add_up(facts, grain)
 
 
 def finish(subtotal_rows: DataFrame, measures: Sequence[Measure], slices: Sequence[Slice]) -> DataFrame:
@@ -196,18 +211,9 @@ def grouping_columns(slices: Sequence[Slice]) -> list[str]:
     return _unique(column for part in slices for column in part.by)
 
 
-def _terms(measures: Sequence[Measure]) -> dict[str, Column]:
-    return {name: term for measure in measures for name, term in measure.terms().items()}
-
-
 def _results(measures: Sequence[Measure]) -> list[Column]:
     return [measure.result().alias(measure.name) for measure in measures]
 
 
-def _add_up(rows: DataFrame, grain: Sequence[str], terms: Iterable[str]) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in terms]
-    return rows.groupBy(*grain).agg(*sums) if sums else rows.select(*grain).distinct()
-
-
 def _unique(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(names))

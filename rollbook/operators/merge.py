@@ -107,15 +107,6 @@ def overlay(batches: Sequence[DataFrame], keys: Sequence[str], null_keys_match:
     return union_all(numbered[:-1]).join(later, comes_again, "left_anti").drop("_batch").unionByName(batches[-1])
 
 
-def rows_seen_on_their_day(target: DataFrame, source: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """What a reader gets who takes the rows dated each day, right after that day's source rows are upserted.
-
-    That is every source row, and each target row that no source row of its own day or before has overwritten.
-    """
-    overwritten = _same_key(keys, null_keys_match=False) & (F.col(f"_other_{day}") <= F.col(day))
-    return target.join(_other_keys(source, [*keys, day]), overwritten, "left_anti").unionByName(source)
-
-
 def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The keys for which ``check_merge`` refuses a source, treating each value of ``per`` as a source of its own.
 

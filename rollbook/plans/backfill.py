@@ -1,7 +1,9 @@
 """Loading many days at once.
 
-The tables end exactly as if the daily load had run for each day in date order, but each table is merged once per
-pass instead of once per day: a pass works out every day's versions together and upserts the last one of each key.
+The tables end exactly as if the daily load had run for each day in date order, but each is merged once per pass
+instead of once per day. That works because every upsert overwrites the one before it: Bronze ends with a key's last
+choice and Silver with its last valid one, and the rows of a student's or course's last day are all still in Silver.
+
 A pass is published as a whole, so after a stop the job continues with the first unfinished pass.
 """
 
@@ -11,23 +13,21 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from rollbook.enrolment import (
-    BRONZE,
-    DIM_COURSE,
-    DIM_STUDENT,
-    FACT,
-    GOLD_TABLES,
-    KEY,
-    LOADED_TABLES,
-    SILVER,
-    STANDARD_RULES,
-    CleaningRules,
-)
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.functions.compare import any_null
 from rollbook.operators.frames import union_all
-from rollbook.operators.merge import rows_seen_on_their_day
-from rollbook.plans.layers import clean, daily_choices, days_in, dimension_rows, latest_versions, rows_of_days
+from rollbook.plans.layers import (
+    clean,
+    daily_choices,
+    days_in,
+    gold_rows,
+    latest_versions,
+    rejection_reason,
+    rows_of_days,
+)
 from rollbook.plans.progress import Run, notes_for_days
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -56,9 +56,10 @@ def backfill(
     """
 
     def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
-        with Scratch(lake.spark, "choices") as scratch:
-            choices = scratch.materialise(daily_choices(rows_of_days(landed, days)))
-            return stage_choices(lake, choices, rules, days, due)
+        waiting = rows_of_days(lake.read_or_empty(BRONZE), days)
+        with Scratch(lake.spark, "backfill") as scratch:
+            final = scratch.materialise(final_choices(rows_of_days(landed, days), waiting, rules))
+            return stage_final_choices(lake, final, rules, days, due)
 
     landed_days = [day for day in days_in(landed) if first_day <= day <= last_day]
     return _run_passes(lake, LOADED_TABLES, landed_days, days_per_pass, stage_pass)
@@ -68,52 +69,57 @@ def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pa
     """Move every day that is waiting in Bronze or Silver on to Gold, as after an outage, and return those days."""
 
     def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
-        return _stage_from_bronze(lake, _stored_choices(lake, days), rules, days, due)
+        choices = daily_choices(rows_of_days(lake.read_or_empty(BRONZE), days))
+        return _stage_silver_and_gold(lake, latest_versions(clean(choices, rules)), days, due)
 
     stored_dates = union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER))
     return _run_passes(lake, (SILVER, *GOLD_TABLES), days_in(stored_dates), days_per_pass, stage_pass)
 
 
-def stage_choices(
-    lake: Lakehouse, choices: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
+def final_choices(landed: DataFrame, waiting: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The daily choices that no later one overwrites, flagged as ``ends_in_bronze``, ``ends_in_silver`` or both.
+
+    ``waiting`` are the stored Bronze rows of the same days. A day's load passes them on to Silver as well, unless a
+    delivery has replaced them by then.
+    """
+    day, delivered, enrolment = F.col("processing_date"), F.col("delivered"), Window.partitionBy(*KEY)
+    first_delivery, last_delivery = (pick(F.when(delivered, day)).over(enrolment) for pick in (F.min, F.max))
+    is_passed_on = delivered | first_delivery.isNull() | (day < first_delivery)
+    choices = union_all(
+        daily_choices(rows).withColumn("delivered", F.lit(rows is landed)) for rows in (landed, waiting)
+    ).withColumns(
+        {
+            "ends_in_bronze": delivered & (any_null(KEY) | (day == last_delivery)),
+            "valid_on": F.when(is_passed_on & rejection_reason(rules.date_format).isNull(), day),
+        }
+    )
+    ends_in_silver = F.col("valid_on") == F.max("valid_on").over(enrolment)
+    final = choices.withColumn("ends_in_silver", ends_in_silver).where("ends_in_bronze OR ends_in_silver")
+    return final.drop("delivered", "valid_on")
+
+
+def stage_final_choices(
+    lake: Lakehouse, final: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
 ) -> list[Staged]:
-    """Stage one merge for each of the five tables from the daily choices of ``days``."""
-    into_bronze = rows_of_days(latest_versions(choices), due[BRONZE.name])
-    out_of_bronze = _seen_by_next_stage(_stored_choices(lake, days), choices)
+    """Stage one merge for each of the five tables from the ``final_choices`` of ``days``."""
     bronze, later_tables = side_by_side(
         lake.spark,
         [
-            partial(lake.stage_upsert, BRONZE, into_bronze),
-            partial(_stage_from_bronze, lake, out_of_bronze, rules, days, due),
+            partial(lake.stage_upsert, BRONZE, rows_of_days(final.where("ends_in_bronze"), due[BRONZE.name])),
+            partial(_stage_silver_and_gold, lake, clean(final.where("ends_in_silver"), rules), days, due),
         ],
     )
     return [bronze, *later_tables]
 
 
-def _stage_from_bronze(
-    lake: Lakehouse, bronze: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
-) -> list[Staged]:
-    with Scratch(lake.spark, "cleaned") as scratch:
-        cleaned = scratch.materialise(clean(bronze, rules))
-        silver = _seen_by_next_stage(rows_of_days(lake.read_or_empty(SILVER), days), cleaned)
-        last_versions = [
-            (SILVER, latest_versions(cleaned)),
-            (DIM_STUDENT, dimension_rows(silver, DIM_STUDENT)),
-            (DIM_COURSE, dimension_rows(silver, DIM_COURSE)),
-            (FACT, latest_versions(silver.select(*FACT.columns))),
-        ]
-        merges = [
-            partial(lake.stage_upsert, table, rows_of_days(rows, due[table.name])) for table, rows in last_versions
-        ]
-        return side_by_side(lake.spark, merges)
-
-
-def _stored_choices(lake: Lakehouse, days: Sequence[date]) -> DataFrame:
-    return daily_choices(rows_of_days(lake.read_or_empty(BRONZE), days))
-
-
-def _seen_by_next_stage(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return rows_seen_on_their_day(stored, incoming, KEY, "processing_date")
+def _stage_silver_and_gold(lake: Lakehouse, cleaned: DataFrame, days: Sequence[date], due: DaysDue) -> list[Staged]:
+    silver = lake.stage_upsert(SILVER, rows_of_days(cleaned, due[SILVER.name]))
+    changed = rows_of_days(lake.read_staged(silver), days)
+    merges = [
+        partial(lake.stage_upsert, table, rows_of_days(gold_rows(changed, table), due[table.name]))
+        for table in GOLD_TABLES
+    ]
+    return [silver, *side_by_side(lake.spark, merges)]
 
 
 def _run_passes(

@@ -28,9 +28,8 @@ from rollbook.sources.files import Location
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
-# An upsert rewrites the table once it has more folders than this, or more superseded rows per current row.
+# An upsert rewrites the table once it has more folders than this, or more superseded rows than current ones.
 MAX_FOLDERS = 16
-MAX_SUPERSEDED_RATIO = 0.5
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ class Lakehouse:
             files = written.files
         elif not metrics.source_rows:
             files = before
-        elif len(files.folders) > MAX_FOLDERS or files.superseded_rows > MAX_SUPERSEDED_RATIO * metrics.total_rows:
+        elif len(files.folders) > MAX_FOLDERS or files.superseded_rows > metrics.total_rows:
             files = self._write(table, self._read(table, files.folders)).files
         return Staged(table, files, batch, metrics)
 

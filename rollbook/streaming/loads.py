@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import EXTRACT_SCHEMA, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
-from rollbook.plans.backfill import stage_choices
+from rollbook.plans.backfill import final_choices, stage_final_choices
 from rollbook.plans.layers import clean, daily_choices, days_in, latest_versions
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -37,9 +37,9 @@ def load_extracts(lake: Lakehouse, drop_dir: str, checkpoint_dir: str, rules: Cl
 
     def stage(batch: DataFrame) -> list[Staged]:
         with Scratch(lake.spark, "micro-batch") as scratch:
-            choices = scratch.materialise(daily_choices(batch))
-            days = days_in(choices)
-            return stage_choices(lake, choices, rules, days, due={table.name: days for table in LOADED_TABLES})
+            final = scratch.materialise(final_choices(batch, waiting=batch.limit(0), rules=rules))
+            days = days_in(final)
+            return stage_final_choices(lake, final, rules, days, due={table.name: days for table in LOADED_TABLES})
 
     publish_batches(rows, lake, checkpoint_dir, stage)
 
