@@ -6,6 +6,9 @@ Commas separate fields. A field in double quotes may hold commas, and a backslas
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A code point that Unicode reserves as never being a character, for reader options that must match no text.
+NOT_TEXT = "\ufdd0"
+
 # Possessive quantifiers keep the match iterative, so a field of any length is safe.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 

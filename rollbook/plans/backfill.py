@@ -61,8 +61,9 @@ def backfill(
             final = scratch.materialise(final_choices(rows_of_days(landed, days), waiting, rules))
             return stage_final_choices(lake, final, rules, days, due)
 
-    landed_days = [day for day in days_in(landed) if first_day <= day <= last_day]
-    return _run_passes(lake, LOADED_TABLES, landed_days, days_per_pass, stage_pass)
+    from_first_day = [day for day in days_in(landed) if day >= first_day]
+    relevant = [day for day in from_first_day if day <= last_day or _is_finished(lake, day, LOADED_TABLES)]
+    return _run_passes(lake, LOADED_TABLES, relevant, days_per_pass, stage_pass)
 
 
 def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
@@ -129,7 +130,7 @@ def _run_passes(
     days_per_pass: int,
     stage_pass: Callable[[Sequence[date], DaysDue], list[Staged]],
 ) -> list[date]:
-    unfinished = [day for day in days if not all(Run(day).has_reached(lake, table) for table in tables)]
+    unfinished = [day for day in days if not _is_finished(lake, day, tables)]
     for start in range(0, len(unfinished), days_per_pass):
         this_pass = unfinished[start : start + days_per_pass]
         due = {table.name: [day for day in this_pass if not Run(day).has_reached(lake, table)] for table in tables}
@@ -140,3 +141,7 @@ def _run_passes(
         for staged in merges:
             log.info("%s to %s: merged into %s: %s", this_pass[0], this_pass[-1], staged.table.name, staged.metrics)
     return unfinished
+
+
+def _is_finished(lake: Lakehouse, day: date, tables: Sequence[TableSpec]) -> bool:
+    return all(Run(day).has_reached(lake, table) for table in tables)

@@ -1,0 +1,43 @@
+"""Tables that describe the two CSV folders, so that the audits can query them without parsing the files each time.
+
+Times in them are in UTC, without a zone.
+"""
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.enrolment import EXTRACT_SCHEMA, LANDING
+from rollbook.operators.frames import small_frame
+from rollbook.plans.progress import pickup_times
+from rollbook.sources.drop_folder import DropFolder
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.landing import LandingFolder
+from rollbook.table_spec import TableSpec
+
+LOAD_RUNS = TableSpec("load_runs", StructType().add("run_id", "long").add("started_at", "timestamp_ntz"))
+EXTRACT_FILES = TableSpec(
+    "extract_files",
+    StructType()
+    .add("file_id", "long")
+    .add("file_name", "string")
+    .add("modified_at", "timestamp_ntz")
+    .add("header_line", "string"),
+)
+EXTRACT_LINES = TableSpec(
+    "extract_lines", StructType().add("line_id", "long").add("file_id", "long").add("line_text", "string")
+)
+
+
+def catalogue_folders(lake: Lakehouse, drop_dir: str, landing_dir: str) -> None:
+    """Store the extracts with their headers, their data lines, the starts of the daily loads and the landed rows."""
+    extracts = DropFolder(lake.spark, drop_dir, EXTRACT_SCHEMA)
+    file_id = F.xxhash64("extract_name")
+    files = extracts.listing().withColumns({"file_id": file_id, "file_name": F.col("extract_name")})
+    lines = extracts.lines().withColumns({"file_id": file_id, "line_id": F.monotonically_increasing_id()})
+    runs = enumerate((moment.replace(tzinfo=None) for moment in pickup_times(lake)), start=1)
+    lake.publish(
+        lake.stage_replace(EXTRACT_FILES, files),
+        lake.stage_replace(EXTRACT_LINES, lines),
+        lake.stage_replace(LOAD_RUNS, small_frame(lake.spark, runs, LOAD_RUNS.schema)),
+        lake.stage_replace(LANDING, LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA).read()),
+    )

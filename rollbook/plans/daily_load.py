@@ -28,7 +28,7 @@ from rollbook.functions.compare import any_null
 from rollbook.operators.merge import MergeMetrics
 from rollbook.plans.ingest import MIN_ROWS, land_new_extracts
 from rollbook.plans.layers import clean, columns_through, daily_choices, gold_rows, rows_of_days
-from rollbook.plans.progress import Run
+from rollbook.plans.progress import Run, pickup_note, pickup_times
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import as_utc
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -68,8 +68,9 @@ def run_daily_load(
     """
     run_time = as_utc(run_time)
     run = Run(run_time.date(), label=run_time.isoformat())
-    if not run.has_reached(lake, BRONZE):
-        land_new_extracts(lake.spark, drop_dir, landing_dir, run_time, min_rows)
+    if run_time not in pickup_times(lake):
+        pickup = land_new_extracts(lake.spark, drop_dir, landing_dir, run_time, min_rows)
+        lake.publish(progress=pickup_note(run_time, sum(pickup.landed.values())))
     landed = LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA).read([run.day])
     return load_day(lake, landed, run, rules, retry)
 

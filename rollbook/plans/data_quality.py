@@ -4,8 +4,10 @@ Jobs that write publish to ``output_dir``, by default a new scratch folder, and
 """
 
 import logging
+import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,23 @@ log = logging.getLogger(__name__)
 QUARANTINE = TableSpec("quarantine", StructType([*LANDING.schema]).add("reason", "string", nullable=False))
 CHECKED_CANDIDATE = TableSpec("checked_candidate", BRONZE.schema)
 
+# The least and greatest value that makes sense in each delivered number.
+PLAUSIBLE_RANGES = {
+    "age": (14, 18),
+    "attendance_rate": (0, 100),
+    "time_spent_on_course_hrs": (0, math.inf),
+    "assignments_completed": (0, math.inf),
+    "quizzes_completed": (0, math.inf),
+    "forum_posts": (0, math.inf),
+    "messages_sent": (0, math.inf),
+    "quiz_average_score": (0, 100),
+    "assignment_average_score": (0, 100),
+    "project_score": (0, 100),
+    "extra_credit": (0, 5),
+    "overall_performance": (0, 100),
+    "feedback_score": (1, 5),
+}
+
 
 def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct landed rows, each with its number of ``copies``."""
@@ -133,3 +152,39 @@ def default_fill_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(score).alias("average_score"),
         F.avg(F.when(fully_marked, score)).alias("average_score_fully_marked"),
     )
+
+
+def value_range_check(
+    spark: SparkSession, tables_dir: str, ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES
+) -> DataFrame:
+    """For each landed day and numeric column, how many values lie below or above its plausible range.
+
+    The loads check no ranges, so these values reach the report's averages. Null and NaN are gaps and not values.
+    """
+    findings = []
+    for name, (least, greatest) in ranges.items():
+        value = F.when(~F.isnan(name), F.col(name))
+        finding = F.struct(
+            F.count(value).alias("checked_values"),
+            F.count_if(value < least).alias("below_range"),
+            F.count_if(value > greatest).alias("above_range"),
+        )
+        findings.append(finding.alias(name))
+    per_day = Lakehouse(spark, tables_dir).read(LANDING).groupBy("processing_date").agg(*findings)
+    per_column = per_day.unpivot("processing_date", list(ranges), "column_name", "finding")
+    return per_column.select("processing_date", "column_name", "finding.*")
+
+
+def student_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed student ids that differ from another only in case or surrounding spaces.
+
+    The loads compare ids exactly, so each such spelling becomes one more student in the report.
+    """
+    landed = Lakehouse(spark, tables_dir).read(LANDING).where(F.isnotnull("student_id"))
+    return (
+        landed.groupBy("student_id")
+        .agg(F.count("*").alias("landed_rows"))
+        .select(F.upper(F.trim("student_id")).alias("plain_id"), "*")
+        .withColumn("spellings", F.count("*").over(Window.partitionBy("plain_id")))
+        .where("spellings > 1")
+    )

@@ -1,6 +1,7 @@
 """What the jobs in ``data_quality`` return with their default arguments, in DuckDB SQL."""
 
 from rollbook.enrolment import EXTRACT_COLUMNS, FACT, SILVER
+from rollbook.plans.data_quality import PLAUSIBLE_RANGES
 from rollbook.plans.shared_sql import FAULT, HAS_IDS, HAS_REQUIRED, IDS, IS_VALID, LEAST_FIRST, listed
 
 ROWS_WITH_COPIES = "SELECT *, count(*) AS copies FROM landing_rows GROUP BY ALL"
@@ -69,3 +70,19 @@ SELECT course_id, count(*) AS enrolments, count(*) - count(quiz) AS missing_quiz
        avg(0.2 * quiz + 0.2 * assigned + 0.1 * project) AS average_score_fully_marked
 FROM marks GROUP BY course_id
 """
+
+VALUES_OUT_OF_RANGE = "UNION ALL".join(
+    f"""
+    SELECT processing_date, '{name}' AS column_name, count(*) FILTER (NOT isnan({name})) AS checked_values,
+           count(*) FILTER ({name} < {least}) AS below_range,
+           count(*) FILTER (NOT isnan({name}) AND {name} > '{greatest}'::DOUBLE) AS above_range
+    FROM landing_rows GROUP BY processing_date
+    """
+    for name, (least, greatest) in PLAUSIBLE_RANGES.items()
+)
+
+IDS_SPELT_SEVERAL_WAYS = """
+SELECT upper(trim(student_id, ' ')) AS plain_id, student_id, count(*) AS landed_rows,
+       count(*) OVER (PARTITION BY upper(trim(student_id, ' '))) AS spellings
+FROM landing_rows GROUP BY student_id QUALIFY spellings > 1
+"""

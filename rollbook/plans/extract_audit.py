@@ -1,37 +1,30 @@
-"""Audits of the dropped extracts, over a catalogue of the drop folder that is kept as tables.
-
-``extract_files`` lists the files with their header lines, ``extract_lines`` holds every line after the header, and
-``load_runs`` has the start of each daily load. Times are in UTC, without a zone.
-"""
+"""Audits of the dropped extracts, over the tables that ``catalogue`` keeps of the drop folder."""
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from rollbook.enrolment import BRONZE, DIM_COURSE, DIM_STUDENT, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FACT, KEY, SILVER
+from pyspark.sql.types import StringType
+
+from rollbook.enrolment import (
+    BRONZE,
+    DIM_COURSE,
+    DIM_STUDENT,
+    EXTRACT_COLUMNS,
+    EXTRACT_SCHEMA,
+    FACT,
+    KEY,
+    SILVER,
+    STANDARD_RULES,
+)
 from rollbook.functions.csv_text import field_count, field_value, is_blank, raw_fields
-from rollbook.functions.parsing import INFERRED_TYPES, narrowest_type_index
+from rollbook.functions.parsing import INFERRED_TYPES, narrowest_type_index, parse_as, parse_date
 from rollbook.operators.cleaning import apply_types, split_lines
 from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.plans.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
 from rollbook.plans.ingest import MIN_ROWS
-from rollbook.plans.layers import columns_through, rejection_reason
+from rollbook.plans.layers import DATE_COLUMNS, columns_through, rejection_reason
 from rollbook.sources.lakehouse import Lakehouse
-from rollbook.table_spec import TableSpec
-
-LOAD_RUNS = TableSpec("load_runs", StructType().add("run_id", "long").add("started_at", "timestamp_ntz"))
-EXTRACT_FILES = TableSpec(
-    "extract_files",
-    StructType()
-    .add("file_id", "long")
-    .add("file_name", "string")
-    .add("modified_at", "timestamp_ntz")
-    .add("header_line", "string"),
-)
-EXTRACT_LINES = TableSpec(
-    "extract_lines", StructType().add("line_id", "long").add("file_id", "long").add("line_text", "string")
-)
 
 
 def file_pickup_audit(spark: SparkSession, tables_dir: str, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -132,6 +125,45 @@ def read_extract_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_types(split_lines(lines, "line_text", EXTRACT_SCHEMA), EXTRACT_SCHEMA)
 
 
+def extract_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each file and column, the delivered values that the loads silently turn into null, with the least of them.
+
+    Once a default has been filled in, such a value can no longer be told from one that was never delivered.
+    """
+    text = split_lines(Lakehouse(spark, tables_dir).read(EXTRACT_LINES), "line_text", EXTRACT_SCHEMA)
+    numbers = [field for field in EXTRACT_SCHEMA if field.dataType != StringType()]
+    parsed = {field.name: parse_as(F.col(field.name), field.dataType) for field in numbers}
+    parsed |= {name: parse_date(F.col(name), STANDARD_RULES.date_format) for name in DATE_COLUMNS}
+    lost = text.withColumns({name: F.when(value.isNull(), F.col(name)) for name, value in parsed.items()})
+    failures = lost.select("file_id", F.explode(F.map_from_arrays(F.lit(list(parsed)), F.array(*parsed))))
+    return (
+        failures.where(F.isnotnull("value"))
+        .groupBy("file_id", F.col("key").alias("column_name"))
+        .agg(F.count("*").alias("failed_values"), F.min("value").alias("example"))
+    )
+
+
+def resent_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files whose data rows, in any order, are those of an earlier file.
+
+    Upserts are unconditional, so loading such a file puts enrolments back to an old state. Files are compared by
+    their number of rows and by a sum of 96-bit digests of the rows, which any number of tasks can add up.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    digest = F.sha2("line_text", 256)
+    halves = [F.conv(F.substring(digest, start, 12), 16, 10).cast("decimal(28)") for start in (1, 13)]
+    content = F.struct(F.count("*").alias("data_rows"), *map(F.sum, halves))
+    files = _data_lines(lake).groupBy("file_id").agg(content.alias("content")).join(lake.read(EXTRACT_FILES), "file_id")
+    same_content = Window.partitionBy("content").orderBy("modified_at", "file_id")
+    return files.select(
+        "file_id",
+        "file_name",
+        "content.data_rows",
+        F.first("file_id").over(same_content).alias("original_file_id"),
+        F.date_diff("modified_at", F.first("modified_at").over(same_content)).alias("days_later"),
+    ).where("file_id <> original_file_id")
+
+
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows each layer would hold after a full refresh from all the lines, without writing any of them."""
     extract = columns_through(read_extract_typed(spark, tables_dir).drop("line_id", "file_id"), "completion_date")

@@ -2,15 +2,19 @@
 
 from rollbook.enrolment import EXTRACT_COLUMNS
 from rollbook.plans.shared_sql import (
+    COMPLETED,
     DATA_LINES,
     DOUBLE_SHAPE,
+    ENROLLED,
     IDS,
     INTEGER_SHAPE,
     IS_VALID,
     LEAST_FIRST,
+    TEXT_FIELDS,
     TYPED_FIELDS,
     fields_of,
     first_rows,
+    listed,
 )
 
 FILE_OUTCOMES = f"""
@@ -73,6 +77,28 @@ GROUP BY ALL
 
 TYPED_LINES = f"SELECT line_id, file_id, {TYPED_FIELDS} FROM {DATA_LINES}"
 
+_LOST_VALUES = """
+SELECT file_id, '{0}' AS column_name, count(*) AS failed_values, min(delivered.{0}) AS example
+FROM delivered JOIN parsed USING (line_id, file_id) WHERE delivered.{0} IS NOT NULL AND parsed.{0} IS NULL
+GROUP BY file_id
+"""
+VALUES_LOST_IN_PARSING = f"""
+WITH delivered AS MATERIALIZED (SELECT line_id, file_id, {TEXT_FIELDS} FROM {DATA_LINES}),
+     parsed AS MATERIALIZED (
+         SELECT * REPLACE ({ENROLLED} AS enrollment_date, {COMPLETED} AS completion_date) FROM ({TYPED_LINES})
+     )
+{listed(_LOST_VALUES, EXTRACT_COLUMNS, "UNION ALL")}
+"""
+
+FILES_SENT_AGAIN = f"""
+SELECT file_id, file_name, len(content) AS data_rows, first_value(file_id) OVER same_content AS original_file_id,
+       (modified_at::DATE - (first_value(modified_at) OVER same_content)::DATE)::INTEGER AS days_later
+FROM extract_files
+JOIN (SELECT file_id, list(line_text ORDER BY line_text) AS content FROM {DATA_LINES} GROUP BY file_id) USING (file_id)
+WINDOW same_content AS (PARTITION BY content ORDER BY modified_at, file_id)
+QUALIFY file_id <> original_file_id
+"""
+
 ROWS_PER_LAYER = f"""
 WITH raw AS MATERIALIZED ({TYPED_LINES}),
      bronze AS MATERIALIZED {first_rows("raw", IDS, LEAST_FIRST)},

@@ -7,10 +7,10 @@ from rollbook.enrolment import DEFAULTS, FACT, GOLD_TABLES, KEY, LANDING, SILVER
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.history import change_feed
-from rollbook.operators.measures import Count, subtotals
+from rollbook.operators.measures import DistinctCount, subtotals
 from rollbook.operators.star import Star
 from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, rejection_reason
-from rollbook.plans.report import AVERAGES, TOTAL_COURSES, TOTAL_STUDENTS
+from rollbook.plans.report import AVERAGES, ENROLMENTS, TOTAL_COURSES, TOTAL_STUDENTS
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import materialise
 from rollbook.table_spec import TableSpec
@@ -55,6 +55,25 @@ def delivery_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_feed(daily_choices(landed), KEY, "processing_date")
 
 
+def stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid daily choices that show less work done than an earlier one, and so set their enrolment back.
+
+    Work is the number of assignments and quizzes completed, which can only grow. A choice that lacks either count
+    is not judged. ``is_latest`` tells that no later valid choice has replaced the stale one.
+    """
+    landed = columns_through(Lakehouse(spark, tables_dir).read(LANDING), "quizzes_completed")
+    valid = daily_choices(landed).where(rejection_reason().isNull())
+    work = F.col("assignments_completed").cast("long") + F.col("quizzes_completed")
+    timeline = Window.partitionBy(*KEY).orderBy("processing_date")
+    return valid.select(
+        *KEY,
+        "processing_date",
+        work.alias("work_done"),
+        F.max(work).over(timeline.rowsBetween(Window.unboundedPreceding, -1)).alias("work_done_before"),
+        F.lead("processing_date").over(timeline).isNull().alias("is_latest"),
+    ).where("work_done < work_done_before")
+
+
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many facts each landed day moves from one status to another. A null ``from_status`` is a new enrolment."""
     lake = Lakehouse(spark, tables_dir)
@@ -74,36 +93,42 @@ def kpi_trend_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The size of the fact table and the five headline measures as they stand after each landed day is loaded.
 
     Every version of a fact counts from the day it is loaded until the day it is replaced, and a student or course
-    from its first day on. Rows are added up per such span of days before the spans are laid over the days, so the
-    facts are never repeated for each day.
+    from its first day on. Rows are added up per such span before the spans are laid over the days, so the facts are
+    never repeated for each day. Days are numbered from 1, and the stored facts count from day 0.
     """
     lake = Lakehouse(spark, tables_dir)
     landed = lake.read(LANDING)
+    days = F.lit(days_in(landed)).cast("array<date>")
     columns = [*KEY, *(average.column for average in AVERAGES)]
     cleaned = clean(daily_choices(columns_through(landed, "project_score")))
-    loaded = materialise(cleaned.select(*columns, F.col("processing_date").alias("since")), "fact-versions")
-    versions = union_all([loaded, lake.read(FACT).select(*columns)])
+    day_no = F.array_position(days, F.col("processing_date"))
+    loaded = materialise(cleaned.select(*columns, day_no.alias("since")), "fact-versions")
+    versions = loaded.unionByName(lake.read(FACT).select(*columns, F.lit(0).alias("since")))
 
-    enrolments = Count("enrolments")
-    until = F.lead("since").over(Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("since")))
+    until = F.lead("since").over(Window.partitionBy(*KEY).orderBy("since"))
     dated_facts = Star(versions.withColumn("until", until), grain=[*KEY, "since"], dimensions={})
-    newcomers = [
-        versions.groupBy(total.column).agg(F.min(F.struct("since"))["since"].alias("since"))
-        .groupBy("since")
-        .agg(F.count("*").alias(total.name))
-        for total in (TOTAL_STUDENTS, TOTAL_COURSES)
-    ]
-    all_days = small_frame(spark, [(None,)], "since date")
-    spans = union_all([subtotals(dated_facts, [enrolments, *AVERAGES], ["since", "until"]), *newcomers, all_days])
-
-    days = F.lit(days_in(landed)).cast("array<date>")
-    covered = F.filter(days, lambda day: (day >= F.coalesce("since", day)) & (F.isnull("until") | (day < F.col("until"))))
+    totals = (TOTAL_STUDENTS, TOTAL_COURSES)
+    every_day = small_frame(spark, [(0,)], "since long")
+    spans = union_all(
+        [
+            subtotals(dated_facts, [ENROLMENTS, *AVERAGES], ["since", "until"]),
+            *(_newcomers(versions, total) for total in totals),
+            every_day,
+        ]
+    )
+    covered = F.sequence("since", F.coalesce(F.col("until") - 1, F.size(days)))
     return (
-        spans.withColumn("processing_date", F.explode(covered))
-        .groupBy("processing_date")
+        spans.withColumn("day_no", F.explode(covered))
+        .where("day_no > 0")
+        .groupBy(F.element_at(days, F.col("day_no").cast("int")).alias("processing_date"))
         .agg(
-            enrolments.result().alias(enrolments.name),
-            *(F.coalesce(F.sum(total.name), F.lit(0)).alias(total.name) for total in (TOTAL_STUDENTS, TOTAL_COURSES)),
+            ENROLMENTS.result().alias(ENROLMENTS.name),
+            *(F.coalesce(F.sum(total.name), F.lit(0)).alias(total.name) for total in totals),
             *(average.result().alias(average.name) for average in AVERAGES),
         )
     )
+
+
+def _newcomers(versions: DataFrame, total: DistinctCount) -> DataFrame:
+    first_days = versions.groupBy(total.column).agg(F.min("since").alias("since"))
+    return first_days.groupBy("since").agg(F.count("*").alias(total.name))

@@ -1,7 +1,7 @@
 """What the jobs in ``load_history`` return, in DuckDB SQL."""
 
 from rollbook.enrolment import EXTRACT_COLUMNS, FACT, GOLD_TABLES
-from rollbook.plans.shared_sql import HAS_IDS, IDS, MEASURES, choices, cleaned, first_rows, listed
+from rollbook.plans.shared_sql import HAS_IDS, IDS, IS_VALID, MEASURES, choices, cleaned, first_rows, listed
 
 _VALID_CHOICES = cleaned(choices("landing_rows"))
 
@@ -37,6 +37,18 @@ FROM (
 )
 """
 
+DELIVERIES_WITH_LESS_WORK = f"""
+WITH valid AS MATERIALIZED (
+    SELECT {IDS}, processing_date, assignments_completed::BIGINT + quizzes_completed AS work_done
+    FROM {choices("landing_rows")} WHERE {IS_VALID}
+)
+SELECT {IDS}, v.processing_date, v.work_done,
+       max(other.work_done) FILTER (other.processing_date < v.processing_date) AS work_done_before,
+       v.processing_date = max(other.processing_date) AS is_latest
+FROM valid v JOIN valid other USING ({IDS})
+GROUP BY {IDS}, v.processing_date, v.work_done HAVING v.work_done < work_done_before
+"""
+
 DAILY_STATUS_TRANSITIONS = f"""
 SELECT processing_date, from_status, to_status, count(*) AS enrolments
 FROM (

@@ -1,15 +1,17 @@
-"""The record of which day has been merged into which table.
+"""The record of which runs have picked up extracts, and which day has been merged into which table.
 
 A note is published together with the merge it describes, so it exists exactly if the merge took effect.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
+_PICKUP = "pickup/"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,3 +39,14 @@ class Run:
 def notes_for_days(table: TableSpec, days: Iterable[date]) -> dict[str, dict]:
     """The progress to publish with one merge that brings several days into a table."""
     return {step: note for day in days for step, note in Run(day).note(table).items()}
+
+
+def pickup_note(run_time: datetime, landed_rows: int) -> dict[str, dict]:
+    """The progress to publish once a run has landed its extracts."""
+    return {_PICKUP + run_time.isoformat(): {"landed_rows": landed_rows}}
+
+
+def pickup_times(lake: Lakehouse) -> list[datetime]:
+    """The start of every run that has landed its extracts, ascending."""
+    steps = [step for step in lake.progress if step.startswith(_PICKUP)]
+    return sorted(datetime.fromisoformat(step.removeprefix(_PICKUP)) for step in steps)

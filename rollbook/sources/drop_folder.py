@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.csv_text import NOT_TEXT, is_blank
 from rollbook.operators.cleaning import as_text
+from rollbook.operators.frames import small_frame
 from rollbook.sources.files import Location
 
 # A file stream ignores files much older than the newest one it has seen. A late extract must still be read.
@@ -55,10 +57,9 @@ class DropFolder:
     def row_counts(self) -> dict[str, int]:
         """The number of data rows in each extract, by name. Lines are counted without being split into fields."""
         rows = self._csv()
-        listed = {unquote(re.match(self._entry_pattern, path)[1]): 0 for path in rows.inputFiles()}
         per_file = rows.groupBy("_metadata.file_path").count()
-        per_extract = per_file.groupBy(self._extract_name("file_path")).sum("count")
-        return dict(sorted((listed | dict(per_extract.collect())).items()))
+        counts = dict(per_file.groupBy(self._extract_name("file_path")).sum("count").collect())
+        return {name: counts.get(name, 0) for name in self._extract_names(rows)}
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The rows of all extracts but those named, with ``extract_name`` and the UTC day it was ``modified_on``."""
@@ -72,6 +73,33 @@ class DropFolder:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return self._with_origin(reader.csv(self._folder.uri, self._schema, header=True))
 
+    def listing(self) -> DataFrame:
+        """Each ``extract_name`` with its ``header_line``, null if it has none, and its UTC ``modified_at``."""
+        text = self._reader().text(self._folder.uri)
+        first_lines = (
+            text.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+            .select("value", "_metadata.*", F.monotonically_increasing_id().alias("position"))
+            .groupBy(self._extract_name("file_path").alias("extract_name"))
+            .agg(
+                F.min_by("value", "position").alias("header_line"),
+                F.unix_millis(F.max("file_modification_time")).alias("last_part_millis"),
+            )
+        )
+        times = self._folder.modification_times()
+        entries = [(name, times[name]) for name in self._extract_names(text)]
+        millis = F.coalesce("last_part_millis", "entry_millis")
+        return (
+            small_frame(self._spark, entries, "extract_name string, entry_millis long")
+            .join(first_lines, "extract_name", "left")
+            .withColumn("modified_at", F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01'")))
+            .select("extract_name", "modified_at", "header_line")
+        )
+
+    def lines(self) -> DataFrame:
+        """Every data row as its unsplit ``line_text``, with its ``extract_name``."""
+        whole_lines = self._reader().csv(self._folder.uri, "line_text string", header=True, sep=NOT_TEXT, quote="")
+        return self._with_origin(whole_lines).drop("modified_on")
+
     def _reader(self) -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup=True, **self._window)
 
@@ -87,6 +115,9 @@ class DropFolder:
             F.date_from_unix_date(epoch_day).alias("modified_on"),
         )
 
+    def _extract_names(self, scan: DataFrame) -> list[str]:
+        return sorted({unquote(re.match(self._entry_pattern, file_uri)[1]) for file_uri in scan.inputFiles()})
+
     def _extract_name(self, file_uri: str) -> Column:
         encoded = F.regexp_extract(file_uri, self._entry_pattern, 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

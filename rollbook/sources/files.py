@@ -31,6 +31,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def modification_times(self) -> dict[str, int]:
+        """When each entry of this folder was last modified, in milliseconds since the epoch."""
+        entries = self._file_system.listStatus(self._path)
+        return {status.getPath().getName(): status.getModificationTime() for status in entries}
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rollbook.functions.csv_text import NOT_TEXT
 from rollbook.operators.cleaning import apply_types, as_text
 from rollbook.operators.frames import small_frame
 from rollbook.sources.files import Location
@@ -17,9 +18,8 @@ DAY = "processing_date"
 # Spark's writer trims text unless told not to.
 _WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Null is written as nothing and empty text as "". The reader keeps them apart only if its null marker is something
-# else, so it is given a code point that Unicode sets aside as never being a character.
-_READ_OPTIONS = {"header": True, "nullValue": "\ufdd0"}
+# Null is written as nothing and empty text as "". The reader keeps them apart only if its null marker is neither.
+_READ_OPTIONS = {"header": True, "nullValue": NOT_TEXT}
 
 
 class LandingFolder:

@@ -1,12 +1,18 @@
-"""Running DuckDB statements over a folder of tables, and comparing results with them."""
+"""Running DuckDB statements over a folder of tables, and checking results and their plans."""
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rollbook.enrolment import LOADED_TABLES
+from rollbook.sources.lakehouse import Lakehouse
+
 
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     """The result of a statement, with each ``<table>.parquet`` of the folder as a view."""
@@ -34,6 +40,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert not differences, f"(actual, expected) {differences} in {left}"
 
 
+def assert_tables_are(lake: Lakehouse, expected: dict[str, list[dict]]) -> None:
+    """Bronze, Silver and Gold hold exactly these rows for whoever opens the location now."""
+    stored = Lakehouse(lake.spark, lake.root)
+    for table in LOADED_TABLES:
+        rows = [{name: row[name] for name in table.columns} for row in expected[table.name]]
+        assert_same_rows(stored.read(table).toArrow().to_pylist(), rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join compares all pairs of rows, and no row passes through Python."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
