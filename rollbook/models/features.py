@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +50,7 @@ def training_set(rows: DataFrame, features: Sequence[Column], label: Column) ->
     return rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+def linear_score(model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
     """A fitted model's linear predictor as an expression, so that scoring stays in generated code."""
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
     return reduce(operator.add, terms, F.lit(model.intercept))

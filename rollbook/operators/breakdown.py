@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import small_frame
-from rollbook.operators.measures import Count, Measure, Selection, Slice, evaluate, finish, subtotals
+from rollbook.operators.measures import (
+    Count,
+    Measure,
+    Selection,
+    Slice,
+    combine,
+    evaluate,
+    meets,
+    passes,
+    results,
+    subtotals,
+)
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.star import Star
 
+_ATTRIBUTE = ("attribute_name", "attribute_value")
+
 
 def drilldown(star: Star, measures: Sequence[Measure], levels: Sequence[str]) -> DataFrame:
     """Every node of the tree, from the root at ``tree_level`` 0 to the leaves, each evaluated over its own facts."""
@@ -29,8 +42,9 @@ def by_each_attribute(
     star: Star, measures: Sequence[Measure], attributes: Sequence[str], node: Selection | None = None
 ) -> DataFrame:
     """The measures inside a node for each ``attribute_name`` and ``attribute_value``, the latter as text."""
-    slices = [Slice(name, [name], node or {}) for name in attributes]
-    return _as_attribute_rows(evaluate(star, measures, slices), attributes)
+    node = node or {}
+    inputs = passes(star, measures, [*attributes, *node])
+    return combine([_split(rows, group, attributes, node) for rows, group in inputs], _ATTRIBUTE, measures)
 
 
 def lowest_split(star: Star, measure: Measure, size: Count, node: Selection, candidates: Sequence[str]) -> DataFrame:
@@ -50,10 +64,8 @@ def lowest_split_path(star: Star, measure: Measure, size: Count, candidates: Seq
     node, steps = {}, []
     try:
         while unused := [name for name in candidates if name not in node]:
-            splits = finish(profiles, measures, [Slice(name, [name], node) for name in unused])
-            eligible = _as_attribute_rows(splits, unused).where(
-                F.isnotnull("attribute_value") & (F.col(size.name) >= min_size)
-            )
+            splits = _split(profiles, measures, unused, node)
+            eligible = splits.where(F.isnotnull("attribute_value") & (F.col(size.name) >= min_size))
             best = _lowest(eligible, measure).first()
             if best is None:
                 break
@@ -65,10 +77,11 @@ def lowest_split_path(star: Star, measure: Measure, size: Count, candidates: Seq
     return small_frame(star.fact.sparkSession, steps, schema)
 
 
-def _as_attribute_rows(cells: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    value = F.coalesce(*(F.col(name).cast("string") for name in attributes))
-    figures = cells.drop("slice_name", *attributes).columns
-    return cells.select(F.col("slice_name").alias("attribute_name"), value.alias("attribute_value"), *figures)
+def _split(rows: DataFrame, measures: Sequence[Measure], attributes: Sequence[str], node: Selection) -> DataFrame:
+    """The measures per attribute and value from subtotals. Unlike ``unpivot``, ``stack`` keeps their partitioning."""
+    pairs = ", ".join(f"'{name}', CAST(`{name}` AS STRING)" for name in attributes)
+    stacked = rows.where(meets(node)).selectExpr("*", f"stack({len(attributes)}, {pairs}) AS ({', '.join(_ATTRIBUTE)})")
+    return stacked.groupBy(*_ATTRIBUTE).agg(*results(measures))
 
 
 def _lowest(splits: DataFrame, measure: Measure) -> DataFrame:

@@ -1,10 +1,33 @@
 """Removal of repeated rows and repeated keys, with a result that never depends on how the input is partitioned."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollbook.functions.compare import any_null
+
+
+class KeyCounts(NamedTuple):
+    """The rows and distinct keys of a table, and how many of its keys without a null have several rows."""
+
+    rows: int
+    keys: int
+    repeated: int
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Count from the key columns alone, which tells cheaply whether the whole rows need deduplicating."""
+    key_rows = F.col("key_rows")
+    totals = [F.coalesce(F.sum(key_rows), F.lit(0)), F.count("*"), F.count_if((key_rows > 1) & ~any_null(keys))]
+    return KeyCounts(*_rows_per_key(rows, keys).agg(*totals).first())
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows have, null keys grouping together."""
+    return _rows_per_key(rows, keys).where("key_rows > 1").drop("key_rows")
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``. Null equals null and NaN equals NaN."""
@@ -40,6 +63,10 @@ def flag_survivors(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column
     )
 
 
+def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+
+
 def _per_key(keys: Sequence[str]) -> WindowSpec:
     # Spark sorts on the first eight bytes before it compares rows. Ids often share those; their hashes do not.
     return Window.partitionBy(F.xxhash64(*keys), *keys)

@@ -101,7 +101,7 @@ def every_combination(columns: Sequence[str]) -> list[Slice]:
 
 def summarise(star: Star, measures: Sequence[Measure], by: Sequence[str] = ()) -> DataFrame:
     """The measures for each group of a single grouping, or in one row without one."""
-    return subtotals(star, measures, by).groupBy(*by).agg(*_results(measures))
+    return subtotals(star, measures, by).groupBy(*by).agg(*results(measures))
 
 
 def evaluate(star: Star, measures: Sequence[Measure], slices: Sequence[Slice]) -> DataFrame:
@@ -112,19 +112,17 @@ def evaluate(star: Star, measures: Sequence[Measure], slices: Sequence[Slice]) -
     """
     columns = _unique(column for part in slices for column in (*part.by, *part.where))
     if grouping_columns(slices):
-        results = [finish(rows, group, slices) for rows, group in _passes(star, measures, columns)]
+        inputs = passes(star, measures, columns)
     else:
-        results = [finish(subtotals(star, measures, columns), measures, slices)]
+        inputs = [(subtotals(star, measures, columns), measures)]
+    parts = [spread_over(rows, slices).groupBy(*cell_columns(slices)).agg(*results(group)) for rows, group in inputs]
     if ungrouped := [(part.name,) for part in slices if not part.by]:
         zeros = {measure.name: F.lit(0) for measure in measures if isinstance(measure, Count | DistinctCount)}
-        results.append(small_frame(star.fact.sparkSession, ungrouped, "slice_name string").withColumns(zeros))
-    if len(results) == 1:
-        return results[0].select("slice_name", *grouping_columns(slices), *(measure.name for measure in measures))
-    cells = union_all(results).groupBy("slice_name", *grouping_columns(slices))
-    return cells.agg(*(F.max(measure.name).alias(measure.name) for measure in measures))
+        parts.append(small_frame(star.fact.sparkSession, ungrouped, "slice_name string").withColumns(zeros))
+    return combine(parts, ["slice_name", *grouping_columns(slices)], measures)
 
 
-def _passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> list[tuple[DataFrame, list[Measure]]]:
+def passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> list[tuple[DataFrame, list[Measure]]]:
     """Subtotals for each distinct count on its own, since counting two ids at once leaves nothing to add up.
 
     An id then has one row per combination of the columns at most, however many facts it has, so it is safe to
@@ -138,6 +136,19 @@ def _passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) ->
     return [(subtotals(star, group, columns).repartition(group[0].column), group) for group in groups]
 
 
+def results(measures: Sequence[Measure]) -> list[Column]:
+    """The aggregates that turn ``subtotals`` into the measures."""
+    return [measure.result().alias(measure.name) for measure in measures]
+
+
+def combine(parts: Sequence[DataFrame], cell: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """One row per cell with all the measures, from parts that each hold some of them."""
+    names = [measure.name for measure in measures]
+    if len(parts) == 1:
+        return parts[0].select(*cell, *names)
+    return union_all(parts).groupBy(*cell).agg(*(F.max(name).alias(name) for name in names))
+
+
 def available_values(star: Star, slicers: Sequence[str], selection: Selection) -> DataFrame:
     """Each value that the facts have in a slicer's column, and whether the rest of the selection leaves any of them."""
     offers = [
@@ -177,12 +188,6 @@ def subtotals(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -
     return add_up(facts, grain)
 
 
-def finish(subtotal_rows: DataFrame, measures: Sequence[Measure], slices: Sequence[Slice]) -> DataFrame:
-    """The measures for each slice and group that has rows, from what ``subtotals`` returned."""
-    cells = spread_over(subtotal_rows, slices).groupBy(*cell_columns(slices))
-    return cells.agg(*_results(measures))
-
-
 def spread_over(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """Repeat each row for the slices it is inside, ready to be grouped by ``cell_columns``.
 
@@ -211,9 +216,5 @@ def grouping_columns(slices: Sequence[Slice]) -> list[str]:
     return _unique(column for part in slices for column in part.by)
 
 
-def _results(measures: Sequence[Measure]) -> list[Column]:
-    return [measure.result().alias(measure.name) for measure in measures]
-
-
 def _unique(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(names))

@@ -41,21 +41,36 @@ class MergeMetrics:
         )
 
 
+def with_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return rows.join(_other_keys(other, keys), _same_key(keys, null_keys_match), "left_semi")
+
+
+def without_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:
+    """The rows whose key does not occur in ``other``."""
+    return rows.join(_other_keys(other, keys), _same_key(keys, null_keys_match), "left_anti")
+
+
 def check_merge(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys_match: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    null_keys_match: bool = False,
+    overlays: Sequence[DataFrame] = (),
 ) -> MergeMetrics:
     """Count what upserting ``source`` would do, and raise ``MergeConflict`` if it repeats a key.
 
-    This is one aggregation over the key columns of both sides, so a heavily repeated key is combined before the
-    shuffle.
+    ``overlays`` are batches that the target has already taken in the manner of ``overlay``. This is one aggregation
+    over the key columns of all of them, so a heavily repeated key is combined before the shuffle.
     """
-    sides = [
-        target.select(*keys, F.lit(1).alias("_stored"), F.lit(0).alias("_offered")),
-        source.select(*keys, F.lit(0).alias("_stored"), F.lit(1).alias("_offered")),
-    ]
-    stored, offered = F.col("_stored"), F.col("_offered")
-    per_key = union_all(sides).groupBy(*keys).agg(F.sum(stored).alias("_stored"), F.sum(offered).alias("_offered"))
+    sides = [("_base", target), *(("_laid", batch) for batch in overlays), ("_offered", source)]
+    origins = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides)
+    base, laid, offered = (F.count_if(F.col("_side") == side) for side in ("_base", "_laid", "_offered"))
     can_match = F.lit(True) if null_keys_match else ~any_null(keys)
+    stored = F.when(can_match & (laid > 0), 1).otherwise(base + laid)
+    per_key = origins.groupBy(*keys).agg(stored.alias("_stored"), offered.alias("_offered"))
+
+    stored, offered = F.col("_stored"), F.col("_offered")
     matched = can_match & (stored > 0) & (offered > 0)
     totals = per_key.agg(
         F.sum(stored),
@@ -82,11 +97,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys_
     of those rows is updated.
     """
     source = source.select(*target.columns)
-    same_key = _same_key(keys, null_keys_match)
     outcomes = {
-        "kept": target.join(_other_keys(source, keys), same_key, "left_anti"),
-        "updated": source.join(_other_keys(target, keys), same_key),
-        "inserted": source.join(_other_keys(target, keys).distinct(), same_key, "left_anti"),
+        "kept": without_key_in(target, source, keys, null_keys_match),
+        "updated": source.join(_other_keys(target, keys), _same_key(keys, null_keys_match)),
+        "inserted": without_key_in(source, target.select(*keys).distinct(), keys, null_keys_match),
     }
     return union_all(
         rows.select(*target.columns, F.lit(action).alias("merge_action")) for action, rows in outcomes.items()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import NotNullViolation
 from rollbook.functions.compare import any_null
+from rollbook.operators.dedupe import count_copies
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -55,17 +56,20 @@ def gate_days(
 
 
 def attribute_conflicts(rows: DataFrame, group: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """The attributes on which the rows of a group disagree, null counting as a value."""
-    as_strings = rows.select(*group, *(F.col(name).cast("string") for name in attributes))
-    values = as_strings.unpivot(list(group), list(attributes), "attribute_name", "_value")
+    """The attributes on which the rows of a group disagree, null counting as a value.
+
+    Most groups agree on everything. Only the others are taken apart attribute by attribute.
+    """
+    variants = count_copies(rows.select(*group, *attributes))
+    mixed = variants.groupBy(*group).agg(F.count("*").alias("variants"), F.sum("copies").alias("source_rows"))
+    per_group = [*group, "source_rows"]
     return (
-        values.groupBy(*values.columns)
-        .count()
-        .groupBy(*group, "attribute_name")
-        .agg(
-            F.sum("count").alias("source_rows"),
-            F.count("*").alias("distinct_values"),
-            F.max("count").alias("commonest_rows"),
-        )
+        variants.join(mixed.where("variants > 1"), list(group))
+        .withColumns({name: F.col(name).cast("string") for name in attributes})
+        .unpivot([*per_group, "copies"], list(attributes), "attribute_name", "value")
+        .groupBy(*per_group, "attribute_name", "value")
+        .agg(F.sum("copies").alias("value_rows"))
+        .groupBy(*group, "attribute_name", "source_rows")
+        .agg(F.count("*").alias("distinct_values"), F.max("value_rows").alias("commonest_rows"))
         .where("distinct_values > 1")
     )

@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
-from rollbook.functions.compare import any_null
+from rollbook.operators.dedupe import count_keys
 from rollbook.operators.frames import union_all
+from rollbook.operators.merge import with_key_in
 from rollbook.plans.layers import (
     clean,
     daily_choices,
     days_in,
     gold_rows,
+    last_valid_choices,
     latest_versions,
-    rejection_reason,
-    rows_of_days,
+    on_days,
+    rejected_keys,
 )
 from rollbook.plans.progress import Run, notes_for_days
 from rollbook.session import side_by_side
@@ -54,70 +56,64 @@ def backfill(
 
     Days without rows and days that are already loaded are skipped.
     """
-
-    def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
-        waiting = rows_of_days(lake.read_or_empty(BRONZE), days)
-        with Scratch(lake.spark, "backfill") as scratch:
-            final = scratch.materialise(final_choices(rows_of_days(landed, days), waiting, rules))
-            return stage_final_choices(lake, final, rules, days, due)
-
     from_first_day = [day for day in days_in(landed) if day >= first_day]
     relevant = [day for day in from_first_day if day <= last_day or _is_finished(lake, day, LOADED_TABLES)]
-    return _run_passes(lake, LOADED_TABLES, relevant, days_per_pass, stage_pass)
+    return _run_passes(lake, LOADED_TABLES, relevant, days_per_pass, partial(_stage_all_tables, lake, landed, rules))
 
 
 def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
     """Move every day that is waiting in Bronze or Silver on to Gold, as after an outage, and return those days."""
 
     def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
-        choices = daily_choices(rows_of_days(lake.read_or_empty(BRONZE), days))
-        return _stage_silver_and_gold(lake, latest_versions(clean(choices, rules)), days, due)
+        waiting = lake.read_or_empty(BRONZE, on_days(days))
+        return _stage_silver_and_gold(lake, _to_silver(waiting, rules), days, due)
 
     stored_dates = union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER))
     return _run_passes(lake, (SILVER, *GOLD_TABLES), days_in(stored_dates), days_per_pass, stage_pass)
 
 
-def final_choices(landed: DataFrame, waiting: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The daily choices that no later one overwrites, flagged as ``ends_in_bronze``, ``ends_in_silver`` or both.
+def _stage_all_tables(
+    lake: Lakehouse, landed: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
+) -> list[Staged]:
+    """Stage one merge for each of the five tables.
 
-    ``waiting`` are the stored Bronze rows of the same days. A day's load passes them on to Silver as well, unless a
-    delivery has replaced them by then.
+    Nearly every enrolment's last choice is valid, and goes from Bronze on to Silver as it does in a daily load. The
+    earlier days are searched only for the others.
     """
-    day, delivered, enrolment = F.col("processing_date"), F.col("delivered"), Window.partitionBy(*KEY)
-    first_delivery, last_delivery = (pick(F.when(delivered, day)).over(enrolment) for pick in (F.min, F.max))
-    is_passed_on = delivered | first_delivery.isNull() | (day < first_delivery)
-    choices = union_all(
-        daily_choices(rows).withColumn("delivered", F.lit(rows is landed)) for rows in (landed, waiting)
-    ).withColumns(
-        {
-            "ends_in_bronze": delivered & (any_null(KEY) | (day == last_delivery)),
-            "valid_on": F.when(is_passed_on & rejection_reason(rules.date_format).isNull(), day),
-        }
-    )
-    ends_in_silver = F.col("valid_on") == F.max("valid_on").over(enrolment)
-    final = choices.withColumn("ends_in_silver", ends_in_silver).where("ends_in_bronze OR ends_in_silver")
-    return final.drop("delivered", "valid_on")
-
-
-def stage_final_choices(
-    lake: Lakehouse, final: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
-) -> list[Staged]:
-    """Stage one merge for each of the five tables from the ``final_choices`` of ``days``."""
-    bronze, later_tables = side_by_side(
-        lake.spark,
-        [
-            partial(lake.stage_upsert, BRONZE, rows_of_days(final.where("ends_in_bronze"), due[BRONZE.name])),
-            partial(_stage_silver_and_gold, lake, clean(final.where("ends_in_silver"), rules), days, due),
-        ],
-    )
-    return [bronze, *later_tables]
+    delivered = landed.where(on_days(days))
+    bronze = lake.stage_upsert(BRONZE, latest_versions(delivered).where(on_days(due[BRONZE.name])))
+    waiting, changed = lake.read_or_empty(BRONZE, on_days(days)), lake.read_staged(bronze, on_days(days))
+    with Scratch(lake.spark, "rejected-keys") as scratch:
+        searches = [partial(scratch.materialise, rejected_keys(changed, rules)), partial(_to_silver, changed, rules)]
+        rejected, accepted = side_by_side(lake.spark, searches)
+        earlier = _versions_passed_on(with_key_in(delivered, rejected, KEY), with_key_in(waiting, rejected, KEY))
+        offers = accepted.unionByName(latest_versions(clean(earlier, rules)))
+        return [bronze, *_stage_silver_and_gold(lake, offers, days, due)]
+
+
+def _to_silver(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The ``last_valid_choices`` of Bronze rows, without shuffling them if they do not repeat a key."""
+    return last_valid_choices(bronze, rules) if count_keys(bronze, KEY).repeated else clean(bronze, rules)
+
+
+def _versions_passed_on(landed: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The versions of the delivered enrolments that daily loads would offer to Silver.
+
+    Those are the daily choices, and the rows that were ``waiting`` in Bronze for a day before the first delivery.
+    """
+    day, delivered = F.col("processing_date"), F.col("delivered")
+    sources = ((landed, True), (waiting, False))
+    choices = union_all(daily_choices(rows).withColumn("delivered", F.lit(flag)) for rows, flag in sources)
+    first_delivery = F.min(F.when(delivered, day)).over(Window.partitionBy(*KEY))
+    passed_on = choices.withColumn("passed_on", delivered | (day < first_delivery)).where("passed_on")
+    return passed_on.drop("delivered", "passed_on")
 
 
 def _stage_silver_and_gold(lake: Lakehouse, cleaned: DataFrame, days: Sequence[date], due: DaysDue) -> list[Staged]:
-    silver = lake.stage_upsert(SILVER, rows_of_days(cleaned, due[SILVER.name]))
-    changed = rows_of_days(lake.read_staged(silver), days)
+    silver = lake.stage_upsert(SILVER, cleaned.where(on_days(due[SILVER.name])))
+    changed = lake.read_staged(silver, on_days(days))
     merges = [
-        partial(lake.stage_upsert, table, rows_of_days(gold_rows(changed, table), due[table.name]))
+        partial(lake.stage_upsert, table, gold_rows(changed, table).where(on_days(due[table.name])))
         for table in GOLD_TABLES
     ]
     return [silver, *side_by_side(lake.spark, merges)]

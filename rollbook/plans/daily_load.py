@@ -12,22 +12,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.enrolment import (
     BRONZE,
     EXTRACT_SCHEMA,
     GOLD_TABLES,
+    KEY,
     LOADED_TABLES,
     REQUIRED,
     SILVER,
     STANDARD_RULES,
     CleaningRules,
 )
-from rollbook.functions.compare import any_null
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.dedupe import count_keys
 from rollbook.operators.merge import MergeMetrics
 from rollbook.plans.ingest import MIN_ROWS, land_new_extracts
-from rollbook.plans.layers import clean, columns_through, daily_choices, gold_rows, rows_of_days
+from rollbook.plans.layers import clean, daily_choices, gold_rows, on_days
 from rollbook.plans.progress import Run, pickup_note, pickup_times
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import as_utc
@@ -98,19 +99,23 @@ def load_bronze(lake: Lakehouse, landed: DataFrame, run: Run) -> LoadReport:
     """Upsert one row per enrolment from the run's day of ``landed`` into Bronze. Nothing is validated yet."""
     if run.has_reached(lake, BRONZE):
         return {}
-    return _publish(lake, run, [lake.stage_upsert(BRONZE, daily_choices(rows_of_days(landed, [run.day])))])
+    return _publish(lake, run, [lake.stage_upsert(BRONZE, daily_choices(landed.where(on_days([run.day]))))])
 
 
 def load_silver(lake: Lakehouse, run: Run, rules: CleaningRules = STANDARD_RULES) -> LoadReport:
     """Clean the Bronze rows of the run's day and upsert them into Silver.
 
-    An invalid row is dropped, which leaves the enrolment's earlier Silver row in place.
+    An invalid row is dropped, which leaves the enrolment's earlier Silver row in place. Only the keys are shuffled,
+    unless Bronze turns out to repeat one.
     """
     if run.has_reached(lake, SILVER):
         return {}
-    changed = rows_of_days(lake.read(BRONZE), [run.day])
-    merge = partial(lake.stage_upsert, SILVER, clean(daily_choices(changed), rules))
-    staged, funnel = side_by_side(lake.spark, [merge, partial(_funnel, changed)])
+    changed = lake.read(BRONZE, on_days([run.day]))
+    counts = count_keys(changed, KEY)
+    complete = drop_missing_required(daily_choices(changed) if counts.repeated else changed, REQUIRED)
+    merge = partial(lake.stage_upsert, SILVER, clean(complete, rules))
+    staged, complete_rows = side_by_side(lake.spark, [merge, complete.count])
+    funnel = (counts.rows, counts.keys, complete_rows)
     log.info("%s: %d Bronze rows, %d without duplicates, %d with all required columns", run.day, *funnel)
     return _publish(lake, run, [staged])
 
@@ -123,16 +128,11 @@ def load_gold(lake: Lakehouse, run: Run, tables: Sequence[TableSpec] = GOLD_TABL
     due = [table for table in tables if not run.has_reached(lake, table)]
     if not due:
         return {}
-    changed = rows_of_days(lake.read(SILVER), [run.day])
+    changed = lake.read(SILVER, on_days([run.day]))
     merges = [partial(lake.stage_upsert, table, gold_rows(changed, table)) for table in due]
     return _publish(lake, run, side_by_side(lake.spark, merges))
 
 
-def _funnel(bronze: DataFrame) -> tuple[int, int, int]:
-    choices = daily_choices(columns_through(bronze, "enrollment_date"))
-    return bronze.count(), *choices.agg(F.count("*"), F.count_if(~any_null(REQUIRED))).first()
-
-
 def _publish(lake: Lakehouse, run: Run, merges: Sequence[Staged]) -> LoadReport:
     for staged in merges:
         lake.publish(staged, progress=run.note(staged.table))

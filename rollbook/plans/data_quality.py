@@ -15,13 +15,22 @@ from rollbook.enrolment import BRONZE, EXTRACT_COLUMNS, FACT, KEY, LANDING, REQU
 from rollbook.errors import MergeConflict, NotNullViolation
 from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.metrics import performance_score
-from rollbook.operators.dedupe import count_copies, flag_survivors
-from rollbook.operators.merge import check_merge, source_conflicts
+from rollbook.operators.cleaning import drop_missing_required
+from rollbook.operators.dedupe import count_copies, flag_survivors, repeated_keys
+from rollbook.operators.merge import check_merge, source_conflicts, with_key_in, without_key_in
 from rollbook.operators.quality import check_not_null, gate_days, null_profile
-from rollbook.plans.layers import days_in, latest_versions, rejection_reason, rows_of_days
+from rollbook.plans.layers import (
+    DAILY_KEY,
+    days_in,
+    distinct_enrolment_rows,
+    is_valid,
+    latest_versions,
+    on_days,
+    rejection_reason,
+)
 from rollbook.plans.progress import Run, notes_for_days
 from rollbook.sources.lakehouse import Lakehouse
-from rollbook.sources.scratch import materialise
+from rollbook.sources.scratch import Scratch, materialise
 from rollbook.table_spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -54,21 +63,30 @@ def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each processing date, the Bronze rows that are left after each cleaning rule."""
-    rows = count_copies(Lakehouse(spark, tables_dir).read(BRONZE))
-    return rows.groupBy("processing_date").agg(
-        F.sum("copies").alias("input_rows"),
+    bronze = Lakehouse(spark, tables_dir).read(BRONZE)
+    distinct = distinct_enrolment_rows(bronze).unionByName(bronze.where(any_null(KEY)).distinct())
+    after_rules = distinct.groupBy("processing_date").agg(
         F.count("*").alias("distinct_rows"),
         F.count_if(~any_null(REQUIRED)).alias("required_rows"),
-        F.count_if(rejection_reason().isNull()).alias("valid_rows"),
+        F.count_if(is_valid()).alias("valid_rows"),
     )
+    return bronze.groupBy("processing_date").agg(F.count("*").alias("input_rows")).join(after_rules, "processing_date")
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every landed row that the daily loads discard, unchanged and with the ``reason``."""
+    """Store every landed row that the daily loads discard, unchanged and with the ``reason``.
+
+    Few rows have a rival on their day. Only those are ranked; any other is its day's choice as it stands.
+    """
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    rows = flag_survivors(lake.read(LANDING), [*KEY, "processing_date"])
-    reason = F.when(F.col("is_survivor"), rejection_reason()).otherwise("duplicate")
-    return lake.replace(QUARANTINE, rows.withColumn("reason", reason).where(F.isnotnull("reason")))
+    landed = lake.read(LANDING)
+    with Scratch(spark, "quarantine") as scratch:
+        contested = scratch.materialise(repeated_keys(landed, DAILY_KEY))
+        rivals = flag_survivors(with_key_in(landed, contested, DAILY_KEY, null_keys_match=True), DAILY_KEY)
+        invalid_alone = without_key_in(landed.where(~is_valid()), contested, DAILY_KEY, null_keys_match=True)
+        rows = rivals.unionByName(invalid_alone.withColumn("is_survivor", F.lit(True)))
+        reason = F.when(F.col("is_survivor"), rejection_reason()).otherwise("duplicate")
+        return lake.replace(QUARANTINE, rows.withColumn("reason", reason).where(F.isnotnull("reason")))
 
 
 def not_null_contract_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +132,7 @@ def null_rate_gate(
             log.warning("%s is held back: too many missing keys or too few rows", day)
     admitted = [day for day, passed in verdicts if passed and not Run(day).has_reached(lake, BRONZE)]
     if admitted:
-        batch = latest_versions(rows_of_days(landed, admitted))
+        batch = latest_versions(landed.where(on_days(admitted)))
         lake.publish(lake.stage_upsert(BRONZE, batch), progress=notes_for_days(BRONZE, admitted))
     return profile
 
@@ -122,16 +140,17 @@ def null_rate_gate(
 def merge_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys that each landed day repeats, for which Bronze refuses that day unless it is deduplicated first.
 
-    The last day is also offered, as it stands, to the check that guards every upsert, and a refusal is logged.
-    Bronze is not changed.
+    The first such day is also offered, as it stands, to the check that guards every upsert, and the refusal is
+    logged. Bronze is not changed.
     """
     lake = Lakehouse(spark, tables_dir)
     bronze, landed = lake.read(BRONZE), lake.read(LANDING)
+    contested = materialise(repeated_keys(drop_missing_required(landed, KEY), DAILY_KEY), "repeated-keys")
     try:
-        check_merge(bronze, rows_of_days(landed, days_in(landed)[-1:]), KEY)
+        check_merge(bronze, landed.where(on_days(days_in(contested)[:1])), KEY)
     except MergeConflict as conflict:
-        log.warning("an upsert of the last landed day as it stands is refused: %s", conflict)
-    return source_conflicts(bronze, landed, KEY, per=["processing_date"])
+        log.warning("an upsert of a landed day as it stands is refused: %s", conflict)
+    return source_conflicts(bronze, with_key_in(landed, contested, DAILY_KEY), KEY, per=["processing_date"])
 
 
 def default_fill_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +160,7 @@ def default_fill_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
         "missing_assignment": "assignment_average_score",
         "missing_project": "project_score",
     }
-    valid = Lakehouse(spark, tables_dir).read(BRONZE).where(rejection_reason().isNull()).distinct()
+    valid = distinct_enrolment_rows(Lakehouse(spark, tables_dir).read(BRONZE)).where(is_valid())
     gaps = {name: F.isnull(mark) | F.isnan(mark) for name, mark in marks.items()}
     rows = valid.withColumns(gaps).fillna(0.0, list(marks.values()))
     fully_marked, score = ~any_of(F.col(name) for name in marks), performance_score(SCORE_WEIGHTS)

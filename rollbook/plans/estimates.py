@@ -8,6 +8,7 @@ from rollbook.enrolment import FACT, KEY, LANDING
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.measures import cell_columns, every_combination, spread_over
+from rollbook.plans.layers import days_in, on_days
 from rollbook.plans.report import SLICERS, student_star
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
@@ -47,9 +48,13 @@ def approx_students_by_slicer(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_students_to_date(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each course's estimated distinct students on each landed day and up to it, from sketches kept in ``output_dir``."""
+    """Each course's estimated distinct students on each landed day and up to it.
+
+    The estimates come from daily sketches kept in ``output_dir``. Only the days that have none yet are read.
+    """
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    sketch_landed_days(lake, lake.read(LANDING))
+    sketched = days_in(lake.read(STUDENT_SKETCHES)) if lake.exists(STUDENT_SKETCHES) else []
+    sketch_landed_days(lake, lake.read(LANDING, ~on_days(sketched)))
     return students_from_sketches(lake)
 
 

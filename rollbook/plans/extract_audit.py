@@ -23,7 +23,7 @@ from rollbook.operators.cleaning import apply_types, split_lines
 from rollbook.operators.dedupe import dedupe_by_key
 from rollbook.plans.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
 from rollbook.plans.ingest import MIN_ROWS
-from rollbook.plans.layers import DATE_COLUMNS, columns_through, rejection_reason
+from rollbook.plans.layers import DATE_COLUMNS, columns_through, is_valid
 from rollbook.sources.lakehouse import Lakehouse
 
 
@@ -167,7 +167,7 @@ def resent_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows each layer would hold after a full refresh from all the lines, without writing any of them."""
     extract = columns_through(read_extract_typed(spark, tables_dir).drop("line_id", "file_id"), "completion_date")
-    bronze = dedupe_by_key(extract, KEY).select(*KEY, rejection_reason().isNull().alias("valid"))
+    bronze = dedupe_by_key(extract, KEY).select(*KEY, is_valid().alias("valid"))
     valid = F.col("valid")
     tables = bronze.agg(
         F.count("*").alias(BRONZE.name),

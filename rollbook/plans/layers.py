@@ -1,4 +1,4 @@
-"""What each layer makes of the one before it. Everything here is DataFrame in, DataFrame out."""
+"""What each layer makes of the one before it. Nothing here writes."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -19,23 +19,26 @@ from rollbook.enrolment import (
 from rollbook.functions.compare import any_null
 from rollbook.functions.metrics import completion_category, completion_days, performance_score
 from rollbook.functions.parsing import parse_date
-from rollbook.operators.cleaning import fill_defaults, parse_dates
-from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.operators.cleaning import drop_missing_required, fill_defaults, parse_dates
+from rollbook.operators.dedupe import count_keys, dedupe_by_key
 from rollbook.operators.star import Star
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
 DATE_COLUMNS = ("enrollment_date", "completion_date")
 
+# Rows that agree in these are rivals for one day's load.
+DAILY_KEY = (*KEY, "processing_date")
+
 
 def stamp_processing_date(rows: DataFrame, day: date) -> DataFrame:
     """Mark rows as delivered by the run of that day."""
     return rows.withColumn("processing_date", F.lit(day))
 
 
-def rows_of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows last delivered on one of the days. Parquet statistics let the scan skip files without any."""
-    return rows.where(F.col("processing_date").isin(list(days)))
+def on_days(days: Collection[date]) -> Column:
+    """Whether a row was last delivered on one of the days. Parquet statistics let a scan skip files without any."""
+    return F.col("processing_date").isin(list(days))
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -53,11 +56,11 @@ def columns_through(rows: DataFrame, last_needed: str) -> DataFrame:
 
 def daily_choices(delivered: DataFrame) -> DataFrame:
     """The row that each day's load takes for each enrolment: the least of its rivals, chosen before any validation."""
-    return dedupe_by_key(delivered, [*KEY, "processing_date"])
+    return dedupe_by_key(delivered, DAILY_KEY)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """What is left of the daily choices after upserting them day by day.
+    """What is left of delivered rows after upserting their daily choices day by day.
 
     That is each key's choice of its last day, and every choice with a null id, which no later row can match.
     """
@@ -66,6 +69,15 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return dedupe_by_key(rows, [*KEY, "_unmatched_day"], prefer=[F.desc("processing_date")]).drop("_unmatched_day")
 
 
+def distinct_enrolment_rows(bronze: DataFrame) -> DataFrame:
+    """The Bronze rows that have both ids, without exact copies.
+
+    Bronze normally has one row per enrolment. Its keys are counted first, and whole rows compared only if one repeats.
+    """
+    rows = drop_missing_required(bronze, KEY)
+    return rows.distinct() if count_keys(rows, KEY).repeated else rows
+
+
 def rejection_reason(date_format: str = STANDARD_RULES.date_format) -> Column:
     """Why ``clean`` drops an uncleaned row: the first rule it breaks, or null if it is valid."""
     enrolled, completed = (parse_date(F.col(name), date_format) for name in DATE_COLUMNS)
@@ -76,14 +88,18 @@ def rejection_reason(date_format: str = STANDARD_RULES.date_format) -> Column:
     return F.coalesce(*missing, F.when(completed.isNotNull(), date_fault))
 
 
+def is_valid(date_format: str = STANDARD_RULES.date_format) -> Column:
+    """Whether ``clean`` keeps an uncleaned row."""
+    return rejection_reason(date_format).isNull()
+
+
 def with_timeliness(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The valid rows with their dates parsed, and the completion days and category that follow from them.
 
     An unfinished course keeps a null completion date, so that it stays out of the average completion time.
     """
-    valid = bronze.where(rejection_reason(rules.date_format).isNull())
     return (
-        parse_dates(valid, DATE_COLUMNS, rules.date_format)
+        parse_dates(bronze.where(is_valid(rules.date_format)), DATE_COLUMNS, rules.date_format)
         .withColumn("completion_time_days", completion_days(*DATE_COLUMNS))
         .withColumn("course_completion_rate", completion_category(F.col("completion_time_days"), rules.on_time_days))
     )
@@ -95,6 +111,16 @@ def clean(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame
     return filled.withColumn("performance_score", performance_score(rules.score_weights))
 
 
+def last_valid_choices(delivered: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """What Silver ends with after taking delivered rows day by day: each enrolment's last valid choice, cleaned."""
+    return latest_versions(clean(daily_choices(delivered), rules))
+
+
+def rejected_keys(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The enrolments with a Bronze row that ``clean`` drops."""
+    return drop_missing_required(bronze, KEY).where(~is_valid(rules.date_format)).select(*KEY)
+
+
 def newest_first() -> list[Column]:
     """The order in which Silver rows speak for a student or course: latest delivery, then latest enrolment."""
     return [F.desc("processing_date"), F.desc_nulls_last("enrollment_date"), *(F.asc(name) for name in KEY)]

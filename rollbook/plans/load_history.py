@@ -9,7 +9,7 @@ from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.history import change_feed
 from rollbook.operators.measures import DistinctCount, subtotals
 from rollbook.operators.star import Star
-from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, rejection_reason
+from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, is_valid
 from rollbook.plans.report import AVERAGES, ENROLMENTS, TOTAL_COURSES, TOTAL_STUDENTS
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import materialise
@@ -62,7 +62,7 @@ def stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     is not judged. ``is_latest`` tells that no later valid choice has replaced the stale one.
     """
     landed = columns_through(Lakehouse(spark, tables_dir).read(LANDING), "quizzes_completed")
-    valid = daily_choices(landed).where(rejection_reason().isNull())
+    valid = daily_choices(landed).where(is_valid())
     work = F.col("assignments_completed").cast("long") + F.col("quizzes_completed")
     timeline = Window.partitionBy(*KEY).orderBy("processing_date")
     return valid.select(
@@ -77,7 +77,7 @@ def stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many facts each landed day moves from one status to another. A null ``from_status`` is a new enrolment."""
     lake = Lakehouse(spark, tables_dir)
-    valid = daily_choices(columns_through(lake.read(LANDING), "status")).where(rejection_reason().isNull())
+    valid = daily_choices(columns_through(lake.read(LANDING), "status")).where(is_valid())
     delivered = valid.select(*KEY, "processing_date", "status").fillna({"status": DEFAULTS["status"]})
     timeline = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("processing_date"))
     return (

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from rollbook.enrolment import BRONZE, FACT, KEY, LANDING, SCORE_WEIGHTS, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.functions.metrics import IN_PROGRESS, performance_score
 from rollbook.operators.dedupe import dedupe_by_key
-from rollbook.plans.layers import clean
+from rollbook.plans.layers import clean, distinct_enrolment_rows
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
@@ -42,7 +42,7 @@ def rebuild_silver_from_bronze(
 ) -> DataFrame:
     """Clean every distinct Bronze row again, as is needed after a change of the ``rules``."""
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    return lake.replace(SILVER, clean(lake.read(BRONZE).distinct(), rules))
+    return lake.replace(SILVER, clean(distinct_enrolment_rows(lake.read(BRONZE)), rules))
 
 
 def repair_placeholder_completions(

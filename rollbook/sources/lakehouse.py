@@ -8,19 +8,20 @@ adding one small JSON manifest that names the current folders of every table::
     <root>/data/<table>/<random id>/part-*.parquet
 
 An upsert writes only its batch, and readers lay the batches over the table's base with one anti join. The table is
-rewritten as a single folder when that join would cost more than it saves.
+rewritten as a single folder when that join would cost more than it saves, or on request by ``compact``.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.errors import ConcurrentPublish
-from rollbook.operators.frames import small_frame
+from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.merge import MergeMetrics, check_merge, overlay, upsert
 from rollbook.operators.quality import check_not_null
 from rollbook.session import side_by_side
@@ -82,18 +83,19 @@ class Lakehouse:
     def exists(self, table: TableSpec) -> bool:
         return table.name in self._tables
 
-    def read(self, table: TableSpec) -> DataFrame:
+    def read(self, table: TableSpec, where: Column | None = None) -> DataFrame:
+        """The table, or its rows that meet a condition. Name one here to read a recent batch back without a join."""
         if not self.exists(table):
             raise LookupError(f"there is no table {table.name} in {self.root}")
-        return self._read(table, self._tables[table.name].folders)
+        return self._read(table, self._tables[table.name], where)
 
-    def read_or_empty(self, table: TableSpec) -> DataFrame:
-        """The table, or no rows if it was never created. One that exists but cannot be read is an error."""
-        return self.read(table) if self.exists(table) else small_frame(self.spark, [], table.schema.toNullable())
+    def read_or_empty(self, table: TableSpec, where: Column | None = None) -> DataFrame:
+        """The same, but no rows if the table was never created. One that exists but cannot be read is an error."""
+        return self.read(table, where) if self.exists(table) else self._no_rows(table)
 
-    def read_staged(self, staged: Staged) -> DataFrame:
+    def read_staged(self, staged: Staged, where: Column | None = None) -> DataFrame:
         """The table as it will be once ``staged`` is published."""
-        return self._read(staged.table, staged.files.folders)
+        return self._read(staged.table, staged.files, where)
 
     def stage_replace(self, table: TableSpec, rows: DataFrame) -> Staged:
         """Write ``rows`` as the whole of the table. Raises ``NotNullViolation`` if they break its declaration."""
@@ -108,23 +110,23 @@ class Lakehouse:
         rewrite, only its key columns are read.
         """
         written = self._write(table, batch)
-        stored, batch = self.read_or_empty(table), written.new_rows
+        batch, before = written.new_rows, self._tables.get(table.name, TableFiles([]))
+        base, *overlays = self._scans(table, before.folders) or [self._no_rows(table)]
         checks = [
             partial(check_not_null, batch, table.not_null, table.name),
-            partial(check_merge, stored, batch, table.key, table.null_keys_match),
+            partial(check_merge, base, batch, table.key, table.null_keys_match, overlays),
         ]
         _, metrics = side_by_side(self.spark, checks)
-        before = self._tables.get(table.name, TableFiles([]))
         files = TableFiles([*before.folders, *written.files.folders], before.superseded_rows + metrics.rows_updated)
         if metrics.rows_affected > metrics.source_rows:
             # The table repeats an updated key, and an overlay would lose those repeats.
-            files = self._write(table, upsert(stored, batch, table.key, table.null_keys_match)).files
+            files = self._write(table, upsert(self.read(table), batch, table.key, table.null_keys_match)).files
         elif not metrics.rows_untouched:
             files = written.files
         elif not metrics.source_rows:
             files = before
         elif len(files.folders) > MAX_FOLDERS or files.superseded_rows > metrics.total_rows:
-            files = self._write(table, self._read(table, files.folders)).files
+            files = self._write(table, self._read(table, files)).files
         return Staged(table, files, batch, metrics)
 
     def publish(self, *staged: Staged, progress: Mapping[str, dict] | None = None, restart: bool = False) -> None:
@@ -152,12 +154,15 @@ class Lakehouse:
         self.publish(staged)
         return staged.metrics
 
+    def compact(self, tables: Sequence[TableSpec]) -> None:
+        """Rewrite each table that lies in several folders as one, which pays off before it is read many times."""
+        scattered = [table for table in tables if self.exists(table) and len(self._tables[table.name].folders) > 1]
+        self._publish_all([partial(self._write, table, self.read(table)) for table in scattered])
+
     def create_missing(self, tables: Sequence[TableSpec]) -> None:
         """Create, empty and with its declared types, each of the tables that does not exist."""
         missing = [table for table in tables if not self.exists(table)]
-        creations = [partial(self._write, table, self.read_or_empty(table)) for table in missing]
-        if creations:
-            self.publish(*side_by_side(self.spark, creations))
+        self._publish_all([partial(self._write, table, self._no_rows(table)) for table in missing])
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses any more, for a retention job to remove while no load or report runs."""
@@ -166,14 +171,39 @@ class Lakehouse:
         folders = [f"{data.uri}/{table}/{name}" for table in data.names() for name in (data / table).names()]
         return [folder for folder in folders if folder not in in_use]
 
+    def _publish_all(self, writes: Sequence[Callable[[], Staged]]) -> None:
+        if writes:
+            self.publish(*side_by_side(self.spark, writes))
+
     def _write(self, table: TableSpec, rows: DataFrame) -> Staged:
         folder = f"{self.root}/data/{table.name}/{uuid4().hex}"
         rows.selectExpr(*(f"`{name}`" for name in table.columns)).to(table.schema.toNullable()).write.parquet(folder)
-        return Staged(table, TableFiles([folder]), self._read(table, [folder]))
+        files = TableFiles([folder])
+        return Staged(table, files, self._read(table, files))
 
-    def _read(self, table: TableSpec, folders: Sequence[str]) -> DataFrame:
+    def _read(self, table: TableSpec, files: TableFiles, where: Column | None = None) -> DataFrame:
+        scans = self._scans(table, files.folders)
+        if where is not None and files.superseded_rows:
+            scans = scans[_first_with_rows(scans, where) :]
+        rows = overlay(scans, table.key, table.null_keys_match) if files.superseded_rows else union_all(scans)
+        return rows if where is None else rows.where(where)
+
+    def _scans(self, table: TableSpec, folders: Sequence[str]) -> list[DataFrame]:
         reader = self.spark.read.schema(table.schema)
-        return overlay([reader.parquet(folder) for folder in folders], table.key, table.null_keys_match)
+        return [reader.parquet(folder) for folder in folders]
+
+    def _no_rows(self, table: TableSpec) -> DataFrame:
+        return small_frame(self.spark, [], table.schema.toNullable())
+
+
+def _first_with_rows(scans: Sequence[DataFrame], condition: Column) -> int:
+    """The position of the first scan with a row that meets the condition, or else of the last one.
+
+    Folders before it add nothing and supersede nothing. Parquet statistics usually rule them out unread.
+    """
+    earlier = [scan.where(condition).select(F.lit(number).alias("number")) for number, scan in enumerate(scans[:-1])]
+    first = union_all(earlier).agg(F.min("number")).first()[0]
+    return len(earlier) if first is None else first
 
 
 def _latest_manifest(root: Location) -> tuple[int, dict]:

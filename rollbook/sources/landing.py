@@ -21,12 +21,15 @@ _WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrail
 # Null is written as nothing and empty text as "". The reader keeps them apart only if its null marker is neither.
 _READ_OPTIONS = {"header": True, "nullValue": NOT_TEXT}
 
+# A file whose values may hold line breaks is read by a single task, so it must stay small.
+_MULTILINE_WRITE_OPTIONS = {"maxRecordsPerFile": 100_000}
+_MULTILINE_READ_OPTIONS = {"multiLine": True, "lineSep": "\n"}
+
 
 class LandingFolder:
     """A landing folder for rows of ``schema``, filled either by batch runs or by one stream.
 
-    Values come back exactly as they were written. Set ``multiline`` if they can hold line breaks; a file is then
-    read by one task instead of several.
+    Values come back exactly as they were written. Set ``multiline`` if they can hold line breaks.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, multiline: bool = False):
@@ -36,7 +39,8 @@ class LandingFolder:
         self._columns = [*schema.names, DAY]
         # Only a stream writes ``extract_name``; it is null in rows that a batch run landed.
         self._file_schema = as_text(schema).add("extract_name", "string").add(DAY, "date")
-        self._read_options = {**_READ_OPTIONS, **({"multiLine": True, "lineSep": "\n"} if multiline else {})}
+        self._read_options = _READ_OPTIONS | (_MULTILINE_READ_OPTIONS if multiline else {})
+        self._write_options = _WRITE_OPTIONS | (_MULTILINE_WRITE_OPTIONS if multiline else {})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partitions of their days."""
@@ -49,7 +53,7 @@ class LandingFolder:
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A sink that appends each row of a stream exactly once, with its ``extract_name``."""
         writer = rows.select(*self._file_schema.names).writeStream.format("csv").partitionBy(DAY)
-        return writer.options(path=self._folder.uri, **_WRITE_OPTIONS)
+        return writer.options(path=self._folder.uri, **self._write_options)
 
     def days(self) -> list[date]:
         """The days that have a partition, ascending."""
@@ -84,7 +88,7 @@ class LandingFolder:
         if self._is_filled_by_stream():
             raise ValueError(f"{self._folder.uri} is filled by a stream, whose readers would not see these rows")
         writer = rows.select(*self._columns).write.partitionBy(DAY).mode(mode)
-        writer.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS).csv(self._folder.uri)
+        writer.options(partitionOverwriteMode="dynamic", **self._write_options).csv(self._folder.uri)
 
     def _is_filled_by_stream(self) -> bool:
         return (self._folder / "_spark_metadata").exists()

@@ -4,12 +4,15 @@ Each call handles the files that its checkpoint has not seen and returns when no
 as often as wanted. No time window is involved, and so no file is missed or taken twice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import EXTRACT_SCHEMA, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, KEY, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
-from rollbook.plans.backfill import final_choices, stage_final_choices
-from rollbook.plans.layers import clean, daily_choices, days_in, latest_versions
+from rollbook.operators.merge import with_key_in
+from rollbook.plans.layers import clean, gold_rows, last_valid_choices, latest_versions, rejected_keys
+from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
@@ -36,10 +39,14 @@ def load_extracts(lake: Lakehouse, drop_dir: str, checkpoint_dir: str, rules: Cl
     rows = apply_types(text, EXTRACT_SCHEMA).withColumnRenamed("modified_on", "processing_date")
 
     def stage(batch: DataFrame) -> list[Staged]:
-        with Scratch(lake.spark, "micro-batch") as scratch:
-            final = scratch.materialise(final_choices(batch, waiting=batch.limit(0), rules=rules))
-            days = days_in(final)
-            return stage_final_choices(lake, final, rules, days, due={table.name: days for table in LOADED_TABLES})
+        bronze = lake.stage_upsert(BRONZE, latest_versions(batch))
+        with Scratch(lake.spark, "rejected-keys") as scratch:
+            # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
+            rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
+            earlier = last_valid_choices(with_key_in(batch, rejected, KEY), rules)
+            silver = lake.stage_upsert(SILVER, clean(bronze.new_rows, rules).unionByName(earlier))
+        merges = [partial(lake.stage_upsert, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
+        return [bronze, silver, *side_by_side(lake.spark, merges)]
 
     publish_batches(rows, lake, checkpoint_dir, stage)
 
@@ -53,6 +60,6 @@ def upsert_silver(
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        return [lake.stage_upsert(SILVER, latest_versions(clean(daily_choices(batch), rules)))]
+        return [lake.stage_upsert(SILVER, last_valid_choices(batch, rules))]
 
     publish_batches(landing.read_stream(), lake, checkpoint_dir, stage)
