@@ -9,12 +9,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import EXTRACT_SCHEMA
-from rollbook.plans.backfill import backfill, catch_up
-from rollbook.plans.catalogue import catalogue_folders
-from rollbook.plans.daily_load import run_daily_load
-from rollbook.plans.explore import sql_over_layers
-from rollbook.plans.ingest import MIN_ROWS, land_new_extracts, reland_days
-from rollbook.plans.refresh import refresh_from_extract
+from rollbook.plans.loads.backfill import backfill, catch_up
+from rollbook.plans.loads.catalogue import catalogue_folders
+from rollbook.plans.loads.daily_load import run_daily_load
+from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts, reland_days
+from rollbook.plans.loads.refresh import refresh_from_extract
+from rollbook.plans.reports.explore import sql_over_layers
 from rollbook.session import get_session
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import LandingFolder

@@ -16,7 +16,7 @@ from rollbook.models.features import (
     training_set,
     trait_features,
 )
-from rollbook.plans.report import student_star
+from rollbook.plans.gold_model import student_star
 from rollbook.sources.scratch import materialise
 
 # A course's mean is pulled towards the overall mean as if by this many extra rows.

@@ -16,7 +16,7 @@ from rollbook.models.features import (
     training_set,
     trait_features,
 )
-from rollbook.plans.report import student_star
+from rollbook.plans.gold_model import student_star
 
 _PERCENTAGES = ("attendance_rate", "quiz_average_score", "assignment_average_score")
 

@@ -8,7 +8,8 @@ from rollbook.functions.compare import differing_fields
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import union_all
 from rollbook.operators.quality import attribute_conflicts
-from rollbook.plans.layers import columns_through, daily_choices, read_star, rejection_reason
+from rollbook.plans.gold_model import read_star
+from rollbook.plans.layers import columns_through, daily_choices, rejection_reason
 from rollbook.sources.lakehouse import Lakehouse
 
 

@@ -28,7 +28,7 @@ from rollbook.plans.layers import (
     on_days,
     rejection_reason,
 )
-from rollbook.plans.progress import Run, notes_for_days
+from rollbook.plans.loads.progress import Run, notes_for_days
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import Scratch, materialise
 from rollbook.table_spec import TableSpec

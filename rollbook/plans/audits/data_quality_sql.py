@@ -1,7 +1,7 @@
 """What the jobs in ``data_quality`` return with their default arguments, in DuckDB SQL."""
 
 from rollbook.enrolment import EXTRACT_COLUMNS, FACT, SILVER
-from rollbook.plans.data_quality import PLAUSIBLE_RANGES
+from rollbook.plans.audits.data_quality import PLAUSIBLE_RANGES
 from rollbook.plans.shared_sql import FAULT, HAS_IDS, HAS_REQUIRED, IDS, IS_VALID, LEAST_FIRST, listed
 
 ROWS_WITH_COPIES = "SELECT *, count(*) AS copies FROM landing_rows GROUP BY ALL"

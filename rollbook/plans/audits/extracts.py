@@ -21,9 +21,9 @@ from rollbook.functions.csv_text import field_count, field_value, is_blank, raw_
 from rollbook.functions.parsing import INFERRED_TYPES, narrowest_type_index, parse_as, parse_date
 from rollbook.operators.cleaning import apply_types, split_lines
 from rollbook.operators.dedupe import dedupe_by_key
-from rollbook.plans.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
-from rollbook.plans.ingest import MIN_ROWS
 from rollbook.plans.layers import DATE_COLUMNS, columns_through, is_valid
+from rollbook.plans.loads.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
+from rollbook.plans.loads.ingest import MIN_ROWS
 from rollbook.sources.lakehouse import Lakehouse
 
 

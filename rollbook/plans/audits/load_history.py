@@ -9,8 +9,8 @@ from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.history import change_feed
 from rollbook.operators.measures import DistinctCount, subtotals
 from rollbook.operators.star import Star
+from rollbook.plans.gold_model import AVERAGES, ENROLMENTS, TOTAL_COURSES, TOTAL_STUDENTS
 from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, is_valid
-from rollbook.plans.report import AVERAGES, ENROLMENTS, TOTAL_COURSES, TOTAL_STUDENTS
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import materialise
 from rollbook.table_spec import TableSpec

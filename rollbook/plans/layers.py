@@ -6,23 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import (
-    DIM_COURSE,
-    DIM_STUDENT,
-    EXTRACT_COLUMNS,
-    FACT,
-    KEY,
-    REQUIRED,
-    STANDARD_RULES,
-    CleaningRules,
-)
+from rollbook.enrolment import EXTRACT_COLUMNS, FACT, KEY, REQUIRED, STANDARD_RULES, CleaningRules
 from rollbook.functions.compare import any_null
 from rollbook.functions.metrics import completion_category, completion_days, performance_score
 from rollbook.functions.parsing import parse_date
 from rollbook.operators.cleaning import drop_missing_required, fill_defaults, parse_dates
 from rollbook.operators.dedupe import count_keys, dedupe_by_key
-from rollbook.operators.star import Star
-from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
 DATE_COLUMNS = ("enrollment_date", "completion_date")
@@ -141,11 +130,6 @@ def gold_rows(silver: DataFrame, table: TableSpec) -> DataFrame:
     return silver.select(*FACT.columns) if table is FACT else dimension_rows(silver, table)
 
 
-def read_star(lake: Lakehouse, dimensions: Sequence[TableSpec] = (DIM_STUDENT, DIM_COURSE)) -> Star:
-    """The fact table and its dimensions, all from the same published state."""
-    return Star(lake.read(FACT), KEY, {dimension.key[0]: lake.read(dimension) for dimension in dimensions})
-
-
 def _newest_rows(silver: DataFrame, dimension: TableSpec, per: Sequence[str]) -> DataFrame:
     candidates = silver.select(*KEY, *dimension.attributes, "processing_date", "enrollment_date")
     return dedupe_by_key(candidates, per, prefer=newest_first()).select(*dimension.columns, "processing_date")

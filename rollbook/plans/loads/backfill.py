@@ -30,7 +30,7 @@ from rollbook.plans.layers import (
     on_days,
     rejected_keys,
 )
-from rollbook.plans.progress import Run, notes_for_days
+from rollbook.plans.loads.progress import Run, notes_for_days
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.scratch import Scratch

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.enrolment import EXTRACT_SCHEMA, LANDING
 from rollbook.operators.frames import small_frame
-from rollbook.plans.progress import pickup_times
+from rollbook.plans.loads.progress import pickup_times
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import LandingFolder

@@ -27,9 +27,9 @@ from rollbook.enrolment import (
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.merge import MergeMetrics
-from rollbook.plans.ingest import MIN_ROWS, land_new_extracts
 from rollbook.plans.layers import clean, daily_choices, gold_rows, on_days
-from rollbook.plans.progress import Run, pickup_note, pickup_times
+from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts
+from rollbook.plans.loads.progress import Run, pickup_note, pickup_times
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import as_utc
 from rollbook.sources.lakehouse import Lakehouse, Staged

@@ -17,7 +17,7 @@ from rollbook.enrolment import (
     CleaningRules,
 )
 from rollbook.plans.layers import clean, daily_choices, gold_rows, stamp_processing_date
-from rollbook.plans.progress import Run
+from rollbook.plans.loads.progress import Run
 from rollbook.session import side_by_side
 from rollbook.sources.csv_files import read_csv_typed
 from rollbook.sources.lakehouse import Lakehouse

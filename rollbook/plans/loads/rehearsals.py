@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rollbook.enrolment import DIM_STUDENT, FACT, LANDING, LOADED_TABLES, SILVER
 from rollbook.operators.frames import union_all
-from rollbook.plans.backfill import backfill, catch_up
-from rollbook.plans.daily_load import NO_RETRY, load_day, load_gold, load_silver
-from rollbook.plans.layers import read_star
-from rollbook.plans.progress import Run
+from rollbook.plans.gold_model import read_star
+from rollbook.plans.loads.backfill import backfill, catch_up
+from rollbook.plans.loads.daily_load import NO_RETRY, load_day, load_gold, load_silver
+from rollbook.plans.loads.progress import Run
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import new_scratch_folder
 

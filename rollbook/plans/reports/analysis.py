@@ -11,8 +11,15 @@ from rollbook.functions.metrics import DELAYED, IN_PROGRESS, ON_TIME
 from rollbook.operators.breakdown import by_each_attribute, lowest_split_path
 from rollbook.operators.dedupe import dedupe_by_key
 from rollbook.operators.ranking import rank_groups, top_per_group
-from rollbook.plans.layers import columns_through, read_star, with_timeliness
-from rollbook.plans.report import AVERAGE_COMPLETION_DAYS, AVERAGES, HEADLINE_MEASURES, TIMED_ENROLMENTS, student_star
+from rollbook.plans.gold_model import (
+    AVERAGE_COMPLETION_DAYS,
+    HEADLINE_MEASURES,
+    TIMED_ENROLMENTS,
+    course_measures,
+    read_star,
+    student_star,
+)
+from rollbook.plans.layers import columns_through, with_timeliness
 from rollbook.sources.lakehouse import Lakehouse
 
 
@@ -29,12 +36,6 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_star(Lakehouse(spark, tables_dir)).joined()
 
 
-def course_measures(facts: DataFrame) -> DataFrame:
-    """The students and averages of each course. It has one fact per student, so no distinct count is needed."""
-    averages = [F.avg(average.column).alias(average.name) for average in AVERAGES]
-    return facts.groupBy("course_id").agg(F.count("*").alias("total_students"), *averages)
-
-
 def measures_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The students and averages of each course that has facts, ranked by average score."""
     star = read_star(Lakehouse(spark, tables_dir), [DIM_COURSE])

@@ -8,8 +8,9 @@ from rollbook.enrolment import FACT, KEY, LANDING
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.measures import cell_columns, every_combination, spread_over
+from rollbook.plans.gold_model import student_star
 from rollbook.plans.layers import days_in, on_days
-from rollbook.plans.report import SLICERS, student_star
+from rollbook.plans.reports.page import SLICERS
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 

@@ -5,39 +5,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import DIM_STUDENT
 from rollbook.operators import breakdown
 from rollbook.operators.frames import union_all
 from rollbook.operators.measures import (
-    Count,
-    DistinctCount,
-    Mean,
     Measure,
     Selection,
     Slice,
-    Sum,
     available_values,
     evaluate,
     every_combination,
     summarise,
 )
 from rollbook.operators.ranking import rank_groups
-from rollbook.operators.star import Star
-from rollbook.plans.layers import read_star
+from rollbook.plans.gold_model import (
+    AVERAGE_COMPLETION_DAYS,
+    AVERAGES,
+    ENROLMENTS,
+    HEADLINE_MEASURES,
+    TIMED_ENROLMENTS,
+    TOTAL_COURSES,
+    TOTAL_HOURS,
+    TOTAL_STUDENTS,
+    read_star,
+    student_star,
+)
 from rollbook.sources.lakehouse import Lakehouse
 
-TOTAL_STUDENTS = DistinctCount("total_students", "student_id")
-TOTAL_COURSES = DistinctCount("total_courses", "course_id")
-AVERAGE_SCORE = Mean("average_score", "performance_score")
-AVERAGE_COMPLETION_DAYS = Mean("average_completion_days", "completion_time_days")
-AVERAGE_QUIZ_SCORE = Mean("average_quiz_score", "quiz_average_score")
-AVERAGES = (AVERAGE_SCORE, AVERAGE_COMPLETION_DAYS, AVERAGE_QUIZ_SCORE)
-HEADLINE_MEASURES = (TOTAL_STUDENTS, TOTAL_COURSES, *AVERAGES)
-
-ENROLMENTS = Count("enrolments")
-TIMED_ENROLMENTS = Count("timed_enrolments", "completion_time_days")
-TOTAL_HOURS = Sum("total_hours", "time_spent_on_course_hrs")
-
 SLICERS = ("status", "final_grade", "language_proficiency")
 TREE_LEVELS = ("preferred_learning_style", "parent_involvement")
 
@@ -56,11 +49,6 @@ SAVED_SELECTIONS = {
 }
 
 
-def student_star(spark: SparkSession, tables_dir: str) -> Star:
-    """The stored facts with the student dimension."""
-    return read_star(Lakehouse(spark, tables_dir), [DIM_STUDENT])
-
-
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five headline measures over all facts, in one row."""
     return summarise(read_star(Lakehouse(spark, tables_dir), []), HEADLINE_MEASURES)

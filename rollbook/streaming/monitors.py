@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from rollbook.enrolment import FACT, REQUIRED, SILVER, STANDARD_RULES
 from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.parsing import parse_date
-from rollbook.plans.analysis import course_measures
+from rollbook.plans.gold_model import course_measures
 from rollbook.plans.layers import DATE_COLUMNS, latest_versions
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder

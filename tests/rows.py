@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.enrolment import EXTRACT_COLUMNS, LANDING, LOADED_TABLES
 from rollbook.operators.frames import small_frame
-from rollbook.plans.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
-from rollbook.plans.feeds import EVENTS
+from rollbook.plans.loads.catalogue import EXTRACT_FILES, EXTRACT_LINES, LOAD_RUNS
+from rollbook.plans.loads.feeds import EVENTS
 from rollbook.table_spec import TableSpec
 from tests import by_hand
 

@@ -1,9 +1,9 @@
 import pytest
 
 from rollbook.enrolment import BRONZE, FACT, LANDING, SILVER
-from rollbook.plans.backfill import backfill, catch_up
-from rollbook.plans.daily_load import NO_RETRY, load_day
-from rollbook.plans.progress import Run
+from rollbook.plans.loads.backfill import backfill, catch_up
+from rollbook.plans.loads.daily_load import NO_RETRY, load_day
+from rollbook.plans.loads.progress import Run
 from rollbook.sources.lakehouse import Lakehouse
 from tests import by_hand
 from tests.awkward_tables import awkward_tables

@@ -16,10 +16,10 @@ from rollbook.enrolment import (
     CleaningRules,
 )
 from rollbook.errors import NotNullViolation
-from rollbook.plans.daily_load import NO_RETRY, Retry, load_day, load_gold, load_silver, run_daily_load
-from rollbook.plans.progress import Run
-from rollbook.plans.refresh import refresh_from_extract
-from rollbook.plans.rehearsals import first_load_bootstrap
+from rollbook.plans.loads.daily_load import NO_RETRY, Retry, load_day, load_gold, load_silver, run_daily_load
+from rollbook.plans.loads.progress import Run
+from rollbook.plans.loads.refresh import refresh_from_extract
+from rollbook.plans.loads.rehearsals import first_load_bootstrap
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import LandingFolder
 from tests import by_hand

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from rollbook.enrolment import EXTRACT_SCHEMA, LANDING
-from rollbook.plans.ingest import land_new_extracts, reland_days
+from rollbook.plans.loads.ingest import land_new_extracts, reland_days
 from rollbook.sources.csv_files import read_csv_inferred, read_csv_typed
 from rollbook.sources.landing import LandingFolder
 from tests.expected import assert_same_rows
