@@ -1,102 +1,139 @@
-"""The command line: ``python -m rollbook <command>``, or the same arguments through ``spark-submit``."""
+"""The command line: ``python -m rollbook <command>``, or the same arguments through ``spark-submit``.
+
+Each command is a function of a session and its options, and its docstring is its help.
+"""
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import EXTRACT_SCHEMA
+from rollbook.enrolment import EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES
+from rollbook.jobs import JOBS
 from rollbook.plans.loads.backfill import backfill, catch_up
 from rollbook.plans.loads.catalogue import catalogue_folders
-from rollbook.plans.loads.daily_load import run_daily_load
+from rollbook.plans.loads.daily_load import load_bronze, load_gold, load_silver, run_daily_load
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts, reland_days
+from rollbook.plans.loads.progress import Run
 from rollbook.plans.loads.refresh import refresh_from_extract
 from rollbook.plans.reports.explore import sql_over_layers
 from rollbook.session import get_session
+from rollbook.sources.csv_files import read_csv_inferred
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import LandingFolder
-from rollbook.streaming.loads import land_extracts, load_extracts
-
-_OPTIONS = {
-    "--drop": {"required": True, "help": "folder into which the extracts are dropped"},
-    "--landing": {"required": True, "help": "landing folder"},
-    "--tables": {"required": True, "help": "folder of the Bronze, Silver and Gold tables"},
-    "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
-    "--extract": {"required": True, "help": "CSV file or folder"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "start of the run, in UTC unless it has a zone (now)"},
-    "--run-date": {"type": date.fromisoformat, "help": "processing date (today in UTC)"},
-    "--days": {"type": date.fromisoformat, "nargs": "+", "required": True},
-    "--first-day": {"type": date.fromisoformat, "default": date.min},
-    "--last-day": {"type": date.fromisoformat, "default": date.max},
-    "--min-rows": {"type": int, "default": MIN_ROWS, "help": "skip extracts with fewer data rows (%(default)s)"},
-    "--out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
-    "statement": {"help": "Spark SQL over the layers by their table names"},
-    "job": {"help": "a job that returns a table, such as plans.report.kpi_summary"},
-}
+from rollbook.streaming.loads import land_extracts, load_extracts, upsert_silver
+from rollbook.streaming.monitors import count_defects, track_course_measures
 
-_COMMANDS = {
-    "land": ("land the day's new extracts", "--drop --landing --run-time --min-rows"),
-    "reland": ("replace whole days of the landing folder", "--drop --landing --days --min-rows"),
-    "daily-load": ("land the day's extracts and load all tables", "--drop --landing --tables --run-time --min-rows"),
-    "backfill": ("load a range of landed days", "--landing --tables --first-day --last-day"),
-    "catch-up": ("move the days waiting in Bronze or Silver on to Gold", "--tables"),
-    "refresh": ("rebuild all tables from one extract", "--extract --tables --run-date"),
-    "stream-landing": ("land every extract not seen before", "--drop --landing --checkpoint"),
-    "stream-load": ("load every extract not seen before into all tables", "--drop --tables --checkpoint"),
-    "catalogue": ("store the drop and landing folders as tables for the audits", "--drop --landing --tables"),
-    "unused-folders": ("list the data folders that no table uses any more", "--tables"),
-    "sql": ("answer a SQL statement", "statement --tables --out"),
-    "query": ("run a report, audit or model", "job --tables --out"),
-}
 
+def _land(spark: SparkSession, drop: str, landing: str, run_time: datetime, min_rows: int) -> None:
+    """Append the day's new extracts to the landing folder."""
+    land_new_extracts(spark, drop, landing, run_time, min_rows)
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="rollbook", description="Load and report on course enrolments.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (summary, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=summary, description=summary)
-        for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
-    args = parser.parse_args(arguments)
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("rollbook").setLevel(logging.INFO)
-    _run(get_session(f"rollbook {args.command}"), args, now=datetime.now(UTC))
-
-
-def _run(spark: SparkSession, args: argparse.Namespace, now: datetime) -> None:
-    match args.command:
-        case "land":
-            land_new_extracts(spark, args.drop, args.landing, args.run_time or now, args.min_rows)
-        case "reland":
-            reland_days(spark, args.drop, args.landing, args.days, args.min_rows)
-        case "daily-load":
-            lake = Lakehouse(spark, args.tables)
-            run_daily_load(lake, args.drop, args.landing, args.run_time or now, min_rows=args.min_rows)
-        case "backfill":
-            landing = LandingFolder(spark, args.landing, EXTRACT_SCHEMA)
-            landed = landing.read(day for day in landing.days() if day >= args.first_day)
-            backfill(Lakehouse(spark, args.tables), landed, args.first_day, args.last_day)
-        case "catch-up":
-            catch_up(Lakehouse(spark, args.tables))
-        case "refresh":
-            refresh_from_extract(Lakehouse(spark, args.tables), args.extract, args.run_date or now.date())
-        case "stream-landing":
-            land_extracts(spark, args.drop, args.landing, args.checkpoint)
-        case "stream-load":
-            load_extracts(Lakehouse(spark, args.tables), args.drop, args.checkpoint)
-        case "catalogue":
-            catalogue_folders(Lakehouse(spark, args.tables), args.drop, args.landing)
-        case "unused-folders":
-            print(*Lakehouse(spark, args.tables).unused_folders(), sep="\n")
-        case "sql":
-            _deliver(sql_over_layers(spark, args.tables, args.statement), args.out)
-        case "query":
-            module, _, job = args.job.rpartition(".")
-            _deliver(getattr(importlib.import_module(f"rollbook.{module}"), job)(spark, args.tables), args.out)
+def _reland(spark: SparkSession, drop: str, landing: str, days: list[date], min_rows: int) -> None:
+    """Replace whole days of the landing folder."""
+    reland_days(spark, drop, landing, days, min_rows)
+
+
+def _bronze(spark: SparkSession, landing: str, tables: str, run_date: date, label: str | None) -> None:
+    """Merge one landed day into Bronze."""
+    landed = LandingFolder(spark, landing, EXTRACT_SCHEMA).read([run_date])
+    load_bronze(Lakehouse(spark, tables), landed, Run(run_date, label))
+
+
+def _silver(spark: SparkSession, tables: str, run_date: date, label: str | None) -> None:
+    """Clean one day of Bronze and merge it into Silver."""
+    load_silver(Lakehouse(spark, tables), Run(run_date, label))
+
+
+def _gold(spark: SparkSession, tables: str, run_date: date, label: str | None) -> None:
+    """Merge one day of Silver into the star schema."""
+    load_gold(Lakehouse(spark, tables), Run(run_date, label))
+
+
+def _daily_load(spark: SparkSession, drop: str, landing: str, tables: str, run_time: datetime, min_rows: int) -> None:
+    """Land the day's extracts and take them through all layers."""
+    run_daily_load(Lakehouse(spark, tables), drop, landing, run_time, min_rows=min_rows)
+
+
+def _backfill(spark: SparkSession, landing: str, tables: str, first_day: date, last_day: date) -> None:
+    """Load a range of landed days."""
+    folder = LandingFolder(spark, landing, EXTRACT_SCHEMA)
+    landed = folder.read(day for day in folder.days() if day >= first_day)
+    backfill(Lakehouse(spark, tables), landed, first_day, last_day)
+
+
+def _catch_up(spark: SparkSession, tables: str) -> None:
+    """Move the days waiting in Bronze or Silver on to Gold."""
+    catch_up(Lakehouse(spark, tables))
+
+
+def _refresh(spark: SparkSession, extract: str, tables: str, run_date: date) -> None:
+    """Rebuild all tables from one extract."""
+    refresh_from_extract(Lakehouse(spark, tables), extract, run_date)
+
+
+def _stream_landing(spark: SparkSession, drop: str, landing: str, checkpoint: str) -> None:
+    """Land every extract not seen before."""
+    land_extracts(spark, drop, landing, checkpoint)
+
+
+def _stream_load(spark: SparkSession, drop: str, tables: str, checkpoint: str) -> None:
+    """Take every extract not seen before through all layers."""
+    load_extracts(Lakehouse(spark, tables), drop, checkpoint)
+
+
+def _stream_silver(spark: SparkSession, landing: str, tables: str, checkpoint: str) -> None:
+    """Merge the landed rows not seen before into Silver."""
+    upsert_silver(Lakehouse(spark, tables), LandingFolder(spark, landing, EXTRACT_SCHEMA), checkpoint)
+
+
+def _stream_quality(spark: SparkSession, landing: str, tables: str, checkpoint: str) -> None:
+    """Add the landed rows not seen before to the counts of defects."""
+    count_defects(Lakehouse(spark, tables), LandingFolder(spark, landing, EXTRACT_SCHEMA), checkpoint)
+
+
+def _stream_measures(spark: SparkSession, feed: str, tables: str, checkpoint: str) -> None:
+    """Merge the Silver files not seen before into the facts and the course measures."""
+    track_course_measures(Lakehouse(spark, tables), feed, checkpoint)
+
+
+def _catalogue(spark: SparkSession, drop: str, landing: str, tables: str) -> None:
+    """Store the drop and landing folders as tables for the audits."""
+    catalogue_folders(Lakehouse(spark, tables), drop, landing)
+
+
+def _compact(spark: SparkSession, tables: str, all_layers: bool) -> None:
+    """Fold the merged batches into the Gold tables, so that reports read them without a join."""
+    Lakehouse(spark, tables).compact(LOADED_TABLES if all_layers else GOLD_TABLES)
+
+
+def _unused_folders(spark: SparkSession, tables: str) -> None:
+    """List the data folders that no table uses any more."""
+    for folder in Lakehouse(spark, tables).unused_folders():
+        print(folder)
+
+
+def _peek(spark: SparkSession, extract: str) -> None:
+    """Show the inferred types and the first rows of an unknown extract."""
+    rows = read_csv_inferred(spark, extract)
+    rows.printSchema()
+    rows.show()
+
+
+def _sql(spark: SparkSession, statement: str, tables: str, out: str | None) -> None:
+    """Answer a SQL statement over the layers."""
+    _deliver(sql_over_layers(spark, tables, statement), out)
+
+
+def _run(spark: SparkSession, job: str, tables: str, publish_to: str | None, out: str | None) -> None:
+    """Run a report, audit, repair or model by its name."""
+    if publish_to and "output_dir" not in inspect.signature(JOBS[job]).parameters:
+        raise SystemExit(f"{job} stores no table, so it takes no --publish-to")
+    _deliver(JOBS[job](spark, tables, **({"output_dir": publish_to} if publish_to else {})), out)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
@@ -104,3 +141,75 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
         result.write.parquet(folder)
     else:
         result.show(100, truncate=60)
+
+
+_COMMANDS = {
+    "daily-load": _daily_load,
+    "land": _land,
+    "bronze": _bronze,
+    "silver": _silver,
+    "gold": _gold,
+    "reland": _reland,
+    "backfill": _backfill,
+    "catch-up": _catch_up,
+    "refresh": _refresh,
+    "stream-landing": _stream_landing,
+    "stream-load": _stream_load,
+    "stream-silver": _stream_silver,
+    "stream-quality": _stream_quality,
+    "stream-measures": _stream_measures,
+    "catalogue": _catalogue,
+    "compact": _compact,
+    "unused-folders": _unused_folders,
+    "peek": _peek,
+    "sql": _sql,
+    "run": _run,
+}
+
+_POSITIONAL = {
+    "statement": {"help": "Spark SQL that names the layers by their tables"},
+    "job": {"choices": list(JOBS), "metavar": "job", "help": "one of %(choices)s"},
+}
+
+
+def _options(now: datetime) -> dict[str, dict]:
+    return {
+        "drop": {"required": True, "help": "folder into which the extracts are dropped"},
+        "landing": {"required": True, "help": "landing folder"},
+        "tables": {"required": True, "help": "folder of the Bronze, Silver and Gold tables"},
+        "checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
+        "extract": {"required": True, "help": "CSV file or folder"},
+        "feed": {"required": True, "help": "folder into which Silver rows arrive as Parquet files"},
+        "run_time": {"type": datetime.fromisoformat, "default": now, "help": "in UTC unless it has a zone (now)"},
+        "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "processing date (today in UTC)"},
+        "label": {"help": "a new label loads a day again that the table already has"},
+        "days": {"type": date.fromisoformat, "nargs": "+", "required": True},
+        "first_day": {"type": date.fromisoformat, "default": date.min},
+        "last_day": {"type": date.fromisoformat, "default": date.max},
+        "min_rows": {"type": int, "default": MIN_ROWS, "help": "skip extracts with fewer data rows (%(default)s)"},
+        "all_layers": {"action": "store_true", "help": "Bronze and Silver too"},
+        "publish_to": {"help": "where the job's tables go; the --tables folder changes them in place (scratch)"},
+        "out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
+    }
+
+
+def _parser(now: datetime) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rollbook", description="Load and report on course enrolments.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    options = _options(now)
+    for name, function in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for parameter in list(inspect.signature(function).parameters)[1:]:
+            if parameter in _POSITIONAL:
+                command.add_argument(parameter, **_POSITIONAL[parameter])
+            else:
+                command.add_argument("--" + parameter.replace("_", "-"), **options[parameter])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(_parser(datetime.now(UTC)).parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
+    _COMMANDS[command](get_session(f"rollbook {command}"), **options)

@@ -51,16 +51,13 @@ def flag_survivors(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column
     """Every row, with ``is_survivor`` true on the one that ``dedupe_by_key`` keeps.
 
     No row can be dropped before the shuffle here, so a key is decided in two steps. Its rows first compete within
-    the input partition they came from, and only the winners meet in one place; the losers stay spread out.
+    the input partition they came from, which spreads even exact copies. Only the winners then lose that salt and
+    meet in one place.
     """
-    order = _survivor_order(rows, keys, prefer)
-    wins_lane = F.row_number().over(_per_key([*keys, "_lane"]).orderBy(*order)) == 1
-    return (
-        rows.withColumn("_lane", F.spark_partition_id())
-        .withColumn("_lane", F.when(~wins_lane, F.col("_lane")))
-        .withColumn("is_survivor", F.isnull("_lane") & wins_lane)
-        .drop("_lane")
-    )
+    first_of_salt = F.row_number().over(_per_key([*keys, "_salt"]).orderBy(*_survivor_order(rows, keys, prefer))) == 1
+    salted = rows.withColumn("_salt", F.spark_partition_id()).withColumn("_finalist", first_of_salt)
+    finalists_together = salted.withColumn("_salt", F.when(~F.col("_finalist"), F.col("_salt")))
+    return finalists_together.withColumn("is_survivor", F.col("_finalist") & first_of_salt).drop("_salt", "_finalist")
 
 
 def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

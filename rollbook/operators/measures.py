@@ -170,21 +170,23 @@ def available_values(star: Star, slicers: Sequence[str], selection: Selection) -
 def subtotals(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> DataFrame:
     """The facts added up as far as possible for evaluating the measures by any of the columns.
 
-    Only the dimensions that hold one of the columns are joined.
+    Only the dimensions that hold one of the columns are joined, the smallest first, and the rows are added up before
+    each join. So a key with very many facts reaches its join as a few rows.
     """
     terms = {name: term for measure in measures for name, term in measure.terms().items()}
     grain = _unique([*columns, *(measure.column for measure in measures if isinstance(measure, DistinctCount))])
 
-    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def add_up(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        by = [name for name in _unique(wanted) if name in rows.columns]
         if set(star.grain) <= set(by):
             return rows
         sums = [F.sum(name).alias(name) for name in terms]
         return rows.groupBy(*by).agg(*sums) if sums else rows.select(*by).distinct()
 
-    facts = star.fact.withColumns(terms)
-    if keys := star.keys_for(columns):
-        own_columns = [column for column in grain if column in star.fact.columns]
-        facts = star.attach(add_up(facts, _unique([*keys, *own_columns])), keys)
+    facts, keys_to_join = star.fact.withColumns(terms), star.keys_for(columns)
+    while keys_to_join:
+        facts = add_up(facts, [*keys_to_join, *grain])
+        facts = star.attach(facts, [keys_to_join.pop()])
     return add_up(facts, grain)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import NotNullViolation
 from rollbook.functions.compare import any_null
-from rollbook.operators.dedupe import count_copies
+from rollbook.operators.dedupe import count_copies, repeated_keys
+from rollbook.operators.merge import with_key_in
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -23,8 +24,13 @@ def check_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> None:
     Over Parquet files without nulls, the statistics in their footers settle this and no data is read.
     """
     if columns and not rows.where(any_null(columns)).isEmpty():
-        breaches = null_profile(rows, columns).where("null_rows > 0").select("column_name", "null_rows")
-        raise NotNullViolation(table, dict(breaches.collect()))
+        refuse_nulls(null_profile(rows, columns), table)
+
+
+def refuse_nulls(profile: DataFrame, table: str) -> None:
+    """Raise ``NotNullViolation`` if an ungrouped ``null_profile``, which has one row per column, shows any null."""
+    if breaches := dict(profile.where("null_rows > 0").select("column_name", "null_rows").collect()):
+        raise NotNullViolation(table, breaches)
 
 
 def gate_days(
@@ -61,15 +67,19 @@ def attribute_conflicts(rows: DataFrame, group: Sequence[str], attributes: Seque
     Most groups agree on everything. Only the others are taken apart attribute by attribute.
     """
     variants = count_copies(rows.select(*group, *attributes))
-    mixed = variants.groupBy(*group).agg(F.count("*").alias("variants"), F.sum("copies").alias("source_rows"))
-    per_group = [*group, "source_rows"]
+    # Spark splits a hot group in a join only if neither side arrives already partitioned on the group.
+    mixed = repeated_keys(variants, group).hint("rebalance")
     return (
-        variants.join(mixed.where("variants > 1"), list(group))
+        with_key_in(variants, mixed, group)
         .withColumns({name: F.col(name).cast("string") for name in attributes})
-        .unpivot([*per_group, "copies"], list(attributes), "attribute_name", "value")
-        .groupBy(*per_group, "attribute_name", "value")
+        .unpivot([*group, "copies"], list(attributes), "attribute_name", "value")
+        .groupBy(*group, "attribute_name", "value")
         .agg(F.sum("copies").alias("value_rows"))
-        .groupBy(*group, "attribute_name", "source_rows")
-        .agg(F.count("*").alias("distinct_values"), F.max("value_rows").alias("commonest_rows"))
+        .groupBy(*group, "attribute_name")
+        .agg(
+            F.sum("value_rows").alias("source_rows"),
+            F.count("*").alias("distinct_values"),
+            F.max("value_rows").alias("commonest_rows"),
+        )
         .where("distinct_values > 1")
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 class Star:
     """Facts with one row per ``grain``, and by key column the dimensions, each with one row per value of its key.
 
-    No join carries a broadcast hint, because a dimension may grow with the facts. Spark broadcasts one only while
-    its size is under the session's threshold, and otherwise shuffles and splits skewed partitions.
+    List the dimensions from the largest to the smallest. No join carries a broadcast hint, because a dimension may
+    grow with the facts. Spark broadcasts one only while its size is under the session's threshold, and otherwise
+    shuffles and splits skewed partitions.
     """
 
     fact: DataFrame

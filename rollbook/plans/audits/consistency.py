@@ -1,4 +1,4 @@
-"""Checks that the layers agree with each other."""
+"""Checks that the layers agree with each other, and the columns of a fact with one another."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,3 +86,40 @@ def dimension_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataF
         )
         for dimension in (DIM_STUDENT, DIM_COURSE)
     )
+
+
+def completion_status_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each course, the facts whose status and completion date disagree, and what that does to its average.
+
+    The report averages every known completion time, so the planned or leaving date of an unfinished enrolment counts
+    as a completion. Case and surrounding spaces in the status are ignored here.
+    """
+    completed, days = F.trim("status").ilike("Completed"), F.col("completion_time_days")
+    per_course = Lakehouse(spark, tables_dir).read(FACT).groupBy("course_id")
+    return per_course.agg(
+        F.count("*").alias("enrolments"),
+        F.count_if(completed & F.isnull("completion_date")).alias("completed_without_date"),
+        F.count_if(~completed & F.isnotnull("completion_date")).alias("unfinished_with_date"),
+        F.avg(days).alias("average_completion_days"),
+        F.avg(F.when(completed, days)).alias("average_days_of_completed"),
+    )
+
+
+def assignment_score_mismatches(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """The facts whose list of assignment scores disagrees with their count or, by over ``tolerance``, their average.
+
+    Usually the figure was missing and became 0 although the list holds it, which lowers the performance score.
+    Facts whose list is missing or is not a list of numbers are not judged.
+    """
+    facts = Lakehouse(spark, tables_dir).read(FACT)
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
+    listed = facts.withColumn("scores", F.from_json("assignment_scores", "array<double>")).select(
+        *KEY,
+        "assignments_completed",
+        "assignment_average_score",
+        F.array_size("scores").alias("listed_assignments"),
+        F.try_divide(total, F.array_size("scores")).alias("listed_average"),
+    )
+    count_differs = F.col("listed_assignments") != F.col("assignments_completed")
+    average_differs = F.round(F.abs(F.col("listed_average") - F.col("assignment_average_score")), 6) > tolerance
+    return listed.where(count_differs | average_differs)

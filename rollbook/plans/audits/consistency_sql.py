@@ -1,4 +1,4 @@
-"""What the jobs in ``consistency`` return, in DuckDB SQL."""
+"""What the jobs in ``consistency`` return with their default arguments, in DuckDB SQL."""
 
 from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT
 from rollbook.plans.shared_sql import FAULT, HAS_IDS, IDS, choices, listed
@@ -52,3 +52,19 @@ SELECT processing_date, table_name, entity_id, attribute_name,
 FROM ({_VALUE_COUNTS}) counts(processing_date, table_name, entity_id, attribute_name, holders)
 GROUP BY ALL HAVING count(*) > 1
 """
+
+STATUS_AGAINST_COMPLETION_DATE = """
+SELECT course_id, count(*) AS enrolments,
+       count(*) FILTER (completed AND completion_date IS NULL) AS completed_without_date,
+       count(completion_date) FILTER (NOT completed) AS unfinished_with_date,
+       avg(completion_time_days) AS average_completion_days,
+       avg(completion_time_days) FILTER (completed) AS average_days_of_completed
+FROM (SELECT *, lower(trim(status, ' ')) = 'completed' AS completed FROM fact_enrolment) GROUP BY course_id
+"""
+
+FACTS_AT_ODDS_WITH_THEIR_SCORE_LIST = f"""
+SELECT {IDS}, assignments_completed, assignment_average_score, len(scores)::INTEGER AS listed_assignments,
+       list_avg(scores) AS listed_average
+FROM (SELECT *, try_cast(assignment_scores AS DOUBLE[]) AS scores FROM fact_enrolment)
+WHERE listed_assignments <> assignments_completed OR round(abs(listed_average - assignment_average_score), 6) > 0.1
+"""

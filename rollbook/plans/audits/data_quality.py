@@ -17,8 +17,9 @@ from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.metrics import performance_score
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_copies, flag_survivors, repeated_keys
+from rollbook.operators.frames import small_frame
 from rollbook.operators.merge import check_merge, source_conflicts, with_key_in, without_key_in
-from rollbook.operators.quality import check_not_null, gate_days, null_profile
+from rollbook.operators.quality import gate_days, null_profile, refuse_nulls
 from rollbook.plans.layers import (
     DAILY_KEY,
     days_in,
@@ -96,13 +97,15 @@ def not_null_contract_check(spark: SparkSession, tables_dir: str, output_dir: st
     """
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
     candidate = lake.read(BRONZE)
+    counts = null_profile(candidate, SILVER.not_null)
+    profile = small_frame(spark, counts.collect(), counts.schema)
     try:
-        check_not_null(candidate, SILVER.not_null, SILVER.name)
+        refuse_nulls(profile, SILVER.name)
     except NotNullViolation as violation:
         log.warning("the candidate is not published: %s", violation)
     else:
         lake.replace(CHECKED_CANDIDATE, candidate)
-    return null_profile(candidate, SILVER.not_null).select(
+    return profile.select(
         "column_name",
         F.col("column_name").isin(FACT.not_null).alias("binds_fact"),
         "checked_rows",

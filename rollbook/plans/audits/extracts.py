@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -70,9 +70,7 @@ def extract_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lakehouse(spark, tables_dir)
     expected, width = F.lit(EXTRACT_COLUMNS), len(EXTRACT_COLUMNS)
-    header = F.translate("header_line", string.ascii_uppercase, string.ascii_lowercase)
-    names = F.transform(raw_fields(header), lambda field: F.coalesce(field_value(field), F.lit("")))
-    absent = is_blank(F.col("header_line"))
+    names, absent = _header_names(), is_blank(F.col("header_line"))
     state = (
         F.when(absent, "absent")
         .when(names == expected, "ok")
@@ -125,6 +123,29 @@ def read_extract_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_types(split_lines(lines, "line_text", EXTRACT_SCHEMA), EXTRACT_SCHEMA)
 
 
+def read_extract_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows with fields bound by their file's header, which recovers extracts whose columns have moved.
+
+    A column that the header does not name keeps its usual position, as after a renaming or without a header, unless
+    the header gives that position to another column. Then it is null.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    names, expected = F.col("names"), F.lit(EXTRACT_COLUMNS)
+
+    def offset_of(name: Column, usual: Column) -> Column:
+        is_free = ~F.coalesce(F.array_contains(expected, F.get(names, usual)), F.lit(False))
+        return F.when(F.array_contains(names, name), F.array_position(names, name).cast("int") - 1).when(is_free, usual)
+
+    headers = lake.read(EXTRACT_FILES).withColumn("names", _header_names())
+    layouts = headers.select("file_id", F.transform(expected, offset_of).alias("offsets"))
+    offsets = F.coalesce("offsets", F.lit(list(range(len(EXTRACT_COLUMNS)))))
+    lines = _data_lines(lake).join(layouts, "file_id", "left")
+    split = lines.withColumns({"offsets": offsets, "fields": raw_fields(F.col("line_text"))})
+    fields = {name: F.expr(f"get(fields, offsets[{usual}])") for usual, name in enumerate(EXTRACT_COLUMNS)}
+    text = split.withColumns(fields).withColumns({name: field_value(F.col(name)) for name in fields})
+    return apply_types(text.select("line_id", "file_id", *fields), EXTRACT_SCHEMA)
+
+
 def extract_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each file and column, the delivered values that the loads silently turn into null, with the least of them.
 
@@ -184,6 +205,11 @@ def _data_lines(lake: Lakehouse) -> DataFrame:
     return lake.read(EXTRACT_LINES).where(~is_blank(F.col("line_text")))
 
 
+def _header_names() -> Column:
+    header = F.translate("header_line", string.ascii_uppercase, string.ascii_lowercase)
+    return F.transform(raw_fields(header), lambda field: F.coalesce(field_value(field), F.lit("")))
+
+
 def _fields(lines: DataFrame, line_column: str, value_column: str) -> DataFrame:
     fields = lines.select("file_id", F.posexplode(raw_fields(F.col(line_column))).alias("offset", "field"))
     return fields.select(

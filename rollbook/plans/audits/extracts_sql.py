@@ -1,4 +1,4 @@
-"""What the jobs in ``extract_audit`` return with their default arguments, in DuckDB SQL."""
+"""What the jobs in ``extracts`` return with their default arguments, in DuckDB SQL."""
 
 from rollbook.enrolment import EXTRACT_COLUMNS
 from rollbook.plans.shared_sql import (
@@ -77,6 +77,20 @@ GROUP BY ALL
 
 TYPED_LINES = f"SELECT line_id, file_id, {TYPED_FIELDS} FROM {DATA_LINES}"
 
+LINES_TYPED_BY_HEADER = f"""
+SELECT line_id, file_id, {TYPED_FIELDS} FROM (
+    SELECT line_id, file_id, list_transform(expected, lambda name, usual: CASE
+        WHEN list_contains(names, name) THEN fields[list_position(names, name)]
+        WHEN list_contains(expected, names[usual]) THEN NULL
+        ELSE fields[usual]
+    END) AS fields
+    FROM (
+        SELECT *, {EXTRACT_COLUMNS} AS expected, {fields_of("lower(header_line)")} AS names
+        FROM {DATA_LINES} LEFT JOIN extract_files USING (file_id)
+    )
+)
+"""
+
 _LOST_VALUES = """
 SELECT file_id, '{0}' AS column_name, count(*) AS failed_values, min(delivered.{0}) AS example
 FROM delivered JOIN parsed USING (line_id, file_id) WHERE delivered.{0} IS NOT NULL AND parsed.{0} IS NULL

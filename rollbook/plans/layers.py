@@ -12,6 +12,7 @@ from rollbook.functions.metrics import completion_category, completion_days, per
 from rollbook.functions.parsing import parse_date
 from rollbook.operators.cleaning import drop_missing_required, fill_defaults, parse_dates
 from rollbook.operators.dedupe import count_keys, dedupe_by_key
+from rollbook.operators.merge import with_key_in
 from rollbook.table_spec import TableSpec
 
 DATE_COLUMNS = ("enrollment_date", "completion_date")
@@ -78,8 +79,9 @@ def rejection_reason(date_format: str = STANDARD_RULES.date_format) -> Column:
 
 
 def is_valid(date_format: str = STANDARD_RULES.date_format) -> Column:
-    """Whether ``clean`` keeps an uncleaned row."""
-    return rejection_reason(date_format).isNull()
+    """Whether ``clean`` keeps an uncleaned row: it has the required columns, and no completion or one in date order."""
+    enrolled, completed = (parse_date(F.col(name), date_format) for name in DATE_COLUMNS)
+    return ~any_null(REQUIRED) & F.coalesce(completed >= enrolled, completed.isNull())
 
 
 def with_timeliness(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -110,6 +112,12 @@ def rejected_keys(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> D
     return drop_missing_required(bronze, KEY).where(~is_valid(rules.date_format)).select(*KEY)
 
 
+def deliveries_of(delivered: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """The delivered rows of just these enrolments, ready to be ranked."""
+    # After a plain join Spark would keep its partitioning for the ranking, and so leave a hot key in one task.
+    return with_key_in(delivered, enrolments, KEY, null_keys_match=True)
+
+
 def newest_first() -> list[Column]:
     """The order in which Silver rows speak for a student or course: latest delivery, then latest enrolment."""
     return [F.desc("processing_date"), F.desc_nulls_last("enrollment_date"), *(F.asc(name) for name in KEY)]

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.frames import union_all
-from rollbook.operators.merge import with_key_in
 from rollbook.plans.layers import (
     clean,
     daily_choices,
     days_in,
+    deliveries_of,
     gold_rows,
     last_valid_choices,
     latest_versions,
@@ -86,7 +86,7 @@ def _stage_all_tables(
     with Scratch(lake.spark, "rejected-keys") as scratch:
         searches = [partial(scratch.materialise, rejected_keys(changed, rules)), partial(_to_silver, changed, rules)]
         rejected, accepted = side_by_side(lake.spark, searches)
-        earlier = _versions_passed_on(with_key_in(delivered, rejected, KEY), with_key_in(waiting, rejected, KEY))
+        earlier = _versions_passed_on(deliveries_of(delivered, rejected), deliveries_of(waiting, rejected))
         offers = accepted.unionByName(latest_versions(clean(earlier, rules)))
         return [bronze, *_stage_silver_and_gold(lake, offers, days, due)]
 

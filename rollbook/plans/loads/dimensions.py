@@ -3,16 +3,21 @@
 Jobs that write publish to ``output_dir``, by default a new scratch folder, and only read ``tables_dir``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, KEY, SILVER
+from rollbook.enrolment import DEFAULTS, DIM_COURSE, DIM_STUDENT, FACT, KEY, SILVER
+from rollbook.operators.cleaning import fill_defaults
 from rollbook.operators.frames import union_all
 from rollbook.operators.history import as_of_join, changed_versions, first_versions
-from rollbook.operators.merge import upsert
+from rollbook.operators.merge import upsert, without_key_in
 from rollbook.plans.layers import daily_offers, dimension_rows
-from rollbook.sources.lakehouse import Lakehouse
+from rollbook.session import side_by_side
+from rollbook.sources.lakehouse import Lakehouse, Staged
+from rollbook.sources.scratch import materialise
 from rollbook.table_spec import TableSpec
 
 STUDENT_HISTORY = TableSpec(
@@ -41,12 +46,12 @@ PROFILE_COLUMNS = ("age", "parent_involvement", "preferred_learning_style", "lan
 
 
 def upsert_dim_student(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite each student with their newest Silver row, and return the dimension with each row's ``merge_action``."""
+    """Overwrite each student with their newest Silver row. Returns the dimension with each ``merge_action``."""
     return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_STUDENT)
 
 
 def upsert_dim_course(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite each course with its newest Silver row, and return the dimension with each row's ``merge_action``."""
+    """Overwrite each course with its newest Silver row. Returns the dimension with each ``merge_action``."""
     return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_COURSE)
 
 
@@ -58,6 +63,28 @@ def _overwrite_dimension(lake: Lakehouse, dimension: TableSpec) -> DataFrame:
     return upsert(before, staged.new_rows, dimension.key)
 
 
+def restore_missing_dimension_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the students and courses that facts point to but their dimension lacks, and return the ids added.
+
+    Each takes its newest Silver row. One that Silver does not know either gets the defaults, as a placeholder for
+    its next delivery to overwrite. ``restored_from`` tells which it was.
+    """
+    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    restored = side_by_side(spark, [partial(_stage_missing_rows, lake, table) for table in (DIM_STUDENT, DIM_COURSE)])
+    lake.publish(*(staged for staged, _ in restored))
+    return union_all(added for _, added in restored)
+
+
+def _stage_missing_rows(lake: Lakehouse, dimension: TableSpec) -> tuple[Staged, DataFrame]:
+    (key,) = dimension.key
+    missing = without_key_in(lake.read(FACT).select(key).distinct(), lake.read_or_empty(dimension), [key])
+    offers = dimension_rows(lake.read_or_empty(SILVER), dimension).withColumn("restored_from", F.lit(SILVER.name))
+    filled = fill_defaults(missing.join(offers, key, "left"), DEFAULTS | {"restored_from": "defaults"})
+    rows = materialise(filled, "missing-dimension-rows")
+    added = rows.select(F.lit(dimension.name).alias("table_name"), F.col(key).alias("entity_id"), "restored_from")
+    return lake.stage_upsert(dimension, rows), added
+
+
 def dim_student_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each change of a student's attributes in Silver as a new dated version, and return all versions.
 

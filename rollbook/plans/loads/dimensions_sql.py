@@ -11,6 +11,16 @@ FROM {1}
 OVERWRITTEN_STUDENTS = _WITH_ACTION.format("student", loaded(DIM_STUDENT, "silver_data"))
 OVERWRITTEN_COURSES = _WITH_ACTION.format("course", loaded(DIM_COURSE, "silver_data"))
 
+RESTORED_IDS = listed(
+    """
+    SELECT DISTINCT 'dim_{0}' AS table_name, {0}_id AS entity_id,
+           if({0}_id IN (SELECT {0}_id FROM silver_data), 'silver_data', 'defaults') AS restored_from
+    FROM fact_enrolment ANTI JOIN dim_{0} USING ({0}_id)
+    """,
+    ["student", "course"],
+    "UNION ALL",
+)
+
 _DAILY_PROFILES = first_rows("silver_data", "student_id, processing_date", NEWEST_FIRST)
 
 _ANY_CHANGE = listed("{0} IS DISTINCT FROM lag({0}) OVER timeline", DIM_STUDENT.columns, " OR ")

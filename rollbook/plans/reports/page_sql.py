@@ -1,4 +1,4 @@
-"""What the jobs in ``report`` return with their default arguments, in DuckDB SQL."""
+"""What the jobs in ``page`` return with their default arguments, in DuckDB SQL."""
 
 from rollbook.plans.shared_sql import MEASURES, STAR, listed
 

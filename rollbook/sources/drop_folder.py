@@ -12,11 +12,9 @@ from pyspark.sql.types import StructType
 from rollbook.functions.csv_text import NOT_TEXT, is_blank
 from rollbook.operators.cleaning import as_text
 from rollbook.operators.frames import small_frame
+from rollbook.sources.file_streams import file_stream
 from rollbook.sources.files import Location
 
-# A file stream ignores files much older than the newest one it has seen. A late extract must still be read.
-_NO_AGE_LIMIT = "36500d"
-
 
 def as_utc(moment: datetime) -> datetime:
     """The same moment in UTC. One without a zone is taken to be in UTC already."""
@@ -57,9 +55,10 @@ class DropFolder:
     def row_counts(self) -> dict[str, int]:
         """The number of data rows in each extract, by name. Lines are counted without being split into fields."""
         rows = self._csv()
-        per_file = rows.groupBy("_metadata.file_path").count()
-        counts = dict(per_file.groupBy(self._extract_name("file_path")).sum("count").collect())
-        return {name: counts.get(name, 0) for name in self._extract_names(rows)}
+        counts = dict.fromkeys(self._extract_names(rows), 0)
+        for file_uri, file_rows in rows.groupBy("_metadata.file_path").count().collect():
+            counts[self._extract_of(file_uri)] += file_rows
+        return counts
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The rows of all extracts but those named, with ``extract_name`` and the UTC day it was ``modified_on``."""
@@ -68,10 +67,8 @@ class DropFolder:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream over every file that appears, whatever its modification time."""
-        reader = self._spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_origin(reader.csv(self._folder.uri, self._schema, header=True))
+        reader = file_stream(self._spark, self._schema, max_files_per_batch)
+        return self._with_origin(reader.csv(self._folder.uri, header=True, recursiveFileLookup=True))
 
     def listing(self) -> DataFrame:
         """Each ``extract_name`` with its ``header_line``, null if it has none, and its UTC ``modified_at``."""
@@ -116,7 +113,10 @@ class DropFolder:
         )
 
     def _extract_names(self, scan: DataFrame) -> list[str]:
-        return sorted({unquote(re.match(self._entry_pattern, file_uri)[1]) for file_uri in scan.inputFiles()})
+        return sorted(set(map(self._extract_of, scan.inputFiles())))
+
+    def _extract_of(self, file_uri: str) -> str:
+        return unquote(re.match(self._entry_pattern, file_uri)[1])
 
     def _extract_name(self, file_uri: str) -> Column:
         encoded = F.regexp_extract(file_uri, self._entry_pattern, 1)

@@ -57,19 +57,20 @@ class Staged:
 class Lakehouse:
     """The tables under one folder, as they were when it was opened, plus whatever this object publishes.
 
-    Before the first publish, the tables are those of ``origin``, by default the folder itself, where a plain Parquet
-    file or folder called ``<table>`` or ``<table>.parquet`` counts as a table. They are read in place and never
-    changed. There may be any number of readers, but only one writer at a time.
+    Until the first publish, a plain Parquet file or folder called ``<table>`` or ``<table>.parquet`` counts as a table.
+    With an ``origin``, every table that was not written here is the one that the origin has now. Both kinds are read
+    in place and never changed. There may be any number of readers, but only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, origin: str | None = None):
         self.spark = spark
         self._root = Location(spark, root)
+        self._data_prefix = f"{self.root}/data/"
         self._version, manifest = _latest_manifest(self._root)
-        if origin is not None and not self._version:
-            _, manifest = _latest_manifest(Location(spark, origin))
         self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
         self.progress: Mapping[str, dict] = manifest["progress"]
+        if origin is not None:
+            self._inherit(Lakehouse(spark, origin))
 
     @classmethod
     def branch(cls, spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> "Lakehouse":
@@ -171,12 +172,18 @@ class Lakehouse:
         folders = [f"{data.uri}/{table}/{name}" for table in data.names() for name in (data / table).names()]
         return [folder for folder in folders if folder not in in_use]
 
+    def _inherit(self, origin: "Lakehouse") -> None:
+        own = {name: files for name, files in self._tables.items() if files.folders[-1].startswith(self._data_prefix)}
+        self._tables = origin._tables | own
+        if not self._version:
+            self.progress = origin.progress
+
     def _publish_all(self, writes: Sequence[Callable[[], Staged]]) -> None:
         if writes:
             self.publish(*side_by_side(self.spark, writes))
 
     def _write(self, table: TableSpec, rows: DataFrame) -> Staged:
-        folder = f"{self.root}/data/{table.name}/{uuid4().hex}"
+        folder = f"{self._data_prefix}{table.name}/{uuid4().hex}"
         rows.selectExpr(*(f"`{name}`" for name in table.columns)).to(table.schema.toNullable()).write.parquet(folder)
         files = TableFiles([folder])
         return Staged(table, files, self._read(table, files))

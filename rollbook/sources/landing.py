@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.csv_text import NOT_TEXT
 from rollbook.operators.cleaning import apply_types, as_text
 from rollbook.operators.frames import small_frame
+from rollbook.sources.file_streams import file_stream
 from rollbook.sources.files import Location
 
 DAY = "processing_date"
@@ -76,10 +77,10 @@ class LandingFolder:
         """The rows of the given days with the schema's types; a value that does not fit is null."""
         return self._typed(self.read_text(days))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The typed rows as a stream over the files that appear."""
-        reader = self._spark.readStream.schema(self._file_schema).options(**self._read_options)
-        return self._typed(reader.csv(self._folder.uri))
+        reader = file_stream(self._spark, self._file_schema, max_files_per_batch)
+        return self._typed(reader.options(**self._read_options).csv(self._folder.uri))
 
     def _typed(self, text_rows: DataFrame) -> DataFrame:
         return apply_types(text_rows.drop("extract_name"), self._schema)

@@ -43,9 +43,13 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.delete()
 
+    def new_path(self) -> str:
+        """A path inside the folder that nothing has used yet."""
+        return f"{self._folder.uri}/{uuid4().hex}"
+
     def materialise(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as read back."""
-        return _write_and_read(rows, f"{self._folder.uri}/{uuid4().hex}", self._spark)
+        return _write_and_read(rows, self.new_path(), self._spark)
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:

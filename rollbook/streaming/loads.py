@@ -8,10 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, KEY, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
-from rollbook.operators.merge import with_key_in
-from rollbook.plans.layers import clean, gold_rows, last_valid_choices, latest_versions, rejected_keys
+from rollbook.plans.layers import clean, deliveries_of, gold_rows, last_valid_choices, latest_versions, rejected_keys
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -43,7 +42,7 @@ def load_extracts(lake: Lakehouse, drop_dir: str, checkpoint_dir: str, rules: Cl
         with Scratch(lake.spark, "rejected-keys") as scratch:
             # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
             rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
-            earlier = last_valid_choices(with_key_in(batch, rejected, KEY), rules)
+            earlier = last_valid_choices(deliveries_of(batch, rejected), rules)
             silver = lake.stage_upsert(SILVER, clean(bronze.new_rows, rules).unionByName(earlier))
         merges = [partial(lake.stage_upsert, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
         return [bronze, silver, *side_by_side(lake.spark, merges)]

@@ -9,6 +9,7 @@ from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.parsing import parse_date
 from rollbook.plans.gold_model import course_measures
 from rollbook.plans.layers import DATE_COLUMNS, latest_versions
+from rollbook.sources.file_streams import file_stream
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
 from rollbook.streaming.micro_batches import publish_batches
@@ -40,7 +41,11 @@ COURSE_MEASURES = TableSpec(
 
 
 def count_defects(
-    lake: Lakehouse, landing: LandingFolder, checkpoint_dir: str, date_format: str = STANDARD_RULES.date_format
+    lake: Lakehouse,
+    landing: LandingFolder,
+    checkpoint_dir: str,
+    date_format: str = STANDARD_RULES.date_format,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Keep ``quality_counts`` current: the landed rows with missing keys or bad dates, per day and course.
 
@@ -50,7 +55,7 @@ def count_defects(
     parsed = {f"parsed_{name}": parse_date(F.col(name), date_format) for name in DATE_COLUMNS}
     unparsable = any_of(F.isnotnull(name) & F.isnull(f"parsed_{name}") for name in DATE_COLUMNS)
     counts = (
-        landing.read_stream()
+        landing.read_stream(max_files_per_batch)
         .withColumns(parsed)
         .groupBy(*QUALITY_COUNTS.key)
         .agg(
@@ -63,7 +68,9 @@ def count_defects(
     publish_batches(counts, lake, checkpoint_dir, lambda changed: [lake.stage_upsert(QUALITY_COUNTS, changed)])
 
 
-def track_course_measures(lake: Lakehouse, silver_feed_dir: str, checkpoint_dir: str) -> None:
+def track_course_measures(
+    lake: Lakehouse, silver_feed_dir: str, checkpoint_dir: str, max_files_per_batch: int | None = None
+) -> None:
     """Upsert a stream of Parquet files of Silver rows into the facts, and keep ``course_measures`` in step with them.
 
     The measures are taken afresh from the resulting facts. Subtracting the replaced facts instead would need the
@@ -74,7 +81,7 @@ def track_course_measures(lake: Lakehouse, silver_feed_dir: str, checkpoint_dir:
         facts = lake.stage_upsert(FACT, latest_versions(batch.select(*FACT.columns)))
         return [facts, lake.stage_replace(COURSE_MEASURES, course_measures(lake.read_staged(facts)))]
 
-    silver = lake.spark.readStream.schema(SILVER.schema).parquet(silver_feed_dir)
+    silver = file_stream(lake.spark, SILVER.schema, max_files_per_batch).parquet(silver_feed_dir)
     publish_batches(silver, lake, checkpoint_dir, stage)
     if not lake.exists(COURSE_MEASURES):
         lake.replace(COURSE_MEASURES, course_measures(lake.read_or_empty(FACT)))

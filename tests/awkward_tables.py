@@ -23,7 +23,7 @@ _POOLS = {
     "status": [None, "", "Completed", "Completed", "Completed", "completed", "Dropped", "Dropped", "In-progress"],
     "final_grade": [None, "A", "B", "a"],
     "grade_level": [None, "Grade 12", "Grade 12 ", "Grade 9"],
-    "assignment_scores": [None, "[]", "[71, 88]"],
+    "assignment_scores": [None, "[]", "[71, 88]", "[40, 40, 40, 40, 40.5]", "[71,", "n/a", ""],
     "age": [None, -1, 16, 16, 17],
     "preferred_learning_style": [None, "Visual", "Visual", "Visual", "visual", "Auditory", "Aural", "Reading", ""],
     "language_proficiency": [None, "Basic", "Intermediate", "Advanced"],

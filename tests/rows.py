@@ -16,7 +16,7 @@ from rollbook.plans.loads.feeds import EVENTS
 from rollbook.table_spec import TableSpec
 from tests import by_hand
 
-MONDAY, TUESDAY, WEDNESDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
+MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 3, day) for day in (4, 5, 6, 7))
 HEADER = ",".join(EXTRACT_COLUMNS)
 ALL_TABLES = (LOAD_RUNS, EXTRACT_FILES, EXTRACT_LINES, LANDING, *LOADED_TABLES, EVENTS)
 

@@ -41,7 +41,8 @@ def test_a_run_takes_the_files_from_midnight_up_to_its_start(spark, drop, folder
     pickup = land_new_extracts(spark, *folders, same_moment_in_the_east)
 
     assert pickup.landed == {"just before.csv": 2, "midnight.csv": 2}
-    assert set(tuples(landing.read(), "student_id", "processing_date")) == {("just before", MONDAY), ("midnight", MONDAY)}
+    landed = set(tuples(landing.read(), "student_id", "processing_date"))
+    assert landed == {("just before", MONDAY), ("midnight", MONDAY)}
 
 
 def test_short_extracts_are_skipped_and_reported(spark, drop, folders, landing):

@@ -101,7 +101,8 @@ def test_the_forecast_beats_the_mean_of_each_course(spark, request, size):
     scored = completion_days_forecast(spark, tables_dir).toArrow().to_pandas().dropna(subset="actual_days")
 
     course_means = scored.course_id.map(days.groupby("course_id").mean()).fillna(days.mean())
-    assert ((scored.predicted_days - scored.actual_days) ** 2).mean() < ((course_means - scored.actual_days) ** 2).mean()
+    forecast_error = ((scored.predicted_days - scored.actual_days) ** 2).mean()
+    assert forecast_error < ((course_means - scored.actual_days) ** 2).mean()
 
 
 def test_every_later_enrolment_gets_a_forecast(spark, tables_dir):
