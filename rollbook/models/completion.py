@@ -10,10 +10,10 @@ from rollbook.enrolment import KEY
 from rollbook.models.features import (
     TERM_START,
     TRAIT_PRIOR_ROWS,
+    fit,
     linear_score,
     percentage_features,
     percentage_means,
-    training_set,
     trait_features,
 )
 from rollbook.plans.gold_model import student_star
@@ -45,7 +45,7 @@ def completion_days_forecast(spark: SparkSession, tables_dir: str, term_start: d
         features = percentage_features({"attendance_rate": mean_attendance})
         features += trait_features(star.dimensions["student_id"])
         learner = LinearRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False, solver="normal")
-        model = learner.fit(training_set(rows.where(is_training), features, days - usual_days))
+        model = fit(learner, rows.where(is_training), features, days - usual_days)
         predicted = F.greatest(usual_days + linear_score(model, features), F.lit(0.0))
     else:
         rows, predicted = star.fact, F.lit(None).cast("double")

@@ -2,11 +2,11 @@
 
 A score is modelled as the overall mean plus a student effect plus a course effect, fitted by ridge regression. Given
 the course effects, the best effect of a student is a shrunken mean over their own facts. Substituting that leaves one
-linear equation per course, which conjugate gradients solve in about a dozen passes over the facts. The matrix of
+linear equation per course, which conjugate gradients solve in a handful of passes over the facts. The matrix of
 course pairs is never formed, and effects of neither kind are ever collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,9 +23,9 @@ MAX_FACTS_PER_WINDOW = 1_000
 
 _MAX_PASSES = 1_000
 
-# One pass over the facts. It takes a row per course and a value for each fact, takes the students' effects out of
-# those values, and returns the courses with the ``total`` of what is left.
-FactPass = Callable[[DataFrame, Column], DataFrame]
+# One pass over the facts. It takes a row per course and named values for each fact, takes the students' effects out
+# of each value, and returns the courses with the sum of what is left under that name.
+FactPass = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
 
 
 def course_difficulty_effects(
@@ -42,7 +42,8 @@ def course_difficulty_effects(
     per_course = scores.groupBy("course_id").agg(F.count("*").alias("enrolments"), F.avg(score).alias("average_score"))
     mean_score = F.lit(scores.agg(F.avg(score)).first()[0])
     with Scratch(spark, "course-effects") as scratch, _fact_passes(scores, penalty, scratch) as fact_pass:
-        fitted = _solve(fact_pass(per_course, score - mean_score), fact_pass, penalty, tolerance, scratch)
+        equations = fact_pass(per_course, {"residual": score - mean_score, "row_sum": F.lit(1.0)})
+        fitted = _solve(equations, fact_pass, penalty, tolerance, scratch)
         adjusted = (mean_score + F.col("effect")).alias("adjusted_score")
         return materialise(fitted.select(*per_course.columns, adjusted), "course-effects")
 
@@ -53,19 +54,27 @@ def _fact_passes(facts: DataFrame, penalty: float, scratch: Scratch) -> Iterator
     counts = facts.groupBy("student_id").count()
     prolific = scratch.materialise(counts.where(F.col("count") > MAX_FACTS_PER_WINDOW).select("student_id"))
     prolific_facts = None if prolific.isEmpty() else facts.join(prolific, "student_id", "left_semi")
-    other_facts = facts.join(prolific, "student_id", "left_anti").repartition("student_id").persist()
+    other_facts = facts.join(prolific, "student_id", "left_anti").repartition("student_id")
+    other_facts = other_facts.sortWithinPartitions("student_id").persist()
 
-    def fact_pass(courses: DataFrame, value: Column) -> DataFrame:
+    def rests_by_window(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         student = Window.partitionBy("student_id")
-        effect = F.sum(value).over(student) / (F.count("*").over(student) + penalty)
-        parts = [other_facts.join(courses, "course_id").withColumn("student_effect", effect)]
+        shrunken_count = F.count("*").over(student) + penalty
+        rests = [(value - F.sum(value).over(student) / shrunken_count).alias(name) for name, value in values.items()]
+        return rows.select("course_id", *rests)
+
+    def rests_by_join(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        means = [(F.sum(value) / (F.count("*") + penalty)).alias(name) for name, value in values.items()]
+        effects = scratch.materialise(rows.groupBy("student_id").agg(*means))
+        rests = [(value - F.col(name)).alias(name) for name, value in values.items()]
+        return rows.join(effects, "student_id").select("course_id", *rests)
+
+    def fact_pass(courses: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        parts = [courses, rests_by_window(other_facts.join(courses, "course_id"), values)]
         if prolific_facts is not None:
-            rows = prolific_facts.join(courses, "course_id")
-            effects = rows.groupBy("student_id").agg((F.sum(value) / (F.count("*") + penalty)).alias("student_effect"))
-            parts.append(rows.join(scratch.materialise(effects), "student_id"))
-        rests = [rows.select("course_id", (value - F.col("student_effect")).alias("total")) for rows in parts]
+            parts.append(rests_by_join(prolific_facts.join(courses, "course_id"), values))
         carried = [F.max(name).alias(name) for name in courses.columns if name != "course_id"]
-        return union_all([courses, *rests]).groupBy("course_id").agg(*carried, F.sum("total").alias("total"))
+        return union_all(parts).groupBy("course_id").agg(*carried, *(F.sum(name).alias(name) for name in values))
 
     try:
         yield fact_pass
@@ -73,8 +82,8 @@ def _fact_passes(facts: DataFrame, penalty: float, scratch: Scratch) -> Iterator
         other_facts.unpersist()
 
 
-def _solve(courses: DataFrame, fact_pass: FactPass, penalty: float, tolerance: float, scratch: Scratch) -> DataFrame:
-    """Give each course its ``effect``, from the right-hand side of its equation in ``total``.
+def _solve(equations: DataFrame, fact_pass: FactPass, penalty: float, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Give each course its ``effect``, from its equation's right-hand side in ``residual`` and its ``row_sum``.
 
     This is the preconditioned conjugate gradient method in the form of Chronopoulos and Gear (1989), which needs
     the inner products of a pass only at its end, and so writes the courses once per pass.
@@ -82,15 +91,15 @@ def _solve(courses: DataFrame, fact_pass: FactPass, penalty: float, tolerance: f
     residual = F.col("residual")
     probe = residual / (F.col("enrolments") + penalty)
     probe_image = F.col("total") + penalty * probe
+    # No coefficient off the diagonal is positive, so this bounds the error of every effect, whatever the courses' size.
+    error_bound = F.max(F.abs(residual) / (F.col("row_sum") + penalty))
     start = {name: F.lit(0.0) for name in ("effect", "direction", "direction_image")}
-    state = scratch.materialise(courses.withColumnRenamed("total", "residual").withColumns(start))
+    state = scratch.materialise(equations.withColumns(start))
     last_size, step = float("inf"), 1.0
     for _ in range(_MAX_PASSES):
-        state = scratch.materialise(fact_pass(state, probe))
-        products = [F.sum(residual * probe), F.sum(probe_image * probe), F.sqrt(F.sum(residual * residual))]
-        size, curvature, residual_norm = state.agg(*products).first()
-        # No eigenvalue of the system is below the penalty, so this bounds the error of every effect.
-        if (residual_norm or 0.0) <= tolerance * penalty:
+        state = scratch.materialise(fact_pass(state, {"total": probe}))
+        size, curvature, error = state.agg(F.sum(residual * probe), F.sum(probe_image * probe), error_bound).first()
+        if error is None or error <= tolerance:
             return state
         carry = size / last_size
         last_size, step = size, size / (curvature - carry * size / step)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +10,10 @@ from rollbook.enrolment import KEY
 from rollbook.models.features import (
     TERM_START,
     TRAIT_PRIOR_ROWS,
+    fit,
     linear_score,
     percentage_features,
     percentage_means,
-    training_set,
     trait_features,
 )
 from rollbook.plans.gold_model import student_star
@@ -37,17 +37,10 @@ def dropout_risk_model(spark: SparkSession, tables_dir: str, term_start: date =
     if 0 < dropouts < training_rows:
         features = percentage_features(dict(zip(_PERCENTAGES, means, strict=True)))
         features += trait_features(star.dimensions["student_id"])
-        model = _fit(training_set(rows.where(is_training), features, dropped), TRAIT_PRIOR_ROWS / training_rows)
+        # Newton's method takes about six passes over the rows, where a gradient method takes dozens.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=TRAIT_PRIOR_ROWS / training_rows, tol=1e-3)
+        model = fit(learner, rows.where(is_training), features, dropped)
         risk = 1 / (1 + F.exp(-linear_score(model, features)))
     else:
         risk = F.lit((dropouts + 1) / (training_rows + 2))
     return rows.where(enrolled >= term_start).select(*KEY, "status", risk.alias("dropout_risk"))
-
-
-def _fit(examples: DataFrame, penalty: float) -> GeneralizedLinearRegressionModel:
-    """Newton's method takes about six passes over the rows, where a gradient method takes dozens."""
-    examples.persist()
-    try:
-        return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(examples)
-    finally:
-        examples.unpersist()

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.enrolment import STUDENT_TRAITS
 
+LinearModel = LinearRegressionModel | GeneralizedLinearRegressionModel
+
 # Enrolments before this day train the models, and those from it on are scored.
 TERM_START = date(2023, 9, 1)
 
@@ -45,12 +48,17 @@ def percentage_features(means: Mapping[str, float]) -> list[Column]:
     return [*distances, *(_recorded(name).isNull().cast("double") * 100 for name in means)]
 
 
-def training_set(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    """The rows in the form that MLlib's estimators take."""
-    return rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+def fit(learner: Estimator, rows: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
+    """Train on the rows, which are joined and encoded once however many passes the learner makes."""
+    examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples.persist()
+    try:
+        return learner.fit(examples)
+    finally:
+        examples.unpersist()
 
 
-def linear_score(model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
+def linear_score(model: LinearModel, features: Sequence[Column]) -> Column:
     """A fitted model's linear predictor as an expression, so that scoring stays in generated code."""
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
     return reduce(operator.add, terms, F.lit(model.intercept))

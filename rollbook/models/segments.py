@@ -1,5 +1,7 @@
 """Groups of students who engage with their courses in a similar way."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,9 @@ def student_engagement_segments(spark: SparkSession, tables_dir: str, k: int = 4
 
 def _cluster(points: DataFrame, k: int) -> KMeansModel:
     """Fit k-means, starting again from ``k`` distinct points for as long as a segment is needlessly left empty."""
-    model = KMeans(k=k, maxIter=100, tol=1e-3, seed=0).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=k, maxIter=100, solver="row")
+    model = k_means(tol=1e-3, seed=0).fit(points)
     if _segments_used(model) == k:
         return model
     distinct = points.groupBy("features").count()
@@ -48,7 +52,7 @@ def _cluster(points: DataFrame, k: int) -> KMeansModel:
     for seed in range(_MAX_RESTARTS):
         if _segments_used(model) == attainable:
             break
-        model = KMeans(k=k, maxIter=100, tol=0.0, seed=seed, initMode="random", weightCol="count").fit(distinct)
+        model = k_means(tol=0.0, seed=seed, initMode="random", weightCol="count").fit(distinct)
     return model
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.compare import any_null
-from rollbook.functions.csv_text import is_blank
 from rollbook.functions.parsing import parse_as, parse_date
 
 
@@ -17,9 +16,9 @@ def as_text(schema: StructType) -> StructType:
 
 
 def split_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Replace a column of CSV lines by the schema's columns as text, bound by position. Blank lines give no row."""
+    """Replace a column of CSV lines by the schema's columns as text, bound by position."""
     fields = F.from_csv(column, as_text(schema).simpleString())
-    return lines.where(~is_blank(F.col(column))).withColumn(column, fields).select("*", f"{column}.*").drop(column)
+    return lines.withColumn(column, fields).select("*", f"{column}.*").drop(column)
 
 
 def apply_types(rows: DataFrame, schema: StructType) -> DataFrame:

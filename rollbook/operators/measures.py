@@ -83,6 +83,9 @@ class DistinctCount:
 # ``terms`` are the numbers that each fact adds to a measure, and ``result`` turns their subtotals into its value.
 Measure = Sum | Count | Mean | DistinctCount
 
+# The subtotals from one pass over the facts, with the measures that they serve.
+Pass = tuple[DataFrame, Sequence[Measure]]
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -122,18 +125,26 @@ def evaluate(star: Star, measures: Sequence[Measure], slices: Sequence[Slice]) -
     return combine(parts, ["slice_name", *grouping_columns(slices)], measures)
 
 
-def passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> list[tuple[DataFrame, list[Measure]]]:
+def passes(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -> list[Pass]:
     """Subtotals for each distinct count on its own, since counting two ids at once leaves nothing to add up.
 
-    An id then has one row per combination of the columns at most, however many facts it has, so it is safe to
-    partition by it. The other measures share the last pass: list the count with the fewest values last.
+    The other measures share the last pass: list the count with the fewest values last.
     """
     counts = [measure for measure in measures if isinstance(measure, DistinctCount)]
     others = [measure for measure in measures if measure not in counts]
     if not counts:
         return [(subtotals(star, others, columns), others)]
-    groups = [*([count] for count in counts[:-1]), [counts[-1], *others]]
-    return [(subtotals(star, group, columns).repartition(group[0].column), group) for group in groups]
+    return [_distinct_count_pass(star, count, others if count is counts[-1] else [], columns) for count in counts]
+
+
+def _distinct_count_pass(star: Star, count: DistinctCount, others: Sequence[Measure], columns: Sequence[str]) -> Pass:
+    per_id = subtotals(star, [count, *others], columns)
+    if not star.are_attributes_of(count.column, columns):
+        # An id has one row per combination of the columns, however many facts it has, so none is too big for a task.
+        return per_id.repartition(count.column), [count, *others]
+    # Each id falls in a single combination, so its count adds up like any other.
+    ids = Count(count.name)
+    return _add_up(per_id.withColumns(ids.terms()), [ids, *others], columns), [ids, *others]
 
 
 def results(measures: Sequence[Measure]) -> list[Column]:
@@ -173,21 +184,17 @@ def subtotals(star: Star, measures: Sequence[Measure], columns: Sequence[str]) -
     Only the dimensions that hold one of the columns are joined, the smallest first, and the rows are added up before
     each join. So a key with very many facts reaches its join as a few rows.
     """
-    terms = {name: term for measure in measures for name, term in measure.terms().items()}
-    grain = _unique([*columns, *(measure.column for measure in measures if isinstance(measure, DistinctCount))])
+    kept = [*columns, *(measure.column for measure in measures if isinstance(measure, DistinctCount))]
 
-    def add_up(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
-        by = [name for name in _unique(wanted) if name in rows.columns]
-        if set(star.grain) <= set(by):
-            return rows
-        sums = [F.sum(name).alias(name) for name in terms]
-        return rows.groupBy(*by).agg(*sums) if sums else rows.select(*by).distinct()
+    def reduce_to(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        by = [name for name in wanted if name in rows.columns]
+        return rows if set(star.grain) <= set(by) else _add_up(rows, measures, by)
 
-    facts, keys_to_join = star.fact.withColumns(terms), star.keys_for(columns)
+    facts, keys_to_join = star.fact.withColumns(_terms(measures)), star.keys_for(columns)
     while keys_to_join:
-        facts = add_up(facts, [*keys_to_join, *grain])
+        facts = reduce_to(facts, [*keys_to_join, *kept])
         facts = star.attach(facts, [keys_to_join.pop()])
-    return add_up(facts, grain)
+    return reduce_to(facts, kept)
 
 
 def spread_over(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
@@ -218,5 +225,14 @@ def grouping_columns(slices: Sequence[Slice]) -> list[str]:
     return _unique(column for part in slices for column in part.by)
 
 
+def _terms(measures: Sequence[Measure]) -> dict[str, Column]:
+    return {name: term for measure in measures for name, term in measure.terms().items()}
+
+
+def _add_up(rows: DataFrame, measures: Sequence[Measure], by: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _terms(measures)]
+    return rows.groupBy(*_unique(by)).agg(*sums) if sums else rows.select(*_unique(by)).distinct()
+
+
 def _unique(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(names))

@@ -25,6 +25,10 @@ class Star:
         wanted = set(columns) - set(self.fact.columns)
         return [key for key, dimension in self.dimensions.items() if wanted & set(dimension.columns)]
 
+    def are_attributes_of(self, key: str, columns: Collection[str]) -> bool:
+        """Whether all the columns belong to the dimension with this key."""
+        return key in self.dimensions and set(columns) <= set(self.dimensions[key].columns)
+
     def attach(self, rows: DataFrame, keys: Collection[str]) -> DataFrame:
         """Add the attributes of the dimensions with these keys; null where a dimension lacks the row's id."""
         columns = list(rows.columns)

@@ -119,7 +119,7 @@ def infer_extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_extract_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line as a typed row that still knows its line and file. A bad value alone becomes null."""
-    lines = Lakehouse(spark, tables_dir).read(EXTRACT_LINES)
+    lines = _data_lines(Lakehouse(spark, tables_dir))
     return apply_types(split_lines(lines, "line_text", EXTRACT_SCHEMA), EXTRACT_SCHEMA)
 
 
@@ -138,12 +138,16 @@ def read_extract_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     headers = lake.read(EXTRACT_FILES).withColumn("names", _header_names())
     layouts = headers.select("file_id", F.transform(expected, offset_of).alias("offsets"))
-    offsets = F.coalesce("offsets", F.lit(list(range(len(EXTRACT_COLUMNS)))))
-    lines = _data_lines(lake).join(layouts, "file_id", "left")
-    split = lines.withColumns({"offsets": offsets, "fields": raw_fields(F.col("line_text"))})
-    fields = {name: F.expr(f"get(fields, offsets[{usual}])") for usual, name in enumerate(EXTRACT_COLUMNS)}
-    text = split.withColumns(fields).withColumns({name: field_value(F.col(name)) for name in fields})
-    return apply_types(text.select("line_id", "file_id", *fields), EXTRACT_SCHEMA)
+    moved = layouts.where(F.col("offsets") != F.lit(list(range(len(EXTRACT_COLUMNS)))))
+    line, fields = F.col("line_text"), F.col("fields")
+    reordered = F.array_join(F.transform("offsets", lambda offset: F.get(fields, offset)), ",", null_replacement="")
+    lines = (
+        _data_lines(lake)
+        .join(moved, "file_id", "left")
+        .withColumn("fields", F.when(F.isnotnull("offsets"), raw_fields(line)))
+        .select("line_id", "file_id", F.when(fields.isNull(), line).otherwise(reordered).alias("line_text"))
+    )
+    return apply_types(split_lines(lines, "line_text", EXTRACT_SCHEMA), EXTRACT_SCHEMA)
 
 
 def extract_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def extract_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Once a default has been filled in, such a value can no longer be told from one that was never delivered.
     """
-    text = split_lines(Lakehouse(spark, tables_dir).read(EXTRACT_LINES), "line_text", EXTRACT_SCHEMA)
+    text = split_lines(_data_lines(Lakehouse(spark, tables_dir)), "line_text", EXTRACT_SCHEMA)
     numbers = [field for field in EXTRACT_SCHEMA if field.dataType != StringType()]
     parsed = {field.name: parse_as(F.col(field.name), field.dataType) for field in numbers}
     parsed |= {name: parse_date(F.col(name), STANDARD_RULES.date_format) for name in DATE_COLUMNS}

@@ -30,6 +30,7 @@ from rollbook.plans.layers import (
     on_days,
     rejected_keys,
 )
+from rollbook.plans.loads.daily_load import stage_gold_table
 from rollbook.plans.loads.progress import Run, notes_for_days
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -113,7 +114,7 @@ def _stage_silver_and_gold(lake: Lakehouse, cleaned: DataFrame, days: Sequence[d
     silver = lake.stage_upsert(SILVER, cleaned.where(on_days(due[SILVER.name])))
     changed = lake.read_staged(silver, on_days(days))
     merges = [
-        partial(lake.stage_upsert, table, gold_rows(changed, table).where(on_days(due[table.name])))
+        partial(stage_gold_table, lake, table, gold_rows(changed, table).where(on_days(due[table.name])))
         for table in GOLD_TABLES
     ]
     return [silver, *side_by_side(lake.spark, merges)]

@@ -24,10 +24,11 @@ from rollbook.enrolment import (
     STANDARD_RULES,
     CleaningRules,
 )
+from rollbook.errors import MergeConflict
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.merge import MergeMetrics
-from rollbook.plans.layers import clean, daily_choices, gold_rows, on_days
+from rollbook.plans.layers import clean, daily_choices, gold_rows, latest_versions, on_days
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts
 from rollbook.plans.loads.progress import Run, pickup_note, pickup_times
 from rollbook.session import side_by_side
@@ -129,10 +130,22 @@ def load_gold(lake: Lakehouse, run: Run, tables: Sequence[TableSpec] = GOLD_TABL
     if not due:
         return {}
     changed = lake.read(SILVER, on_days([run.day]))
-    merges = [partial(lake.stage_upsert, table, gold_rows(changed, table)) for table in due]
+    merges = [partial(stage_gold_table, lake, table, gold_rows(changed, table)) for table in due]
     return _publish(lake, run, side_by_side(lake.spark, merges))
 
 
+def stage_gold_table(lake: Lakehouse, table: TableSpec, rows: DataFrame) -> Staged:
+    """Stage the merge of a table's ``gold_rows``, with one source row per key.
+
+    Silver repeats a key only after a rebuild from a Bronze that does. The facts are ranked in that case alone.
+    """
+    try:
+        return lake.stage_upsert(table, rows)
+    except MergeConflict as conflict:
+        log.warning("%s takes the least of each enrolment's rows, as %s", table.name, conflict)
+        return lake.stage_upsert(table, latest_versions(rows))
+
+
 def _publish(lake: Lakehouse, run: Run, merges: Sequence[Staged]) -> LoadReport:
     for staged in merges:
         lake.publish(staged, progress=run.note(staged.table))

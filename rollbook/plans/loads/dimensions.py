@@ -58,7 +58,7 @@ def upsert_dim_course(spark: SparkSession, tables_dir: str, output_dir: str | No
 def _overwrite_dimension(lake: Lakehouse, dimension: TableSpec) -> DataFrame:
     # Each day's offer overwrites the one before it, so only the last one needs merging.
     before = lake.read_or_empty(dimension)
-    staged = lake.stage_upsert(dimension, dimension_rows(lake.read(SILVER), dimension))
+    staged = lake.stage_batch(dimension, dimension_rows(lake.read(SILVER), dimension))
     lake.publish(staged)
     return upsert(before, staged.new_rows, dimension.key)
 
@@ -82,7 +82,7 @@ def _stage_missing_rows(lake: Lakehouse, dimension: TableSpec) -> tuple[Staged,
     filled = fill_defaults(missing.join(offers, key, "left"), DEFAULTS | {"restored_from": "defaults"})
     rows = materialise(filled, "missing-dimension-rows")
     added = rows.select(F.lit(dimension.name).alias("table_name"), F.col(key).alias("entity_id"), "restored_from")
-    return lake.stage_upsert(dimension, rows), added
+    return lake.stage_batch(dimension, rows), added
 
 
 def dim_student_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def dim_student_history(spark: SparkSession, tables_dir: str, output_dir: str |
         lake.replace(STUDENT_HISTORY, first_versions(lake.read_or_empty(DIM_STUDENT)))
     offers = daily_offers(lake.read(SILVER), DIM_STUDENT)
     changes = changed_versions(lake.read(STUDENT_HISTORY), offers, DIM_STUDENT.key, "processing_date")
-    lake.upsert(STUDENT_HISTORY, changes)
+    lake.publish(lake.stage_batch(STUDENT_HISTORY, changes))
     return lake.read(STUDENT_HISTORY)
 
 

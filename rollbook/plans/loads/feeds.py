@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import dedupe_by_key
-from rollbook.operators.merge import MergeMetrics
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
@@ -29,14 +28,15 @@ LATEST_EVENTS = TableSpec(
 
 def load_feed(
     lake: Lakehouse, table: TableSpec, rows: DataFrame, required: Sequence[str], prefer: Sequence[Column] = ()
-) -> MergeMetrics:
+) -> None:
     """Upsert a feed on the table's key as if each ``processing_date`` were loaded in turn.
 
     Rows without a ``required`` column are dropped, and within a day the first row in the ``prefer`` order stands for
     its key. A later day replaces an earlier one entirely, so one merge of each key's last row does for all days.
     """
     complete = drop_missing_required(rows, required).select(*table.columns)
-    return lake.upsert(table, dedupe_by_key(complete, table.key, prefer=[F.desc("processing_date"), *prefer]))
+    last_rows = dedupe_by_key(complete, table.key, prefer=[F.desc("processing_date"), *prefer])
+    lake.publish(lake.stage_batch(table, last_rows))
 
 
 def upsert_other_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

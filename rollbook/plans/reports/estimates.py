@@ -62,7 +62,7 @@ def approx_students_to_date(spark: SparkSession, tables_dir: str, output_dir: st
 def sketch_landed_days(lake: Lakehouse, landed: DataFrame) -> None:
     """Store a sketch of the students per course for each whole day in ``landed``, which need hold only new days."""
     per_day = drop_missing_required(landed, KEY).groupBy(*STUDENT_SKETCHES.key)
-    lake.upsert(STUDENT_SKETCHES, per_day.agg(F.count("*").alias("landed_rows"), _sketch()))
+    lake.publish(lake.stage_batch(STUDENT_SKETCHES, per_day.agg(F.count("*").alias("landed_rows"), _sketch())))
 
 
 def students_from_sketches(lake: Lakehouse) -> DataFrame:

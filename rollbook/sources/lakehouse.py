@@ -7,8 +7,8 @@ adding one small JSON manifest that names the current folders of every table::
     <root>/_manifests/00000007.json
     <root>/data/<table>/<random id>/part-*.parquet
 
-An upsert writes only its batch, and readers lay the batches over the table's base with one anti join. The table is
-rewritten as a single folder when that join would cost more than it saves, or on request by ``compact``.
+An upsert writes only its batch, and readers lay the batches over the table's base with one anti join. Folders are
+folded together when that join would cost more than it saves, or on request by ``compact``.
 """
 
 import json
@@ -29,13 +29,12 @@ from rollbook.sources.files import Location
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
-# An upsert rewrites the table once it has more folders than this, or more superseded rows than current ones.
 MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders of a table, oldest first, and how many of their rows a later folder has superseded."""
+    """The folders of a table, oldest first, and how many of their rows are known to be superseded."""
 
     folders: Sequence[str]
     superseded_rows: int = 0
@@ -105,10 +104,10 @@ class Lakehouse:
         return written
 
     def stage_upsert(self, table: TableSpec, batch: DataFrame) -> Staged:
-        """Write an upsert of ``batch`` on the table's key, creating the table if it is missing.
+        """Write an upsert of ``batch`` on the table's key and count what it does. A missing table is created.
 
-        Raises ``NotNullViolation`` or ``MergeConflict`` if the batch is unfit. Unless the table is due for a
-        rewrite, only its key columns are read.
+        Raises ``NotNullViolation`` or ``MergeConflict`` if the batch is unfit. Only the table's key columns are read,
+        unless it has too many folders or superseded rows and is therefore rewritten.
         """
         written = self._write(table, batch)
         batch, before = written.new_rows, self._tables.get(table.name, TableFiles([]))
@@ -130,6 +129,21 @@ class Lakehouse:
             files = self._write(table, self._read(table, files)).files
         return Staged(table, files, batch, metrics)
 
+    def stage_batch(self, table: TableSpec, batch: DataFrame) -> Staged:
+        """Write an upsert of rows that the caller has already reduced to one per key, without counting anything.
+
+        The table's base is neither read nor rewritten, so the cost does not grow with it, as a stream needs. Raises
+        ``NotNullViolation``. If the table repeats an updated key, one row remains.
+        """
+        written = self.stage_replace(table, batch)
+        if not self.exists(table):
+            return written
+        before = self._tables[table.name]
+        base, *batches = [*before.folders, *written.files.folders]
+        if len(batches) >= MAX_FOLDERS:
+            batches = self._write(table, self._read(table, TableFiles(batches))).files.folders
+        return Staged(table, TableFiles([base, *batches], before.superseded_rows), written.new_rows)
+
     def publish(self, *staged: Staged, progress: Mapping[str, dict] | None = None, restart: bool = False) -> None:
         """Make the staged tables current and record the ``progress`` notes, all at once or not at all.
 
@@ -190,9 +204,9 @@ class Lakehouse:
 
     def _read(self, table: TableSpec, files: TableFiles, where: Column | None = None) -> DataFrame:
         scans = self._scans(table, files.folders)
-        if where is not None and files.superseded_rows:
+        if where is not None and len(scans) > 1:
             scans = scans[_first_with_rows(scans, where) :]
-        rows = overlay(scans, table.key, table.null_keys_match) if files.superseded_rows else union_all(scans)
+        rows = overlay(scans, table.key, table.null_keys_match)
         return rows if where is None else rows.where(where)
 
     def _scans(self, table: TableSpec, folders: Sequence[str]) -> list[DataFrame]:

@@ -1,14 +1,15 @@
 """The loads as streams over files.
 
 Each call handles the files that its checkpoint has not seen and returns when none is waiting, so it can be scheduled
-as often as wanted. No time window is involved, and so no file is missed or taken twice.
+as often as wanted. No time window is involved, and so no file is missed or taken twice. A batch costs the same
+however large the stored tables are.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
 from rollbook.plans.layers import clean, deliveries_of, gold_rows, last_valid_choices, latest_versions, rejected_keys
 from rollbook.session import side_by_side
@@ -38,16 +39,17 @@ def load_extracts(lake: Lakehouse, drop_dir: str, checkpoint_dir: str, rules: Cl
     rows = apply_types(text, EXTRACT_SCHEMA).withColumnRenamed("modified_on", "processing_date")
 
     def stage(batch: DataFrame) -> list[Staged]:
-        bronze = lake.stage_upsert(BRONZE, latest_versions(batch))
+        bronze = lake.stage_batch(BRONZE, latest_versions(batch))
         with Scratch(lake.spark, "rejected-keys") as scratch:
             # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
             rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
             earlier = last_valid_choices(deliveries_of(batch, rejected), rules)
-            silver = lake.stage_upsert(SILVER, clean(bronze.new_rows, rules).unionByName(earlier))
-        merges = [partial(lake.stage_upsert, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
+            silver = lake.stage_batch(SILVER, clean(bronze.new_rows, rules).unionByName(earlier))
+        merges = [partial(lake.stage_batch, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
         return [bronze, silver, *side_by_side(lake.spark, merges)]
 
     publish_batches(rows, lake, checkpoint_dir, stage)
+    lake.create_missing(LOADED_TABLES)
 
 
 def upsert_silver(
@@ -59,6 +61,6 @@ def upsert_silver(
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        return [lake.stage_upsert(SILVER, last_valid_choices(batch, rules))]
+        return [lake.stage_batch(SILVER, last_valid_choices(batch, rules))]
 
     publish_batches(landing.read_stream(), lake, checkpoint_dir, stage)

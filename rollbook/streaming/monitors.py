@@ -65,7 +65,7 @@ def count_defects(
             F.count_if(F.col("parsed_completion_date") < F.col("parsed_enrollment_date")).alias("reversed_dates"),
         )
     )
-    publish_batches(counts, lake, checkpoint_dir, lambda changed: [lake.stage_upsert(QUALITY_COUNTS, changed)])
+    publish_batches(counts, lake, checkpoint_dir, lambda changed: [lake.stage_batch(QUALITY_COUNTS, changed)])
 
 
 def track_course_measures(
@@ -73,13 +73,16 @@ def track_course_measures(
 ) -> None:
     """Upsert a stream of Parquet files of Silver rows into the facts, and keep ``course_measures`` in step with them.
 
-    The measures are taken afresh from the resulting facts. Subtracting the replaced facts instead would need the
-    same join to find them, and one extreme value would spoil a running sum for good.
+    The courses that a batch touches are measured afresh from their resulting facts. Subtracting the replaced facts
+    instead would need the same join to find them, and one extreme value would spoil a running sum for good.
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        facts = lake.stage_upsert(FACT, latest_versions(batch.select(*FACT.columns)))
-        return [facts, lake.stage_replace(COURSE_MEASURES, course_measures(lake.read_staged(facts)))]
+        merged = lake.stage_batch(FACT, latest_versions(batch.select(*FACT.columns)))
+        facts = lake.read_staged(merged)
+        if lake.exists(COURSE_MEASURES):
+            facts = facts.join(merged.new_rows.select("course_id").distinct().hint("rebalance"), "course_id", "semi")
+        return [merged, lake.stage_batch(COURSE_MEASURES, course_measures(facts))]
 
     silver = file_stream(lake.spark, SILVER.schema, max_files_per_batch).parquet(silver_feed_dir)
     publish_batches(silver, lake, checkpoint_dir, stage)

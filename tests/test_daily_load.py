@@ -95,6 +95,12 @@ def test_no_gold_table_is_published_if_the_facts_break_not_null(spark, tmp_path)
     assert Lakehouse(spark, lake.root).read(DIM_STUDENT).isEmpty()
 
 
+def test_gold_takes_one_fact_for_a_key_that_silver_repeats(spark, tmp_path):
+    lake = Lakehouse(spark, write_tables(tmp_path, silver_data=[cleaned(final_grade=grade) for grade in "BAB"]))
+    load_gold(lake, Run(MONDAY))
+    assert tuples(lake.read(FACT), "final_grade") == [("A",)]
+
+
 def test_a_second_run_on_one_day_loads_what_came_since_and_a_restart_does_nothing(spark, lake, tmp_path):
     folders = str(tmp_path / "drop"), str(tmp_path / "landing")
     drop_file(tmp_path / "drop/a.csv", "2024-03-04 08:00", [delivered("S1"), delivered("S2")])

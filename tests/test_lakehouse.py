@@ -64,13 +64,21 @@ def test_the_number_of_folders_is_bounded(filled, rooms):
     assert reopened(filled) == STORED + added
 
 
+def test_deduplicated_batches_are_folded_together_without_touching_the_base(filled, rooms):
+    base = folders_read(filled)
+    for seats in range(MAX_FOLDERS):
+        filled.publish(filled.stage_batch(ROOMS, rooms((1, "art", seats), (10 + seats % 2, "new", seats))))
+    assert base < folders_read(filled) and len(folders_read(filled)) == 2
+    assert reopened(filled) == [(1, "art", 15), *STORED[1:], (10, "new", 14), (11, "new", 15)]
+
+
 def test_stored_repeats_of_a_key_are_all_updated(lake, rooms):
     lake.replace(ROOMS, rooms(*STORED, (1, "old", 0), (None, "attic", 1)))
     lake.upsert(ROOMS, rooms((1, "art", 5), (None, "attic", 1)))
     assert reopened(lake) == [(1, "art", 5), (1, "art", 5), *STORED[1:], (None, "attic", 1), (None, "attic", 1)]
 
 
-@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace])
+@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace, Lakehouse.stage_batch])
 def test_nulls_in_not_null_columns_are_refused_by_name(filled, rooms, change):
     with pytest.raises(NotNullViolation) as refusal:
         change(filled, ROOMS, rooms((1, None, None), (2, None, 5)))
@@ -84,7 +92,7 @@ def test_a_conflicting_batch_is_refused(filled, rooms):
     assert reopened(filled) == STORED
 
 
-@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace])
+@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace, Lakehouse.stage_batch])
 def test_a_failed_write_leaves_the_table_readable(filled, change):
     failing = F.when(F.col("room") == 3, F.raise_error("made-up failure")).otherwise("art")
     with pytest.raises(Exception, match="made-up failure"):
