@@ -59,11 +59,13 @@ def _daily_load(spark: SparkSession, drop: str, landing: str, tables: str, run_t
     run_daily_load(Lakehouse(spark, tables), drop, landing, run_time, min_rows=min_rows)
 
 
-def _backfill(spark: SparkSession, landing: str, tables: str, first_day: date, last_day: date) -> None:
+def _backfill(
+    spark: SparkSession, landing: str, tables: str, first_day: date, last_day: date, label: str | None
+) -> None:
     """Load a range of landed days."""
     folder = LandingFolder(spark, landing, EXTRACT_SCHEMA)
     landed = folder.read(day for day in folder.days() if day >= first_day)
-    backfill(Lakehouse(spark, tables), landed, first_day, last_day)
+    backfill(Lakehouse(spark, tables), landed, first_day, last_day, label=label)
 
 
 def _catch_up(spark: SparkSession, tables: str) -> None:
@@ -182,7 +184,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "feed": {"required": True, "help": "folder into which Silver rows arrive as Parquet files"},
         "run_time": {"type": datetime.fromisoformat, "default": now, "help": "in UTC unless it has a zone (now)"},
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "processing date (today in UTC)"},
-        "label": {"help": "a new label loads a day again that the table already has"},
+        "label": {"help": "under a new label, days that are already loaded are loaded again"},
         "days": {"type": date.fromisoformat, "nargs": "+", "required": True},
         "first_day": {"type": date.fromisoformat, "default": date.min},
         "last_day": {"type": date.fromisoformat, "default": date.max},

@@ -5,7 +5,8 @@ Jobs that write publish to ``output_dir``, by default a new scratch folder, and
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from rollbook.plans.layers import (
     on_days,
     rejection_reason,
 )
-from rollbook.plans.loads.progress import Run, notes_for_days
+from rollbook.plans.loads.progress import Run, notes_for
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import Scratch, materialise
 from rollbook.table_spec import TableSpec
@@ -133,13 +134,18 @@ def null_rate_gate(
     for day, passed in verdicts:
         if not passed:
             log.warning("%s is held back: too many missing keys or too few rows", day)
-    admitted = [day for day, passed in verdicts if passed and not Run(day).has_reached(lake, BRONZE)]
-    if admitted:
-        batch = latest_versions(landed.where(on_days(admitted)))
-        lake.publish(lake.stage_upsert(BRONZE, batch), progress=notes_for_days(BRONZE, admitted))
+    _admit_to_bronze(lake, landed, [day for day, passed in verdicts if passed])
     return profile
 
 
+def _admit_to_bronze(lake: Lakehouse, landed: DataFrame, passed: Sequence[date]) -> None:
+    if new := [day for day in passed if not Run(day).has_reached(lake, BRONZE)]:
+        # A day that passes late must not replace what the days after it have brought.
+        latest = latest_versions(landed.where(on_days([day for day in passed if day >= min(new)])))
+        staged = lake.stage_upsert(BRONZE, latest.where(on_days(new)))
+        lake.publish(staged, progress=notes_for({Run(day): [BRONZE] for day in new}))
+
+
 def merge_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys that each landed day repeats, for which Bronze refuses that day unless it is deduplicated first.
 

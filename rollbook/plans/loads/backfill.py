@@ -8,7 +8,6 @@ A pass is published as a whole, so after a stop the job continues with the first
 """
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -31,7 +30,7 @@ from rollbook.plans.layers import (
     rejected_keys,
 )
 from rollbook.plans.loads.daily_load import stage_gold_table
-from rollbook.plans.loads.progress import Run, notes_for_days
+from rollbook.plans.loads.progress import Run, notes_for
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.scratch import Scratch
@@ -52,14 +51,18 @@ def backfill(
     last_day: date = date.max,
     rules: CleaningRules = STANDARD_RULES,
     days_per_pass: int = DAYS_PER_PASS,
+    label: str | None = None,
 ) -> list[date]:
     """Load the landed days from ``first_day`` to ``last_day`` into all five tables, and return those it loaded.
 
-    Days without rows and days that are already loaded are skipped.
+    Days without rows and days that are already loaded are skipped. A new ``label`` loads the latter again, as is
+    needed after they were landed again.
     """
-    from_first_day = [day for day in days_in(landed) if day >= first_day]
-    relevant = [day for day in from_first_day if day <= last_day or _is_finished(lake, day, LOADED_TABLES)]
-    return _run_passes(lake, LOADED_TABLES, relevant, days_per_pass, partial(_stage_all_tables, lake, landed, rules))
+    days = days_in(landed)
+    in_range = [Run(day, label) for day in days if first_day <= day <= last_day]
+    loaded_later = [Run(day) for day in days if day > last_day and not Run(day).still_to_load(lake, LOADED_TABLES)]
+    stage_pass = partial(_stage_all_tables, lake, landed, rules)
+    return _run_passes(lake, LOADED_TABLES, in_range + loaded_later, days_per_pass, stage_pass)
 
 
 def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
@@ -70,7 +73,8 @@ def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pa
         return _stage_silver_and_gold(lake, _to_silver(waiting, rules), days, due)
 
     stored_dates = union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER))
-    return _run_passes(lake, (SILVER, *GOLD_TABLES), days_in(stored_dates), days_per_pass, stage_pass)
+    runs = [Run(day) for day in days_in(stored_dates)]
+    return _run_passes(lake, (SILVER, *GOLD_TABLES), runs, days_per_pass, stage_pass)
 
 
 def _stage_all_tables(
@@ -123,22 +127,19 @@ def _stage_silver_and_gold(lake: Lakehouse, cleaned: DataFrame, days: Sequence[d
 def _run_passes(
     lake: Lakehouse,
     tables: Sequence[TableSpec],
-    days: Sequence[date],
+    runs: Sequence[Run],
     days_per_pass: int,
     stage_pass: Callable[[Sequence[date], DaysDue], list[Staged]],
 ) -> list[date]:
-    unfinished = [day for day in days if not _is_finished(lake, day, tables)]
+    unfinished = [run for run in runs if run.still_to_load(lake, tables)]
     for start in range(0, len(unfinished), days_per_pass):
-        this_pass = unfinished[start : start + days_per_pass]
-        due = {table.name: [day for day in this_pass if not Run(day).has_reached(lake, table)] for table in tables}
+        to_load = {run: run.still_to_load(lake, tables) for run in unfinished[start : start + days_per_pass]}
+        days = [run.day for run in to_load]
+        due = {table.name: [run.day for run in to_load if table in to_load[run]] for table in tables}
         # When a gap is filled, the days after it are read too, so that an old version never replaces theirs.
-        finished_later = [day for day in days if day > this_pass[0] and day not in unfinished]
-        merges = stage_pass([*this_pass, *finished_later], due)
-        lake.publish(*merges, progress=ChainMap(*(notes_for_days(table, due[table.name]) for table in tables)))
+        finished_later = [run.day for run in runs if run.day > days[0] and run not in unfinished]
+        merges = stage_pass(days + finished_later, due)
+        lake.publish(*merges, progress=notes_for(to_load))
         for staged in merges:
-            log.info("%s to %s: merged into %s: %s", this_pass[0], this_pass[-1], staged.table.name, staged.metrics)
-    return unfinished
-
-
-def _is_finished(lake: Lakehouse, day: date, tables: Sequence[TableSpec]) -> bool:
-    return all(Run(day).has_reached(lake, table) for table in tables)
+            log.info("%s to %s: merged into %s: %s", days[0], days[-1], staged.table.name, staged.metrics)
+    return [run.day for run in unfinished]

@@ -3,6 +3,7 @@
 Jobs that write publish to ``output_dir``, by default a new scratch folder, and only read ``tables_dir``.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from rollbook.operators.cleaning import fill_defaults
 from rollbook.operators.frames import union_all
 from rollbook.operators.history import as_of_join, changed_versions, first_versions
 from rollbook.operators.merge import upsert, without_key_in
-from rollbook.plans.layers import daily_offers, dimension_rows
+from rollbook.plans.layers import daily_offers, dimension_rows, on_days
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.scratch import materialise
@@ -85,15 +86,18 @@ def _stage_missing_rows(lake: Lakehouse, dimension: TableSpec) -> tuple[Staged,
     return lake.stage_batch(dimension, rows), added
 
 
-def dim_student_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_student_history(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Record each change of a student's attributes in Silver as a new dated version, and return all versions.
 
-    The history starts from the stored dimension. Days that were applied before add nothing.
+    The history starts from the stored dimension. Days that were applied before add nothing, and with a ``run_date``
+    they are not even read.
     """
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
     if not lake.exists(STUDENT_HISTORY):
         lake.replace(STUDENT_HISTORY, first_versions(lake.read_or_empty(DIM_STUDENT)))
-    offers = daily_offers(lake.read(SILVER), DIM_STUDENT)
+    offers = daily_offers(lake.read(SILVER, on_days([run_date]) if run_date else None), DIM_STUDENT)
     changes = changed_versions(lake.read(STUDENT_HISTORY), offers, DIM_STUDENT.key, "processing_date")
     lake.publish(lake.stage_batch(STUDENT_HISTORY, changes))
     return lake.read(STUDENT_HISTORY)

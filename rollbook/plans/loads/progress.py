@@ -1,16 +1,20 @@
 """The record of which runs have picked up extracts, and which day has been merged into which table.
 
-A note is published together with the merge it describes, so it exists exactly if the merge took effect.
+A note is published together with the merge it describes, so it exists exactly if the merge took effect. When a layer
+takes a day, the layers after it lose their note for that day, since there is something new for them to take.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from rollbook.enrolment import BRONZE, GOLD_TABLES, SILVER
 from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.manifest import Progress
 from rollbook.table_spec import TableSpec
 
 _PICKUP = "pickup/"
+_DOWNSTREAM = {BRONZE.name: (SILVER, *GOLD_TABLES), SILVER.name: GOLD_TABLES}
 
 
 @dataclass(frozen=True)
@@ -28,20 +32,26 @@ class Run:
         note = lake.progress.get(self._step(table))
         return note is not None and self.label in (None, note["label"])
 
-    def note(self, *tables: TableSpec) -> dict[str, dict]:
+    def still_to_load(self, lake: Lakehouse, tables: Sequence[TableSpec]) -> list[TableSpec]:
+        """Those of the tables that this run has not reached, or that come after one it has not reached."""
+        unreached = [table for table in tables if not self.has_reached(lake, table)]
+        return [table for table in tables if table in unreached or table in _downstream_of(unreached)]
+
+    def note(self, *tables: TableSpec) -> Progress:
         """The progress to publish with this run's merges into the tables."""
-        return {self._step(table): {"label": self.label} for table in tables}
+        outdated = dict.fromkeys(map(self._step, _downstream_of(tables)))
+        return outdated | {self._step(table): {"label": self.label} for table in tables}
 
     def _step(self, table: TableSpec) -> str:
         return f"{self.day}/{table.name}"
 
 
-def notes_for_days(table: TableSpec, days: Iterable[date]) -> dict[str, dict]:
-    """The progress to publish with one merge that brings several days into a table."""
-    return {step: note for day in days for step, note in Run(day).note(table).items()}
+def notes_for(merges: Mapping[Run, Sequence[TableSpec]]) -> Progress:
+    """The progress to publish when several runs take effect at once, each in its own tables."""
+    return {step: note for run, tables in merges.items() for step, note in run.note(*tables).items()}
 
 
-def pickup_note(run_time: datetime, landed_rows: int) -> dict[str, dict]:
+def pickup_note(run_time: datetime, landed_rows: int) -> Progress:
     """The progress to publish once a run has landed its extracts."""
     return {_PICKUP + run_time.isoformat(): {"landed_rows": landed_rows}}
 
@@ -50,3 +60,7 @@ def pickup_times(lake: Lakehouse) -> list[datetime]:
     """The start of every run that has landed its extracts, ascending."""
     steps = [step for step in lake.progress if step.startswith(_PICKUP)]
     return sorted(datetime.fromisoformat(step.removeprefix(_PICKUP)) for step in steps)
+
+
+def _downstream_of(tables: Sequence[TableSpec]) -> list[TableSpec]:
+    return [later for table in tables for later in _DOWNSTREAM.get(table.name, ())]

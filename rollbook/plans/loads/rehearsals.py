@@ -18,11 +18,16 @@ from rollbook.plans.loads.progress import Run
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import new_scratch_folder
 
+# The day that is rehearsed from each layer unless another is named.
+SILVER_DAY = date(2024, 2, 26)
+BRONZE_DAY = date(2024, 2, 29)
+LANDED_DAY = date(2024, 3, 4)
+
 _IDENTIFYING_COLUMNS = ("student_id", "course_id", "name", "course_name", "status", "processing_date")
 
 
 def bronze_to_silver(
-    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 2, 29), output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, run_date: date = BRONZE_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Silver after the Bronze rows of ``run_date`` have been cleaned and merged into it."""
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
@@ -31,7 +36,7 @@ def bronze_to_silver(
 
 
 def silver_to_gold(
-    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 2, 26), output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, run_date: date = SILVER_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """The joined star after the Silver rows of ``run_date`` have been merged into its three tables."""
     lake = Lakehouse.branch(spark, tables_dir, output_dir)
@@ -40,7 +45,7 @@ def silver_to_gold(
 
 
 def first_load_bootstrap(
-    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 3, 4), output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, run_date: date = LANDED_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """The facts of a new environment after its tables have been created and its first landed day loaded."""
     lake = Lakehouse(spark, output_dir or new_scratch_folder(spark, "tables"))
@@ -70,7 +75,7 @@ def catch_up_lagging_layers(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def resume_failed_run(
-    spark: SparkSession, tables_dir: str, run_date: date = date(2024, 3, 4), output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, run_date: date = LANDED_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop a day's load after its first Gold merge, then start it again from stored state alone.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rollbook.enrolment import DIM_COURSE, FACT, KEY, LANDING, STUDENT_TRAITS
+from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT, KEY, LANDING, STUDENT_TRAITS
 from rollbook.functions.metrics import DELAYED, IN_PROGRESS, ON_TIME
 from rollbook.operators.breakdown import by_each_attribute, lowest_split_path
 from rollbook.operators.dedupe import dedupe_by_key
+from rollbook.operators.merge import with_key_in
 from rollbook.operators.ranking import rank_groups, top_per_group
 from rollbook.plans.gold_model import (
     AVERAGE_COMPLETION_DAYS,
@@ -21,6 +22,7 @@ from rollbook.plans.gold_model import (
 )
 from rollbook.plans.layers import columns_through, with_timeliness
 from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.scratch import materialise
 
 
 def completion_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +77,16 @@ def cohort_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_students_per_course(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` best scores of each course. Names are looked up only for those."""
-    star = read_star(Lakehouse(spark, tables_dir))
-    best = top_per_group(star.fact, ["course_id"], [F.desc("performance_score"), F.asc("student_id")], k)
-    named = star.attach(best, star.dimensions)
+    """The ``k`` best scores of each course.
+
+    They are stored before their names are looked up, so that Spark sees how few they are and shuffles no students.
+    """
+    lake = Lakehouse(spark, tables_dir)
+    scores = lake.read(FACT).select(*KEY, "performance_score")
+    ranked = top_per_group(scores, ["course_id"], [F.desc("performance_score"), F.asc("student_id")], k)
+    best = materialise(ranked, "best-scores")
+    students = with_key_in(lake.read(DIM_STUDENT), best, DIM_STUDENT.key)
+    named = best.join(students, "student_id", "left").join(lake.read(DIM_COURSE), "course_id", "left")
     return named.select("course_id", "student_id", "course_name", "name", "performance_score", "sort_rank")
 
 

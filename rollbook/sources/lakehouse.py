@@ -11,35 +11,26 @@ An upsert writes only its batch, and readers lay the batches over the table's ba
 folded together when that join would cost more than it saves, or on request by ``compact``.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import ConcurrentPublish
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.merge import MergeMetrics, check_merge, overlay, upsert
 from rollbook.operators.quality import check_not_null
 from rollbook.session import side_by_side
 from rollbook.sources.files import Location
+from rollbook.sources.manifest import Manifest, Progress, TableFiles, read_manifest, write_manifest
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
 MAX_FOLDERS = 16
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """The folders of a table, oldest first, and how many of their rows are known to be superseded."""
-
-    folders: Sequence[str]
-    superseded_rows: int = 0
-
-
 @dataclass(frozen=True)
 class Staged:
     """A table's next state: written and checked, but not seen by anyone until it is published.
@@ -65,9 +56,7 @@ class Lakehouse:
         self.spark = spark
         self._root = Location(spark, root)
         self._data_prefix = f"{self.root}/data/"
-        self._version, manifest = _latest_manifest(self._root)
-        self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
-        self.progress: Mapping[str, dict] = manifest["progress"]
+        self._version, self._tables, self.progress = read_manifest(self._root)
         if origin is not None:
             self._inherit(Lakehouse(spark, origin))
 
@@ -144,18 +133,14 @@ class Lakehouse:
             batches = self._write(table, self._read(table, TableFiles(batches))).files.folders
         return Staged(table, TableFiles([base, *batches], before.superseded_rows), written.new_rows)
 
-    def publish(self, *staged: Staged, progress: Mapping[str, dict] | None = None, restart: bool = False) -> None:
+    def publish(self, *staged: Staged, progress: Progress | None = None, restart: bool = False) -> None:
         """Make the staged tables current and record the ``progress`` notes, all at once or not at all.
 
         A restarted job reads those notes to tell which of its steps took effect. ``restart`` forgets earlier ones.
         """
         tables = {**self._tables, **{change.table.name: change.files for change in staged}}
         notes = {**({} if restart else self.progress), **(progress or {})}
-        manifest = {"tables": {name: asdict(files) for name, files in tables.items()}, "progress": notes}
-        unfinished = self._root / f"_manifests/{uuid4().hex}.tmp"
-        unfinished.write_text(json.dumps(manifest, indent=1))
-        if not unfinished.rename_to(self._root / f"_manifests/{self._version + 1:08d}.json"):
-            raise ConcurrentPublish(f"{self.root} changed while this load was running")
+        write_manifest(self._root, Manifest(self._version + 1, tables, notes))
         self._version, self._tables, self.progress = self._version + 1, tables, notes
 
     def replace(self, table: TableSpec, rows: DataFrame) -> DataFrame:
@@ -225,14 +210,3 @@ def _first_with_rows(scans: Sequence[DataFrame], condition: Column) -> int:
     earlier = [scan.where(condition).select(F.lit(number).alias("number")) for number, scan in enumerate(scans[:-1])]
     first = union_all(earlier).agg(F.min("number")).first()[0]
     return len(earlier) if first is None else first
-
-
-def _latest_manifest(root: Location) -> tuple[int, dict]:
-    """The number and content of a folder's last manifest. Number 0 stands for the plain tables found in it."""
-    manifests = root / "_manifests"
-    published = [name for name in manifests.names() if name.endswith(".json")]
-    if published:
-        return int(published[-1].removesuffix(".json")), json.loads((manifests / published[-1]).read_text())
-    plain = [name for name in root.names() if name != "data" and not name.startswith(("_", "."))]
-    tables = {name.removesuffix(".parquet"): {"folders": [f"{root.uri}/{name}"]} for name in plain}
-    return 0, {"tables": tables, "progress": {}}

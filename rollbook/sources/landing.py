@@ -88,8 +88,14 @@ class LandingFolder:
     def _write(self, rows: DataFrame, mode: str) -> None:
         if self._is_filled_by_stream():
             raise ValueError(f"{self._folder.uri} is filled by a stream, whose readers would not see these rows")
-        writer = rows.select(*self._columns).write.partitionBy(DAY).mode(mode)
+        writer = _spell_out_infinity(rows.select(*self._columns)).write.partitionBy(DAY).mode(mode)
         writer.options(partitionOverwriteMode="dynamic", **self._write_options).csv(self._folder.uri)
 
     def _is_filled_by_stream(self) -> bool:
         return (self._folder / "_spark_metadata").exists()
+
+
+def _spell_out_infinity(rows: DataFrame) -> DataFrame:
+    """The feed's format has no word for infinity, but reads a number that is too large as one."""
+    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
+    return rows.withColumns({name: F.expr(f"replace(string(`{name}`), 'Infinity', '1e999')") for name in doubles})

@@ -1,0 +1,55 @@
+"""The small JSON file that names the current folders of every table.
+
+Folders under the root are named relative to it, so that it can be copied or reached by another address.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from uuid import uuid4
+
+from rollbook.errors import ConcurrentPublish
+from rollbook.sources.files import Location
+
+# Notes by the name of the step that they describe. None stands for no note.
+Progress = Mapping[str, dict | None]
+
+
+class TableFiles(NamedTuple):
+    """The folders of a table, oldest first, and how many of their rows are known to be superseded."""
+
+    folders: Sequence[str]
+    superseded_rows: int = 0
+
+
+class Manifest(NamedTuple):
+    """The state of a folder of tables after ``version`` publishes."""
+
+    version: int
+    tables: dict[str, TableFiles]
+    progress: Progress
+
+
+def read_manifest(root: Location) -> Manifest:
+    """A folder's last manifest or, if it has none, one for the plain Parquet tables found in it."""
+    published = [name for name in (root / "_manifests").names() if name.endswith(".json")]
+    if not published:
+        plain = [name for name in root.names() if name != "data" and not name.startswith(("_", "."))]
+        return Manifest(0, {name.removesuffix(".parquet"): TableFiles([f"{root.uri}/{name}"]) for name in plain}, {})
+    content = json.loads((root / f"_manifests/{published[-1]}").read_text())
+    tables = {name: _rebased(TableFiles(**files), "./", f"{root.uri}/") for name, files in content["tables"].items()}
+    return Manifest(int(published[-1].removesuffix(".json")), tables, content["progress"])
+
+
+def write_manifest(root: Location, manifest: Manifest) -> None:
+    """Add a manifest, whole or not at all. Raises ``ConcurrentPublish`` if its version is taken."""
+    tables = {name: _rebased(files, f"{root.uri}/", "./")._asdict() for name, files in manifest.tables.items()}
+    unfinished = root / f"_manifests/{uuid4().hex}.tmp"
+    unfinished.write_text(json.dumps({"tables": tables, "progress": manifest.progress}, indent=1))
+    if not unfinished.rename_to(root / f"_manifests/{manifest.version:08d}.json"):
+        raise ConcurrentPublish(f"{root.uri} changed while this load was running")
+
+
+def _rebased(files: TableFiles, old: str, new: str) -> TableFiles:
+    folders = [new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in files.folders]
+    return files._replace(folders=folders)

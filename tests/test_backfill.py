@@ -9,7 +9,7 @@ from tests import by_hand
 from tests.awkward_tables import awkward_tables
 from tests.expected import assert_tables_are
 from tests.faults import Outage, fail_publishes
-from tests.rows import MONDAY, TUESDAY, write_tables
+from tests.rows import MONDAY, TUESDAY, delivered, frame, tuples, write_tables
 
 TABLES = awkward_tables()
 LANDED = TABLES[LANDING.name]
@@ -64,3 +64,27 @@ def test_catching_up_equals_running_the_later_stages_for_each_waiting_day(stored
     assert catch_up(stored) == waiting
     assert catch_up(stored) == []
     assert_tables_are(stored, by_hand.load_days(TABLES, [], waiting))
+
+
+def test_catching_up_passes_on_a_day_that_bronze_has_taken_again(spark, lake):
+    load_day(lake, frame(spark, LANDING, [delivered("S1")]), Run(MONDAY, "morning"), retry=NO_RETRY)
+    load_day(lake, frame(spark, LANDING, [delivered("S2")]), Run(MONDAY, "evening"), retry=NO_RETRY, stop_after=BRONZE)
+    assert catch_up(lake) == [MONDAY]
+    assert tuples(lake.read(FACT), "student_id") == [("S1",), ("S2",)]
+
+
+def test_a_day_that_was_caught_up_still_takes_its_landed_rows(spark, lake):
+    lake.replace(BRONZE, frame(spark, BRONZE, [delivered("S1")]))
+    catch_up(lake)
+    backfill(lake, frame(spark, LANDING, [delivered("S2")]))
+    assert tuples(lake.read(FACT), "student_id") == [("S1",), ("S2",)]
+
+
+def test_a_labelled_backfill_loads_a_finished_day_again_but_keeps_what_came_later(spark, lake):
+    rows = [delivered("S1", name="old"), delivered("S1", day=TUESDAY, name="new")]
+    backfill(lake, frame(spark, LANDING, rows))
+    rows += [delivered("S2"), delivered("S1", "C2", name="old")]
+
+    for loaded in ([MONDAY], []):
+        assert backfill(lake, frame(spark, LANDING, rows), last_day=MONDAY, label="missed file") == loaded
+    assert_tables_are(lake, by_hand.load_days({}, rows))

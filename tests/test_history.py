@@ -50,9 +50,11 @@ def test_history_is_the_same_built_at_once_in_steps_or_twice(spark, tmp_path):
         ("S2", 1, None, THURSDAY, None, True),
     ]
 
-    def versions(tables_dir, output):
-        history = dim_student_history(spark, tables_dir, str(tmp_path / output))
+    def versions(tables_dir, output, run_date=None):
+        history = dim_student_history(spark, tables_dir, str(tmp_path / output), run_date)
         return tuples(history, "student_id", "version_no", "name", "valid_from", "valid_to", "is_current")
 
     versions(early, "in steps")
     assert versions(whole, "in steps") == versions(whole, "at once") == versions(whole, "at once") == expected
+    daily = [versions(whole, "daily", day) for day in names]
+    assert [len(rows) for rows in daily] == [1, 2, 2, 4] and daily[-1] == expected

@@ -96,6 +96,7 @@ def test_landing_again_replaces_only_the_named_days(spark, drop, folders, landin
 def test_typed_rows_survive_the_landing_folder(spark, tmp_path, multiline, more_names):
     names = [None, "", " ", '"', "ends in \\", '\\",', "\t", "李, 明", *more_names]
     rows = [delivered(name, name=name, attendance_rate=math.nan, extra_credit=1e-7, age=-1) for name in names]
+    rows.append(delivered(project_score=math.inf, extra_credit=-math.inf))
     landing = LandingFolder(spark, str(tmp_path / "landing"), EXTRACT_SCHEMA, multiline)
     landing.append(frame(spark, LANDING, rows))
     assert_same_rows(records(landing.read()), rows)

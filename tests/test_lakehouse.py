@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -147,3 +148,9 @@ def test_a_branch_leaves_its_origin_untouched(spark, tmp_path, rooms):
     assert reopened(branch) == [(1, "art", 1), *STORED[1:]]
     assert sorted(origin.rglob("*")) == files
     assert Path(branch.root.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_copied_folder_uses_its_own_data(spark, filled, tmp_path):
+    copy = Lakehouse(spark, str(shutil.copytree(tmp_path / "tables", tmp_path / "copy")))
+    assert copy.unused_folders() == []
+    assert reopened(copy) == STORED and not folders_read(copy) & folders_read(filled)

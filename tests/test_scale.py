@@ -112,7 +112,8 @@ def test_a_hot_key_is_split_in_an_as_of_join(skewed, stored):
     [
         (page.students_by_status, {"student_id", "status"}),
         (page.hours_by_age, {"student_id", "time_spent_on_course_hrs", "age"}),
-        (analysis.top_students_per_course, {*KEY, "performance_score", "name", "course_name"}),
+        (analysis.top_students_per_course, {*KEY, "performance_score", "sort_rank", "name", "course_name"}),
+        (page.kpi_summary, {*KEY, "performance_score", "completion_time_days", "quiz_average_score"}),
     ],
 )
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, set_conf, job, needed):
