@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES
+from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, FACT, GOLD_TABLES, LOADED_TABLES, SILVER
 from rollbook.jobs import JOBS
 from rollbook.plans.loads.backfill import backfill, catch_up
 from rollbook.plans.loads.catalogue import catalogue_folders
@@ -113,6 +113,11 @@ def _compact(spark: SparkSession, tables: str, all_layers: bool) -> None:
     Lakehouse(spark, tables).compact(LOADED_TABLES if all_layers else GOLD_TABLES)
 
 
+def _bucket(spark: SparkSession, tables: str, buckets: int) -> None:
+    """Bucket Bronze, Silver and the facts on the enrolment key, so that loads and reads no longer shuffle them."""
+    Lakehouse(spark, tables).bucket([BRONZE, SILVER, FACT], buckets)
+
+
 def _unused_folders(spark: SparkSession, tables: str) -> None:
     """List the data folders that no table uses any more."""
     for folder in Lakehouse(spark, tables).unused_folders():
@@ -162,6 +167,7 @@ _COMMANDS = {
     "stream-measures": _stream_measures,
     "catalogue": _catalogue,
     "compact": _compact,
+    "bucket": _bucket,
     "unused-folders": _unused_folders,
     "peek": _peek,
     "sql": _sql,
@@ -190,6 +196,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "last_day": {"type": date.fromisoformat, "default": date.max},
         "min_rows": {"type": int, "default": MIN_ROWS, "help": "skip extracts with fewer data rows (%(default)s)"},
         "all_layers": {"action": "store_true", "help": "Bronze and Silver too"},
+        "buckets": {"type": int, "required": True, "help": "about one per gigabyte of a table; 0 for none"},
         "publish_to": {"help": "where the job's tables go; the --tables folder changes them in place (scratch)"},
         "out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     }

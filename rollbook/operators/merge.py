@@ -64,11 +64,12 @@ def check_merge(
     over the key columns of all of them, so a heavily repeated key is combined before the shuffle.
     """
     sides = [("_base", target), *(("_laid", batch) for batch in overlays), ("_offered", source)]
-    origins = union_all(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides)
+    origins = union_all(_other_keys(rows, keys).withColumn("_side", F.lit(side)) for side, rows in sides)
+    key_columns = origins.drop("_side").columns
     base, laid, offered = (F.count_if(F.col("_side") == side) for side in ("_base", "_laid", "_offered"))
-    can_match = F.lit(True) if null_keys_match else ~any_null(keys)
+    can_match = F.lit(True) if null_keys_match else ~any_null(key_columns)
     stored = F.when(can_match & (laid > 0), 1).otherwise(base + laid)
-    per_key = origins.groupBy(*keys).agg(stored.alias("_stored"), offered.alias("_offered"))
+    per_key = origins.groupBy(*key_columns).agg(stored.alias("_stored"), offered.alias("_offered"))
 
     stored, offered = F.col("_stored"), F.col("_offered")
     matched = can_match & (stored > 0) & (offered > 0)
@@ -110,15 +111,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys_
 def overlay(batches: Sequence[DataFrame], keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:
     """The rows of all batches, except those whose key comes again in a later batch.
 
-    For batches with unique keys that is the result of upserting them in turn, at the cost of a single anti join
-    however many there are. Filters and column selections on the result reach the scan of each batch.
+    For batches with unique keys that is the result of upserting them in turn. However many there are, it costs one
+    join for the first, which is usually by far the largest, and one for all the rest. Filters and column selections
+    on the result reach the scan of each batch.
     """
-    if len(batches) == 1:
-        return batches[0]
-    numbered = [batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches)]
-    later = _other_keys(union_all(numbered[1:]), [*keys, "_batch"])
-    comes_again = _same_key(keys, null_keys_match) & (F.col("_other__batch") > F.col("_batch"))
-    return union_all(numbered[:-1]).join(later, comes_again, "left_anti").drop("_batch").unionByName(batches[-1])
+    first, *later = batches
+    if not later:
+        return first
+    parts = [without_key_in(first, union_all(later), keys, null_keys_match), later[-1]]
+    if len(later) > 1:
+        numbered = [batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(later)]
+        comes_again = _same_key(keys, null_keys_match) & (F.col("_other__batch") > F.col("_batch"))
+        later_keys = _other_keys(union_all(numbered[1:]), [*keys, "_batch"])
+        # Spark would push an anti join into each side of the union, and so read the later keys once per batch.
+        paired = union_all(numbered[:-1]).join(later_keys, comes_again, "left")
+        parts.append(paired.where("_other__batch IS NULL").select(*first.columns))
+    return union_all(parts)
 
 
 def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

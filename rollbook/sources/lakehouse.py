@@ -25,6 +25,7 @@ from rollbook.operators.quality import check_not_null
 from rollbook.session import side_by_side
 from rollbook.sources.files import Location
 from rollbook.sources.manifest import Manifest, Progress, TableFiles, read_manifest, write_manifest
+from rollbook.sources.parquet_folders import read_folder, write_folder
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
@@ -99,14 +100,14 @@ class Lakehouse:
         unless it has too many folders or superseded rows and is therefore rewritten.
         """
         written = self._write(table, batch)
-        batch, before = written.new_rows, self._tables.get(table.name, TableFiles([]))
-        base, *overlays = self._scans(table, before.folders) or [self._no_rows(table)]
+        batch, before = written.new_rows, self._files(table)
+        base, *overlays = self._scans(table, before) or [self._no_rows(table)]
         checks = [
             partial(check_not_null, batch, table.not_null, table.name),
             partial(check_merge, base, batch, table.key, table.null_keys_match, overlays),
         ]
         _, metrics = side_by_side(self.spark, checks)
-        files = TableFiles([*before.folders, *written.files.folders], before.superseded_rows + metrics.rows_updated)
+        files = before.followed_by(written.files, superseding=metrics.rows_updated)
         if metrics.rows_affected > metrics.source_rows:
             # The table repeats an updated key, and an overlay would lose those repeats.
             files = self._write(table, upsert(self.read(table), batch, table.key, table.null_keys_match)).files
@@ -125,13 +126,11 @@ class Lakehouse:
         ``NotNullViolation``. If the table repeats an updated key, one row remains.
         """
         written = self.stage_replace(table, batch)
-        if not self.exists(table):
-            return written
-        before = self._tables[table.name]
-        base, *batches = [*before.folders, *written.files.folders]
-        if len(batches) >= MAX_FOLDERS:
-            batches = self._write(table, self._read(table, TableFiles(batches))).files.folders
-        return Staged(table, TableFiles([base, *batches], before.superseded_rows), written.new_rows)
+        files = self._files(table).followed_by(written.files)
+        if len(files.folders) > MAX_FOLDERS:
+            base, batches = files._replace(folders=files.folders[:1]), files._replace(folders=files.folders[1:])
+            files = base.followed_by(self._write(table, self._read(table, batches)).files)
+        return Staged(table, files, written.new_rows)
 
     def publish(self, *staged: Staged, progress: Progress | None = None, restart: bool = False) -> None:
         """Make the staged tables current and record the ``progress`` notes, all at once or not at all.
@@ -156,9 +155,16 @@ class Lakehouse:
 
     def compact(self, tables: Sequence[TableSpec]) -> None:
         """Rewrite each table that lies in several folders as one, which pays off before it is read many times."""
-        scattered = [table for table in tables if self.exists(table) and len(self._tables[table.name].folders) > 1]
+        scattered = [table for table in tables if len(self._files(table).folders) > 1]
         self._publish_all([partial(self._write, table, self.read(table)) for table in scattered])
 
+    def bucket(self, tables: Sequence[TableSpec], buckets: int) -> None:
+        """Rewrite the tables into buckets on their keys, or with 0 into plain folders. Later batches follow suit.
+
+        Neither an upsert nor a read then shuffles a table's base, at the price of one file per bucket and batch.
+        """
+        self._publish_all([partial(self._write, table, self.read_or_empty(table), buckets) for table in tables])
+
     def create_missing(self, tables: Sequence[TableSpec]) -> None:
         """Create, empty and with its declared types, each of the tables that does not exist."""
         missing = [table for table in tables if not self.exists(table)]
@@ -181,22 +187,24 @@ class Lakehouse:
         if writes:
             self.publish(*side_by_side(self.spark, writes))
 
-    def _write(self, table: TableSpec, rows: DataFrame) -> Staged:
+    def _files(self, table: TableSpec) -> TableFiles:
+        return self._tables.get(table.name, TableFiles())
+
+    def _write(self, table: TableSpec, rows: DataFrame, buckets: int | None = None) -> Staged:
         folder = f"{self._data_prefix}{table.name}/{uuid4().hex}"
-        rows.selectExpr(*(f"`{name}`" for name in table.columns)).to(table.schema.toNullable()).write.parquet(folder)
-        files = TableFiles([folder])
+        files = TableFiles([folder], buckets=self._files(table).buckets if buckets is None else buckets)
+        write_folder(rows, folder, table, files.buckets)
         return Staged(table, files, self._read(table, files))
 
     def _read(self, table: TableSpec, files: TableFiles, where: Column | None = None) -> DataFrame:
-        scans = self._scans(table, files.folders)
+        scans = self._scans(table, files)
         if where is not None and len(scans) > 1:
             scans = scans[_first_with_rows(scans, where) :]
         rows = overlay(scans, table.key, table.null_keys_match)
         return rows if where is None else rows.where(where)
 
-    def _scans(self, table: TableSpec, folders: Sequence[str]) -> list[DataFrame]:
-        reader = self.spark.read.schema(table.schema)
-        return [reader.parquet(folder) for folder in folders]
+    def _scans(self, table: TableSpec, files: TableFiles) -> list[DataFrame]:
+        return [read_folder(self.spark, folder, table, files.buckets) for folder in files.folders]
 
     def _no_rows(self, table: TableSpec) -> DataFrame:
         return small_frame(self.spark, [], table.schema.toNullable())

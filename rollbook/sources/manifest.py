@@ -16,10 +16,14 @@ Progress = Mapping[str, dict | None]
 
 
 class TableFiles(NamedTuple):
-    """The folders of a table, oldest first, and how many of their rows are known to be superseded."""
+    """A table's folders, oldest first, how many of their rows are known to be superseded, and their buckets, if any."""
 
-    folders: Sequence[str]
+    folders: Sequence[str] = ()
     superseded_rows: int = 0
+    buckets: int = 0
+
+    def followed_by(self, later: "TableFiles", superseding: int = 0) -> "TableFiles":
+        return TableFiles([*self.folders, *later.folders], self.superseded_rows + superseding, self.buckets)
 
 
 class Manifest(NamedTuple):

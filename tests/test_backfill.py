@@ -88,3 +88,13 @@ def test_a_labelled_backfill_loads_a_finished_day_again_but_keeps_what_came_late
     for loaded in ([MONDAY], []):
         assert backfill(lake, frame(spark, LANDING, rows), last_day=MONDAY, label="missed file") == loaded
     assert_tables_are(lake, by_hand.load_days({}, rows))
+
+
+def test_bucketed_tables_end_with_the_same_rows(spark, awkward_dir, tmp_path, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lake = Lakehouse.branch(spark, awkward_dir, str(tmp_path / "the school's tables"))
+    lake.bucket([BRONZE, SILVER, FACT], 3)
+    for day in DAYS[:2]:
+        load_day(lake, lake.read(LANDING), Run(day), retry=NO_RETRY)
+    backfill(lake, lake.read(LANDING))
+    assert_tables_are(lake, by_hand.load_days(TABLES, LANDED))

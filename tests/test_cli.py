@@ -48,6 +48,7 @@ def test_missed_days_are_landed_again_and_backfilled(run, lake):
     run(f"reland --drop @drop --landing @landing --days {MONDAY} {TUESDAY}")
     run(f"bronze --landing @landing --tables @tables --run-date {MONDAY}")
     run("catch-up --tables @tables")
+    run("bucket --tables @tables --buckets 2")
     run(f"backfill --landing @landing --tables @tables --first-day {TUESDAY}")
     assert_tables_are(lake, LOADED)
 

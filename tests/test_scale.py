@@ -15,6 +15,7 @@ from rollbook.operators.ranking import top_per_group
 from rollbook.operators.star import Star
 from rollbook.plans.layers import daily_choices, deliveries_of, on_days
 from rollbook.plans.reports import analysis, page
+from rollbook.sources.lakehouse import Lakehouse
 from tests.expected import plan_of
 from tests.rows import MONDAY, TUESDAY, cleaned, frame
 
@@ -137,3 +138,21 @@ def test_a_compacted_table_is_read_without_a_join(spark, lake):
     lake.compact([FACT, SILVER])
     assert "Join" in plan_of(before) and "Join" not in plan_of(lake.read(FACT))
     assert set(lake.read(FACT).collect()) == set(before.collect())
+
+
+def test_the_joins_of_a_read_do_not_grow_with_the_number_of_batches(skewed):
+    assert plan_of(overlay([skewed] * 8, KEY)).count("Join") == 2
+
+
+def test_a_bucketed_table_is_merged_and_read_without_a_shuffle(spark, lake, skewed, monkeypatch):
+    lake.replace(FACT, frame(spark, FACT, [cleaned(f"S{number}") for number in range(20)]))
+    lake.bucket([FACT], 5)
+    plans, first = [], type(skewed).first
+    monkeypatch.setattr(type(skewed), "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+
+    metrics = lake.upsert(FACT, frame(spark, FACT, [cleaned(f"S{number}", day=TUESDAY) for number in range(15, 23)]))
+
+    assert (metrics.rows_updated, metrics.rows_inserted, lake.read(FACT).count()) == (5, 3, 23)
+    (counting,) = plans
+    assert "hashpartitioning" not in counting + plan_of(Lakehouse(spark, lake.root).read(FACT))
+    assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
