@@ -16,6 +16,7 @@ from rollbook.jobs import JOBS
 from rollbook.plans.loads.backfill import backfill, catch_up
 from rollbook.plans.loads.catalogue import catalogue_folders
 from rollbook.plans.loads.daily_load import load_bronze, load_gold, load_silver, run_daily_load
+from rollbook.plans.loads.gate import STANDARD_LIMITS
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts, reland_days
 from rollbook.plans.loads.progress import Run
 from rollbook.plans.loads.refresh import refresh_from_extract
@@ -54,9 +55,12 @@ def _gold(spark: SparkSession, tables: str, run_date: date, label: str | None) -
     load_gold(Lakehouse(spark, tables), Run(run_date, label))
 
 
-def _daily_load(spark: SparkSession, drop: str, landing: str, tables: str, run_time: datetime, min_rows: int) -> None:
+def _daily_load(
+    spark: SparkSession, drop: str, landing: str, tables: str, run_time: datetime, min_rows: int, gate: bool
+) -> None:
     """Land the day's extracts and take them through all layers."""
-    run_daily_load(Lakehouse(spark, tables), drop, landing, run_time, min_rows=min_rows)
+    limits = STANDARD_LIMITS if gate else None
+    run_daily_load(Lakehouse(spark, tables), drop, landing, run_time, min_rows=min_rows, limits=limits)
 
 
 def _backfill(
@@ -78,9 +82,9 @@ def _refresh(spark: SparkSession, extract: str, tables: str, run_date: date) ->
     refresh_from_extract(Lakehouse(spark, tables), extract, run_date)
 
 
-def _stream_landing(spark: SparkSession, drop: str, landing: str, checkpoint: str) -> None:
+def _stream_landing(spark: SparkSession, drop: str, landing: str, checkpoint: str, max_files: int | None) -> None:
     """Land every extract not seen before."""
-    land_extracts(spark, drop, landing, checkpoint)
+    land_extracts(spark, drop, landing, checkpoint, max_files)
 
 
 def _stream_load(spark: SparkSession, drop: str, tables: str, checkpoint: str) -> None:
@@ -93,14 +97,15 @@ def _stream_silver(spark: SparkSession, landing: str, tables: str, checkpoint: s
     upsert_silver(Lakehouse(spark, tables), LandingFolder(spark, landing, EXTRACT_SCHEMA), checkpoint)
 
 
-def _stream_quality(spark: SparkSession, landing: str, tables: str, checkpoint: str) -> None:
+def _stream_quality(spark: SparkSession, landing: str, tables: str, checkpoint: str, max_files: int | None) -> None:
     """Add the landed rows not seen before to the counts of defects."""
-    count_defects(Lakehouse(spark, tables), LandingFolder(spark, landing, EXTRACT_SCHEMA), checkpoint)
+    folder = LandingFolder(spark, landing, EXTRACT_SCHEMA)
+    count_defects(Lakehouse(spark, tables), folder, checkpoint, max_files_per_batch=max_files)
 
 
-def _stream_measures(spark: SparkSession, feed: str, tables: str, checkpoint: str) -> None:
+def _stream_measures(spark: SparkSession, feed: str, tables: str, checkpoint: str, max_files: int | None) -> None:
     """Merge the Silver files not seen before into the facts and the course measures."""
-    track_course_measures(Lakehouse(spark, tables), feed, checkpoint)
+    track_course_measures(Lakehouse(spark, tables), feed, checkpoint, max_files)
 
 
 def _catalogue(spark: SparkSession, drop: str, landing: str, tables: str) -> None:
@@ -195,6 +200,8 @@ def _options(now: datetime) -> dict[str, dict]:
         "first_day": {"type": date.fromisoformat, "default": date.min},
         "last_day": {"type": date.fromisoformat, "default": date.max},
         "min_rows": {"type": int, "default": MIN_ROWS, "help": "skip extracts with fewer data rows (%(default)s)"},
+        "gate": {"action": "store_true", "help": "fail if the day has too many missing keys or too few rows"},
+        "max_files": {"type": int, "help": "most files in one micro-batch (all that are waiting)"},
         "all_layers": {"action": "store_true", "help": "Bronze and Silver too"},
         "buckets": {"type": int, "required": True, "help": "about one per gigabyte of a table; 0 for none"},
         "publish_to": {"help": "where the job's tables go; the --tables folder changes them in place (scratch)"},

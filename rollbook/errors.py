@@ -20,5 +20,9 @@ class MergeConflict(LoadRefused):
     """The source of an upsert has several rows for one key."""
 
 
+class DayHeldBack(LoadRefused):
+    """A landed day has too many missing keys or too few rows."""
+
+
 class ConcurrentPublish(LoadRefused):
     """Another writer published to the same location after this one opened it."""

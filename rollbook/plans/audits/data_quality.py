@@ -30,6 +30,7 @@ from rollbook.plans.layers import (
     on_days,
     rejection_reason,
 )
+from rollbook.plans.loads.gate import STANDARD_LIMITS
 from rollbook.plans.loads.progress import Run, notes_for
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import Scratch, materialise
@@ -118,8 +119,8 @@ def not_null_contract_check(spark: SparkSession, tables_dir: str, output_dir: st
 def null_rate_gate(
     spark: SparkSession,
     tables_dir: str,
-    max_null_rate: float = 0.05,
-    min_volume_ratio: float = 0.5,
+    max_null_rate: float = STANDARD_LIMITS.max_null_rate,
+    min_volume_ratio: float = STANDARD_LIMITS.min_volume_ratio,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Profile the nulls and size of each landed day, and load only the days within both limits into Bronze.

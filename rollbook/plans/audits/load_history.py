@@ -1,13 +1,13 @@
 """What each daily load changes, worked out for all days at once and without running the loads."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import DEFAULTS, FACT, GOLD_TABLES, KEY, LANDING, SILVER
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.history import change_feed
-from rollbook.operators.measures import DistinctCount, subtotals
+from rollbook.operators.measures import DistinctCount, results, subtotals
 from rollbook.operators.star import Star
 from rollbook.plans.gold_model import AVERAGES, ENROLMENTS, TOTAL_COURSES, TOTAL_STUDENTS
 from rollbook.plans.layers import clean, columns_through, daily_choices, days_in, is_valid
@@ -94,28 +94,14 @@ def kpi_trend_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every version of a fact counts from the day it is loaded until the day it is replaced, and a student or course
     from its first day on. Rows are added up per such span before the spans are laid over the days, so the facts are
-    never repeated for each day. Days are numbered from 1, and the stored facts count from day 0.
+    never repeated for each day.
     """
     lake = Lakehouse(spark, tables_dir)
-    landed = lake.read(LANDING)
-    days = F.lit(days_in(landed)).cast("array<date>")
-    columns = [*KEY, *(average.column for average in AVERAGES)]
-    cleaned = clean(daily_choices(columns_through(landed, "project_score")))
-    day_no = F.array_position(days, F.col("processing_date"))
-    loaded = materialise(cleaned.select(*columns, day_no.alias("since")), "fact-versions")
-    versions = loaded.unionByName(lake.read(FACT).select(*columns, F.lit(0).alias("since")))
-
-    until = F.lead("since").over(Window.partitionBy(*KEY).orderBy("since"))
-    dated_facts = Star(versions.withColumn("until", until), grain=[*KEY, "since"], dimensions={})
+    days = F.lit(days_in(lake.read(LANDING))).cast("array<date>")
+    versions = _fact_versions(lake, days)
     totals = (TOTAL_STUDENTS, TOTAL_COURSES)
-    every_day = small_frame(spark, [(0,)], "since long")
-    spans = union_all(
-        [
-            subtotals(dated_facts, [ENROLMENTS, *AVERAGES], ["since", "until"]),
-            *(_newcomers(versions, total) for total in totals),
-            every_day,
-        ]
-    )
+    empty_span = small_frame(spark, [(0,)], "since long")
+    spans = union_all([_fact_spans(versions), *(_newcomers(versions, total) for total in totals), empty_span])
     covered = F.sequence("since", F.coalesce(F.col("until") - 1, F.size(days)))
     return (
         spans.withColumn("day_no", F.explode(covered))
@@ -124,11 +110,25 @@ def kpi_trend_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(
             ENROLMENTS.result().alias(ENROLMENTS.name),
             *(F.coalesce(F.sum(total.name), F.lit(0)).alias(total.name) for total in totals),
-            *(average.result().alias(average.name) for average in AVERAGES),
+            *results(AVERAGES),
         )
     )
 
 
+def _fact_versions(lake: Lakehouse, days: Column) -> DataFrame:
+    """Every version of every fact, with the position of its day in ``days`` as ``since``; 0 for the stored facts."""
+    columns = [*KEY, *(average.column for average in AVERAGES)]
+    cleaned = clean(daily_choices(columns_through(lake.read(LANDING), "project_score")))
+    loaded = cleaned.select(*columns, F.array_position(days, F.col("processing_date")).alias("since"))
+    return materialise(loaded, "fact-versions").unionByName(lake.read(FACT).select(*columns, F.lit(0).alias("since")))
+
+
+def _fact_spans(versions: DataFrame) -> DataFrame:
+    until = F.lead("since").over(Window.partitionBy(*KEY).orderBy("since"))
+    dated_facts = Star(versions.withColumn("until", until), grain=[*KEY, "since"], dimensions={})
+    return subtotals(dated_facts, [ENROLMENTS, *AVERAGES], ["since", "until"])
+
+
 def _newcomers(versions: DataFrame, total: DistinctCount) -> DataFrame:
     first_days = versions.groupBy(total.column).agg(F.min("since").alias("since"))
     return first_days.groupBy("since").agg(F.count("*").alias(total.name))

@@ -29,6 +29,7 @@ from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.merge import MergeMetrics
 from rollbook.plans.layers import clean, daily_choices, gold_rows, latest_versions, on_days
+from rollbook.plans.loads.gate import DayLimits, check_landed_day
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts
 from rollbook.plans.loads.progress import Run, pickup_note, pickup_times
 from rollbook.session import side_by_side
@@ -63,18 +64,22 @@ def run_daily_load(
     rules: CleaningRules = STANDARD_RULES,
     retry: Retry = STANDARD_RETRY,
     min_rows: int = MIN_ROWS,
+    limits: DayLimits | None = None,
 ) -> LoadReport:
     """Land the day's new extracts and load that landing partition into all five tables.
 
-    Every stage takes its date from ``run_time``, so a load that runs past midnight stays on its day.
+    Every stage takes its date from ``run_time``, so a load that runs past midnight stays on its day. With
+    ``limits``, a day that breaches them is landed but not loaded, and raises ``DayHeldBack``.
     """
     run_time = as_utc(run_time)
     run = Run(run_time.date(), label=run_time.isoformat())
     if run_time not in pickup_times(lake):
         pickup = land_new_extracts(lake.spark, drop_dir, landing_dir, run_time, min_rows)
         lake.publish(progress=pickup_note(run_time, sum(pickup.landed.values())))
-    landed = LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA).read([run.day])
-    return load_day(lake, landed, run, rules, retry)
+    landing = LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA)
+    if limits:
+        check_landed_day(landing, run.day, limits)
+    return load_day(lake, landing.read([run.day]), run, rules, retry)
 
 
 def load_day(

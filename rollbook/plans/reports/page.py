@@ -17,6 +17,7 @@ from rollbook.operators.measures import (
     summarise,
 )
 from rollbook.operators.ranking import rank_groups
+from rollbook.operators.star import Star
 from rollbook.plans.gold_model import (
     AVERAGE_COMPLETION_DAYS,
     AVERAGES,
@@ -127,35 +128,37 @@ def report_page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns share a pass over the facts.
     """
     star = student_star(spark, tables_dir)
-    visual = F.col("slice_name")
+    parts = [_total_cards(star), _student_counts(star), _figures_by_trait(star), _fact_slicer_lists(star)]
+    return union_all(parts).select("visual", "label", "sublabel", "amount")
+
 
+def _total_cards(star: Star) -> DataFrame:
     totals = summarise(star, [TOTAL_COURSES, *AVERAGES])
-    kpis = totals.unpivot([], totals.columns, "label", "amount").withColumn("visual", F.lit("kpi"))
+    return totals.unpivot([], totals.columns, "label", "amount").withColumn("visual", F.lit("kpi"))
 
-    student_slices = [Slice("kpi"), Slice("status", ["status"]), Slice("grade", ["final_grade"])]
-    student_counts = evaluate(star, [TOTAL_STUDENTS], student_slices).select(
-        visual.alias("visual"),
-        F.when(visual == "kpi", TOTAL_STUDENTS.name).otherwise(F.coalesce("status", "final_grade")).alias("label"),
-        F.col(TOTAL_STUDENTS.name).alias("amount"),
-    )
 
-    trait_slices = [
-        Slice("hours", ["age"]),
-        Slice("style", TREE_LEVELS[:1]),
-        Slice("style_parent", TREE_LEVELS),
-        Slice("slicer", ["language_proficiency"]),
-    ]
-    trait_label = F.coalesce(F.col("age").cast("string"), "preferred_learning_style")
-    by_trait = evaluate(star, [TOTAL_HOURS, AVERAGE_COMPLETION_DAYS], trait_slices).select(
+def _student_counts(star: Star) -> DataFrame:
+    slices = [Slice("kpi"), Slice("status", ["status"]), Slice("grade", ["final_grade"])]
+    cells = evaluate(star, [TOTAL_STUDENTS], slices).withColumnRenamed("slice_name", "visual")
+    label = F.when(F.col("visual") == "kpi", TOTAL_STUDENTS.name).otherwise(F.coalesce("status", "final_grade"))
+    return cells.select("visual", label.alias("label"), F.col(TOTAL_STUDENTS.name).alias("amount"))
+
+
+def _figures_by_trait(star: Star) -> DataFrame:
+    slicer, (style, parent) = "language_proficiency", TREE_LEVELS
+    slices = [Slice("hours", ["age"]), Slice("style", [style]), Slice("style_parent", [style, parent])]
+    cells = evaluate(star, [TOTAL_HOURS, AVERAGE_COMPLETION_DAYS], [*slices, Slice("slicer", [slicer])])
+    visual = F.col("slice_name")
+    label = F.when(visual == "slicer", slicer).otherwise(F.coalesce(F.col("age").cast("string"), style))
+    figure = F.when(visual == "hours", F.col(TOTAL_HOURS.name)).otherwise(F.col(AVERAGE_COMPLETION_DAYS.name))
+    return cells.select(
         visual.alias("visual"),
-        F.when(visual == "slicer", "language_proficiency").otherwise(trait_label).alias("label"),
-        F.coalesce("parent_involvement", "language_proficiency").alias("sublabel"),
-        F.when(visual == "hours", F.col(TOTAL_HOURS.name))
-        .when(visual != "slicer", F.col(AVERAGE_COMPLETION_DAYS.name))
-        .alias("amount"),
+        label.alias("label"),
+        F.coalesce(parent, slicer).alias("sublabel"),
+        F.when(visual != "slicer", figure).alias("amount"),
     )
 
-    fact_slicers = available_values(star, ["status", "final_grade"], {}).select(
-        F.lit("slicer").alias("visual"), F.col("slicer_name").alias("label"), F.col("slicer_value").alias("sublabel")
-    )
-    return union_all([by_trait, kpis, student_counts, fact_slicers])
+
+def _fact_slicer_lists(star: Star) -> DataFrame:
+    values = available_values(star, [name for name in SLICERS if name in star.fact.columns], selection={})
+    return values.selectExpr("'slicer' AS visual", "slicer_name AS label", "slicer_value AS sublabel")

@@ -56,9 +56,9 @@ def test_missed_days_are_landed_again_and_backfilled(run, lake):
 def test_the_streams_feed_one_another(run, stored, tmp_path):
     run("stream-landing --drop @drop --landing @landing --checkpoint @landed")
     run("stream-silver --landing @landing --tables @tables --checkpoint @cleaned")
-    run("stream-quality --landing @landing --tables @tables --checkpoint @counted")
-    stored(SILVER).write.parquet(str(tmp_path / "feed"))
-    run("stream-measures --feed @feed --tables @tables --checkpoint @measured")
+    run("stream-quality --landing @landing --tables @tables --checkpoint @counted --max-files 1")
+    stored(SILVER).repartition(2).write.parquet(str(tmp_path / "feed"))
+    run("stream-measures --feed @feed --tables @tables --checkpoint @measured --max-files 1")
 
     assert_same_rows(records(stored(SILVER)), LOADED[SILVER.name])
     assert tuples(stored(QUALITY_COUNTS), "landed_rows", "missing_required") == [(1, 0), (1, 0), (4, 1)]
