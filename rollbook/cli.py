@@ -12,7 +12,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, FACT, GOLD_TABLES, LOADED_TABLES, SILVER
-from rollbook.jobs import JOBS
+from rollbook.errors import LoadRefused
+from rollbook.jobs import JOBS, TABLES
 from rollbook.plans.loads.backfill import backfill, catch_up
 from rollbook.plans.loads.catalogue import catalogue_folders
 from rollbook.plans.loads.daily_load import load_bronze, load_gold, load_silver, run_daily_load
@@ -137,8 +138,8 @@ def _peek(spark: SparkSession, extract: str) -> None:
 
 
 def _sql(spark: SparkSession, statement: str, tables: str, out: str | None) -> None:
-    """Answer a SQL statement over the layers."""
-    _deliver(sql_over_layers(spark, tables, statement), out)
+    """Answer a SQL statement over the stored tables."""
+    _deliver(sql_over_layers(spark, tables, statement, TABLES), out)
 
 
 def _run(spark: SparkSession, job: str, tables: str, publish_to: str | None, out: str | None) -> None:
@@ -180,7 +181,7 @@ _COMMANDS = {
 }
 
 _POSITIONAL = {
-    "statement": {"help": "Spark SQL that names the layers by their tables"},
+    "statement": {"help": "Spark SQL that uses the tables by their names"},
     "job": {"choices": list(JOBS), "metavar": "job", "help": "one of %(choices)s"},
 }
 
@@ -228,4 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    _COMMANDS[command](get_session(f"rollbook {command}"), **options)
+    try:
+        _COMMANDS[command](get_session(f"rollbook {command}"), **options)
+    except LoadRefused as refusal:
+        raise SystemExit(f"refused: {refusal}") from refusal

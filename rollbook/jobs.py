@@ -1,4 +1,4 @@
-"""The jobs that take a folder of tables and return a table, by name."""
+"""The jobs that take a folder of tables and return a table, by name, and every table that a job can store."""
 
 import inspect
 from collections.abc import Callable
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from rollbook.models import completion, course_effects, dropout, segments
 from rollbook.plans.audits import consistency, data_quality, extracts, load_history
-from rollbook.plans.loads import dimensions, feeds, maintenance, rehearsals
+from rollbook.plans.loads import catalogue, dimensions, feeds, maintenance, rehearsals
 from rollbook.plans.reports import analysis, estimates, explore, page
+from rollbook.streaming import monitors
 
 _LOADS = (rehearsals, dimensions, maintenance, feeds)
 _AUDITS = (extracts, data_quality, consistency, load_history)
@@ -23,3 +24,19 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]
 }
+
+TABLES = (
+    *explore.LAYERS,
+    catalogue.LOAD_RUNS,
+    catalogue.EXTRACT_FILES,
+    catalogue.EXTRACT_LINES,
+    dimensions.STUDENT_HISTORY,
+    dimensions.GRADE_LEVEL_BRIDGE,
+    maintenance.MIGRATED_FACT,
+    feeds.LATEST_EVENTS,
+    data_quality.QUARANTINE,
+    data_quality.CHECKED_CANDIDATE,
+    estimates.STUDENT_SKETCHES,
+    monitors.QUALITY_COUNTS,
+    monitors.COURSE_MEASURES,
+)

@@ -4,7 +4,7 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.enrolment import (
     BRONZE,
@@ -103,13 +103,16 @@ def extract_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The narrowest type that holds every value under each header field of each file, which shows type drift."""
     lake = Lakehouse(spark, tables_dir)
+    files = lake.read(EXTRACT_FILES).where(~is_blank(F.col("header_line")))
+    headers = _by_position(files, F.transform(raw_fields(F.col("header_line")), field_value), "column_name")
+    widest_header = headers.agg(F.max("field_position")).first()[0] or 1
+    fields = StructType([StructField(f"field_{offset}", StringType()) for offset in range(widest_header)])
     judged = (
-        _fields(_data_lines(lake), "line_text", "value")
+        _by_position(split_lines(_data_lines(lake), "line_text", fields), F.array(*fields.names), "value")
         .where(F.isnotnull("value"))
         .groupBy("file_id", "field_position")
         .agg(F.max(narrowest_type_index(F.col("value"))).alias("type_index"), F.count("*").alias("value_count"))
     )
-    headers = _fields(lake.read(EXTRACT_FILES).where(~is_blank(F.col("header_line"))), "header_line", "column_name")
     return headers.join(judged, ["file_id", "field_position"], "left").select(
         *headers.columns,
         F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type_index"), F.lit("string")).alias("inferred_type"),
@@ -214,8 +217,6 @@ def _header_names() -> Column:
     return F.transform(raw_fields(header), lambda field: F.coalesce(field_value(field), F.lit("")))
 
 
-def _fields(lines: DataFrame, line_column: str, value_column: str) -> DataFrame:
-    fields = lines.select("file_id", F.posexplode(raw_fields(F.col(line_column))).alias("offset", "field"))
-    return fields.select(
-        "file_id", (F.col("offset") + 1).alias("field_position"), field_value(F.col("field")).alias(value_column)
-    )
+def _by_position(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    numbered = rows.select("file_id", F.posexplode(values).alias("offset", name))
+    return numbered.select("file_id", (F.col("offset") + 1).alias("field_position"), name)

@@ -1,11 +1,15 @@
 """Looking at the tables by hand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import FACT, LANDING, LOADED_TABLES
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
+LAYERS = (LANDING, *LOADED_TABLES)
+
 COURSE_FRESHNESS = """
 WITH per_layer AS (
     SELECT 'landing' AS layer, course_id, count(*) AS row_count, max(processing_date) AS last_day
@@ -27,13 +31,15 @@ GROUP BY course_id, course_name
 """
 
 
-def sql_over_layers(spark: SparkSession, tables_dir: str, statement: str = COURSE_FRESHNESS) -> DataFrame:
-    """Answer a SQL statement with each layer as a temporary view under its table name.
+def sql_over_layers(
+    spark: SparkSession, tables_dir: str, statement: str = COURSE_FRESHNESS, tables: Sequence[TableSpec] = LAYERS
+) -> DataFrame:
+    """Answer a SQL statement with each of the tables that exists as a temporary view under its name.
 
     The default statement shows each course's rows in every layer and when it last landed and last reached Gold.
     """
     lake = Lakehouse(spark, tables_dir)
-    for table in (LANDING, *LOADED_TABLES):
+    for table in tables:
         if lake.exists(table):
             lake.read(table).createOrReplaceTempView(table.name)
         else:

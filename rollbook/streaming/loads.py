@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
-from rollbook.plans.layers import clean, deliveries_of, gold_rows, last_valid_choices, latest_versions, rejected_keys
+from rollbook.plans.layers import (
+    clean,
+    days_in,
+    deliveries_of,
+    gold_rows,
+    last_valid_choices,
+    latest_versions,
+    on_days,
+    rejected_keys,
+)
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse, Staged
@@ -37,18 +46,7 @@ def load_extracts(lake: Lakehouse, drop_dir: str, checkpoint_dir: str, rules: Cl
     """
     text = DropFolder(lake.spark, drop_dir, EXTRACT_SCHEMA).read_stream().drop("extract_name")
     rows = apply_types(text, EXTRACT_SCHEMA).withColumnRenamed("modified_on", "processing_date")
-
-    def stage(batch: DataFrame) -> list[Staged]:
-        bronze = lake.stage_batch(BRONZE, latest_versions(batch))
-        with Scratch(lake.spark, "rejected-keys") as scratch:
-            # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
-            rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
-            earlier = last_valid_choices(deliveries_of(batch, rejected), rules)
-            silver = lake.stage_batch(SILVER, clean(bronze.new_rows, rules).unionByName(earlier))
-        merges = [partial(lake.stage_batch, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
-        return [bronze, silver, *side_by_side(lake.spark, merges)]
-
-    publish_batches(rows, lake, checkpoint_dir, stage)
+    publish_batches(rows, lake, checkpoint_dir, partial(_stage_all_tables, lake, rules))
     lake.create_missing(LOADED_TABLES)
 
 
@@ -64,3 +62,18 @@ def upsert_silver(
         return [lake.stage_batch(SILVER, last_valid_choices(batch, rules))]
 
     publish_batches(landing.read_stream(), lake, checkpoint_dir, stage)
+
+
+def _stage_all_tables(lake: Lakehouse, rules: CleaningRules, batch: DataFrame) -> list[Staged]:
+    steps = [partial(lake.stage_batch, BRONZE, latest_versions(batch)), partial(days_in, batch)]
+    bronze, days = side_by_side(lake.spark, steps)
+    cleaned = clean(bronze.new_rows, rules)
+    with Scratch(lake.spark, "rejected-keys") as scratch:
+        if len(days) > 1:
+            # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
+            rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
+            earlier = deliveries_of(batch.where(on_days(days[:-1])), rejected)
+            cleaned = cleaned.unionByName(last_valid_choices(earlier, rules))
+        silver = lake.stage_batch(SILVER, cleaned)
+    merges = [partial(lake.stage_batch, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
+    return [bronze, silver, *side_by_side(lake.spark, merges)]

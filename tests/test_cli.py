@@ -92,9 +92,16 @@ def test_the_audits_run_on_the_catalogued_folders(spark, run, tmp_path):
     ]
 
 
-def test_a_job_stores_its_table_only_where_it_is_told_to(run, stored, awkward_dir):
+def test_a_refused_load_ends_with_its_reason(run):
+    with pytest.raises(SystemExit, match="refused: .* of student_id is null"):
+        run(f"daily-load --gate --drop @drop --landing @landing --tables @tables --run-time {MONDAY}T22:00")
+
+
+def test_a_job_stores_its_table_only_where_it_is_told_to(run, stored, awkward_dir, capsys):
     run("run quarantine_rejected_rows --publish-to @tables --tables", awkward_dir)
     assert not stored(QUARANTINE).isEmpty()
+    run("sql --tables @tables", "SELECT DISTINCT reason FROM quarantine")
+    assert "duplicate" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="stores no table"):
         run("run kpi_summary --publish-to @tables --tables", awkward_dir)
 
