@@ -20,6 +20,7 @@ from rollbook.operators.measures import (
 )
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.star import Star
+from rollbook.sources.scratch import Scratch
 
 _ATTRIBUTE = ("attribute_name", "attribute_value")
 
@@ -60,9 +61,9 @@ def lowest_split_path(star: Star, measure: Measure, size: Count, candidates: Seq
     """
     measures = [size, measure]
     as_strings = {name: F.col(name).cast("string") for name in candidates}
-    profiles = subtotals(star, measures, candidates).withColumns(as_strings).persist()
     node, steps = {}, []
-    try:
+    with Scratch(star.fact.sparkSession, "split-path") as scratch:
+        profiles = scratch.materialise(subtotals(star, measures, candidates).withColumns(as_strings))
         while unused := [name for name in candidates if name not in node]:
             splits = _split(profiles, measures, unused, node)
             eligible = splits.where(F.isnotnull("attribute_value") & (F.col(size.name) >= min_size))
@@ -71,8 +72,6 @@ def lowest_split_path(star: Star, measure: Measure, size: Count, candidates: Seq
                 break
             node[best.attribute_name] = [best.attribute_value]
             steps.append((len(node), *best))
-    finally:
-        profiles.unpersist()
     schema = f"step_no int, attribute_name string, attribute_value string, {size.name} bigint, {measure.name} double"
     return small_frame(star.fact.sparkSession, steps, schema)
 

@@ -1,25 +1,33 @@
 """Running a stream over whatever is waiting, with each micro-batch taking effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.sources.lakehouse import Lakehouse, Staged
 
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process all input that the checkpoint has not seen, and return when none is left."""
-    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+    _start(writer, checkpoint_dir).awaitTermination()
 
 
 def publish_batches(
-    stream: DataFrame, lake: Lakehouse, checkpoint_dir: str, stage: Callable[[DataFrame], Sequence[Staged]]
+    stream: DataFrame,
+    lake: Lakehouse,
+    checkpoint_dir: str,
+    stage: Callable[[DataFrame], Sequence[Staged]],
+    state_partitions: int | None = None,
 ) -> None:
     """Drain a stream, publishing what ``stage`` makes of each micro-batch together with the batch's number.
 
     Spark replays a batch if it stopped before noting it in the checkpoint. The published number shows whether the
     batch already took effect. It is kept per query id, which a new checkpoint renews along with the numbering.
+
+    A stateful query keeps one state store per shuffle partition. Give it fewer ``state_partitions`` if its state is
+    small, or a session that is sized for large tables will write thousands of empty ones for every batch.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -30,4 +38,22 @@ def publish_batches(
             # A stateful query saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    drain(stream.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint_dir)
+    # A query copies the session's settings as it starts.
+    with _shuffle_partitions(lake.spark, state_partitions) if state_partitions else nullcontext():
+        query = _start(stream.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint_dir)
+    query.awaitTermination()
+
+
+def _start(writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -46,6 +46,7 @@ def count_defects(
     checkpoint_dir: str,
     date_format: str = STANDARD_RULES.date_format,
     max_files_per_batch: int | None = None,
+    state_partitions: int = 8,
 ) -> None:
     """Keep ``quality_counts`` current: the landed rows with missing keys or bad dates, per day and course.
 
@@ -65,7 +66,11 @@ def count_defects(
             F.count_if(F.col("parsed_completion_date") < F.col("parsed_enrollment_date")).alias("reversed_dates"),
         )
     )
-    publish_batches(counts, lake, checkpoint_dir, lambda changed: [lake.stage_batch(QUALITY_COUNTS, changed)])
+
+    def stage(changed: DataFrame) -> list[Staged]:
+        return [lake.stage_batch(QUALITY_COUNTS, changed)]
+
+    publish_batches(counts, lake, checkpoint_dir, stage, state_partitions)
 
 
 def track_course_measures(

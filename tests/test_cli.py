@@ -1,5 +1,7 @@
 """The commands, from dropped files to results."""
 
+from pathlib import Path
+
 import pytest
 
 from rollbook.cli import main
@@ -113,4 +115,5 @@ def test_a_peek_shows_inferred_types(run, capsys):
 
 def test_every_job_says_what_it_does():
     assert {"kpi_summary", "null_rate_gate", "silver_to_gold", "dropout_risk_model"} <= set(JOBS)
-    assert [name for name, job in JOBS.items() if not job.__doc__] == []
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if not job.__doc__ or f"`{name}`" not in readme] == []

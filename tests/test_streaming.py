@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -109,6 +111,14 @@ def test_defect_counts_take_late_rows_and_survive_a_replay(spark, lake, landing,
     assert tuples(restarted(lake).read(QUALITY_COUNTS)) == [(MONDAY, None, 2, 2, 1, 0), (TUESDAY, "C1", 1, 0, 0, 1)]
 
 
+def test_defect_counts_keep_few_state_stores_in_a_wide_session(spark, lake, landing, checkpoint, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "5000"})
+    landing.append(frame(spark, LANDING, [delivered()]))
+    count_defects(lake, landing, checkpoint, state_partitions=2)
+    assert sorted(store.name for store in Path(checkpoint).glob("state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_replaced_fact_stops_counting_however_extreme_it_was(spark, lake, tmp_path, checkpoint):
     feed = tmp_path / "feed"
     feed.mkdir()
