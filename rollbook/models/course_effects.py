@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.enrolment import FACT, KEY
 from rollbook.functions.metrics import is_finite
 from rollbook.operators.frames import union_all
+from rollbook.operators.merge import with_key_in, without_key_in
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import Scratch, materialise
 
@@ -39,9 +40,10 @@ def course_difficulty_effects(
     score = F.col("performance_score")
     facts = Lakehouse(spark, tables_dir).read(FACT)
     scores = facts.where((F.col("status") == "Completed") & is_finite(score)).select(*KEY, score)
-    per_course = scores.groupBy("course_id").agg(F.count("*").alias("enrolments"), F.avg(score).alias("average_score"))
-    mean_score = F.lit(scores.agg(F.avg(score)).first()[0])
+    plain_figures = [F.count("*").alias("enrolments"), F.avg(score).alias("average_score")]
     with Scratch(spark, "course-effects") as scratch, _fact_passes(scores, penalty, scratch) as fact_pass:
+        per_course = scratch.materialise(scores.groupBy("course_id").agg(*plain_figures))
+        mean_score = F.lit(per_course.selectExpr("sum(enrolments * average_score) / sum(enrolments)").first()[0])
         equations = fact_pass(per_course, {"residual": score - mean_score, "row_sum": F.lit(1.0)})
         fitted = _solve(equations, fact_pass, penalty, tolerance, scratch)
         adjusted = (mean_score + F.col("effect")).alias("adjusted_score")
@@ -53,9 +55,10 @@ def _fact_passes(facts: DataFrame, penalty: float, scratch: Scratch) -> Iterator
     """Partition the facts by student once, so that no pass has to shuffle them while the courses can be broadcast."""
     counts = facts.groupBy("student_id").count()
     prolific = scratch.materialise(counts.where(F.col("count") > MAX_FACTS_PER_WINDOW).select("student_id"))
-    prolific_facts = None if prolific.isEmpty() else facts.join(prolific, "student_id", "left_semi")
-    other_facts = facts.join(prolific, "student_id", "left_anti").repartition("student_id")
-    other_facts = other_facts.sortWithinPartitions("student_id").persist()
+    prolific_facts = None if prolific.isEmpty() else with_key_in(facts, prolific, ["student_id"])
+    # After a plain join Spark would keep its partitioning, and so leave a prolific student's facts in one task.
+    other_facts = without_key_in(facts, prolific, ["student_id"], null_keys_match=True)
+    other_facts = other_facts.repartition("student_id").sortWithinPartitions("student_id").persist()
 
     def rests_by_window(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         student = Window.partitionBy("student_id")

@@ -97,15 +97,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys_
     The source must hold one row per key, which ``check_merge`` verifies. The target may repeat a key, and then each
     of those rows is updated.
     """
-    source = source.select(*target.columns)
-    outcomes = {
-        "kept": without_key_in(target, source, keys, null_keys_match),
-        "updated": source.join(_other_keys(target, keys), _same_key(keys, null_keys_match)),
-        "inserted": without_key_in(source, target.select(*keys).distinct(), keys, null_keys_match),
-    }
-    return union_all(
-        rows.select(*target.columns, F.lit(action).alias("merge_action")) for action, rows in outcomes.items()
+    whole_row = F.struct(*target.columns)
+    offers = _other_keys(source.withColumn("_row", whole_row), [*keys, "_row"])
+    offer = F.col("_other__row")
+    stored = target.join(offers, _same_key(keys, null_keys_match), "left").select(
+        F.coalesce(offer, whole_row).alias("_row"),
+        F.when(offer.isNull(), "kept").otherwise("updated").alias("merge_action"),
     )
+    new = without_key_in(source, target.select(*keys).distinct(), keys, null_keys_match)
+    inserted = new.select(*target.columns, F.lit("inserted").alias("merge_action"))
+    return stored.select("_row.*", "merge_action").unionByName(inserted)
 
 
 def overlay(batches: Sequence[DataFrame], keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:

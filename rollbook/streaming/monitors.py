@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from rollbook.enrolment import FACT, REQUIRED, SILVER, STANDARD_RULES
 from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.parsing import parse_date
+from rollbook.operators.merge import with_key_in
 from rollbook.plans.gold_model import course_measures
 from rollbook.plans.layers import DATE_COLUMNS, latest_versions
 from rollbook.sources.file_streams import file_stream
@@ -84,10 +85,11 @@ def track_course_measures(
 
     def stage(batch: DataFrame) -> list[Staged]:
         merged = lake.stage_batch(FACT, latest_versions(batch.select(*FACT.columns)))
-        facts = lake.read_staged(merged)
+        measures = course_measures(lake.read_staged(merged))
         if lake.exists(COURSE_MEASURES):
-            facts = facts.join(merged.new_rows.select("course_id").distinct().hint("rebalance"), "course_id", "semi")
-        return [merged, lake.stage_batch(COURSE_MEASURES, course_measures(facts))]
+            # Spark moves this join down to the facts only if it can broadcast it, so they never shuffle by course.
+            measures = with_key_in(measures, merged.new_rows.select("course_id").distinct(), COURSE_MEASURES.key)
+        return [merged, lake.stage_batch(COURSE_MEASURES, measures)]
 
     silver = file_stream(lake.spark, SILVER.schema, max_files_per_batch).parquet(silver_feed_dir)
     publish_batches(silver, lake, checkpoint_dir, stage)

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job holds up on large and skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rollbook.enrolment import FACT, KEY, SILVER
 from rollbook.operators.dedupe import dedupe_by_key, flag_survivors
 from rollbook.operators.history import as_of_join
 from rollbook.operators.measures import DistinctCount, Slice, evaluate
-from rollbook.operators.merge import overlay
+from rollbook.operators.merge import overlay, upsert
 from rollbook.operators.quality import attribute_conflicts
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.star import Star
@@ -86,6 +87,11 @@ def test_a_hot_key_is_split_when_a_batch_is_laid_over_a_table(skewed, stored):
     assert "skew=true" in final_plan(overlay([skewed, stored(dedupe_by_key(skewed, KEY))], KEY))
 
 
+def test_a_key_that_the_target_repeats_is_split_in_an_upsert(skewed, stored):
+    merged = upsert(skewed, stored(dedupe_by_key(skewed, KEY)), KEY).withColumn("task", F.spark_partition_id())
+    assert max(Counter(merged.toArrow()["task"].to_pylist()).values()) < ROWS / 6
+
+
 def test_a_hot_student_is_split_in_the_star_join(skewed, stored):
     students = stored(skewed.select("student_id", F.length("student_id").alias("age")).distinct())
     assert "skew=true" in final_plan(Star(skewed, KEY, {"student_id": students}).joined())
