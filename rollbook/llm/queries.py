@@ -1,13 +1,26 @@
 """Each corpus operator applied, with its usual settings, to all of ``documents`` in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import licences, mixing, quality_rules, sharding
+from rollbook.llm import (
+    decontamination,
+    licences,
+    line_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+)
 from rollbook.llm.frames import read_table
+from rollbook.llm.identifiers import STRICT_KINDS
 from rollbook.sources.scratch import new_scratch_folder
 
 SHARDS = 16
+QUALITY_THRESHOLD = 0.3
 
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +28,38 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, tables_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that are near copies of earlier ones."""
+    return line_dedup.dedupe_lines(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is ``contaminated`` by items of ``benchmark``, by which ones and with how many edits."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.array_join(F.transform("leaks", lambda leak: F.concat_ws(":", leak.item_id, leak.edits)), ",").alias("leaks"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal bytes."""
     return shard_manifest(read_table(spark, tables_dir, "documents"))
@@ -36,6 +81,24 @@ def shard_manifest(docs: DataFrame) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts and a digest of its strictly formed identifiers, and all spans as ``kind:start:end``."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    strict = F.filter("spans", lambda span: span.strict)
+    counts = (F.size(strict) - F.size(F.array_remove(strict.kind, kind)) for kind in STRICT_KINDS)
+    return found.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in zip(STRICT_KINDS, counts)),
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        (F.size(found.spans) - F.size(strict)).cast("long").alias("n_discovered"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's basic measurements, and whether the base policy rejects it and the standard one keeps it."""
     verdicts = quality_rules.apply_policy(quality_rules.build_ledger(read_table(spark, tables_dir, "documents")))
@@ -46,6 +109,19 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of the fifth that is ``held_out``.
+
+    A document without an id can have no label, so it counts as held out.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality_classifier.train(docs, labels).score(spark, "text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix as large as the corpus, with at most three copies of any."""
     counts = mixing.mix_counts(read_table(spark, tables_dir, "documents"), rotating_weights)

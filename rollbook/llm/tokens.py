@@ -34,11 +34,11 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Ite
             yield batch[part]
 
 
-def over_texts(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
-    """Make a column function of a kernel that gives one value for each text of a slice."""
+def over_texts(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """Make a column function of a kernel that takes a slice of texts, and of any further columns, row for row."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(texts)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in slices(columns[0])])
 
     # The kernels are deterministic. The mark only keeps Spark from running one twice, for a filter and a projection.
     return F.arrow_udf(apply, return_type).asNondeterministic()
