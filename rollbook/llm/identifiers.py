@@ -32,6 +32,8 @@ _LIKELY_SECRET = re.compile(r"[0-9a-fA-F]{32,}")
 
 _HAS_TRIGGER = re.compile(TRIGGER).search
 _CONTEXT_CHARS = 48
+_WORD_AND_GLUE = re.compile(r"\w+\W*")
+_GLUE_AND_WORD = re.compile(r"\W*\w*")
 
 
 class Mention(NamedTuple):
@@ -103,13 +105,17 @@ def _is_phone(match: str) -> bool:
 
 
 def _patterns(line: str, start: int, end: int, family: str) -> list[str]:
-    """The family between the word before, the two words before, and the words on both sides.
+    """The family after the word before it, after the two words before it, and between the words on both sides.
 
-    Neighbours that might be identifiers themselves are masked, so that patterns hold none.
+    Words keep the punctuation that ties them to the identifier. Neighbours that might be identifiers themselves are
+    masked, so that patterns hold none.
     """
-    before = ["^", "^", *line[max(0, start - _CONTEXT_CHARS) : start].lower().split()][-2:]
-    after = [*line[end : end + _CONTEXT_CHARS].lower().split(), "$"][0]
-    second, first, following = ("#" if _HAS_TRIGGER(word) else word for word in (*before, after))
-    slot = f"<{family}>"
-    contexts = ((first, slot), (second, first, slot), (first, slot, following))
-    return [" ".join(words) for words in contexts if any(word != slot and word.lower() != word.upper() for word in words)]
+    before = _WORD_AND_GLUE.findall(_masked(line[max(0, start - _CONTEXT_CHARS) : start]))
+    after = _GLUE_AND_WORD.match(_masked(line[end : end + _CONTEXT_CHARS]))[0]
+    contexts = [("".join(before[-1:]), ""), ("".join(before[-2:]), ""), ("".join(before[-1:]), after)]
+    worded = [(left, right) for left, right in contexts if any(map(str.isalpha, left + right))]
+    return sorted({f"{left} <{family}> {right}".strip() for left, right in worded})
+
+
+def _masked(context: str) -> str:
+    return " ".join("_" if _HAS_TRIGGER(word) else word for word in context.lower().split())

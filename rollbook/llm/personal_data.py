@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.frames import literal_rows
@@ -75,8 +75,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    worth_a_look = pc.if_else(pc.match_substring_regex(texts.cast(pa.large_binary()), TRIGGER), texts, None)
-    return pa.array([list(mentions_in(text)) if text else [] for text in strings(worth_a_look)], pa.list_(_MENTION))
+    triggered = pc.match_substring_regex(texts.cast(pa.large_binary()), TRIGGER).fill_null(False)
+    found = map(mentions_in, strings(texts.filter(triggered)))
+    return pa.array([list(next(found)) if wanted else [] for wanted in triggered.to_pylist()], pa.list_(_MENTION))
 
 
 def _discover(mentions: DataFrame, bootstrap: Bootstrap, steps: Steps) -> DataFrame:
@@ -104,7 +105,7 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap, steps: Steps) -> DataFr
 def _trusted_patterns(beliefs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     known = F.col("kind").isNotNull()
     # Decimals add up to the same sum in any order, so a pattern at the threshold falls the same way in every run.
-    support: Column = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
+    support = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
     kinds = beliefs.groupBy("pattern", "kind").agg(support.alias("support"), F.count("*").alias("instances"))
     patterns = kinds.groupBy("pattern").agg(
         F.max(F.when(known, F.struct("support", "kind"))).alias("best"),
