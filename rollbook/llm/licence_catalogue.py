@@ -71,15 +71,14 @@ _NAMES = {
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
-    "Unlicense": (),
+    "Unlicense": ("Unlicense",),
 }
 
 # The ways in which a one-line notice leads up to the licence's name.
 _OPENINGS = tuple(
-    f"{subject} {verb} under {article}"
+    f"{subject} {verb} under"
     for subject in ("", "This work is", "This project is", "This software is")
     for verb in ("licensed", "released", "distributed")
-    for article in ("", "a", "the")
 )
 
 
@@ -90,7 +89,7 @@ def known_wordings() -> Iterator[tuple[str, str]]:
             yield licence, f"{title}\n{text}"
     for licence, names in _NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
-        for name in (licence, *names):
+        for name in (licence, *(f"{article} {name}" for name in names for article in ("", "a", "the"))):
             for opening in _OPENINGS:
                 yield licence, f"{opening} {name}"
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."

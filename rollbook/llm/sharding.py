@@ -148,12 +148,12 @@ def _balanced(owners: list[int | None], weights: list[int], shards: int, toleran
 
 
 def _best_move(members: list[set[int]], loads: list[int], weights: list[int]) -> tuple[int, int, int] | None:
-    """The slot that best closes the gap between the lightest shard and the heaviest one that can spare a slot."""
-    taker = loads.index(min(loads))
+    """A slot for the lightest shard from the heaviest one that can spare any, taking neither far past the mean."""
+    taker, mean = loads.index(min(loads)), sum(loads) / len(loads)
     for giver in sorted(range(len(loads)), key=lambda shard: -loads[shard]):
-        gap = loads[giver] - loads[taker]
-        if helpful := [(abs(gap - 2 * weights[slot]), slot) for slot in members[giver] if 0 < weights[slot] < gap]:
-            return min(helpful)[1], giver, taker
+        ideal = min(loads[giver] - mean, mean - loads[taker])
+        if helpful := [slot for slot in members[giver] if 0 < weights[slot] < loads[giver] - loads[taker]]:
+            return min(helpful, key=lambda slot: (abs(weights[slot] - ideal), slot)), giver, taker
     return None
 
 
