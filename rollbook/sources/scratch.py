@@ -5,6 +5,9 @@ only the columns they need, and Spark knows their true size when it chooses a jo
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
+_OWNER = "rollbook.scratch.owner"
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = context.getLocalProperty(_OWNER) or spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="rollbook-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _folder_of_local_sessions().name
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch folder that stays, for a result that the caller has yet to read."""
+    """Compute rows once, for a result that the caller has yet to read. They stay until ``job_scratch`` ends."""
     return _write_and_read(rows, new_scratch_folder(rows.sparkSession, purpose), rows.sparkSession)
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Own all scratch space that jobs take within the block, and remove it at the end.
+
+    A job's result may read such space, so write or collect it inside the block.
+    """
+    context = spark.sparkContext
+    with Scratch(spark, "job") as scratch:
+        outer_owner = context.getLocalProperty(_OWNER)
+        context.setLocalProperty(_OWNER, scratch.new_path())
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_OWNER, outer_owner)
+
+
 class Scratch:
     """A new scratch folder for the length of a ``with`` block, which removes it at the end."""
 
@@ -52,6 +72,12 @@ class Scratch:
         return _write_and_read(rows, self.new_path(), self._spark)
 
 
+@cache
+def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:
+    """Stands in where a session on one machine names no folder. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="rollbook-", ignore_cleanup_errors=True)
+
+
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,12 +4,13 @@ from unittest.mock import Mock
 import pytest
 
 from rollbook.session import side_by_side
-from rollbook.sources.scratch import Scratch, materialise, new_scratch_folder
+from rollbook.sources.scratch import Scratch, job_scratch, materialise, new_scratch_folder
 
 
 def session_without_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getLocalProperty.return_value = None
     session.sparkContext.master = master
     return session
 
@@ -19,10 +20,22 @@ def test_a_cluster_must_name_a_shared_folder():
         new_scratch_folder(session_without_shared_folder("yarn"), "work")
 
 
-def test_a_local_session_gets_a_folder_of_its_own():
+def test_a_local_session_gets_a_folder_without_being_changed():
     session = session_without_shared_folder("local[2]")
     folder = Path(new_scratch_folder(session, "work"))
-    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder.parent))
+    assert folder.parent.is_dir()
+    session.sparkContext.setCheckpointDir.assert_not_called()
+    session.conf.set.assert_not_called()
+
+
+def test_a_job_owns_the_results_of_all_its_threads(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with job_scratch(spark):
+        (result,) = side_by_side(spark, [lambda: materialise(spark.range(3), "result")])
+        assert result.count() == 3
+    assert set(shared.iterdir()) == before
+    assert Path(new_scratch_folder(spark, "later")).parent == shared
 
 
 def test_a_block_removes_only_what_it_wrote(spark):
