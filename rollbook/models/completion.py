@@ -10,11 +10,9 @@ from rollbook.enrolment import KEY
 from rollbook.models.features import (
     TERM_START,
     TRAIT_PRIOR_ROWS,
-    fit,
-    linear_score,
+    fit_and_predict,
     percentage_features,
     percentage_means,
-    trait_features,
 )
 from rollbook.plans.gold_model import student_star
 from rollbook.sources.scratch import materialise
@@ -42,11 +40,10 @@ def completion_days_forecast(spark: SparkSession, tables_dir: str, term_start: d
         courses = materialise(history.groupBy("course_id").agg(course_mean.alias("usual_days")), "course-days")
         usual_days = F.coalesce("usual_days", F.lit(mean_days))
         rows = star.joined().join(courses, "course_id", "left")
-        features = percentage_features({"attendance_rate": mean_attendance})
-        features += trait_features(star.dimensions["student_id"])
-        learner = LinearRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False, solver="normal")
-        model = fit(learner, rows.where(is_training), features, days - usual_days)
-        predicted = F.greatest(usual_days + linear_score(model, features), F.lit(0.0))
+        numbers = percentage_features({"attendance_rate": mean_attendance})
+        learner = LinearRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False)
+        rows = fit_and_predict(learner, rows.where(is_training), rows, numbers, days - usual_days)
+        predicted = F.greatest(usual_days + F.col("prediction"), F.lit(0.0))
     else:
         rows, predicted = star.fact, F.lit(None).cast("double")
     return rows.where(enrolled >= term_start).select(*KEY, days.alias("actual_days"), predicted.alias("predicted_days"))

@@ -9,7 +9,7 @@ course pairs is never formed, and effects of neither kind are ever collected.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import FACT, KEY
@@ -95,13 +95,15 @@ def _solve(equations: DataFrame, fact_pass: FactPass, penalty: float, tolerance:
     probe = residual / (F.col("enrolments") + penalty)
     probe_image = F.col("total") + penalty * probe
     # No coefficient off the diagonal is positive, so this bounds the error of every effect, whatever the courses' size.
-    error_bound = F.max(F.abs(residual) / (F.col("row_sum") + penalty))
+    error_bound = F.max(F.abs(residual) / (F.col("row_sum") + penalty)).alias("error")
+    products = F.sum(residual * probe).alias("size"), F.sum(probe_image * probe).alias("curvature"), error_bound
     start = {name: F.lit(0.0) for name in ("effect", "direction", "direction_image")}
     state = scratch.materialise(equations.withColumns(start))
     last_size, step = float("inf"), 1.0
     for _ in range(_MAX_PASSES):
-        state = scratch.materialise(fact_pass(state, {"total": probe}))
-        size, curvature, error = state.agg(F.sum(residual * probe), F.sum(probe_image * probe), error_bound).first()
+        totals = Observation()
+        state = scratch.materialise(fact_pass(state, {"total": probe}).observe(totals, *products))
+        size, curvature, error = (totals.get[name] for name in ("size", "curvature", "error"))
         if error is None or error <= tolerance:
             return state
         carry = size / last_size

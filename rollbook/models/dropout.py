@@ -10,11 +10,9 @@ from rollbook.enrolment import KEY
 from rollbook.models.features import (
     TERM_START,
     TRAIT_PRIOR_ROWS,
-    fit,
-    linear_score,
+    fit_and_predict,
     percentage_features,
     percentage_means,
-    trait_features,
 )
 from rollbook.plans.gold_model import student_star
 
@@ -34,13 +32,12 @@ def dropout_risk_model(spark: SparkSession, tables_dir: str, term_start: date =
     training_rows, dropouts, *means = totals.first()
 
     rows = star.joined()
+    scored = rows.where(enrolled >= term_start)
     if 0 < dropouts < training_rows:
-        features = percentage_features(dict(zip(_PERCENTAGES, means, strict=True)))
-        features += trait_features(star.dimensions["student_id"])
+        numbers = percentage_features(dict(zip(_PERCENTAGES, means, strict=True)))
         # Newton's method takes about six passes over the rows, where a gradient method takes dozens.
         learner = GeneralizedLinearRegression(family="binomial", regParam=TRAIT_PRIOR_ROWS / training_rows, tol=1e-3)
-        model = fit(learner, rows.where(is_training), features, dropped)
-        risk = 1 / (1 + F.exp(-linear_score(model, features)))
+        scored = fit_and_predict(learner, rows.where(is_training), scored, numbers, dropped)
     else:
-        risk = F.lit((dropouts + 1) / (training_rows + 2))
-    return rows.where(enrolled >= term_start).select(*KEY, "status", risk.alias("dropout_risk"))
+        scored = scored.withColumn("prediction", F.lit((dropouts + 1) / (training_rows + 2)))
+    return scored.select(*KEY, "status", F.col("prediction").alias("dropout_risk"))

@@ -1,38 +1,21 @@
-"""The inputs of the linear models, as plain column expressions."""
+"""The inputs of the linear models: percentages as numbers, and every value of every student trait as an indicator."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import STUDENT_TRAITS
 
-LinearModel = LinearRegressionModel | GeneralizedLinearRegressionModel
-
 # Enrolments before this day train the models, and those from it on are scored.
 TERM_START = date(2023, 9, 1)
 
 # The coefficient of a trait is pulled towards zero as if by this many extra rows.
 TRAIT_PRIOR_ROWS = 20.0
 
-# A trait value held by a smaller share of the students, such as a stray spelling, gets no coefficient of its own.
-# This also bounds the number of features, at 100 per trait.
-_MIN_TRAIT_SHARE = 0.01
-
-
-def trait_features(students: DataFrame) -> list[Column]:
-    """An indicator for each common value of each student trait. A missing student or a rare value sets none."""
-    traits = students.select(*(F.col(name).cast("string") for name in STUDENT_TRAITS))
-    holders = traits.unpivot([], traits.columns, "trait", "value").dropna().groupBy("trait", "value").count()
-    common = holders.where(F.col("count") >= _MIN_TRAIT_SHARE * students.count()).collect()
-    return [F.equal_null(trait, F.lit(value)).cast("double") for trait, value, _ in sorted(common)]
-
 
 def percentage_means(columns: Sequence[str]) -> list[Column]:
     """Aggregates for the mean of each column's recorded values, to hand to ``percentage_features``."""
@@ -48,20 +31,27 @@ def percentage_features(means: Mapping[str, float]) -> list[Column]:
     return [*distances, *(_recorded(name).isNull().cast("double") * 100 for name in means)]
 
 
-def fit(learner: Estimator, rows: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
-    """Train on the rows, which are joined and encoded once however many passes the learner makes."""
-    examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    examples.persist()
+def fit_and_predict(
+    learner: Estimator, training: DataFrame, scored: DataFrame, numbers: Sequence[Column], label: Column
+) -> DataFrame:
+    """Train on the ``numbers`` and the student traits of some rows, and return others with their ``prediction``.
+
+    Traits are a sparse vector with a place for every value in the training rows, however rare; the learner's penalty
+    shrinks the rare ones. A missing student or an unseen value sets no place. The training rows are joined once
+    however many passes the learner makes.
+    """
+    traits = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name)) for name in STUDENT_TRAITS)))
+    named = {f"number_{position}": number for position, number in enumerate(numbers)}
+    inputs = named | {"traits": traits}
+    examples = training.withColumns(inputs).select(*inputs, label.cast("double").alias("label")).persist()
     try:
-        return learner.fit(examples)
+        values = sorted(value for (value,) in examples.select(F.explode("traits")).distinct().collect())
+        indicators = CountVectorizerModel.from_vocabulary(values or [""], inputCol="traits", outputCol="indicators")
+        assembler = VectorAssembler(inputCols=[*named, "indicators"], outputCol="features")
+        model = learner.fit(assembler.transform(indicators.transform(examples)))
     finally:
         examples.unpersist()
-
-
-def linear_score(model: LinearModel, features: Sequence[Column]) -> Column:
-    """A fitted model's linear predictor as an expression, so that scoring stays in generated code."""
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
-    return reduce(operator.add, terms, F.lit(model.intercept))
+    return model.transform(assembler.transform(indicators.transform(scored.withColumns(inputs))))
 
 
 def _recorded(name: str) -> Column:

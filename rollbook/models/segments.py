@@ -1,6 +1,7 @@
 """Groups of students who engage with their courses in a similar way."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,7 @@ _ACTIVITY = {
     "average_posts": "forum_posts",
     "average_messages": "messages_sent",
 }
+_MAX_ITERATIONS = 1000
 _MAX_RESTARTS = 20
 
 
@@ -41,18 +43,22 @@ def student_engagement_segments(spark: SparkSession, tables_dir: str, k: int = 4
 
 
 def _cluster(points: DataFrame, k: int) -> KMeansModel:
-    """Fit k-means, starting again from ``k`` distinct points for as long as a segment is needlessly left empty."""
+    """Fit k-means, starting again from ``k`` distinct points for as long as a segment is needlessly left empty.
+
+    Raises ``ArithmeticError`` rather than return segments that have not settled or are still too few.
+    """
     # The block solver fails when there are fewer distinct points than segments.
-    k_means = partial(KMeans, k=k, maxIter=100, solver="row")
+    k_means = partial(KMeans, k=k, maxIter=_MAX_ITERATIONS, solver="row")
     model = k_means(tol=1e-3, seed=0).fit(points)
-    if _segments_used(model) == k:
-        return model
-    distinct = points.groupBy("features").count()
-    attainable = distinct.limit(k).count()
-    for seed in range(_MAX_RESTARTS):
-        if _segments_used(model) == attainable:
-            break
-        model = k_means(tol=0.0, seed=seed, initMode="random", weightCol="count").fit(distinct)
+    if _segments_used(model) < k:
+        distinct = points.groupBy("features").count()
+        attainable = distinct.limit(k).count()
+        restart = partial(k_means, tol=0.0, initMode="random", weightCol="count")
+        tries = chain([model], (restart(seed=seed).fit(distinct) for seed in range(_MAX_RESTARTS)))
+        if not (model := next((tried for tried in tries if _segments_used(tried) == attainable), None)):
+            raise ArithmeticError(f"a segment is still empty after {_MAX_RESTARTS} restarts")
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the segments did not settle within {_MAX_ITERATIONS} iterations")
     return model
 
 

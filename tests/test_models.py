@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rollbook.models import course_effects
+from rollbook.models import course_effects, segments
 from rollbook.models.completion import completion_days_forecast
 from rollbook.models.course_effects import course_difficulty_effects
 from rollbook.models.dropout import dropout_risk_model
@@ -84,6 +84,29 @@ def test_later_outcomes_never_reach_the_models(spark, tmp_path):
     assert finished[0] > 0.5 > finished[1]
 
 
+def test_a_trait_that_few_students_have_still_counts(spark, tmp_path):
+    earlier = date(2023, 2, 1)
+    students = [cleaned(f"S{number}", gender="Other" if number < 8 else "Female") for number in range(1000)]
+    facts = [
+        cleaned(f"S{number}", enrollment_date=earlier, status="Dropped" if number < 8 or number > 950 else "Completed")
+        for number in range(1000)
+    ]
+    facts += [cleaned(f"S{number}", "C2", enrollment_date=earlier, completion_time_days=200) for number in range(4)]
+    facts += [cleaned(f"S{number}", "C2", enrollment_date=earlier) for number in range(100, 200)]
+    facts += [cleaned(student, "C3", enrollment_date=TERM_START) for student in ("S0", "S500")]
+    tables_dir = write_tables(tmp_path, fact_enrolment=facts, dim_student=students)
+
+    for job, figure in ((dropout_risk_model, "dropout_risk"), (completion_days_forecast, "predicted_days")):
+        (_, rare), (_, common) = tuples(job(spark, tables_dir), "student_id", figure)
+        assert rare > 1.1 * common
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="settle"):
+        student_engagement_segments(spark, small_dir)
+
+
 def test_one_outcome_alone_gives_a_smoothed_rate_and_no_forecast(spark, tmp_path):
     facts = [cleaned("S1", status="Dropped", enrollment_date=EARLIER), cleaned("S2", enrollment_date=LATER)]
     tables_dir = write_tables(tmp_path, fact_enrolment=facts)
