@@ -1,18 +1,79 @@
-"""Reading a CSV file, or a folder of them, that starts with a header."""
+"""Reading a CSV file, or a folder of them, that starts with a header.
 
-from pyspark.sql import DataFrame, SparkSession
+A line is a row unless it is empty or only spaces. Spark's CSV reader, which alone can drop each file's header while
+files stay splittable, also skips lines of only tabs or other control characters. Those come from a scan as text.
+"""
+
+from collections.abc import Mapping
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.csv_text import is_blank
 from rollbook.operators.cleaning import apply_types, as_text
 
 
+class CsvFiles:
+    """The files under a path that the reader ``options`` select, with fields bound to ``schema`` by position.
+
+    ``group`` is an expression over ``_metadata`` by which the rows are counted; by default they are counted together.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        options: Mapping[str, object] | None = None,
+        group: Column | None = None,
+    ):
+        self._spark, self._path, self._schema = spark, path, as_text(schema)
+        self._options = {"recursiveFileLookup": True, **(options or {})}
+        self._group = F.lit("all") if group is None else group
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line as ``value``, headers and blank ones included."""
+        return self.reader().text(self._path)
+
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The data rows of each group of files that has any line. Lines are counted without being split."""
+        return {counted.group: counted.rows for counted in self._census}
+
+    def rows(self, *origin: Column) -> DataFrame:
+        """The data rows as unchanged text, followed by any ``origin`` expressions over ``_metadata``."""
+        parsed = self.reader().csv(self._path, self._schema, header=True)
+        if any(counted.invisible for counted in self._census):
+            return with_invisible_rows(parsed, self.lines, *origin)
+        return parsed.select("*", *origin)
+
+    def reader(self) -> DataFrameReader:
+        return self._spark.read.options(**self._options)
+
+    @cached_property
+    def _census(self) -> list[Row]:
+        files = self.lines.where(~is_blank(F.col("value"))).groupBy(self._group.alias("group"), "_metadata.file_path")
+        files = files.agg(F.count_if(_is_visible()).alias("visible"), F.count_if(~_is_visible()).alias("invisible"))
+        rows = F.greatest(F.col("visible") - 1, F.lit(0)) + F.col("invisible")
+        return files.groupBy("group").agg(F.sum(rows).alias("rows"), F.sum("invisible").alias("invisible")).collect()
+
+
+def with_invisible_rows(parsed: DataFrame, lines: DataFrame, *origin: Column) -> DataFrame:
+    """Complete a CSV scan from a text scan of the same files. A line without a comma is all in the first field."""
+    invisible = lines.where(~is_blank(F.col("value")) & ~_is_visible())
+    skipped = invisible.select(F.col("value").alias(parsed.columns[0]), *origin)
+    return parsed.select("*", *origin).unionByName(skipped, allowMissingColumns=True)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, check_header: bool = False) -> DataFrame:
     """Bind fields to ``schema`` by position. An empty, missing or ill-typed field alone becomes null.
 
     With ``check_header``, a file whose header does not name the schema's columns in order fails the read.
     """
-    text = spark.read.csv(path, as_text(schema), header=True, enforceSchema=not check_header, recursiveFileLookup=True)
-    return apply_types(text, schema)
+    return apply_types(CsvFiles(spark, path, schema, {"enforceSchema": not check_header}).rows(), schema)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -21,3 +82,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     The loads never use this: it turns the id ``007`` into 7, and one stray value changes the type of a whole column.
     """
     return spark.read.csv(path, header=True, inferSchema=True, recursiveFileLookup=True)
+
+
+def _is_visible() -> Column:
+    return F.col("value").rlike(r"[^\x00-\x20]")

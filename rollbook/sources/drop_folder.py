@@ -5,13 +5,14 @@ from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.csv_text import NOT_TEXT, is_blank
 from rollbook.operators.cleaning import as_text
 from rollbook.operators.frames import small_frame
+from rollbook.sources.csv_files import CsvFiles, with_invisible_rows
 from rollbook.sources.file_streams import file_stream
 from rollbook.sources.files import Location
 
@@ -45,36 +46,38 @@ class DropFolder:
         self._folder = Location(spark, path)
         self._schema = as_text(schema)
         self._entry_pattern = rf"^[^:]*:(?://[^/]*)?(?:/[^/]+){{{self._folder.depth}}}/([^/]+)"
-        self._window = {"timeZone": "UTC"}
+        window = {"timeZone": "UTC"}
         if start is not None:
             # Spark's bound excludes the instant itself.
-            self._window["modifiedAfter"] = (as_utc(start) - timedelta(microseconds=1)).isoformat()
+            window["modifiedAfter"] = (as_utc(start) - timedelta(microseconds=1)).isoformat()
         if end is not None:
-            self._window["modifiedBefore"] = as_utc(end).isoformat()
+            window["modifiedBefore"] = as_utc(end).isoformat()
+        self._files = CsvFiles(spark, self._folder.uri, schema, window, self._extract_name("_metadata.file_path"))
 
     def row_counts(self) -> dict[str, int]:
-        """The number of data rows in each extract, by name. Lines are counted without being split into fields."""
-        rows = self._csv()
-        counts = dict.fromkeys(self._extract_names(rows), 0)
-        for file_uri, file_rows in rows.groupBy("_metadata.file_path").count().collect():
-            counts[self._extract_of(file_uri)] += file_rows
-        return counts
+        """The number of data rows in each extract, by name."""
+        return dict.fromkeys(self._extract_names(), 0) | self._files.row_counts
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The rows of all extracts but those named, with ``extract_name`` and the UTC day it was ``modified_on``."""
-        rows = self._with_origin(self._csv())
-        return rows.where(~F.col("extract_name").isin(list(skip))) if skip else rows
+        rows = self._files.rows(*self._origin())
+        skipped = small_frame(self._spark, [(name,) for name in skip], "extract_name string")
+        return rows.join(skipped, "extract_name", "left_anti").select(*rows.columns)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream over every file that appears, whatever its modification time."""
-        reader = file_stream(self._spark, self._schema, max_files_per_batch)
-        return self._with_origin(reader.csv(self._folder.uri, header=True, recursiveFileLookup=True))
+        parsed = file_stream(self._spark, self._schema, max_files_per_batch)
+        lines = file_stream(self._spark, StructType().add("value", "string"), max_files_per_batch)
+        return with_invisible_rows(
+            parsed.csv(self._folder.uri, header=True, recursiveFileLookup=True),
+            lines.text(self._folder.uri, recursiveFileLookup=True),
+            *self._origin(),
+        )
 
     def listing(self) -> DataFrame:
         """Each ``extract_name`` with its ``header_line``, null if it has none, and its UTC ``modified_at``."""
-        text = self._reader().text(self._folder.uri)
         first_lines = (
-            text.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+            self._files.lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
             .select("value", "_metadata.*", F.monotonically_increasing_id().alias("position"))
             .groupBy(self._extract_name("file_path").alias("extract_name"))
             .agg(
@@ -83,7 +86,7 @@ class DropFolder:
             )
         )
         times = self._folder.modification_times()
-        entries = [(name, times[name]) for name in self._extract_names(text)]
+        entries = [(name, times[name]) for name in self._extract_names()]
         millis = F.coalesce("last_part_millis", "entry_millis")
         return (
             small_frame(self._spark, entries, "extract_name string, entry_millis long")
@@ -94,26 +97,18 @@ class DropFolder:
 
     def lines(self) -> DataFrame:
         """Every data row as its unsplit ``line_text``, with its ``extract_name``."""
-        whole_lines = self._reader().csv(self._folder.uri, "line_text string", header=True, sep=NOT_TEXT, quote="")
-        return self._with_origin(whole_lines).drop("modified_on")
-
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.options(recursiveFileLookup=True, **self._window)
+        reader = self._files.reader().options(header=True, sep=NOT_TEXT, quote="")
+        whole_lines = reader.csv(self._folder.uri, "line_text string")
+        return with_invisible_rows(whole_lines, self._files.lines, *self._origin()).drop("modified_on")
 
-    def _csv(self) -> DataFrame:
-        return self._reader().csv(self._folder.uri, self._schema, header=True)
-
-    def _with_origin(self, rows: DataFrame) -> DataFrame:
+    def _origin(self) -> list[Column]:
         # Counting days from the epoch keeps the result independent of the session's time zone.
         epoch_day = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86400).cast("int")
-        return rows.select(
-            "*",
-            self._extract_name("_metadata.file_path").alias("extract_name"),
-            F.date_from_unix_date(epoch_day).alias("modified_on"),
-        )
+        name = self._extract_name("_metadata.file_path")
+        return [name.alias("extract_name"), F.date_from_unix_date(epoch_day).alias("modified_on")]
 
-    def _extract_names(self, scan: DataFrame) -> list[str]:
-        return sorted(set(map(self._extract_of, scan.inputFiles())))
+    def _extract_names(self) -> list[str]:
+        return sorted(set(map(self._extract_of, self._files.lines.inputFiles())))
 
     def _extract_of(self, file_uri: str) -> str:
         return unquote(re.match(self._entry_pattern, file_uri)[1])

@@ -84,7 +84,7 @@ def _line(rng: random.Random) -> str:
     if rng.random() < 0.4:
         row[rng.choice(["age", "forum_posts", "project_score"])] = rng.choice(_BAD_NUMBERS)
     line = csv_line(row)
-    return rng.choice([*[line] * 12, "", "  ", "# note", ",,,", 'S2,"",15', line + ",extra", line + ",", HEADER])
+    return rng.choice([*[line] * 12, "", "  ", "\t", "# note", ",,,", 'S2,"",15', line + ",extra", line + ",", HEADER])
 
 
 def _drop_folder(rng: random.Random) -> dict[str, list[dict]]:

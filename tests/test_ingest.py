@@ -6,9 +6,13 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from rollbook.enrolment import EXTRACT_SCHEMA, LANDING
+from rollbook.plans.audits.extracts import file_pickup_audit
+from rollbook.plans.loads.catalogue import catalogue_folders
+from rollbook.plans.loads.daily_load import NO_RETRY, run_daily_load
 from rollbook.plans.loads.ingest import land_new_extracts, reland_days
 from rollbook.sources.csv_files import read_csv_inferred, read_csv_typed
 from rollbook.sources.landing import LandingFolder
+from rollbook.streaming.loads import land_extracts
 from tests.expected import assert_same_rows
 from tests.rows import HEADER, MONDAY, TUESDAY, WEDNESDAY, delivered, drop_file, frame, records, tuples
 
@@ -76,6 +80,29 @@ def test_fields_land_by_position_as_unchanged_text(spark, drop, folders, landing
     assert tuples(landing.read(), "student_id", "age") == [("#8", 15), ("007", None), ("S9", 17)]
 
 
+def test_a_line_of_only_tabs_is_a_row_wherever_extracts_are_read(spark, lake, drop, folders, landing, tmp_path):
+    drop_file(drop / "a.csv", "2024-03-04 08:00", [delivered("S1"), "\t", "  ", " \t "])
+    rows = [("\t",), (" \t ",), ("S1",)]
+
+    run_daily_load(lake, *folders, MONDAY_NIGHT, retry=NO_RETRY, min_rows=3)
+    assert tuples(landing.read(), "student_id") == rows
+    catalogue_folders(lake, *folders)
+    assert tuples(file_pickup_audit(spark, lake.root), "landed_rows") == [(len(rows),)]
+
+    reland_days(spark, *folders, [MONDAY])
+    assert tuples(landing.read(), "student_id") == rows
+    land_extracts(spark, str(drop), str(tmp_path / "streamed"), str(tmp_path / "checkpoint"))
+    assert tuples(LandingFolder(spark, str(tmp_path / "streamed"), EXTRACT_SCHEMA).read(), "student_id") == rows
+    assert tuples(read_csv_typed(spark, str(drop), EXTRACT_SCHEMA), "student_id") == rows
+
+
+def test_a_file_that_is_read_in_several_splits_loses_only_its_header(spark, drop, folders, landing, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    drop_file(drop / "a.csv", "2024-03-04 08:00", [delivered(), "\t", HEADER] * 10)
+    assert land_new_extracts(spark, *folders, MONDAY_NIGHT).landed == {"a.csv": 30}
+    assert len(landing.read().inputFiles()) > 2 and landing.read().count() == 30
+
+
 def test_landing_again_replaces_only_the_named_days(spark, drop, folders, landing, tmp_path):
     drop_file(drop / "morning.csv", "2024-03-04 08:00", [delivered("morning")] * 2)
     drop_file(drop / "late.csv", "2024-03-04 23:30", [delivered("late")] * 2)
