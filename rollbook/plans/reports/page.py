@@ -128,7 +128,7 @@ def report_page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns share a pass over the facts.
     """
     star = student_star(spark, tables_dir)
-    parts = [_total_cards(star), _student_counts(star), _figures_by_trait(star), _fact_slicer_lists(star)]
+    parts = [_total_cards(star), _student_counts(star), _figures_by_trait(star)]
     return union_all(parts).select("visual", "label", "sublabel", "amount")
 
 
@@ -140,8 +140,16 @@ def _total_cards(star: Star) -> DataFrame:
 def _student_counts(star: Star) -> DataFrame:
     slices = [Slice("kpi"), Slice("status", ["status"]), Slice("grade", ["final_grade"])]
     cells = evaluate(star, [TOTAL_STUDENTS], slices).withColumnRenamed("slice_name", "visual")
-    label = F.when(F.col("visual") == "kpi", TOTAL_STUDENTS.name).otherwise(F.coalesce("status", "final_grade"))
-    return cells.select("visual", label.alias("label"), F.col(TOTAL_STUDENTS.name).alias("amount"))
+    visual, value = F.col("visual"), F.coalesce("status", "final_grade")
+    # Each bar of the two charts is also a value of the slicer on its column.
+    slicer = F.when(visual == "status", "status").when(visual == "grade", "final_grade")
+    is_slicer = F.col("is_slicer")
+    return cells.withColumn("is_slicer", F.explode(F.array_distinct(F.array(F.lit(False), slicer.isNotNull())))).select(
+        F.when(is_slicer, "slicer").otherwise(visual).alias("visual"),
+        F.when(is_slicer, slicer).when(visual == "kpi", TOTAL_STUDENTS.name).otherwise(value).alias("label"),
+        F.when(is_slicer, value).alias("sublabel"),
+        F.when(~is_slicer, F.col(TOTAL_STUDENTS.name)).alias("amount"),
+    )
 
 
 def _figures_by_trait(star: Star) -> DataFrame:
@@ -157,8 +165,3 @@ def _figures_by_trait(star: Star) -> DataFrame:
         F.coalesce(parent, slicer).alias("sublabel"),
         F.when(visual != "slicer", figure).alias("amount"),
     )
-
-
-def _fact_slicer_lists(star: Star) -> DataFrame:
-    values = available_values(star, [name for name in SLICERS if name in star.fact.columns], selection={})
-    return values.selectExpr("'slicer' AS visual", "slicer_name AS label", "slicer_value AS sublabel")
