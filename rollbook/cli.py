@@ -11,21 +11,21 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, FACT, GOLD_TABLES, LOADED_TABLES, SILVER
+from rollbook.enrolment import EXTRACT_SCHEMA, LOADED_TABLES
 from rollbook.errors import LoadRefused
-from rollbook.jobs import JOBS, TABLES
-from rollbook.plans.loads.backfill import backfill, catch_up
+from rollbook.jobs import JOBS, TABLES, parse_arguments
+from rollbook.plans.loads.backfill import backfill, catch_up, release_day
 from rollbook.plans.loads.catalogue import catalogue_folders
 from rollbook.plans.loads.daily_load import load_bronze, load_gold, load_silver, run_daily_load
 from rollbook.plans.loads.gate import STANDARD_LIMITS
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts, reland_days
-from rollbook.plans.loads.progress import Run
 from rollbook.plans.loads.refresh import refresh_from_extract
 from rollbook.plans.reports.explore import sql_over_layers
 from rollbook.session import get_session
 from rollbook.sources.csv_files import read_csv_inferred
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import LandingFolder
+from rollbook.sources.scratch import job_scratch
 from rollbook.streaming.loads import land_extracts, load_extracts, upsert_silver
 from rollbook.streaming.monitors import count_defects, track_course_measures
 
@@ -40,20 +40,20 @@ def _reland(spark: SparkSession, drop: str, landing: str, days: list[date], min_
     reland_days(spark, drop, landing, days, min_rows)
 
 
-def _bronze(spark: SparkSession, landing: str, tables: str, run_date: date, label: str | None) -> None:
+def _bronze(spark: SparkSession, landing: str, tables: str, run_date: date) -> None:
     """Merge one landed day into Bronze."""
     landed = LandingFolder(spark, landing, EXTRACT_SCHEMA).read([run_date])
-    load_bronze(Lakehouse(spark, tables), landed, Run(run_date, label))
+    load_bronze(Lakehouse(spark, tables), landed, run_date)
 
 
-def _silver(spark: SparkSession, tables: str, run_date: date, label: str | None) -> None:
+def _silver(spark: SparkSession, tables: str, run_date: date) -> None:
     """Clean one day of Bronze and merge it into Silver."""
-    load_silver(Lakehouse(spark, tables), Run(run_date, label))
+    load_silver(Lakehouse(spark, tables), run_date)
 
 
-def _gold(spark: SparkSession, tables: str, run_date: date, label: str | None) -> None:
+def _gold(spark: SparkSession, tables: str, run_date: date) -> None:
     """Merge one day of Silver into the star schema."""
-    load_gold(Lakehouse(spark, tables), Run(run_date, label))
+    load_gold(Lakehouse(spark, tables), run_date)
 
 
 def _daily_load(
@@ -64,13 +64,17 @@ def _daily_load(
     run_daily_load(Lakehouse(spark, tables), drop, landing, run_time, min_rows=min_rows, limits=limits)
 
 
-def _backfill(
-    spark: SparkSession, landing: str, tables: str, first_day: date, last_day: date, label: str | None
-) -> None:
+def _backfill(spark: SparkSession, landing: str, tables: str, first_day: date, last_day: date) -> None:
     """Load a range of landed days."""
     folder = LandingFolder(spark, landing, EXTRACT_SCHEMA)
-    landed = folder.read(day for day in folder.days() if day >= first_day)
-    backfill(Lakehouse(spark, tables), landed, first_day, last_day, label=label)
+    days = [day for day in folder.days() if day >= first_day]
+    backfill(Lakehouse(spark, tables), folder.read(days), first_day, last_day, landed_days=days)
+
+
+def _release(spark: SparkSession, landing: str, tables: str, day: date) -> None:
+    """Load a day that the quality gate holds back, without setting back what later days brought."""
+    folder = LandingFolder(spark, landing, EXTRACT_SCHEMA)
+    release_day(Lakehouse(spark, tables), folder.read(landed for landed in folder.days() if landed >= day), day)
 
 
 def _catch_up(spark: SparkSession, tables: str) -> None:
@@ -114,20 +118,9 @@ def _catalogue(spark: SparkSession, drop: str, landing: str, tables: str) -> Non
     catalogue_folders(Lakehouse(spark, tables), drop, landing)
 
 
-def _compact(spark: SparkSession, tables: str, all_layers: bool) -> None:
-    """Fold the merged batches into the Gold tables, so that reports read them without a join."""
-    Lakehouse(spark, tables).compact(LOADED_TABLES if all_layers else GOLD_TABLES)
-
-
-def _bucket(spark: SparkSession, tables: str, buckets: int) -> None:
-    """Bucket Bronze, Silver and the facts on the enrolment key, so that loads and reads no longer shuffle them."""
-    Lakehouse(spark, tables).bucket([BRONZE, SILVER, FACT], buckets)
-
-
-def _unused_folders(spark: SparkSession, tables: str) -> None:
-    """List the data folders that no table uses any more."""
-    for folder in Lakehouse(spark, tables).unused_folders():
-        print(folder)
+def _name_tables(spark: SparkSession, tables: str, namespace: str) -> None:
+    """Publish the five tables in the session's catalog, where every later load keeps their names current."""
+    Lakehouse(spark, tables).name_tables(LOADED_TABLES, namespace)
 
 
 def _peek(spark: SparkSession, extract: str) -> None:
@@ -142,11 +135,15 @@ def _sql(spark: SparkSession, statement: str, tables: str, out: str | None) -> N
     _deliver(sql_over_layers(spark, tables, statement, TABLES), out)
 
 
-def _run(spark: SparkSession, job: str, tables: str, publish_to: str | None, out: str | None) -> None:
+def _run(spark: SparkSession, job: str, tables: str, param: list[str], publish_to: str | None, out: str | None) -> None:
     """Run a report, audit, repair or model by its name."""
     if publish_to and "output_dir" not in inspect.signature(JOBS[job]).parameters:
         raise SystemExit(f"{job} stores no table, so it takes no --publish-to")
-    _deliver(JOBS[job](spark, tables, **({"output_dir": publish_to} if publish_to else {})), out)
+    try:
+        arguments = parse_arguments(JOBS[job], param)
+    except ValueError as mistake:
+        raise SystemExit(f"{job}: {mistake}") from mistake
+    _deliver(JOBS[job](spark, tables, **arguments | ({"output_dir": publish_to} if publish_to else {})), out)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
@@ -164,6 +161,7 @@ _COMMANDS = {
     "gold": _gold,
     "reland": _reland,
     "backfill": _backfill,
+    "release": _release,
     "catch-up": _catch_up,
     "refresh": _refresh,
     "stream-landing": _stream_landing,
@@ -172,9 +170,7 @@ _COMMANDS = {
     "stream-quality": _stream_quality,
     "stream-measures": _stream_measures,
     "catalogue": _catalogue,
-    "compact": _compact,
-    "bucket": _bucket,
-    "unused-folders": _unused_folders,
+    "name-tables": _name_tables,
     "peek": _peek,
     "sql": _sql,
     "run": _run,
@@ -196,15 +192,20 @@ def _options(now: datetime) -> dict[str, dict]:
         "feed": {"required": True, "help": "folder into which Silver rows arrive as Parquet files"},
         "run_time": {"type": datetime.fromisoformat, "default": now, "help": "in UTC unless it has a zone (now)"},
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "processing date (today in UTC)"},
-        "label": {"help": "under a new label, days that are already loaded are loaded again"},
+        "day": {"type": date.fromisoformat, "required": True},
         "days": {"type": date.fromisoformat, "nargs": "+", "required": True},
         "first_day": {"type": date.fromisoformat, "default": date.min},
         "last_day": {"type": date.fromisoformat, "default": date.max},
         "min_rows": {"type": int, "default": MIN_ROWS, "help": "skip extracts with fewer data rows (%(default)s)"},
         "gate": {"action": "store_true", "help": "fail if the day has too many missing keys or too few rows"},
         "max_files": {"type": int, "help": "most files in one micro-batch (all that are waiting)"},
-        "all_layers": {"action": "store_true", "help": "Bronze and Silver too"},
-        "buckets": {"type": int, "required": True, "help": "about one per gigabyte of a table; 0 for none"},
+        "namespace": {"required": True, "help": "catalog namespace, which is created if it is missing"},
+        "param": {
+            "action": "append",
+            "default": [],
+            "metavar": "NAME=VALUE",
+            "help": "an argument of the job: a date, text, or JSON for numbers, lists, selections and rules",
+        },
         "publish_to": {"help": "where the job's tables go; the --tables folder changes them in place (scratch)"},
         "out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     }
@@ -229,7 +230,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
+    spark = get_session(f"rollbook {command}")
     try:
-        _COMMANDS[command](get_session(f"rollbook {command}"), **options)
+        with job_scratch(spark):
+            _COMMANDS[command](spark, **options)
     except LoadRefused as refusal:
         raise SystemExit(f"refused: {refusal}") from refusal

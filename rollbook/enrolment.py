@@ -81,9 +81,13 @@ _SILVER_SCHEMA = StructType(
 )
 
 
-def _dimension(name: str, key: str, attributes: Sequence[str]) -> TableSpec:
+def _dimension(name: str, key: str, attributes: Sequence[str], bucketed: bool = False) -> TableSpec:
     fields = [StructField(column, _SILVER_SCHEMA[column].dataType) for column in (key, *attributes)]
-    return TableSpec(name, StructType(fields), (key,))
+    return TableSpec(name, StructType(fields), (key,), bucketed=bucketed)
+
+
+def _enrolments(name: str, schema: StructType) -> TableSpec:
+    return TableSpec(name, schema, KEY, bucketed=True, sorted_by=("processing_date",))
 
 
 # What reports and models group students by.
@@ -99,15 +103,14 @@ STUDENT_TRAITS = (
 )
 
 LANDING = TableSpec("landing_rows", _DELIVERED_SCHEMA)
-BRONZE = TableSpec("bronze_data", _DELIVERED_SCHEMA, KEY)
-SILVER = TableSpec("silver_data", _SILVER_SCHEMA, KEY)
-DIM_STUDENT = _dimension("dim_student", "student_id", ("name", *STUDENT_TRAITS))
+BRONZE = _enrolments("bronze_data", _DELIVERED_SCHEMA)
+SILVER = _enrolments("silver_data", _SILVER_SCHEMA)
+DIM_STUDENT = _dimension("dim_student", "student_id", ("name", *STUDENT_TRAITS), bucketed=True)
 DIM_COURSE = _dimension("dim_course", "course_id", ("course_name", "grade_level"))
 
 _NOT_IN_FACT = {*DIM_STUDENT.attributes, *DIM_COURSE.attributes, "participation_rate"}
-FACT = TableSpec(
-    "fact_enrolment", StructType([column for column in _SILVER_SCHEMA if column.name not in _NOT_IN_FACT]), KEY
-)
+_FACT_SCHEMA = StructType([column for column in _SILVER_SCHEMA if column.name not in _NOT_IN_FACT])
+FACT = _enrolments("fact_enrolment", _FACT_SCHEMA)
 
 # Both in load order: a fact is never published before the dimension rows it points to.
 GOLD_TABLES = (DIM_STUDENT, DIM_COURSE, FACT)

@@ -21,8 +21,4 @@ class MergeConflict(LoadRefused):
 
 
 class DayHeldBack(LoadRefused):
-    """A landed day has too many missing keys or too few rows."""
-
-
-class ConcurrentPublish(LoadRefused):
-    """Another writer published to the same location after this one opened it."""
+    """A landed day has too many missing keys or too few rows, and has not been released."""

@@ -1,7 +1,10 @@
 """The jobs that take a folder of tables and return a table, by name, and every table that a job can store."""
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
+from dataclasses import is_dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -40,3 +43,30 @@ TABLES = (
     monitors.QUALITY_COUNTS,
     monitors.COURSE_MEASURES,
 )
+
+
+def parse_arguments(job: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, object]:
+    """A job's keyword arguments from ``name=value`` texts. Raises ``ValueError`` for a name or value it cannot take.
+
+    Dates are ISO dates and text stands for itself. Everything else is JSON, in which an object for a group of
+    settings, such as the cleaning rules, names just those that differ from the default.
+    """
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in parameters:
+            raise ValueError(f"there is no parameter {name}; it has {', '.join(parameters) or 'none'}")
+        try:
+            arguments[name] = _parse_value(parameters[name], text)
+        except (TypeError, ValueError) as mistake:
+            raise ValueError(f"{name} cannot be {text}: {mistake}") from mistake
+    return arguments
+
+
+def _parse_value(parameter: inspect.Parameter, text: str) -> object:
+    if parameter.annotation in (date, date | None):
+        return date.fromisoformat(text)
+    if parameter.annotation in (str, str | None):
+        return text
+    value = json.loads(text)
+    return replace(parameter.default, **value) if is_dataclass(parameter.default) else value

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import MergeConflict
 from rollbook.functions.compare import all_of, any_null
-from rollbook.operators.dedupe import count_copies
-from rollbook.operators.frames import union_all
+from rollbook.operators.dedupe import count_copies, repeated_keys
 
 
 @dataclass(frozen=True)
 class MergeMetrics:
     """What an upsert does to its target. A matched row counts as updated even if no value changes."""
 
-    source_rows: int
     rows_inserted: int
     rows_updated: int
     rows_untouched: int
@@ -51,87 +49,40 @@ def without_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_
     return rows.join(_other_keys(other, keys), _same_key(keys, null_keys_match), "left_anti")
 
 
-def check_merge(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    null_keys_match: bool = False,
-    overlays: Sequence[DataFrame] = (),
-) -> MergeMetrics:
-    """Count what upserting ``source`` would do, and raise ``MergeConflict`` if it repeats a key.
+def without_newer_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The rows for whose key ``other`` has no row with a greater value in the column ``version``."""
+    is_newer = _same_key(keys, False) & (F.col(f"_other_{version}") > F.col(version))
+    return rows.join(_other_keys(other, [*keys, version]), is_newer, "left_anti")
 
-    ``overlays`` are batches that the target has already taken in the manner of ``overlay``. This is one aggregation
-    over the key columns of all of them, so a heavily repeated key is combined before the shuffle.
-    """
-    sides = [("_base", target), *(("_laid", batch) for batch in overlays), ("_offered", source)]
-    origins = union_all(_other_keys(rows, keys).withColumn("_side", F.lit(side)) for side, rows in sides)
-    key_columns = origins.drop("_side").columns
-    base, laid, offered = (F.count_if(F.col("_side") == side) for side in ("_base", "_laid", "_offered"))
-    can_match = F.lit(True) if null_keys_match else ~any_null(key_columns)
-    stored = F.when(can_match & (laid > 0), 1).otherwise(base + laid)
-    per_key = origins.groupBy(*key_columns).agg(stored.alias("_stored"), offered.alias("_offered"))
-
-    stored, offered = F.col("_stored"), F.col("_offered")
-    matched = can_match & (stored > 0) & (offered > 0)
-    totals = per_key.agg(
-        F.sum(stored),
-        F.sum(offered),
-        F.sum(F.when(matched, stored)),
-        F.count_if(matched),
-        F.count_if(can_match & (offered > 1)),
-    ).first()
-    target_rows, source_rows, matched_rows, matched_keys, repeated_keys = (total or 0 for total in totals)
-    if repeated_keys:
-        raise MergeConflict(f"the source has several rows for {repeated_keys} values of ({', '.join(keys)})")
-    return MergeMetrics(
-        source_rows=source_rows,
-        rows_inserted=source_rows - matched_keys,
-        rows_updated=matched_rows,
-        rows_untouched=target_rows - matched_rows,
-    )
+
+def check_source(source: DataFrame, keys: Sequence[str], null_keys_match: bool = False) -> None:
+    """Raise ``MergeConflict`` if the source of an upsert repeats a key. The target plays no part in this."""
+    if repeated := repeated_keys(source if null_keys_match else source.where(~any_null(keys)), keys).count():
+        raise MergeConflict(f"the source has several rows for {repeated} values of ({', '.join(keys)})")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:
     """The target after the upsert, each row with its ``merge_action``: kept, updated or inserted.
 
-    The source must hold one row per key, which ``check_merge`` verifies. The target may repeat a key, and then each
-    of those rows is updated.
+    The source must hold one row per key, which ``check_source`` verifies. The target may repeat a key, and then each
+    of those rows is updated. This is one join, so sides that are partitioned alike on the key are not shuffled.
     """
-    whole_row = F.struct(*target.columns)
-    offers = _other_keys(source.withColumn("_row", whole_row), [*keys, "_row"])
-    offer = F.col("_other__row")
-    stored = target.join(offers, _same_key(keys, null_keys_match), "left").select(
-        F.coalesce(offer, whole_row).alias("_row"),
-        F.when(offer.isNull(), "kept").otherwise("updated").alias("merge_action"),
+    offers = _other_keys(source.withColumn("_offered", F.lit(True)), [*target.columns, "_offered"])
+    paired = target.withColumn("_stored", F.lit(True)).join(offers, _same_key(keys, null_keys_match), "full")
+    return paired.selectExpr(
+        *(f"if(_other__offered, `_other_{name}`, `{name}`) AS `{name}`" for name in target.columns),
+        "CASE WHEN _stored IS NULL THEN 'inserted' WHEN _other__offered THEN 'updated' ELSE 'kept' END AS merge_action",
     )
-    new = without_key_in(source, target.select(*keys).distinct(), keys, null_keys_match)
-    inserted = new.select(*target.columns, F.lit("inserted").alias("merge_action"))
-    return stored.select("_row.*", "merge_action").unionByName(inserted)
 
 
-def overlay(batches: Sequence[DataFrame], keys: Sequence[str], null_keys_match: bool = False) -> DataFrame:
-    """The rows of all batches, except those whose key comes again in a later batch.
-
-    For batches with unique keys that is the result of upserting them in turn. However many there are, it costs one
-    join for the first, which is usually by far the largest, and one for all the rest. Filters and column selections
-    on the result reach the scan of each batch.
-    """
-    first, *later = batches
-    if not later:
-        return first
-    parts = [without_key_in(first, union_all(later), keys, null_keys_match), later[-1]]
-    if len(later) > 1:
-        numbered = [batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(later)]
-        comes_again = _same_key(keys, null_keys_match) & (F.col("_other__batch") > F.col("_batch"))
-        later_keys = _other_keys(union_all(numbered[1:]), [*keys, "_batch"])
-        # Spark would push an anti join into each side of the union, and so read the later keys once per batch.
-        paired = union_all(numbered[:-1]).join(later_keys, comes_again, "left")
-        parts.append(paired.where("_other__batch IS NULL").select(*first.columns))
-    return union_all(parts)
+def action_counts() -> list[Column]:
+    """Aggregates over the result of ``upsert`` that are named like the fields of ``MergeMetrics``."""
+    fields = {"inserted": "rows_inserted", "updated": "rows_updated", "kept": "rows_untouched"}
+    return [F.count_if(F.col("merge_action") == action).alias(field) for action, field in fields.items()]
 
 
 def source_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The keys for which ``check_merge`` refuses a source, treating each value of ``per`` as a source of its own.
+    """The keys for which ``check_source`` refuses a source, treating each value of ``per`` as a source of its own.
 
     A repeated key would update a stored row ambiguously or, if the target lacks it, be inserted twice.
     """

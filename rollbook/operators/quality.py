@@ -18,6 +18,18 @@ def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return counts.unpivot([*by, "checked_rows"], list(columns), "column_name", "null_rows")
 
 
+def column_listing(rows: DataFrame) -> DataFrame:
+    """Each column's name, position from 1 and type, with the rows of the table and those where the column is null."""
+    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+    return null_profile(rows, rows.columns).select(
+        "column_name",
+        position.alias("column_position"),
+        F.element_at(F.lit([data_type for _, data_type in rows.dtypes]), position).alias("data_type"),
+        F.col("checked_rows").alias("table_rows"),
+        "null_rows",
+    )
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> None:
     """Raise ``NotNullViolation`` if any of the columns holds a null, naming all that do.
 

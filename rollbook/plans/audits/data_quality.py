@@ -5,8 +5,9 @@ Jobs that write publish to ``output_dir``, by default a new scratch folder, and
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,19 +20,12 @@ from rollbook.functions.metrics import performance_score
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_copies, flag_survivors, repeated_keys
 from rollbook.operators.frames import small_frame
-from rollbook.operators.merge import check_merge, source_conflicts, with_key_in, without_key_in
-from rollbook.operators.quality import gate_days, null_profile, refuse_nulls
-from rollbook.plans.layers import (
-    DAILY_KEY,
-    days_in,
-    distinct_enrolment_rows,
-    is_valid,
-    latest_versions,
-    on_days,
-    rejection_reason,
-)
-from rollbook.plans.loads.gate import STANDARD_LIMITS
-from rollbook.plans.loads.progress import Run, notes_for
+from rollbook.operators.merge import source_conflicts, with_key_in, without_key_in
+from rollbook.operators.quality import null_profile, refuse_nulls
+from rollbook.plans.layers import DAILY_KEY, days_in, distinct_enrolment_rows, is_valid, on_days, rejection_reason
+from rollbook.plans.loads.backfill import admit_to_bronze
+from rollbook.plans.loads.gate import STANDARD_LIMITS, DayLimits, hold_breaching_days
+from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import Scratch, materialise
 from rollbook.table_spec import TableSpec
@@ -81,7 +75,7 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, output_dir: s
 
     Few rows have a rival on their day. Only those are ranked; any other is its day's choice as it stands.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     landed = lake.read(LANDING)
     with Scratch(spark, "quarantine") as scratch:
         contested = scratch.materialise(repeated_keys(landed, DAILY_KEY))
@@ -97,7 +91,7 @@ def not_null_contract_check(spark: SparkSession, tables_dir: str, output_dir: st
 
     The candidate is published only if it passes. The findings, one row per column, are returned either way.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     candidate = lake.read(BRONZE)
     counts = null_profile(candidate, SILVER.not_null)
     profile = small_frame(spark, counts.collect(), counts.schema)
@@ -125,42 +119,34 @@ def null_rate_gate(
 ) -> DataFrame:
     """Profile the nulls and size of each landed day, and load only the days within both limits into Bronze.
 
-    Returns the profile of all days, one row per day and column.
+    The other days are held back, so that every load refuses them until they are released. Returns the profile of all
+    days, one row per day and column.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     landed = lake.read(LANDING)
-    limits = (max_null_rate, min_volume_ratio)
-    profile = materialise(gate_days(landed, "processing_date", EXTRACT_COLUMNS, REQUIRED, *limits), "day-profile")
-    verdicts = sorted(profile.select("processing_date", "day_passed").distinct().collect())
-    for day, passed in verdicts:
-        if not passed:
-            log.warning("%s is held back: too many missing keys or too few rows", day)
-    _admit_to_bronze(lake, landed, [day for day, passed in verdicts if passed])
+    limits = DayLimits(max_null_rate, min_volume_ratio)
+    profile = materialise(limits.profile(landed, tuple(EXTRACT_COLUMNS)), "day-profile")
+    admit_to_bronze(lake, landed, hold_breaching_days(lake, profile))
     return profile
 
 
-def _admit_to_bronze(lake: Lakehouse, landed: DataFrame, passed: Sequence[date]) -> None:
-    if new := [day for day in passed if not Run(day).has_reached(lake, BRONZE)]:
-        # A day that passes late must not replace what the days after it have brought.
-        latest = latest_versions(landed.where(on_days([day for day in passed if day >= min(new)])))
-        staged = lake.stage_upsert(BRONZE, latest.where(on_days(new)))
-        lake.publish(staged, progress=notes_for({Run(day): [BRONZE] for day in new}))
-
-
 def merge_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys that each landed day repeats, for which Bronze refuses that day unless it is deduplicated first.
 
-    The first such day is also offered, as it stands, to the check that guards every upsert, and the refusal is
-    logged. Bronze is not changed.
+    Every such day is also offered to Bronze's upsert as it stands, and each refusal is logged. Bronze is not changed.
     """
-    lake = Lakehouse(spark, tables_dir)
-    bronze, landed = lake.read(BRONZE), lake.read(LANDING)
+    lake = Lakehouse.for_job(spark, tables_dir)
+    landed = lake.read(LANDING)
     contested = materialise(repeated_keys(drop_missing_required(landed, KEY), DAILY_KEY), "repeated-keys")
+    side_by_side(spark, [partial(_offer_unchanged, lake, landed, day) for day in days_in(contested)])
+    return source_conflicts(lake.read(BRONZE), with_key_in(landed, contested, DAILY_KEY), KEY, per=["processing_date"])
+
+
+def _offer_unchanged(lake: Lakehouse, landed: DataFrame, day: date) -> None:
     try:
-        check_merge(bronze, landed.where(on_days(days_in(contested)[:1])), KEY)
+        lake.upsert(BRONZE, landed.where(on_days([day])))
     except MergeConflict as conflict:
-        log.warning("an upsert of a landed day as it stands is refused: %s", conflict)
-    return source_conflicts(bronze, with_key_in(landed, contested, DAILY_KEY), KEY, per=["processing_date"])
+        log.warning("an upsert of %s as it stands is refused: %s", day, conflict)
 
 
 def default_fill_bias(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
-"""Loading many days at once.
+"""Loading many days at once, and days that come out of turn.
 
 The tables end exactly as if the daily load had run for each day in date order, but each is merged once per pass
 instead of once per day. That works because every upsert overwrites the one before it: Bronze ends with a key's last
 choice and Silver with its last valid one, and the rows of a student's or course's last day are all still in Silver.
+When a gap is filled, the loaded days after it are read too, so that an old version never replaces theirs.
 
 A pass is published as a whole, so after a stop the job continues with the first unfinished pass.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.frames import union_all
+from rollbook.operators.merge import without_newer_in
 from rollbook.plans.layers import (
     clean,
     daily_choices,
@@ -30,19 +32,24 @@ from rollbook.plans.layers import (
     rejected_keys,
 )
 from rollbook.plans.loads.daily_load import stage_gold_table
-from rollbook.plans.loads.progress import Run, notes_for
+from rollbook.plans.loads.progress import (
+    RELEASED,
+    DaysDue,
+    days_in_bronze,
+    days_taken,
+    gate_note,
+    gated_days,
+    load_notes,
+    new_for_bronze,
+)
 from rollbook.session import side_by_side
-from rollbook.sources.lakehouse import Lakehouse, Staged
+from rollbook.sources.lakehouse import Lakehouse, Progress, Staged
 from rollbook.sources.scratch import Scratch
-from rollbook.table_spec import TableSpec
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_PASS = 31
 
-# By table name, the days of a pass that the table does not have yet.
-DaysDue = Mapping[str, Sequence[date]]
-
 
 def backfill(
     lake: Lakehouse,
@@ -51,95 +58,153 @@ def backfill(
     last_day: date = date.max,
     rules: CleaningRules = STANDARD_RULES,
     days_per_pass: int = DAYS_PER_PASS,
-    label: str | None = None,
+    landed_days: Sequence[date] | None = None,
 ) -> list[date]:
     """Load the landed days from ``first_day`` to ``last_day`` into all five tables, and return those it loaded.
 
-    Days without rows and days that are already loaded are skipped. A new ``label`` loads the latter again, as is
-    needed after they were landed again.
+    Days that are loaded as they are now are skipped, and days that are held back are refused with a warning. Name the
+    ``landed_days`` if the partitions tell them; ``landed`` is then read just once.
     """
-    days = days_in(landed)
-    in_range = [Run(day, label) for day in days if first_day <= day <= last_day]
-    loaded_later = [Run(day) for day in days if day > last_day and not Run(day).still_to_load(lake, LOADED_TABLES)]
-    stage_pass = partial(_stage_all_tables, lake, landed, rules)
-    return _run_passes(lake, LOADED_TABLES, in_range + loaded_later, days_per_pass, stage_pass)
+    days = [day for day in sorted(landed_days or days_in(landed)) if first_day <= day <= last_day]
+    passes = _passes(lake, days, days_per_pass)
+    return [day for days_of_pass in passes for day in _load_pass(lake, landed, days_of_pass, rules)]
+
+
+def release_day(lake: Lakehouse, landed: DataFrame, day: date, rules: CleaningRules = STANDARD_RULES) -> bool:
+    """Load a day that is held back, setting back nothing that later days wrote. Returns whether it was held."""
+    if day not in gated_days(lake):
+        log.warning("%s is not held back, so there is nothing to release", day)
+        return False
+    if not _load_pass(lake, landed, [day], rules, gate_note(day, RELEASED)):
+        lake.publish(progress=gate_note(day, RELEASED))
+    return True
+
+
+def admit_to_bronze(lake: Lakehouse, landed: DataFrame, days: Sequence[date]) -> None:
+    """Merge some landed days into Bronze alone, from where ``catch_up`` takes them on."""
+    for days_of_pass in _passes(lake, days, DAYS_PER_PASS):
+        with Scratch(lake.spark, "choices") as scratch:
+            choices = scratch.materialise(daily_choices(landed.where(on_days(days_of_pass))))
+            if new := new_for_bronze(lake, choices):
+                choices, _ = _with_later_days(lake, landed, choices, days_of_pass, scratch)
+                _publish(lake, [_stage_bronze(lake, choices, new)], {BRONZE.name: new}, new)
 
 
 def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
-    """Move every day that is waiting in Bronze or Silver on to Gold, as after an outage, and return those days."""
+    """Move every day that is waiting in Bronze or Silver on to Gold, and return those days.
+
+    Days wait after an outage, and all of them do after a layer was rebuilt or repaired. An enrolment ends as its
+    latest version in either layer, and as the Bronze one if both are of the same day.
+    """
+    stored_days = days_in(union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER)))
+    readable = [day for day in stored_days if day not in gated_days(lake)]
+    moved = []
+    for days in _passes(lake, _all_of(_days_due(lake, stored_days, {})), days_per_pass):
+        due = _days_due(lake, days, {})
+        from_then_on = [day for day in readable if day >= days[0]]
+        waiting = _to_silver(lake.read_or_empty(BRONZE).where(on_days(due[SILVER.name])), rules)
+        rivals = lake.read_or_empty(SILVER).where(F.col("processing_date") > days[0])
+        offers = without_newer_in(waiting, rivals, KEY, "processing_date")
+        _publish(lake, _stage_silver_and_gold(lake, offers, from_then_on, due), due)
+        moved += days
+    return moved
+
 
-    def stage_pass(days: Sequence[date], due: DaysDue) -> list[Staged]:
-        waiting = lake.read_or_empty(BRONZE, on_days(days))
-        return _stage_silver_and_gold(lake, _to_silver(waiting, rules), days, due)
+def _passes(lake: Lakehouse, days: Sequence[date], days_per_pass: int) -> list[list[date]]:
+    held = gated_days(lake)
+    for day in set(days).intersection(held):
+        log.warning("%s is refused: it is held back until it is released", day)
+    free = [day for day in days if day not in held]
+    return [free[start : start + days_per_pass] for start in range(0, len(free), days_per_pass)]
 
-    stored_dates = union_all(lake.read_or_empty(table).select("processing_date") for table in (BRONZE, SILVER))
-    runs = [Run(day) for day in days_in(stored_dates)]
-    return _run_passes(lake, (SILVER, *GOLD_TABLES), runs, days_per_pass, stage_pass)
 
+def _days_due(lake: Lakehouse, days: Collection[date], for_bronze: Collection[date]) -> DaysDue:
+    """Those of the days that each table lacks, or will lack once the layer before it has taken them."""
+    for_silver = (set(days) - days_taken(lake, SILVER)).union(for_bronze)
+    for_gold = {table.name: (set(days) - days_taken(lake, table)) | for_silver for table in GOLD_TABLES}
+    return {BRONZE.name: set(for_bronze), SILVER.name: for_silver} | for_gold
 
-def _stage_all_tables(
-    lake: Lakehouse, landed: DataFrame, rules: CleaningRules, days: Sequence[date], due: DaysDue
-) -> list[Staged]:
-    """Stage one merge for each of the five tables.
+
+def _all_of(due: DaysDue) -> list[date]:
+    return sorted(set().union(*due.values()))
+
+
+def _load_pass(
+    lake: Lakehouse, landed: DataFrame, days: Sequence[date], rules: CleaningRules, notes: Progress | None = None
+) -> list[date]:
+    """Merge some landed days once into each of the five tables, and return those that any table lacked.
 
     Nearly every enrolment's last choice is valid, and goes from Bronze on to Silver as it does in a daily load. The
     earlier days are searched only for the others.
     """
-    delivered = landed.where(on_days(days))
-    bronze = lake.stage_upsert(BRONZE, latest_versions(delivered).where(on_days(due[BRONZE.name])))
-    waiting, changed = lake.read_or_empty(BRONZE, on_days(days)), lake.read_staged(bronze, on_days(days))
-    with Scratch(lake.spark, "rejected-keys") as scratch:
+    with Scratch(lake.spark, "choices") as scratch:
+        choices = scratch.materialise(daily_choices(landed.where(on_days(days))))
+        new = new_for_bronze(lake, choices)
+        due = _days_due(lake, days, new)
+        if not _all_of(due):
+            return []
+        choices, days = _with_later_days(lake, landed, choices, days, scratch)
+        waiting = lake.read_or_empty(BRONZE).where(on_days(days))
+        merges = [_stage_bronze(lake, choices, new)] if new else []
+        changed = merges[0].rows.where(on_days(days)) if new else waiting
         searches = [partial(scratch.materialise, rejected_keys(changed, rules)), partial(_to_silver, changed, rules)]
         rejected, accepted = side_by_side(lake.spark, searches)
-        earlier = _versions_passed_on(deliveries_of(delivered, rejected), deliveries_of(waiting, rejected))
+        earlier = _versions_passed_on(deliveries_of(choices, rejected), deliveries_of(waiting, rejected))
         offers = accepted.unionByName(latest_versions(clean(earlier, rules)))
-        return [bronze, *_stage_silver_and_gold(lake, offers, days, due)]
+        _publish(lake, merges + _stage_silver_and_gold(lake, offers, days, due), due, new, notes)
+    return _all_of(due)
+
+
+def _with_later_days(
+    lake: Lakehouse, landed: DataFrame, choices: DataFrame, days: Sequence[date], scratch: Scratch
+) -> tuple[DataFrame, list[date]]:
+    """Add the choices, and the days, that Bronze has already taken although they come after the first of ``days``."""
+    if later := [day for day in days_in_bronze(lake) if day > days[0] and day not in days]:
+        choices = choices.unionByName(scratch.materialise(daily_choices(landed.where(on_days(later)))))
+    return choices, [*days, *later]
+
+
+def _stage_bronze(lake: Lakehouse, choices: DataFrame, new: Collection[date]) -> Staged:
+    return lake.stage_upsert(BRONZE, latest_versions(choices).where(on_days(new)))
 
 
 def _to_silver(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The ``last_valid_choices`` of Bronze rows, without shuffling them if they do not repeat a key."""
+    """The ``last_valid_choices`` of Bronze rows, without ranking them if they do not repeat a key."""
     return last_valid_choices(bronze, rules) if count_keys(bronze, KEY).repeated else clean(bronze, rules)
 
 
-def _versions_passed_on(landed: DataFrame, waiting: DataFrame) -> DataFrame:
+def _versions_passed_on(choices: DataFrame, waiting: DataFrame) -> DataFrame:
     """The versions of the delivered enrolments that daily loads would offer to Silver.
 
     Those are the daily choices, and the rows that were ``waiting`` in Bronze for a day before the first delivery.
     """
     day, delivered = F.col("processing_date"), F.col("delivered")
-    sources = ((landed, True), (waiting, False))
-    choices = union_all(daily_choices(rows).withColumn("delivered", F.lit(flag)) for rows, flag in sources)
+    sources = ((choices, True), (daily_choices(waiting), False))
+    versions = union_all(rows.withColumn("delivered", F.lit(flag)) for rows, flag in sources)
     first_delivery = F.min(F.when(delivered, day)).over(Window.partitionBy(*KEY))
-    passed_on = choices.withColumn("passed_on", delivered | (day < first_delivery)).where("passed_on")
+    passed_on = versions.withColumn("passed_on", delivered | (day < first_delivery)).where("passed_on")
     return passed_on.drop("delivered", "passed_on")
 
 
-def _stage_silver_and_gold(lake: Lakehouse, cleaned: DataFrame, days: Sequence[date], due: DaysDue) -> list[Staged]:
-    silver = lake.stage_upsert(SILVER, cleaned.where(on_days(due[SILVER.name])))
-    changed = lake.read_staged(silver, on_days(days))
+def _stage_silver_and_gold(lake: Lakehouse, offers: DataFrame, days: Sequence[date], due: DaysDue) -> list[Staged]:
+    silver = [lake.stage_upsert(SILVER, offers.where(on_days(due[SILVER.name])))] if due[SILVER.name] else []
+    changed = (silver[0].rows if silver else lake.read(SILVER)).where(on_days(days))
     merges = [
         partial(stage_gold_table, lake, table, gold_rows(changed, table).where(on_days(due[table.name])))
         for table in GOLD_TABLES
+        if due[table.name]
     ]
-    return [silver, *side_by_side(lake.spark, merges)]
+    return silver + side_by_side(lake.spark, merges)
 
 
-def _run_passes(
+def _publish(
     lake: Lakehouse,
-    tables: Sequence[TableSpec],
-    runs: Sequence[Run],
-    days_per_pass: int,
-    stage_pass: Callable[[Sequence[date], DaysDue], list[Staged]],
-) -> list[date]:
-    unfinished = [run for run in runs if run.still_to_load(lake, tables)]
-    for start in range(0, len(unfinished), days_per_pass):
-        to_load = {run: run.still_to_load(lake, tables) for run in unfinished[start : start + days_per_pass]}
-        days = [run.day for run in to_load]
-        due = {table.name: [run.day for run in to_load if table in to_load[run]] for table in tables}
-        # When a gap is filled, the days after it are read too, so that an old version never replaces theirs.
-        finished_later = [run.day for run in runs if run.day > days[0] and run not in unfinished]
-        merges = stage_pass(days + finished_later, due)
-        lake.publish(*merges, progress=notes_for(to_load))
-        for staged in merges:
-            log.info("%s to %s: merged into %s: %s", days[0], days[-1], staged.table.name, staged.metrics)
-    return [run.day for run in unfinished]
+    merges: Sequence[Staged],
+    due: DaysDue,
+    landed: Mapping[date, str] | None = None,
+    notes: Progress | None = None,
+) -> None:
+    lake.publish(*merges, progress={**load_notes(lake, merges, due, landed), **(notes or {})})
+    for staged in merges:
+        days = due[staged.table.name]
+        log.info("%s to %s: merged into %s: %s", min(days), max(days), staged.table.name, staged.metrics)

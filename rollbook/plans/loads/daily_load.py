@@ -1,21 +1,24 @@
 """The daily load: one day of deliveries through Bronze and Silver into the star schema.
 
 Stages hand over only through stored tables and record their progress as they publish, so a load that stopped
-anywhere is finished by starting it again with the same arguments.
+anywhere is finished by starting it again with the same arguments. A stage that is run again for a day merges the rows
+that are there now. Every stage refuses a day that the quality gate holds back.
 """
 
 import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.enrolment import (
     BRONZE,
     EXTRACT_SCHEMA,
+    FACT,
     GOLD_TABLES,
     KEY,
     LOADED_TABLES,
@@ -27,15 +30,25 @@ from rollbook.enrolment import (
 from rollbook.errors import MergeConflict
 from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_keys
+from rollbook.operators.frames import union_all
 from rollbook.operators.merge import MergeMetrics
+from rollbook.plans.gold_model import read_star
 from rollbook.plans.layers import clean, daily_choices, gold_rows, latest_versions, on_days
 from rollbook.plans.loads.gate import DayLimits, check_landed_day
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts
-from rollbook.plans.loads.progress import Run, pickup_note, pickup_times
+from rollbook.plans.loads.progress import (
+    days_taken,
+    load_notes,
+    new_for_bronze,
+    pickup_note,
+    pickup_times,
+    refuse_held,
+)
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import as_utc
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
+from rollbook.sources.scratch import Scratch
 from rollbook.table_spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -66,77 +79,107 @@ def run_daily_load(
     min_rows: int = MIN_ROWS,
     limits: DayLimits | None = None,
 ) -> LoadReport:
-    """Land the day's new extracts and load that landing partition into all five tables.
+    """Land the day's new extracts and load that landing partition, if it has rows, into all five tables.
 
     Every stage takes its date from ``run_time``, so a load that runs past midnight stays on its day. With
-    ``limits``, a day that breaches them is landed but not loaded, and raises ``DayHeldBack``.
+    ``limits``, a day that breaches them is landed but held back, and raises ``DayHeldBack``.
     """
     run_time = as_utc(run_time)
-    run = Run(run_time.date(), label=run_time.isoformat())
+    day = run_time.date()
     if run_time not in pickup_times(lake):
         pickup = land_new_extracts(lake.spark, drop_dir, landing_dir, run_time, min_rows)
         lake.publish(progress=pickup_note(run_time, sum(pickup.landed.values())))
     landing = LandingFolder(lake.spark, landing_dir, EXTRACT_SCHEMA)
+    if day not in landing.days():
+        log.warning("%s: nothing has landed", day)
+        lake.create_missing(LOADED_TABLES)
+        return {}
     if limits:
-        check_landed_day(landing, run.day, limits)
-    return load_day(lake, landing.read([run.day]), run, rules, retry)
+        check_landed_day(lake, landing, day, limits)
+    return load_day(lake, landing.read([day]), day, rules, retry)
+
+
+def run_schedule(
+    lake: Lakehouse, drop_dir: str, landing_dir: str, runs: DataFrame, retry: Retry = STANDARD_RETRY
+) -> DataFrame:
+    """Carry out the daily load for each ``run_id`` and ``started_at`` of a schedule, in order of time.
+
+    Returns the joined star with the ``first_run_id`` that added each fact, null for a fact that was there before.
+    """
+    sightings = [lake.read_or_empty(FACT).select(*KEY, F.lit(-1).alias("turn"))]
+    schedule = sorted(runs.select("started_at", "run_id").collect())
+    for turn, (started_at, _) in enumerate(schedule):
+        if FACT.name in run_daily_load(lake, drop_dir, landing_dir, started_at, retry=retry):
+            merged = lake.read(FACT).where(on_days([as_utc(started_at).date()]))
+            sightings.append(merged.select(*KEY, F.lit(turn).alias("turn")))
+    lake.create_missing(LOADED_TABLES)
+    run_ids = F.lit([run_id for _, run_id in schedule]).cast("array<long>")
+    first_runs = union_all(sightings).groupBy(*KEY).agg(F.get(run_ids, F.min("turn")).alias("first_run_id"))
+    return read_star(lake).joined().join(first_runs, list(KEY), "left")
 
 
 def load_day(
     lake: Lakehouse,
     landed: DataFrame,
-    run: Run,
+    day: date,
     rules: CleaningRules = STANDARD_RULES,
     retry: Retry = STANDARD_RETRY,
     stop_after: TableSpec = LOADED_TABLES[-1],
 ) -> LoadReport:
-    """Take the run's day of ``landed`` through Bronze, Silver and Gold, or only as far as the table ``stop_after``.
+    """Take one day of ``landed`` through Bronze, Silver and Gold, or only as far as the table ``stop_after``.
 
-    Each stage starts once the one before it has succeeded.
+    Each stage starts once the one before it has succeeded, and is left out if it already has all of its input.
     """
+    refuse_held(lake, [day])
     tables = LOADED_TABLES[: LOADED_TABLES.index(stop_after) + 1]
-    report = _with_retry(partial(load_bronze, lake, landed, run), retry)
-    if SILVER in tables:
-        report |= _with_retry(partial(load_silver, lake, run, rules), retry)
-    return report | _with_retry(partial(load_gold, lake, run, [t for t in tables if t in GOLD_TABLES]), retry)
+    report = _with_retry(partial(load_bronze, lake, landed, day), retry)
+    if SILVER in tables and day not in days_taken(lake, SILVER):
+        report |= _with_retry(partial(load_silver, lake, day, rules), retry)
+    if due := [table for table in tables if table in GOLD_TABLES and day not in days_taken(lake, table)]:
+        report |= _with_retry(partial(load_gold, lake, day, due), retry)
+    return report
 
 
-def load_bronze(lake: Lakehouse, landed: DataFrame, run: Run) -> LoadReport:
-    """Upsert one row per enrolment from the run's day of ``landed`` into Bronze. Nothing is validated yet."""
-    if run.has_reached(lake, BRONZE):
-        return {}
-    return _publish(lake, run, [lake.stage_upsert(BRONZE, daily_choices(landed.where(on_days([run.day]))))])
+def load_bronze(lake: Lakehouse, landed: DataFrame, day: date) -> LoadReport:
+    """Upsert one row per enrolment from one day of ``landed`` into Bronze. Nothing is validated yet.
+
+    Rows without an id never match, so the merge is left out if Bronze has already taken exactly these rows.
+    """
+    refuse_held(lake, [day])
+    with Scratch(lake.spark, "choices") as scratch:
+        choices = scratch.materialise(daily_choices(landed.where(on_days([day]))))
+        if not (new := new_for_bronze(lake, choices)):
+            log.info("%s: nothing has landed that Bronze lacks", day)
+            lake.create_missing([BRONZE])
+            return {}
+        return _publish(lake, day, [lake.stage_upsert(BRONZE, choices)], new)
 
 
-def load_silver(lake: Lakehouse, run: Run, rules: CleaningRules = STANDARD_RULES) -> LoadReport:
-    """Clean the Bronze rows of the run's day and upsert them into Silver.
+def load_silver(lake: Lakehouse, day: date, rules: CleaningRules = STANDARD_RULES) -> LoadReport:
+    """Clean the Bronze rows of one day and upsert them into Silver.
 
-    An invalid row is dropped, which leaves the enrolment's earlier Silver row in place. Only the keys are shuffled,
-    unless Bronze turns out to repeat one.
+    An invalid row is dropped, which leaves the enrolment's earlier Silver row in place.
     """
-    if run.has_reached(lake, SILVER):
-        return {}
-    changed = lake.read(BRONZE, on_days([run.day]))
+    refuse_held(lake, [day])
+    changed = lake.read(BRONZE).where(on_days([day]))
     counts = count_keys(changed, KEY)
     complete = drop_missing_required(daily_choices(changed) if counts.repeated else changed, REQUIRED)
     merge = partial(lake.stage_upsert, SILVER, clean(complete, rules))
     staged, complete_rows = side_by_side(lake.spark, [merge, complete.count])
     funnel = (counts.rows, counts.keys, complete_rows)
-    log.info("%s: %d Bronze rows, %d without duplicates, %d with all required columns", run.day, *funnel)
-    return _publish(lake, run, [staged])
+    log.info("%s: %d Bronze rows, %d without duplicates, %d with all required columns", day, *funnel)
+    return _publish(lake, day, [staged])
 
 
-def load_gold(lake: Lakehouse, run: Run, tables: Sequence[TableSpec] = GOLD_TABLES) -> LoadReport:
-    """Upsert the Silver rows of the run's day into both dimensions and then the fact table.
+def load_gold(lake: Lakehouse, day: date, tables: Sequence[TableSpec] = GOLD_TABLES) -> LoadReport:
+    """Upsert the Silver rows of one day into both dimensions and then the fact table.
 
     The three merges are written and checked side by side, and none is published unless all have passed.
     """
-    due = [table for table in tables if not run.has_reached(lake, table)]
-    if not due:
-        return {}
-    changed = lake.read(SILVER, on_days([run.day]))
-    merges = [partial(stage_gold_table, lake, table, gold_rows(changed, table)) for table in due]
-    return _publish(lake, run, side_by_side(lake.spark, merges))
+    refuse_held(lake, [day])
+    changed = lake.read(SILVER).where(on_days([day]))
+    merges = [partial(stage_gold_table, lake, table, gold_rows(changed, table)) for table in tables]
+    return _publish(lake, day, side_by_side(lake.spark, merges))
 
 
 def stage_gold_table(lake: Lakehouse, table: TableSpec, rows: DataFrame) -> Staged:
@@ -151,10 +194,10 @@ def stage_gold_table(lake: Lakehouse, table: TableSpec, rows: DataFrame) -> Stag
         return lake.stage_upsert(table, latest_versions(rows))
 
 
-def _publish(lake: Lakehouse, run: Run, merges: Sequence[Staged]) -> LoadReport:
+def _publish(lake: Lakehouse, day: date, merges: Sequence[Staged], landed: dict[date, str] | None = None) -> LoadReport:
     for staged in merges:
-        lake.publish(staged, progress=run.note(staged.table))
-        log.info("%s: merged into %s: %s", run.day, staged.table.name, staged.metrics)
+        lake.publish(staged, progress=load_notes(lake, [staged], {staged.table.name: [day]}, landed))
+        log.info("%s: merged into %s: %s", day, staged.table.name, staged.metrics)
     return {staged.table.name: staged.metrics for staged in merges}
 
 

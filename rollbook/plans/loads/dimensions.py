@@ -29,6 +29,7 @@ STUDENT_HISTORY = TableSpec(
     .add("valid_to", "date")
     .add("is_current", "boolean", nullable=False),
     key=("student_id", "version_no"),
+    bucketed=True,
 )
 
 GRADE_LEVEL_BRIDGE = TableSpec(
@@ -48,20 +49,20 @@ PROFILE_COLUMNS = ("age", "parent_involvement", "preferred_learning_style", "lan
 
 def upsert_dim_student(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite each student with their newest Silver row. Returns the dimension with each ``merge_action``."""
-    return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_STUDENT)
+    return _overwrite_dimension(Lakehouse.for_job(spark, tables_dir, output_dir), DIM_STUDENT)
 
 
 def upsert_dim_course(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite each course with its newest Silver row. Returns the dimension with each ``merge_action``."""
-    return _overwrite_dimension(Lakehouse.branch(spark, tables_dir, output_dir), DIM_COURSE)
+    return _overwrite_dimension(Lakehouse.for_job(spark, tables_dir, output_dir), DIM_COURSE)
 
 
 def _overwrite_dimension(lake: Lakehouse, dimension: TableSpec) -> DataFrame:
     # Each day's offer overwrites the one before it, so only the last one needs merging.
     before = lake.read_or_empty(dimension)
-    staged = lake.stage_batch(dimension, dimension_rows(lake.read(SILVER), dimension))
-    lake.publish(staged)
-    return upsert(before, staged.new_rows, dimension.key)
+    offers = materialise(dimension_rows(lake.read(SILVER), dimension), "dimension-offers")
+    lake.upsert(dimension, offers)
+    return upsert(before, offers, dimension.key)
 
 
 def restore_missing_dimension_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def restore_missing_dimension_rows(spark: SparkSession, tables_dir: str, output_
     Each takes its newest Silver row. One that Silver does not know either gets the defaults, as a placeholder for
     its next delivery to overwrite. ``restored_from`` tells which it was.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     restored = side_by_side(spark, [partial(_stage_missing_rows, lake, table) for table in (DIM_STUDENT, DIM_COURSE)])
     lake.publish(*(staged for staged, _ in restored))
     return union_all(added for _, added in restored)
@@ -83,7 +84,7 @@ def _stage_missing_rows(lake: Lakehouse, dimension: TableSpec) -> tuple[Staged,
     filled = fill_defaults(missing.join(offers, key, "left"), DEFAULTS | {"restored_from": "defaults"})
     rows = materialise(filled, "missing-dimension-rows")
     added = rows.select(F.lit(dimension.name).alias("table_name"), F.col(key).alias("entity_id"), "restored_from")
-    return lake.stage_batch(dimension, rows), added
+    return lake.stage_upsert(dimension, rows), added
 
 
 def dim_student_history(
@@ -94,12 +95,13 @@ def dim_student_history(
     The history starts from the stored dimension. Days that were applied before add nothing, and with a ``run_date``
     they are not even read.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     if not lake.exists(STUDENT_HISTORY):
         lake.replace(STUDENT_HISTORY, first_versions(lake.read_or_empty(DIM_STUDENT)))
-    offers = daily_offers(lake.read(SILVER, on_days([run_date]) if run_date else None), DIM_STUDENT)
+    silver = lake.read(SILVER)
+    offers = daily_offers(silver.where(on_days([run_date])) if run_date else silver, DIM_STUDENT)
     changes = changed_versions(lake.read(STUDENT_HISTORY), offers, DIM_STUDENT.key, "processing_date")
-    lake.publish(lake.stage_batch(STUDENT_HISTORY, changes))
+    lake.upsert(STUDENT_HISTORY, changes)
     return lake.read(STUDENT_HISTORY)
 
 
@@ -129,7 +131,7 @@ def student_grade_level_bridge(spark: SparkSession, tables_dir: str, output_dir:
 
     In many courses the level belongs to the student, so the course dimension's single value cannot tell it.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     newest_is_least = F.struct(
         -F.unix_date("processing_date"), F.isnull("enrollment_date"), -F.unix_date("enrollment_date"), "course_id"
     )

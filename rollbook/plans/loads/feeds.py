@@ -22,7 +22,10 @@ EVENTS = TableSpec(
     .add("props", "string"),
 )
 LATEST_EVENTS = TableSpec(
-    "latest_events", StructType([*EVENTS.schema]).add("processing_date", "date"), key=("user_id", "event_type")
+    "latest_events",
+    StructType([*EVENTS.schema]).add("processing_date", "date"),
+    key=("user_id", "event_type"),
+    bucketed=True,
 )
 
 
@@ -36,12 +39,12 @@ def load_feed(
     """
     complete = drop_missing_required(rows, required).select(*table.columns)
     last_rows = dedupe_by_key(complete, table.key, prefer=[F.desc("processing_date"), *prefer])
-    lake.publish(lake.stage_batch(table, last_rows))
+    lake.upsert(table, last_rows)
 
 
 def upsert_other_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's latest event of each type, and return that table as published to ``output_dir``."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     events = lake.read(EVENTS).withColumn("processing_date", F.to_date("ts"))
     load_feed(lake, LATEST_EVENTS, events, required=[*LATEST_EVENTS.key, "ts"], prefer=[F.desc("ts")])
     return lake.read(LATEST_EVENTS)

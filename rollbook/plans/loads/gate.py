@@ -1,15 +1,26 @@
-"""The check that a landed day must pass before it is loaded."""
+"""The check that a landed day must pass before it is loaded.
 
+A day that fails is recorded as held back, and every load refuses it until it passes a later check or is released.
+A released day is not judged again.
+"""
+
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import REQUIRED
 from rollbook.errors import DayHeldBack
 from rollbook.operators.quality import gate_days
+from rollbook.plans.loads.progress import HELD, PASSED, RELEASED, gate_note, gated_days
+from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.landing import DAY, LandingFolder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DayLimits:
@@ -18,17 +29,38 @@ class DayLimits:
     max_null_rate: float = 0.05
     min_volume_ratio: float = 0.5
 
+    def profile(self, landed: DataFrame, columns: tuple[str, ...] = REQUIRED) -> DataFrame:
+        """The nulls of each day and column, with the breaches and whether the day has passed."""
+        return gate_days(landed, DAY, columns, REQUIRED, self.max_null_rate, self.min_volume_ratio)
+
 
 STANDARD_LIMITS = DayLimits()
 
 
-def check_landed_day(landing: LandingFolder, day: date, limits: DayLimits) -> None:
-    """Raise ``DayHeldBack`` if the day breaches a limit. Only its partition and the one before it are read."""
+def check_landed_day(lake: Lakehouse, landing: LandingFolder, day: date, limits: DayLimits) -> None:
+    """Hold the day back and raise ``DayHeldBack`` if it breaches a limit. Only it and the day before it are read."""
     rows = landing.read_text([landed for landed in landing.days() if landed <= day][-2:])
-    profile = gate_days(rows, DAY, REQUIRED, REQUIRED, limits.max_null_rate, limits.min_volume_ratio)
-    columns = profile.where((F.col(DAY) == day) & ~F.col("day_passed")).collect()
-    if columns:
+    columns = limits.profile(rows).where((F.col(DAY) == day) & ~F.col("day_passed")).collect()
+    _record(lake, {day: not columns})
+    if day in gated_days(lake):
         faults = [f"{column.null_rate:.1%} of {column.column_name} is null" for column in columns if column.null_breach]
         if columns[0].volume_breach:
             faults.append(f"it has only {columns[0].day_rows} rows")
         raise DayHeldBack(f"{day} is held back: {'; '.join(faults)}")
+
+
+def hold_breaching_days(lake: Lakehouse, profile: DataFrame) -> list[date]:
+    """Record the verdict on every day of a ``DayLimits.profile``, and return the days that may be loaded."""
+    verdicts = dict(profile.select(DAY, "day_passed").distinct().collect())
+    _record(lake, verdicts)
+    held = gated_days(lake)
+    for day in held:
+        log.warning("%s is held back: too many missing keys or too few rows", day)
+    return sorted(set(verdicts).difference(held))
+
+
+def _record(lake: Lakehouse, passed: Mapping[date, bool]) -> None:
+    notes = {}
+    for day in set(passed).difference(gated_days(lake, RELEASED)):
+        notes |= gate_note(day, PASSED if passed[day] else HELD)
+    lake.publish(progress=notes)

@@ -1,7 +1,8 @@
 """One-off jobs that rebuild or correct a whole table.
 
 Each reads ``tables_dir`` and publishes to ``output_dir``, by default a new scratch folder. Pass ``tables_dir`` there
-to change the table in place; its earlier state stays readable until the new one is complete.
+to change the table in place; its earlier state stays readable until the new one is complete. ``catch_up`` then
+carries a changed Bronze or Silver on to Gold.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,8 @@ from pyspark.sql.types import StructField, StructType
 from rollbook.enrolment import BRONZE, FACT, KEY, LANDING, SCORE_WEIGHTS, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.functions.metrics import IN_PROGRESS, performance_score
 from rollbook.operators.dedupe import dedupe_by_key
-from rollbook.plans.layers import clean, distinct_enrolment_rows
+from rollbook.plans.layers import clean, days_in, distinct_enrolment_rows, on_days
+from rollbook.plans.loads.progress import gated_days, load_notes
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
 
@@ -32,17 +34,24 @@ MIGRATED_FACT = TableSpec(
 
 
 def rebuild_bronze_from_landing(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recover Bronze from the whole landing history: the last delivery of each enrolment, valid or not."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    return lake.replace(BRONZE, dedupe_by_key(lake.read(LANDING), KEY, prefer=[F.desc("processing_date")]))
+    """Recover Bronze from the whole landing history: the last delivery of each enrolment, valid or not.
+
+    Days that are held back are left out.
+    """
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
+    admitted = lake.read(LANDING).where(~on_days(gated_days(lake)))
+    return lake.replace(BRONZE, dedupe_by_key(admitted, KEY, prefer=[F.desc("processing_date")]))
 
 
 def rebuild_silver_from_bronze(
     spark: SparkSession, tables_dir: str, rules: CleaningRules = STANDARD_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """Clean every distinct Bronze row again, as is needed after a change of the ``rules``."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    return lake.replace(SILVER, clean(distinct_enrolment_rows(lake.read(BRONZE)), rules))
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
+    bronze = lake.read(BRONZE)
+    silver = lake.stage_replace(SILVER, clean(distinct_enrolment_rows(bronze), rules))
+    lake.publish(silver, progress=load_notes(lake, [silver], {SILVER.name: days_in(bronze)}))
+    return silver.rows
 
 
 def repair_placeholder_completions(
@@ -50,9 +59,9 @@ def repair_placeholder_completions(
 ) -> DataFrame:
     """Mark Silver rows with the placeholder completion date as unfinished, and return all rows with ``repaired``.
 
-    Each such row adds some three million days to the average completion time. Only those rows are written.
+    Each such row adds some three million days to the average completion time.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     repaired = F.col("repaired")
     corrections = {"completion_date": None, "completion_time_days": None, "course_completion_rate": IN_PROGRESS}
     rows = (
@@ -71,6 +80,6 @@ def migrate_fact_scores(
 
     The score is worked out from the marks and not from the stored score, so a repeat cannot scale it twice.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     rescored = lake.read(FACT).withColumn("performance_score", performance_score(weights) / sum(weights.values()))
     return lake.replace(MIGRATED_FACT, rescored.withColumnsRenamed(_RENAMED))

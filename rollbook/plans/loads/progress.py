@@ -1,54 +1,98 @@
-"""The record of which runs have picked up extracts, and which day has been merged into which table.
+"""The record of what the loads have done: extracts picked up, days held back, and days merged into each table.
 
-A note is published together with the merge it describes, so it exists exactly if the merge took effect. When a layer
-takes a day, the layers after it lose their note for that day, since there is something new for them to take.
+A note is published together with the merge it describes, so it exists exactly if the merge took effect. It names the
+input that was consumed, and counts only while that input is the same:
+
+- Bronze notes a fingerprint of each day's rows. A day that has gained or changed rows is due again.
+- Silver and Gold note the version of the layer before them. A load that changes that layer makes just its own days due
+  again. Any other change, such as a rebuild or a repair, makes all days due.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
-from rollbook.enrolment import BRONZE, GOLD_TABLES, SILVER
-from rollbook.sources.lakehouse import Lakehouse
-from rollbook.sources.manifest import Progress
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.enrolment import BRONZE, EXTRACT_COLUMNS, GOLD_TABLES, SILVER
+from rollbook.errors import DayHeldBack
+from rollbook.sources.lakehouse import Lakehouse, Progress, Staged
 from rollbook.table_spec import TableSpec
 
-_PICKUP = "pickup/"
-_DOWNSTREAM = {BRONZE.name: (SILVER, *GOLD_TABLES), SILVER.name: GOLD_TABLES}
+HELD, PASSED, RELEASED = "held", "passed", "released"
 
+# By table name, the days that a load merges into the table.
+DaysDue = Mapping[str, Collection[date]]
 
-@dataclass(frozen=True)
-class Run:
-    """One load of one day.
+_PICKUP, _GATE, _LANDED = "pickup/", "gate/", f"loaded/{BRONZE.name}"
+_SOURCES = {SILVER.name: BRONZE} | {table.name: SILVER for table in GOLD_TABLES}
+
+
+def fingerprints(choices: DataFrame) -> dict[date, str]:
+    """For each day, a digest of its daily choices that no order of rows or files affects."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*EXTRACT_COLUMNS, *map(F.isnull, EXTRACT_COLUMNS))
+    days = BRONZE.conform(choices).groupBy("processing_date").agg(F.count("*"), F.hex(F.bit_xor(row_hash)))
+    return {day: f"{rows} rows, {digest}" for day, rows, digest in days.collect()}
+
+
+def days_in_bronze(lake: Lakehouse) -> dict[date, str]:
+    """The landed days that Bronze has taken, with their fingerprints at the time."""
+    return {date.fromisoformat(day): fingerprint for day, fingerprint in lake.progress.get(_LANDED, {}).items()}
 
-    Without a ``label``, the run skips every table that already has the day. Give it a new label to load the day
-    again, as when more extracts have landed; restarting under that label then skips only what this run finished.
-    """
 
-    day: date
-    label: str | None = None
+def new_for_bronze(lake: Lakehouse, choices: DataFrame) -> dict[date, str]:
+    """The fingerprints of those days of ``choices`` that Bronze has not taken as they are now."""
+    taken = days_in_bronze(lake)
+    return {day: fingerprint for day, fingerprint in fingerprints(choices).items() if taken.get(day) != fingerprint}
+
+
+def days_taken(lake: Lakehouse, table: TableSpec) -> set[date]:
+    """The days for which Silver or a Gold table has all that the layer before it holds."""
+    note = lake.progress.get(f"loaded/{table.name}")
+    is_current = note and note["source"] == _version(lake, _SOURCES[table.name])
+    return set(map(date.fromisoformat, note["days"])) if is_current else set()
+
+
+def load_notes(
+    lake: Lakehouse,
+    merges: Sequence[Staged],
+    due: DaysDue,
+    landed: Mapping[date, str] | None = None,
+    afresh: bool = False,
+) -> Progress:
+    """The progress to publish with merges of the ``due`` days, of which Bronze took those ``landed``.
+
+    ``afresh`` forgets all earlier days, for tables that were replaced.
+    """
+    in_bronze = ({} if afresh else days_in_bronze(lake)) | dict(landed or {})
+    notes = {_LANDED: {str(day): fingerprint for day, fingerprint in in_bronze.items()}}
+    versions = {staged.table.name: staged.folder.version for staged in merges}
+    for table in (SILVER, *GOLD_TABLES):
+        source = _SOURCES[table.name]
+        still_current = set() if afresh else days_taken(lake, table) - set(due.get(source.name, ()))
+        notes[f"loaded/{table.name}"] = {
+            "source": versions.get(source.name) or _version(lake, source),
+            "days": sorted(map(str, still_current.union(due.get(table.name, ())))),
+        }
+    return notes
 
-    def has_reached(self, lake: Lakehouse, table: TableSpec) -> bool:
-        note = lake.progress.get(self._step(table))
-        return note is not None and self.label in (None, note["label"])
 
-    def still_to_load(self, lake: Lakehouse, tables: Sequence[TableSpec]) -> list[TableSpec]:
-        """Those of the tables that this run has not reached, or that come after one it has not reached."""
-        unreached = [table for table in tables if not self.has_reached(lake, table)]
-        return [table for table in tables if table in unreached or table in _downstream_of(unreached)]
+def gate_note(day: date, verdict: str) -> Progress:
+    """The progress to publish when a day is held back, passes or is released."""
+    return {f"{_GATE}{day}": verdict}
 
-    def note(self, *tables: TableSpec) -> Progress:
-        """The progress to publish with this run's merges into the tables."""
-        outdated = dict.fromkeys(map(self._step, _downstream_of(tables)))
-        return outdated | {self._step(table): {"label": self.label} for table in tables}
 
-    def _step(self, table: TableSpec) -> str:
-        return f"{self.day}/{table.name}"
+def gated_days(lake: Lakehouse, verdict: str = HELD) -> list[date]:
+    """The days that are held back, or that have another verdict, ascending."""
+    steps = [step for step, note in lake.progress.items() if step.startswith(_GATE) and note == verdict]
+    return sorted(date.fromisoformat(step.removeprefix(_GATE)) for step in steps)
 
 
-def notes_for(merges: Mapping[Run, Sequence[TableSpec]]) -> Progress:
-    """The progress to publish when several runs take effect at once, each in its own tables."""
-    return {step: note for run, tables in merges.items() for step, note in run.note(*tables).items()}
+def refuse_held(lake: Lakehouse, days: Collection[date]) -> None:
+    """Raise ``DayHeldBack`` if any of the days is held back."""
+    if held := [str(day) for day in gated_days(lake) if day in days]:
+        raise DayHeldBack(f"{', '.join(held)} is held back until it is released")
 
 
 def pickup_note(run_time: datetime, landed_rows: int) -> Progress:
@@ -62,5 +106,6 @@ def pickup_times(lake: Lakehouse) -> list[datetime]:
     return sorted(datetime.fromisoformat(step.removeprefix(_PICKUP)) for step in steps)
 
 
-def _downstream_of(tables: Sequence[TableSpec]) -> list[TableSpec]:
-    return [later for table in tables for later in _DOWNSTREAM.get(table.name, ())]
+def _version(lake: Lakehouse, table: TableSpec) -> str | None:
+    folder = lake.folder(table)
+    return folder and folder.version

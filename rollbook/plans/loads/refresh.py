@@ -16,10 +16,11 @@ from rollbook.enrolment import (
     STANDARD_RULES,
     CleaningRules,
 )
+from rollbook.operators.cleaning import apply_types
 from rollbook.plans.layers import clean, daily_choices, gold_rows, stamp_processing_date
-from rollbook.plans.loads.progress import Run
+from rollbook.plans.loads.progress import fingerprints, load_notes, refuse_held
 from rollbook.session import side_by_side
-from rollbook.sources.csv_files import read_csv_typed
+from rollbook.sources.csv_files import CsvFiles
 from rollbook.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -41,17 +42,19 @@ def refresh_from_extract(
     Each layer is built from the written one before it, so the extract is parsed once. Readers see the earlier
     tables until all five new ones are published together.
     """
-    extract = read_csv_typed(lake.spark, extract_path, EXTRACT_SCHEMA)
-    bronze = lake.stage_replace(BRONZE, daily_choices(stamp_processing_date(extract, run_date)))
-    silver = lake.stage_replace(SILVER, clean(bronze.new_rows, rules))
-    gold = side_by_side(
-        lake.spark, [partial(lake.stage_replace, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
-    )
-    lake.publish(bronze, silver, *gold, progress=Run(run_date).note(*LOADED_TABLES), restart=True)
-
-    layers = {"raw": extract} | {table.name: lake.read(table) for table in LOADED_TABLES}
+    refuse_held(lake, [run_date])
+    extract = CsvFiles(lake.spark, extract_path, EXTRACT_SCHEMA)
+    typed = apply_types(extract.rows(), EXTRACT_SCHEMA)
+    bronze = lake.stage_replace(BRONZE, daily_choices(stamp_processing_date(typed, run_date)))
+    silver = lake.stage_replace(SILVER, clean(bronze.rows, rules))
+    writes = [partial(lake.stage_replace, table, gold_rows(silver.rows, table)) for table in GOLD_TABLES]
+    landed, *gold = side_by_side(lake.spark, [partial(fingerprints, bronze.rows), *writes])
+    layers, due = [bronze, silver, *gold], {table.name: [run_date] for table in LOADED_TABLES}
+    lake.publish(*layers, progress=load_notes(lake, layers, due, landed, afresh=True))
+
     per_category = lake.read(FACT).groupBy("course_completion_rate").count()
-    categories, *counts = side_by_side(lake.spark, [per_category.collect, *(rows.count for rows in layers.values())])
-    report = RefreshReport(dict(zip(layers, counts, strict=True)), dict(sorted(categories)))
+    categories, *counts = side_by_side(lake.spark, [per_category.collect, *(layer.rows.count for layer in layers)])
+    row_counts = {"raw": sum(extract.row_counts.values())} | dict(zip(due, counts, strict=True))
+    report = RefreshReport(row_counts, dict(sorted(categories)))
     log.info("%s: rows per layer %s, facts per category %s", run_date, report.row_counts, report.facts_per_category)
     return report

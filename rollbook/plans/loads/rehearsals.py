@@ -5,16 +5,18 @@ so a load can be tried on real data before it is let loose on it. Pass ``tables_
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import DIM_STUDENT, FACT, LANDING, LOADED_TABLES, SILVER
+from rollbook.enrolment import DIM_STUDENT, FACT, KEY, LANDING, LOADED_TABLES, SILVER
 from rollbook.operators.frames import union_all
+from rollbook.operators.quality import column_listing
 from rollbook.plans.gold_model import read_star
-from rollbook.plans.loads.backfill import backfill, catch_up
+from rollbook.plans.loads.backfill import backfill, catch_up, release_day
 from rollbook.plans.loads.daily_load import NO_RETRY, load_day, load_gold, load_silver
-from rollbook.plans.loads.progress import Run
+from rollbook.plans.loads.gate import STANDARD_LIMITS, DayLimits, hold_breaching_days
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.scratch import new_scratch_folder
 
@@ -22,6 +24,7 @@ from rollbook.sources.scratch import new_scratch_folder
 SILVER_DAY = date(2024, 2, 26)
 BRONZE_DAY = date(2024, 2, 29)
 LANDED_DAY = date(2024, 3, 4)
+HELD_DAY = date(2024, 3, 9)
 
 _IDENTIFYING_COLUMNS = ("student_id", "course_id", "name", "course_name", "status", "processing_date")
 
@@ -30,8 +33,8 @@ def bronze_to_silver(
     spark: SparkSession, tables_dir: str, run_date: date = BRONZE_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Silver after the Bronze rows of ``run_date`` have been cleaned and merged into it."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    load_silver(lake, Run(run_date))
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
+    load_silver(lake, run_date)
     return lake.read(SILVER)
 
 
@@ -39,8 +42,8 @@ def silver_to_gold(
     spark: SparkSession, tables_dir: str, run_date: date = SILVER_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """The joined star after the Silver rows of ``run_date`` have been merged into its three tables."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    load_gold(lake, Run(run_date))
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
+    load_gold(lake, run_date)
     return read_star(lake).joined()
 
 
@@ -50,7 +53,7 @@ def first_load_bootstrap(
     """The facts of a new environment after its tables have been created and its first landed day loaded."""
     lake = Lakehouse(spark, output_dir or new_scratch_folder(spark, "tables"))
     lake.create_missing(LOADED_TABLES)
-    load_day(lake, Lakehouse(spark, tables_dir).read(LANDING), Run(run_date), retry=NO_RETRY)
+    load_day(lake, Lakehouse(spark, tables_dir).read(LANDING), run_date, retry=NO_RETRY)
     return lake.read(FACT)
 
 
@@ -62,18 +65,54 @@ def backfill_landed_days(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The joined star after the landed days of a range have been loaded in date order."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     backfill(lake, lake.read(LANDING), first_day, last_day)
     return read_star(lake).joined()
 
 
 def catch_up_lagging_layers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The joined star after every day waiting in Bronze or Silver has been moved on."""
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     catch_up(lake)
     return read_star(lake).joined()
 
 
+def release_held_day(
+    spark: SparkSession,
+    tables_dir: str,
+    day: date = HELD_DAY,
+    limits: DayLimits = STANDARD_LIMITS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fill new tables with the landed days that pass the quality gate, and then release ``day`` in a separate run.
+
+    Returns the joined star with each fact's ``date_before_release``, null if the release added the fact.
+    """
+    landed = Lakehouse(spark, tables_dir).read(LANDING)
+    gated = Lakehouse(spark, output_dir or new_scratch_folder(spark, "tables"))
+    backfill(gated, landed, landed_days=hold_breaching_days(gated, limits.profile(landed)))
+    gated.create_missing(LOADED_TABLES)
+    before = gated.read(FACT).select(*KEY, F.col("processing_date").alias("date_before_release"))
+
+    released = Lakehouse(spark, gated.root)
+    release_day(released, landed, day)
+    return read_star(released).joined().join(before, list(KEY), "left")
+
+
+def publish_named_tables(
+    spark: SparkSession, tables_dir: str, namespace: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the five tables under their names in a catalog namespace, by default a new one, and load all landed days.
+
+    Returns each table's columns, types, rows and nulls, as someone finds them who knows only the table's name.
+    """
+    lake, namespace = Lakehouse.for_job(spark, tables_dir, output_dir), namespace or f"rollbook_{uuid4().hex}"
+    lake.name_tables(LOADED_TABLES, namespace)
+    backfill(lake, lake.read(LANDING))
+    listings = {table.name: column_listing(spark.table(f"{namespace}.{table.name}")) for table in LOADED_TABLES}
+    return union_all(listing.select(F.lit(name).alias("table_name"), "*") for name, listing in listings.items())
+
+
 def resume_failed_run(
     spark: SparkSession, tables_dir: str, run_date: date = LANDED_DAY, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,11 +120,11 @@ def resume_failed_run(
 
     Returns the identifying columns of every row of the five tables, to show that none was lost or doubled.
     """
-    stopped = Lakehouse.branch(spark, tables_dir, output_dir)
-    load_day(stopped, stopped.read(LANDING), Run(run_date), retry=NO_RETRY, stop_after=DIM_STUDENT)
+    stopped = Lakehouse.for_job(spark, tables_dir, output_dir)
+    load_day(stopped, stopped.read(LANDING), run_date, retry=NO_RETRY, stop_after=DIM_STUDENT)
 
-    restarted = Lakehouse(spark, stopped.root)
-    load_day(restarted, restarted.read(LANDING), Run(run_date), retry=NO_RETRY)
+    restarted = Lakehouse.for_job(spark, tables_dir, stopped.root)
+    load_day(restarted, restarted.read(LANDING), run_date, retry=NO_RETRY)
 
     tables = [restarted.read(table).withColumn("table_name", F.lit(table.name)) for table in LOADED_TABLES]
     shown = ["table_name", *_IDENTIFYING_COLUMNS]

@@ -1,17 +1,20 @@
 """What the jobs in ``rehearsals`` return with their default arguments, in DuckDB SQL."""
 
-from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT, SILVER
+from rollbook.enrolment import BRONZE, DIM_COURSE, DIM_STUDENT, FACT, REQUIRED, SILVER
 from rollbook.plans.shared_sql import (
+    HAS_IDS,
     IDS,
     bronze_after,
     choices,
     cleaned,
+    first_rows,
+    listed,
     loaded,
     on_day,
-    passed_on,
     reaching_gold,
     star_after,
 )
+from rollbook.table_spec import TableSpec
 
 _LANDED_DAY = on_day("landing_rows", "2024-03-04")
 
@@ -26,9 +29,43 @@ FACTS_AFTER_FIRST_LOAD = f"SELECT {', '.join(FACT.columns)} FROM {cleaned(choice
 
 STAR_AFTER_BACKFILL = star_after(reaching_gold("landing_rows", "SELECT processing_date FROM landing_rows"))
 
-STAR_AFTER_CATCH_UP = star_after(
-    passed_on("silver_data", cleaned(choices("bronze_data")), "SELECT processing_date FROM silver_data")
-)
+STAR_AFTER_CATCH_UP = star_after(f"""(
+    WITH from_bronze AS MATERIALIZED {cleaned(choices("bronze_data"))}
+    SELECT * FROM from_bronze UNION ALL SELECT * FROM silver_data ANTI JOIN from_bronze USING ({IDS}, processing_date)
+)""")
+
+_DAYS_WITHIN_LIMITS = f"""(
+    SELECT processing_date FROM landing_rows GROUP BY processing_date
+    QUALIFY {listed("count_if({0} IS NULL) / count(*) <= 0.05", REQUIRED, " AND ")}
+        AND count(*) >= 0.5 * lag(count(*), 1, 0) OVER (ORDER BY processing_date)
+)"""
+STAR_AFTER_RELEASE = f"""
+WITH valid AS MATERIALIZED {cleaned(choices("landing_rows"))},
+passed AS MATERIALIZED (SELECT * FROM valid WHERE processing_date IN {_DAYS_WITHIN_LIMITS})
+SELECT * FROM ({star_after(f"(FROM passed UNION ALL FROM {on_day('valid', '2024-03-09')})", from_empty=True)})
+LEFT JOIN (SELECT {IDS}, max(processing_date) AS date_before_release FROM passed GROUP BY ALL) USING ({IDS})
+"""
+
+
+def _listing(table: TableSpec, rows: str) -> str:
+    columns = ", ".join(
+        f"{{column_name: '{field.name}', column_position: {position}, data_type: '{field.dataType.simpleString()}', "
+        f"table_rows: count(*), null_rows: count(*) - count({field.name})}}"
+        for position, field in enumerate(table.schema, start=1)
+    )
+    return f"SELECT '{table.name}' AS table_name, unnest([{columns}], recursive := true) FROM {rows}"
+
+
+_LAST_CHOICES = f"""(
+    SELECT * FROM {first_rows("chosen", IDS, "processing_date DESC")} WHERE {HAS_IDS}
+    UNION ALL SELECT * FROM chosen WHERE NOT ({HAS_IDS})
+)"""
+COLUMNS_AFTER_BACKFILL = f"""
+WITH chosen AS MATERIALIZED {choices("landing_rows")},
+arrived AS MATERIALIZED {reaching_gold("landing_rows", "SELECT processing_date FROM landing_rows")}
+{_listing(BRONZE, bronze_after(_LAST_CHOICES))} UNION ALL
+{" UNION ALL ".join(_listing(table, loaded(table, "arrived")) for table in (SILVER, DIM_STUDENT, DIM_COURSE, FACT))}
+"""
 
 ALL_ROWS_AFTER_ONE_LOAD = f"""
 WITH arrived AS MATERIALIZED {reaching_gold(_LANDED_DAY, "DATE '2024-03-04'")}

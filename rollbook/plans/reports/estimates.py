@@ -1,5 +1,8 @@
 """Figures from mergeable summaries, where a small error buys a much cheaper job."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +12,7 @@ from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.frames import small_frame, union_all
 from rollbook.operators.measures import cell_columns, every_combination, spread_over
 from rollbook.plans.gold_model import student_star
-from rollbook.plans.layers import days_in, on_days
+from rollbook.plans.layers import on_days
 from rollbook.plans.reports.page import SLICERS
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.table_spec import TableSpec
@@ -17,6 +20,8 @@ from rollbook.table_spec import TableSpec
 # 2**14 HyperLogLog registers: a standard error of 0.8 % in at most 16 KiB.
 _SKETCH_BITS = 14
 
+_SKETCHED_ROWS = "sketched/"
+
 STUDENT_SKETCHES = TableSpec(
     "daily_student_sketches",
     StructType()
@@ -51,18 +56,28 @@ def approx_students_by_slicer(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_students_to_date(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each course's estimated distinct students on each landed day and up to it.
 
-    The estimates come from daily sketches kept in ``output_dir``. Only the days that have none yet are read.
+    The estimates come from daily sketches kept in ``output_dir``. Landed rows are counted by their date alone, and
+    only the days that are new or whose count has changed are read and sketched.
     """
-    lake = Lakehouse.branch(spark, tables_dir, output_dir)
-    sketched = days_in(lake.read(STUDENT_SKETCHES)) if lake.exists(STUDENT_SKETCHES) else []
-    sketch_landed_days(lake, lake.read(LANDING, ~on_days(sketched)))
+    lake = Lakehouse.for_job(spark, tables_dir, output_dir)
+    landed = lake.read(LANDING)
+    counts = dict(landed.groupBy("processing_date").count().collect())
+    changed = {day: rows for day, rows in counts.items() if lake.progress.get(f"{_SKETCHED_ROWS}{day}") != rows}
+    _replace_sketches(lake, landed.where(on_days(changed)), changed)
     return students_from_sketches(lake)
 
 
 def sketch_landed_days(lake: Lakehouse, landed: DataFrame) -> None:
-    """Store a sketch of the students per course for each whole day in ``landed``, which need hold only new days."""
+    """Store a sketch of the students per course for each whole day in ``landed``, in place of any that it had."""
+    _replace_sketches(lake, landed, dict(landed.groupBy("processing_date").count().collect()))
+
+
+def _replace_sketches(lake: Lakehouse, landed: DataFrame, rows_per_day: Mapping[date, int]) -> None:
     per_day = drop_missing_required(landed, KEY).groupBy(*STUDENT_SKETCHES.key)
-    lake.publish(lake.stage_batch(STUDENT_SKETCHES, per_day.agg(F.count("*").alias("landed_rows"), _sketch())))
+    other_days = lake.read_or_empty(STUDENT_SKETCHES).where(~on_days(rows_per_day))
+    sketches = other_days.unionByName(per_day.agg(F.count("*").alias("landed_rows"), _sketch()))
+    notes = {f"{_SKETCHED_ROWS}{day}": rows for day, rows in rows_per_day.items()}
+    lake.publish(lake.stage_replace(STUDENT_SKETCHES, sketches), progress=notes)
 
 
 def students_from_sketches(lake: Lakehouse) -> DataFrame:

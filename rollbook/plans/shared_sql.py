@@ -81,17 +81,17 @@ def cleaned(rows: str) -> str:
     )"""
 
 
-def loaded(table: TableSpec, silver_rows: str, from_empty: bool = False) -> str:
+def loaded(table: TableSpec, silver_rows: str, from_empty: bool = False, order: str = NEWEST_FIRST) -> str:
     """A table with unique keys after it has taken the newest of the given Silver rows for each key."""
     key, columns = ", ".join(table.key), ", ".join(table.columns)
-    offers = f"SELECT {columns} FROM {first_rows(silver_rows, key, NEWEST_FIRST)}"
+    offers = f"SELECT {columns} FROM {first_rows(silver_rows, key, order)}"
     kept = f"SELECT {columns} FROM {table.name} ANTI JOIN {silver_rows} USING ({key})"
     return f"({offers})" if from_empty else f"({offers} UNION ALL {kept})"
 
 
-def star_after(silver_rows: str, from_empty: bool = False) -> str:
+def star_after(silver_rows: str, from_empty: bool = False, order: str = NEWEST_FIRST) -> str:
     """A statement for the joined star after the given Silver rows have reached Gold."""
-    fact, students, courses = (loaded(table, "arrived", from_empty) for table in (FACT, DIM_STUDENT, DIM_COURSE))
+    fact, students, courses = (loaded(table, "arrived", from_empty, order) for table in (FACT, DIM_STUDENT, DIM_COURSE))
     return f"""
         WITH arrived AS MATERIALIZED {silver_rows}
         SELECT * FROM {fact} LEFT JOIN {students} USING (student_id) LEFT JOIN {courses} USING (course_id)

@@ -1,5 +1,7 @@
 """Folder listings and small text files, on any file system that the session can read."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def modified_millis(self) -> int:
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
     def modification_times(self) -> dict[str, int]:
         """When each entry of this folder was last modified, in milliseconds since the epoch."""
         entries = self._file_system.listStatus(self._path)
@@ -45,11 +54,24 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file; it is an error if it exists."""
-        stream = self._file_system.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        _write(self._file_system, self._path, text)
+
+    def replace_text(self, text: str) -> None:
+        """Give this file a new content, by a rename, so that a reader finds all of either the old or the new."""
+        draft = self._path.suffix(f".{uuid4().hex}.tmp")
+        if self.uri.startswith("file:"):
+            # A local file is replaced in one step only if it has no checksum file beside it.
+            disk = self._file_system.getRawFileSystem()
+            _write(disk, draft, text)
+            if not disk.rename(draft, self._path):
+                raise OSError(f"cannot replace {self.uri}")
+            return
+        _write(self._file_system, draft, text)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._file_system.getConf())
+        context.rename(draft, self._path, options)
 
     def rename_to(self, target: "Location") -> bool:
         """Give this file another name, unless that name is taken."""
@@ -57,3 +79,11 @@ class Location:
 
     def delete(self) -> None:
         self._file_system.delete(self._path, True)
+
+
+def _write(file_system, path, text: str) -> None:
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

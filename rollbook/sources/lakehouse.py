@@ -1,151 +1,152 @@
-"""Parquet tables that are changed by writing, auditing and only then publishing.
+"""Whole Parquet tables that are changed by writing, auditing and only then publishing.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder loses the table if the job fails. So nothing here is ever
-overwritten. A change is first *staged*: Spark writes it to a new folder and it is checked. It is then *published* by
-adding one small JSON manifest that names the current folders of every table::
+Plain Parquet has no ``MERGE``, and overwriting a folder loses the table if the job fails. So a change is first
+*staged*: Spark writes the table's whole next state to a new folder. It is *published* by replacing one small file that
+points to the current folder of every table and holds the loads' progress notes::
 
-    <root>/_manifests/00000007.json
-    <root>/data/<table>/<random id>/part-*.parquet
+    <root>/_current.json
+    <root>/data/<table>/<time and random id>/part-*.parquet
 
-An upsert writes only its batch, and readers lay the batches over the table's base with one anti join. Folders are
-folded together when that join would cost more than it saves, or on request by ``compact``.
+Any tool that reads Parquet gets the whole table from such a folder.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from rollbook.operators.frames import small_frame, union_all
-from rollbook.operators.merge import MergeMetrics, check_merge, overlay, upsert
+from rollbook.operators.frames import small_frame
+from rollbook.operators.merge import MergeMetrics, action_counts, check_source, upsert
 from rollbook.operators.quality import check_not_null
 from rollbook.session import side_by_side
 from rollbook.sources.files import Location
-from rollbook.sources.manifest import Manifest, Progress, TableFiles, read_manifest, write_manifest
-from rollbook.sources.parquet_folders import read_folder, write_folder
+from rollbook.sources.parquet_folders import Folder, bucket_count, name_folder, read_bucketed, write_folder
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
-MAX_FOLDERS = 16
+POINTER = "_current.json"
+
+# Notes by the name of the step that they describe.
+Progress = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A table's next state: written and checked, but not seen by anyone until it is published.
-
-    ``new_rows`` are the rows that were handed in, as read back.
-    """
+    """A table's next state: written and checked, but not seen by anyone until it is published."""
 
     table: TableSpec
-    files: TableFiles
-    new_rows: DataFrame
+    folder: Folder
+    rows: DataFrame
     metrics: MergeMetrics | None = None
 
 
 class Lakehouse:
     """The tables under one folder, as they were when it was opened, plus whatever this object publishes.
 
-    Until the first publish, a plain Parquet file or folder called ``<table>`` or ``<table>.parquet`` counts as a table.
-    With an ``origin``, every table that was not written here is the one that the origin has now. Both kinds are read
-    in place and never changed. There may be any number of readers, but only one writer at a time.
+    A table that was never published here is read from the folder of tables ``inputs``, if one is given, or else from a
+    plain Parquet file or folder called ``<table>`` or ``<table>.parquet``. Those are never changed. There may be any
+    number of readers, but only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, origin: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
         self.spark = spark
         self._root = Location(spark, root)
-        self._data_prefix = f"{self.root}/data/"
-        self._version, self._tables, self.progress = read_manifest(self._root)
-        if origin is not None:
-            self._inherit(Lakehouse(spark, origin))
+        self._inputs = Lakehouse(spark, inputs) if inputs else None
+        pointer = self._root / POINTER
+        fresh = {"tables": {}, "names": {}, "progress": self._inputs.progress if self._inputs else {}}
+        self._current = json.loads(pointer.read_text()) if pointer.exists() else fresh
 
     @classmethod
-    def branch(cls, spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> "Lakehouse":
-        """Start from the tables in ``tables_dir`` and publish to ``output_dir``, by default a new scratch folder."""
-        return cls(spark, output_dir or new_scratch_folder(spark, "tables"), origin=tables_dir)
+    def for_job(cls, spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> "Lakehouse":
+        """Read the tables in ``tables_dir`` and publish to ``output_dir``, by default a new scratch folder."""
+        return cls(spark, output_dir or new_scratch_folder(spark, "tables"), inputs=tables_dir)
 
     @property
     def root(self) -> str:
         return self._root.uri
 
+    @property
+    def progress(self) -> Progress:
+        return self._current["progress"]
+
+    def folder(self, table: TableSpec) -> Folder | None:
+        """Where the whole table lies now; none if it does not exist."""
+        if published := self._current["tables"].get(table.name):
+            return self._own_folder(table, **published)
+        if self._inputs:
+            return self._inputs.folder(table)
+        plain = (self._root / name for name in (f"{table.name}.parquet", table.name))
+        return next((Folder(place.uri, str(place.modified_millis())) for place in plain if place.exists()), None)
+
     def exists(self, table: TableSpec) -> bool:
-        return table.name in self._tables
+        return self.folder(table) is not None
 
-    def read(self, table: TableSpec, where: Column | None = None) -> DataFrame:
-        """The table, or its rows that meet a condition. Name one here to read a recent batch back without a join."""
-        if not self.exists(table):
+    def read(self, table: TableSpec) -> DataFrame:
+        """The table as one plain scan."""
+        if not (folder := self.folder(table)):
             raise LookupError(f"there is no table {table.name} in {self.root}")
-        return self._read(table, self._tables[table.name], where)
+        return self._scan(table, folder)
 
-    def read_or_empty(self, table: TableSpec, where: Column | None = None) -> DataFrame:
+    def read_or_empty(self, table: TableSpec) -> DataFrame:
         """The same, but no rows if the table was never created. One that exists but cannot be read is an error."""
-        return self.read(table, where) if self.exists(table) else self._no_rows(table)
-
-    def read_staged(self, staged: Staged, where: Column | None = None) -> DataFrame:
-        """The table as it will be once ``staged`` is published."""
-        return self._read(staged.table, staged.files, where)
+        folder = self.folder(table)
+        return self._scan(table, folder) if folder else small_frame(self.spark, [], table.schema.toNullable())
 
     def stage_replace(self, table: TableSpec, rows: DataFrame) -> Staged:
         """Write ``rows`` as the whole of the table. Raises ``NotNullViolation`` if they break its declaration."""
-        written = self._write(table, rows)
-        check_not_null(written.new_rows, table.not_null, table.name)
-        return written
+        folder = self._next_folder(table)
+        folder = write_folder(_dealt(table.conform(rows), table, folder), table, folder)
+        written = self._scan(table, folder)
+        check_not_null(written, table.not_null, table.name)
+        return Staged(table, folder, written)
 
     def stage_upsert(self, table: TableSpec, batch: DataFrame) -> Staged:
-        """Write an upsert of ``batch`` on the table's key and count what it does. A missing table is created.
+        """Write the table as it is after an upsert of ``batch`` on its key. A missing table is created.
 
-        Raises ``NotNullViolation`` or ``MergeConflict`` if the batch is unfit. Only the table's key columns are read,
-        unless it has too many folders or superseded rows and is therefore rewritten.
+        A batch with a repeated key or a forbidden null raises ``MergeConflict`` or ``NotNullViolation`` before the
+        table is read. A bucketed table is then read and written once, bucket by bucket; only the batch is shuffled.
         """
-        written = self._write(table, batch)
-        batch, before = written.new_rows, self._files(table)
-        base, *overlays = self._scans(table, before) or [self._no_rows(table)]
-        checks = [
-            partial(check_not_null, batch, table.not_null, table.name),
-            partial(check_merge, base, batch, table.key, table.null_keys_match, overlays),
-        ]
-        _, metrics = side_by_side(self.spark, checks)
-        files = before.followed_by(written.files, superseding=metrics.rows_updated)
-        if metrics.rows_affected > metrics.source_rows:
-            # The table repeats an updated key, and an overlay would lose those repeats.
-            files = self._write(table, upsert(self.read(table), batch, table.key, table.null_keys_match)).files
-        elif not metrics.rows_untouched:
-            files = written.files
-        elif not metrics.source_rows:
-            files = before
-        elif len(files.folders) > MAX_FOLDERS or files.superseded_rows > metrics.total_rows:
-            files = self._write(table, self._read(table, files)).files
-        return Staged(table, files, batch, metrics)
-
-    def stage_batch(self, table: TableSpec, batch: DataFrame) -> Staged:
-        """Write an upsert of rows that the caller has already reduced to one per key, without counting anything.
-
-        The table's base is neither read nor rewritten, so the cost does not grow with it, as a stream needs. Raises
-        ``NotNullViolation``. If the table repeats an updated key, one row remains.
-        """
-        written = self.stage_replace(table, batch)
-        files = self._files(table).followed_by(written.files)
-        if len(files.folders) > MAX_FOLDERS:
-            base, batches = files._replace(folders=files.folders[:1]), files._replace(folders=files.folders[1:])
-            files = base.followed_by(self._write(table, self._read(table, batches)).files)
-        return Staged(table, files, written.new_rows)
-
-    def publish(self, *staged: Staged, progress: Progress | None = None, restart: bool = False) -> None:
+        batch = table.conform(batch).persist()
+        try:
+            check_source(batch, table.key, table.null_keys_match)
+            check_not_null(batch, table.not_null, table.name)
+            before, folder = self.folder(table), self._next_folder(table)
+            if before and before.buckets == folder.buckets > 0:
+                stored = read_bucketed(self.spark, table, before)
+            else:
+                stored = _dealt(self.read_or_empty(table), table, folder)
+            merged = upsert(stored, _dealt(batch, table, folder), table.key, table.null_keys_match)
+            actions = Observation()
+            folder = write_folder(merged.observe(actions, *action_counts()).drop("merge_action"), table, folder)
+        finally:
+            batch.unpersist()
+        return Staged(table, folder, self._scan(table, folder), MergeMetrics(**actions.get))
+
+    def publish(
+        self, *staged: Staged, progress: Progress | None = None, names: Mapping[str, str] | None = None
+    ) -> None:
         """Make the staged tables current and record the ``progress`` notes, all at once or not at all.
 
-        A restarted job reads those notes to tell which of its steps took effect. ``restart`` forgets earlier ones.
+        A restarted job reads those notes to tell which of its steps took effect. ``names`` gives tables a qualified
+        name in the session's catalog, which this and every later publish then points to their current folder.
         """
-        tables = {**self._tables, **{change.table.name: change.files for change in staged}}
-        notes = {**({} if restart else self.progress), **(progress or {})}
-        write_manifest(self._root, Manifest(self._version + 1, tables, notes))
-        self._version, self._tables, self.progress = self._version + 1, tables, notes
+        folders = {one.table.name: {"version": one.folder.version, "buckets": one.folder.buckets} for one in staged}
+        changes = {"tables": folders, "names": names or {}, "progress": progress or {}}
+        current = {part: {**self._current[part], **changes[part]} for part in changes}
+        (self._root / POINTER).replace_text(json.dumps(current, indent=1))
+        self._current = current
+        for table_name, qualified in current["names"].items():
+            name_folder(self.spark, qualified, self._data_path(table_name, current["tables"][table_name]["version"]))
 
     def replace(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         """Stage and publish ``rows`` as the whole of the table, and return it as stored."""
-        self.publish(self.stage_replace(table, rows))
-        return self.read(table)
+        staged = self.stage_replace(table, rows)
+        self.publish(staged)
+        return staged.rows
 
     def upsert(self, table: TableSpec, batch: DataFrame) -> MergeMetrics:
         """Stage and publish an upsert."""
@@ -153,68 +154,35 @@ class Lakehouse:
         self.publish(staged)
         return staged.metrics
 
-    def compact(self, tables: Sequence[TableSpec]) -> None:
-        """Rewrite each table that lies in several folders as one, which pays off before it is read many times."""
-        scattered = [table for table in tables if len(self._files(table).folders) > 1]
-        self._publish_all([partial(self._write, table, self.read(table)) for table in scattered])
-
-    def bucket(self, tables: Sequence[TableSpec], buckets: int) -> None:
-        """Rewrite the tables into buckets on their keys, or with 0 into plain folders. Later batches follow suit.
-
-        Neither an upsert nor a read then shuffles a table's base, at the price of one file per bucket and batch.
-        """
-        self._publish_all([partial(self._write, table, self.read_or_empty(table), buckets) for table in tables])
-
     def create_missing(self, tables: Sequence[TableSpec]) -> None:
         """Create, empty and with its declared types, each of the tables that does not exist."""
-        missing = [table for table in tables if not self.exists(table)]
-        self._publish_all([partial(self._write, table, self._no_rows(table)) for table in missing])
+        if missing := [table for table in tables if not self.exists(table)]:
+            self.publish(*self._stage_as_they_are(missing))
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that no table uses any more, for a retention job to remove while no load or report runs."""
-        in_use = {folder for files in self._tables.values() for folder in files.folders}
-        data = self._root / "data"
-        folders = [f"{data.uri}/{table}/{name}" for table in data.names() for name in (data / table).names()]
-        return [folder for folder in folders if folder not in in_use]
+    def name_tables(self, tables: Sequence[TableSpec], namespace: str) -> None:
+        """Make each table readable as ``<namespace>.<table>`` from now on. One that is only an input is copied here."""
+        borrowed = [table for table in tables if table.name not in self._current["tables"]]
+        names = {table.name: f"{namespace}.{table.name}" for table in tables}
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        self.publish(*self._stage_as_they_are(borrowed), names=names)
 
-    def _inherit(self, origin: "Lakehouse") -> None:
-        own = {name: files for name, files in self._tables.items() if files.folders[-1].startswith(self._data_prefix)}
-        self._tables = origin._tables | own
-        if not self._version:
-            self.progress = origin.progress
+    def _stage_as_they_are(self, tables: Sequence[TableSpec]) -> list[Staged]:
+        return side_by_side(self.spark, [partial(self.stage_replace, one, self.read_or_empty(one)) for one in tables])
 
-    def _publish_all(self, writes: Sequence[Callable[[], Staged]]) -> None:
-        if writes:
-            self.publish(*side_by_side(self.spark, writes))
+    def _scan(self, table: TableSpec, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(folder.path)
 
-    def _files(self, table: TableSpec) -> TableFiles:
-        return self._tables.get(table.name, TableFiles())
+    def _next_folder(self, table: TableSpec) -> Folder:
+        version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex}"
+        return self._own_folder(table, version, bucket_count(self.spark, self.folder(table)) if table.bucketed else 0)
 
-    def _write(self, table: TableSpec, rows: DataFrame, buckets: int | None = None) -> Staged:
-        folder = f"{self._data_prefix}{table.name}/{uuid4().hex}"
-        files = TableFiles([folder], buckets=self._files(table).buckets if buckets is None else buckets)
-        write_folder(rows, folder, table, files.buckets)
-        return Staged(table, files, self._read(table, files))
+    def _own_folder(self, table: TableSpec, version: str, buckets: int) -> Folder:
+        return Folder(self._data_path(table.name, version), version, buckets)
 
-    def _read(self, table: TableSpec, files: TableFiles, where: Column | None = None) -> DataFrame:
-        scans = self._scans(table, files)
-        if where is not None and len(scans) > 1:
-            scans = scans[_first_with_rows(scans, where) :]
-        rows = overlay(scans, table.key, table.null_keys_match)
-        return rows if where is None else rows.where(where)
+    def _data_path(self, table_name: str, version: str) -> str:
+        return f"{self.root}/data/{table_name}/{version}"
 
-    def _scans(self, table: TableSpec, files: TableFiles) -> list[DataFrame]:
-        return [read_folder(self.spark, folder, table, files.buckets) for folder in files.folders]
 
-    def _no_rows(self, table: TableSpec) -> DataFrame:
-        return small_frame(self.spark, [], table.schema.toNullable())
-
-
-def _first_with_rows(scans: Sequence[DataFrame], condition: Column) -> int:
-    """The position of the first scan with a row that meets the condition, or else of the last one.
-
-    Folders before it add nothing and supersede nothing. Parquet statistics usually rule them out unread.
-    """
-    earlier = [scan.where(condition).select(F.lit(number).alias("number")) for number, scan in enumerate(scans[:-1])]
-    first = union_all(earlier).agg(F.min("number")).first()[0]
-    return len(earlier) if first is None else first
+def _dealt(rows: DataFrame, table: TableSpec, folder: Folder) -> DataFrame:
+    """The rows with one partition for each bucket of the folder."""
+    return rows.repartition(folder.buckets, *table.key) if folder.buckets else rows

@@ -1,40 +1,74 @@
-"""One folder of a table as Parquet, plain or bucketed on the table's key.
+"""A whole table as one Parquet folder, plain or bucketed on the table's key.
 
-Folders with the same number of buckets are joined and grouped on that key without a shuffle. Spark learns of buckets
-only through its catalog, so such a folder is registered as an external table for the moment of the read or write.
+A bucketed folder is joined on that key without a shuffle. Spark learns of buckets only through its catalog, so such a
+folder is registered as an external table for the moment of a merge. Every other reader sees ordinary Parquet.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources.files import Location
 from rollbook.table_spec import TableSpec
 
+BUCKETS_SETTING = "spark.rollbook.buckets"
+_BYTES_PER_BUCKET = 2**30
 
-def write_folder(rows: DataFrame, folder: str, table: TableSpec, buckets: int = 0) -> None:
-    """Write the table's columns of ``rows``, with their declared types, to a folder that does not exist yet."""
-    rows = rows.selectExpr(*_quoted(table.columns)).to(table.schema.toNullable())
-    if not buckets:
-        rows.write.parquet(folder)
-        return
-    writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key)
-    with _external_table(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=folder)
 
+class Folder(NamedTuple):
+    """Where a table lies, a ``version`` that changes whenever its rows may have, and its buckets, if any."""
 
-def read_folder(spark: SparkSession, folder: str, table: TableSpec, buckets: int = 0) -> DataFrame:
-    """The rows of a folder that was written with this number of buckets."""
-    if not buckets:
-        return spark.read.schema(table.schema).parquet(folder)
-    columns, key = table.schema.toNullable().toDDL(), ", ".join(_quoted(table.key))
+    path: str
+    version: str
+    buckets: int = 0
+
+
+def bucket_count(spark: SparkSession, before: Folder | None) -> int:
+    """The session's setting, or else what the table has. A first write takes one per core or per stored gigabyte."""
+    if chosen := spark.conf.get(BUCKETS_SETTING, None) or (before and before.buckets):
+        return int(chosen)
+    stored_bytes = Location(spark, before.path).size() if before else 0
+    return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / _BYTES_PER_BUCKET))
+
+
+def write_folder(rows: DataFrame, table: TableSpec, folder: Folder) -> Folder:
+    """Write a folder that does not exist yet, from rows that come with one partition per bucket, and describe it."""
+    spark = rows.sparkSession
+    if folder.buckets:
+        writer = rows.write.bucketBy(folder.buckets, *table.key)
+        with _external_table(spark) as name:
+            writer = writer.sortBy(*table.sorted_by) if table.sorted_by else writer
+            writer.saveAsTable(name, format="parquet", path=folder.path)
+        if not spark.read.schema(rows.schema).parquet(folder.path).inputFiles():
+            # No bucket got a file, and without one other tools could not tell the table's columns.
+            rows.limit(0).write.mode("append").parquet(folder.path)
+            return folder._replace(buckets=0)
+    else:
+        rows.write.parquet(folder.path)
+    return folder
+
+
+def read_bucketed(spark: SparkSession, table: TableSpec, folder: Folder) -> DataFrame:
+    """The rows of a bucketed folder, with one partition per bucket."""
+    columns, key = table.schema.toNullable().toDDL(), ", ".join(f"`{name}`" for name in table.key)
     with _external_table(spark) as name:
-        definition = f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
-        spark.sql(definition + " LOCATION {folder}", folder=folder)
+        definition = f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {folder.buckets} BUCKETS"
+        spark.sql(definition + " LOCATION {path}", path=folder.path)
         return spark.table(name)
 
 
+def name_folder(spark: SparkSession, name: str, path: str) -> None:
+    """Point an external table of the session's catalog to a Parquet folder, creating the table if it is missing."""
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {path}", name=name, path=path)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """An unused table name. Dropping an external table at the end leaves its files alone."""
@@ -43,7 +77,3 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in names]

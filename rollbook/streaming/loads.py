@@ -1,32 +1,24 @@
 """The loads as streams over files.
 
 Each call handles the files that its checkpoint has not seen and returns when none is waiting, so it can be scheduled
-as often as wanted. No time window is involved, and so no file is missed or taken twice. A batch costs the same
-however large the stored tables are.
+as often as wanted. No time window is involved, and so no file is missed or taken twice. Each batch rewrites the
+tables that it merges into, so let files gather between calls. A batch with rows of a day that is held back stops its
+stream, which takes that batch again once the day is released.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrolment import BRONZE, EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import EXTRACT_SCHEMA, GOLD_TABLES, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.cleaning import apply_types
-from rollbook.plans.layers import (
-    clean,
-    days_in,
-    deliveries_of,
-    gold_rows,
-    last_valid_choices,
-    latest_versions,
-    on_days,
-    rejected_keys,
-)
+from rollbook.plans.layers import clean, daily_choices, gold_rows, last_valid_choices, latest_versions
 from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import DropFolder
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
 from rollbook.sources.scratch import Scratch
-from rollbook.streaming.micro_batches import drain, publish_batches
+from rollbook.streaming.micro_batches import drain, publish_batches, refuse_held_rows
 
 
 def land_extracts(
@@ -59,21 +51,17 @@ def upsert_silver(
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        return [lake.stage_batch(SILVER, last_valid_choices(batch, rules))]
+        refuse_held_rows(lake, batch)
+        return [lake.stage_upsert(SILVER, last_valid_choices(batch, rules))]
 
     publish_batches(landing.read_stream(), lake, checkpoint_dir, stage)
 
 
 def _stage_all_tables(lake: Lakehouse, rules: CleaningRules, batch: DataFrame) -> list[Staged]:
-    steps = [partial(lake.stage_batch, BRONZE, latest_versions(batch)), partial(days_in, batch)]
-    bronze, days = side_by_side(lake.spark, steps)
-    cleaned = clean(bronze.new_rows, rules)
-    with Scratch(lake.spark, "rejected-keys") as scratch:
-        if len(days) > 1:
-            # Where an enrolment's last choice is invalid, an earlier day of the batch may hold a valid one.
-            rejected = scratch.materialise(rejected_keys(bronze.new_rows, rules))
-            earlier = deliveries_of(batch.where(on_days(days[:-1])), rejected)
-            cleaned = cleaned.unionByName(last_valid_choices(earlier, rules))
-        silver = lake.stage_batch(SILVER, cleaned)
-    merges = [partial(lake.stage_batch, table, gold_rows(silver.new_rows, table)) for table in GOLD_TABLES]
-    return [bronze, silver, *side_by_side(lake.spark, merges)]
+    with Scratch(lake.spark, "batch") as scratch:
+        choices = scratch.materialise(daily_choices(batch))
+        refuse_held_rows(lake, choices)
+        cleaned = scratch.materialise(latest_versions(clean(choices, rules)))
+        batches = [latest_versions(choices), cleaned, *(gold_rows(cleaned, table) for table in GOLD_TABLES)]
+        merges = [partial(lake.stage_upsert, *merge) for merge in zip(LOADED_TABLES, batches, strict=True)]
+        return side_by_side(lake.spark, merges)

@@ -6,6 +6,8 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rollbook.plans.layers import days_in, on_days
+from rollbook.plans.loads.progress import gated_days, refuse_held
 from rollbook.sources.lakehouse import Lakehouse, Staged
 
 
@@ -44,6 +46,12 @@ def publish_batches(
     query.awaitTermination()
 
 
+def refuse_held_rows(lake: Lakehouse, batch: DataFrame) -> None:
+    """Raise ``DayHeldBack`` if the batch has rows of a day that is held back. It is read only while any day is."""
+    if held := gated_days(lake):
+        refuse_held(lake, days_in(batch.where(on_days(held))))
+
+
 def _start(writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 

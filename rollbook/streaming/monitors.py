@@ -7,13 +7,12 @@ from pyspark.sql.types import StructType
 from rollbook.enrolment import FACT, REQUIRED, SILVER, STANDARD_RULES
 from rollbook.functions.compare import any_null, any_of
 from rollbook.functions.parsing import parse_date
-from rollbook.operators.merge import with_key_in
 from rollbook.plans.gold_model import course_measures
 from rollbook.plans.layers import DATE_COLUMNS, latest_versions
 from rollbook.sources.file_streams import file_stream
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
-from rollbook.streaming.micro_batches import publish_batches
+from rollbook.streaming.micro_batches import publish_batches, refuse_held_rows
 from rollbook.table_spec import TableSpec
 
 QUALITY_COUNTS = TableSpec(
@@ -69,7 +68,7 @@ def count_defects(
     )
 
     def stage(changed: DataFrame) -> list[Staged]:
-        return [lake.stage_batch(QUALITY_COUNTS, changed)]
+        return [lake.stage_upsert(QUALITY_COUNTS, changed)]
 
     publish_batches(counts, lake, checkpoint_dir, stage, state_partitions)
 
@@ -79,17 +78,15 @@ def track_course_measures(
 ) -> None:
     """Upsert a stream of Parquet files of Silver rows into the facts, and keep ``course_measures`` in step with them.
 
-    The courses that a batch touches are measured afresh from their resulting facts. Subtracting the replaced facts
-    instead would need the same join to find them, and one extreme value would spoil a running sum for good.
+    The merge reads the stored facts once, and the measures come from four columns of what it wrote. Subtracting the
+    replaced facts from running sums instead would read as much to find them, and one extreme value would spoil a sum
+    for good.
     """
 
     def stage(batch: DataFrame) -> list[Staged]:
-        merged = lake.stage_batch(FACT, latest_versions(batch.select(*FACT.columns)))
-        measures = course_measures(lake.read_staged(merged))
-        if lake.exists(COURSE_MEASURES):
-            # Spark moves this join down to the facts only if it can broadcast it, so they never shuffle by course.
-            measures = with_key_in(measures, merged.new_rows.select("course_id").distinct(), COURSE_MEASURES.key)
-        return [merged, lake.stage_batch(COURSE_MEASURES, measures)]
+        refuse_held_rows(lake, batch)
+        facts = lake.stage_upsert(FACT, latest_versions(batch.select(*FACT.columns)))
+        return [facts, lake.stage_replace(COURSE_MEASURES, course_measures(facts.rows))]
 
     silver = file_stream(lake.spark, SILVER.schema, max_files_per_batch).parquet(silver_feed_dir)
     publish_batches(silver, lake, checkpoint_dir, stage)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
@@ -9,13 +10,17 @@ from pyspark.sql.types import StructType
 class TableSpec:
     """A table's name, columns and merge key. Fields declared not nullable are checked before every publish.
 
-    As in SQL, a null in the key matches nothing, unless ``null_keys_match`` makes it an ordinary value.
+    As in SQL, a null in the key matches nothing, unless ``null_keys_match`` makes it an ordinary value. A table that
+    grows with the data and takes upserts is ``bucketed`` on its key. ``sorted_by`` orders the rows of each bucket, so
+    that a filter on those columns skips most of every file.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     null_keys_match: bool = False
+    bucketed: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -29,3 +34,7 @@ class TableSpec:
     @property
     def not_null(self) -> list[str]:
         return [field.name for field in self.schema if not field.nullable]
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns)).to(self.schema.toNullable())

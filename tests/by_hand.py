@@ -61,6 +61,18 @@ def load_days(tables: Tables, landed: list[dict], days: Iterable[date] | None =
     return tables
 
 
+def catch_up(tables: Tables) -> Tables:
+    """Let every Silver row and valid Bronze choice take effect in date order, Bronze last within a day."""
+    tables = dict(tables)
+    choices = _one_per((*KEY, "processing_date"), tables[BRONZE.name], _least_first)
+    versions = tables[SILVER.name] + list(filter(None, map(clean, choices)))
+    for day in sorted({row["processing_date"] for row in versions}):
+        batch = list({tuple(map(row.get, KEY)): row for row in versions if row["processing_date"] == day}.values())
+        for table in (SILVER, *GOLD_TABLES):
+            _merge(tables, table, _one_per(table.key, batch, _latest_enrolment_first))
+    return tables
+
+
 def _least_first(row: dict) -> list:
     return [order_of(row[name]) for name in EXTRACT_COLUMNS]
 

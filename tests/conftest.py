@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from rollbook.session import get_session
 from rollbook.sources.lakehouse import Lakehouse
@@ -10,14 +11,18 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    if session := SparkSession.getActiveSession():
+        return session
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.rollbook.buckets": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Spark keeps the plans of past queries even without its UI, and a test run has thousands.
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.retainedExecutions": "150",
     }
     session = get_session("rollbook tests", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -44,19 +49,25 @@ def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "tables"))
 
 
+def generated_tables(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

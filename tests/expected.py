@@ -4,11 +4,12 @@ import contextlib
 import io
 import math
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrolment import LOADED_TABLES
 from rollbook.sources.lakehouse import Lakehouse
@@ -55,6 +56,35 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextlib.contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the physical plan of every query that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    wanted = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}
+    usual = {name: spark.conf.get(name) for name in wanted}
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList()))
+
+    plans, last_before = [], max((run.executionId() for run in executions()), default=-1)
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield plans
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    for run in executions():
+        if run.executionId() > last_before:
+            plans.append(re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==(\n\1 .*)*", "", run.physicalPlanDescription()))
+
+
+def scans_of(plans: list[str], place: str) -> list[str]:
+    """The file scans, in the plans of ``plans_run``, of locations that contain ``place``."""
+    return re.findall(rf"FileScan .*Location: \S+ paths\)\[[^\]]*{re.escape(place)}.*", "\n".join(plans))
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """No join compares all pairs of rows, and no row passes through Python."""
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))

@@ -1,15 +1,15 @@
 import pytest
 
-from rollbook.enrolment import BRONZE, FACT, LANDING, SILVER
+from rollbook.enrolment import BRONZE, DIM_COURSE, DIM_STUDENT, FACT, LANDING, SILVER, CleaningRules
+from rollbook.plans.loads import maintenance
 from rollbook.plans.loads.backfill import backfill, catch_up
 from rollbook.plans.loads.daily_load import NO_RETRY, load_day
-from rollbook.plans.loads.progress import Run
 from rollbook.sources.lakehouse import Lakehouse
 from tests import by_hand
 from tests.awkward_tables import awkward_tables
 from tests.expected import assert_tables_are
 from tests.faults import Outage, fail_publishes
-from tests.rows import MONDAY, TUESDAY, delivered, frame, tuples, write_tables
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, cleaned, delivered, frame, tuples, write_tables
 
 TABLES = awkward_tables()
 LANDED = TABLES[LANDING.name]
@@ -18,7 +18,7 @@ DAYS = sorted({row["processing_date"] for row in LANDED})
 
 @pytest.fixture
 def stored(spark, awkward_dir):
-    return Lakehouse.branch(spark, awkward_dir)
+    return Lakehouse.for_job(spark, awkward_dir)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -47,7 +47,7 @@ def test_a_stopped_backfill_continues_with_the_first_unfinished_pass(spark, stor
 
 
 def test_a_backfill_finishes_a_day_that_the_daily_load_left_half_done(stored):
-    load_day(stored, stored.read(LANDING), Run(DAYS[0]), retry=NO_RETRY, stop_after=BRONZE)
+    load_day(stored, stored.read(LANDING), DAYS[0], retry=NO_RETRY, stop_after=BRONZE)
     backfill(stored, stored.read(LANDING))
     assert_tables_are(stored, by_hand.load_days(TABLES, LANDED))
 
@@ -59,16 +59,50 @@ def test_filling_a_gap_does_not_overwrite_the_days_after_it(lake, stored):
     assert_tables_are(lake, by_hand.load_days({}, LANDED))
 
 
-def test_catching_up_equals_running_the_later_stages_for_each_waiting_day(stored):
+@pytest.mark.parametrize("days_per_pass", [3, 31])
+def test_catching_up_lets_every_waiting_version_take_effect_in_date_order(stored, days_per_pass):
     waiting = sorted({row["processing_date"] for table in (BRONZE, SILVER) for row in TABLES[table.name]})
-    assert catch_up(stored) == waiting
+    stored.replace(BRONZE, stored.read(BRONZE))
+    assert catch_up(stored, days_per_pass=days_per_pass) == waiting
     assert catch_up(stored) == []
-    assert_tables_are(stored, by_hand.load_days(TABLES, [], waiting))
+    assert_tables_are(stored, by_hand.catch_up(TABLES))
+
+
+def test_catching_up_keeps_the_later_version_and_bronze_on_a_tie(spark, tmp_path):
+    days = {"earlier": MONDAY, "equal": TUESDAY, "later": WEDNESDAY}
+    marks = {layer: dict.fromkeys(("status", "name", "course_name"), layer) for layer in ("bronze", "silver")}
+    bronze = [delivered(case, case, day, **marks["bronze"]) for case, day in days.items()]
+    silver = [cleaned(case, case, TUESDAY, **marks["silver"]) for case in days]
+    lake = Lakehouse(spark, write_tables(tmp_path, bronze_data=bronze, silver_data=silver))
+
+    catch_up(lake)
+
+    winners = [("earlier", "silver"), ("equal", "bronze"), ("later", "bronze")]
+    assert tuples(lake.read(SILVER), "student_id", "status") == winners
+    assert tuples(lake.read(FACT), "student_id", "status") == winners
+    assert tuples(lake.read(DIM_STUDENT), "student_id", "name") == winners
+    assert tuples(lake.read(DIM_COURSE), "course_id", "course_name") == winners
+
+
+def test_a_rebuilt_silver_reaches_gold_by_catching_up(spark, lake):
+    load_day(lake, frame(spark, LANDING, [delivered()]), MONDAY, retry=NO_RETRY)
+    maintenance.rebuild_silver_from_bronze(spark, lake.root, CleaningRules(on_time_days=10), output_dir=lake.root)
+    lake = Lakehouse(spark, lake.root)
+    assert catch_up(lake) == [MONDAY]
+    assert tuples(lake.read(FACT), "course_completion_rate") == [("Delayed",)]
+
+
+def test_a_repaired_silver_reaches_gold_by_catching_up(spark, lake):
+    load_day(lake, frame(spark, LANDING, [delivered(completion_date="12/31/9999")]), MONDAY, retry=NO_RETRY)
+    maintenance.repair_placeholder_completions(spark, lake.root, output_dir=lake.root)
+    lake = Lakehouse(spark, lake.root)
+    assert catch_up(lake) == [MONDAY]
+    assert tuples(lake.read(FACT), "completion_time_days", "course_completion_rate") == [(None, "In-Progress")]
 
 
 def test_catching_up_passes_on_a_day_that_bronze_has_taken_again(spark, lake):
-    load_day(lake, frame(spark, LANDING, [delivered("S1")]), Run(MONDAY, "morning"), retry=NO_RETRY)
-    load_day(lake, frame(spark, LANDING, [delivered("S2")]), Run(MONDAY, "evening"), retry=NO_RETRY, stop_after=BRONZE)
+    load_day(lake, frame(spark, LANDING, [delivered("S1")]), MONDAY, retry=NO_RETRY)
+    load_day(lake, frame(spark, LANDING, [delivered("S2")]), MONDAY, retry=NO_RETRY, stop_after=BRONZE)
     assert catch_up(lake) == [MONDAY]
     assert tuples(lake.read(FACT), "student_id") == [("S1",), ("S2",)]
 
@@ -80,21 +114,20 @@ def test_a_day_that_was_caught_up_still_takes_its_landed_rows(spark, lake):
     assert tuples(lake.read(FACT), "student_id") == [("S1",), ("S2",)]
 
 
-def test_a_labelled_backfill_loads_a_finished_day_again_but_keeps_what_came_later(spark, lake):
+def test_a_backfill_loads_a_day_that_has_changed_again_but_keeps_what_came_later(spark, lake):
     rows = [delivered("S1", name="old"), delivered("S1", day=TUESDAY, name="new")]
     backfill(lake, frame(spark, LANDING, rows))
     rows += [delivered("S2"), delivered("S1", "C2", name="old")]
 
     for loaded in ([MONDAY], []):
-        assert backfill(lake, frame(spark, LANDING, rows), last_day=MONDAY, label="missed file") == loaded
+        assert backfill(lake, frame(spark, LANDING, rows), last_day=MONDAY) == loaded
     assert_tables_are(lake, by_hand.load_days({}, rows))
 
 
-def test_bucketed_tables_end_with_the_same_rows(spark, awkward_dir, tmp_path, set_conf):
+def test_daily_loads_and_a_backfill_without_broadcasts_end_with_the_same_rows(spark, awkward_dir, tmp_path, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    lake = Lakehouse.branch(spark, awkward_dir, str(tmp_path / "the school's tables"))
-    lake.bucket([BRONZE, SILVER, FACT], 3)
+    lake = Lakehouse.for_job(spark, awkward_dir, str(tmp_path / "the school's tables"))
     for day in DAYS[:2]:
-        load_day(lake, lake.read(LANDING), Run(day), retry=NO_RETRY)
+        load_day(lake, lake.read(LANDING), day, retry=NO_RETRY)
     backfill(lake, lake.read(LANDING))
     assert_tables_are(lake, by_hand.load_days(TABLES, LANDED))

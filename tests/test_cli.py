@@ -12,7 +12,7 @@ from rollbook.sources.lakehouse import Lakehouse
 from rollbook.streaming.monitors import COURSE_MEASURES, QUALITY_COUNTS
 from tests import by_hand
 from tests.expected import assert_same_rows, assert_tables_are
-from tests.rows import HEADER, MONDAY, TUESDAY, delivered, drop_file, records, tuples
+from tests.rows import HEADER, MONDAY, TUESDAY, cleaned, delivered, drop_file, records, tuples, write_tables
 
 MONDAYS_ROWS = [delivered("S1", name="Lee, Kim"), delivered("S2"), delivered("S3"), delivered(None)]
 TUESDAYS_ROWS = [delivered("S1", day=TUESDAY, status="Dropped"), delivered("S1", "C2", TUESDAY)]
@@ -32,25 +32,21 @@ def stored(spark, tmp_path):
     return lambda table: Lakehouse(spark, str(tmp_path / "tables")).read(table)
 
 
-def test_stage_by_stage_and_a_daily_load_and_then_compaction(run, lake, stored, capsys):
+def test_stage_by_stage_and_then_a_daily_load_into_named_tables(spark, run, lake):
     run(f"land --drop @drop --landing @landing --run-time {MONDAY}T22:00")
     for stage in ("bronze --landing @landing", "silver", "gold"):
         run(f"{stage} --tables @tables --run-date {MONDAY}")
+    run("name-tables --tables @tables --namespace campus")
     run(f"daily-load --drop @drop --landing @landing --tables @tables --run-time {TUESDAY}T22:00")
-    scattered = {path.rpartition("/")[0].rpartition("/")[2] for path in stored(FACT).inputFiles()}
-
-    run("compact --tables @tables")
-    run("unused-folders --tables @tables")
 
     assert_tables_are(lake, LOADED)
-    assert scattered <= {folder.rpartition("/")[2] for folder in capsys.readouterr().out.split()}
+    assert_same_rows(records(spark.table(f"campus.{FACT.name}")), LOADED[FACT.name])
 
 
 def test_missed_days_are_landed_again_and_backfilled(run, lake):
     run(f"reland --drop @drop --landing @landing --days {MONDAY} {TUESDAY}")
     run(f"bronze --landing @landing --tables @tables --run-date {MONDAY}")
     run("catch-up --tables @tables")
-    run("bucket --tables @tables --buckets 2")
     run(f"backfill --landing @landing --tables @tables --first-day {TUESDAY}")
     assert_tables_are(lake, LOADED)
 
@@ -94,9 +90,35 @@ def test_the_audits_run_on_the_catalogued_folders(spark, run, tmp_path):
     ]
 
 
-def test_a_refused_load_ends_with_its_reason(run):
+def test_a_held_day_is_refused_with_its_reason_until_it_is_released(run, lake):
     with pytest.raises(SystemExit, match="refused: .* of student_id is null"):
         run(f"daily-load --gate --drop @drop --landing @landing --tables @tables --run-time {MONDAY}T22:00")
+    with pytest.raises(SystemExit, match="refused: .* until it is released"):
+        run(f"bronze --landing @landing --tables @tables --run-date {MONDAY}")
+    run(f"daily-load --drop @drop --landing @landing --tables @tables --run-time {TUESDAY}T22:00")
+    run(f"release --landing @landing --tables @tables --day {MONDAY}")
+    assert_tables_are(lake, LOADED)
+
+
+def test_a_job_takes_its_date_selection_and_rules_from_the_command_line(spark, run, tmp_path):
+    facts = [cleaned("S1", status="Dropped"), cleaned("S2"), cleaned("S3")]
+    write_tables(tmp_path / "stored", bronze_data=MONDAYS_ROWS[1:] + TUESDAYS_ROWS, fact_enrolment=facts)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
+
+    def result_of(job, parameter, *columns):
+        run(f"run {job} --tables @stored --out @{job} --param", parameter)
+        return tuples(spark.read.parquet(str(tmp_path / job)), *columns)
+
+    assert result_of("bronze_to_silver", f"run_date={TUESDAY}", "course_id") == [("C1",), ("C2",)]
+    selection = 'selections={"left": {"status": ["Dropped"]}}'
+    assert result_of("sliced_measures", selection, "selection_name", "total_students") == [("left", 1)]
+    rebuilt = result_of("rebuild_silver_from_bronze", 'rules={"on_time_days": 10}', "course_completion_rate")
+    assert set(rebuilt) == {("Delayed",)}
+    assert set(shared.iterdir()) == scratch_before
+    for mistake in ("run_date=soon", "colour=red"):
+        with pytest.raises(SystemExit, match=mistake.partition("=")[0]):
+            run(f"run bronze_to_silver --tables @stored --param {mistake}")
 
 
 def test_a_job_stores_its_table_only_where_it_is_told_to(run, stored, awkward_dir, capsys):

@@ -16,8 +16,18 @@ from rollbook.enrolment import (
     CleaningRules,
 )
 from rollbook.errors import NotNullViolation
-from rollbook.plans.loads.daily_load import NO_RETRY, Retry, load_day, load_gold, load_silver, run_daily_load
-from rollbook.plans.loads.progress import Run
+from rollbook.operators.frames import small_frame
+from rollbook.plans.loads.daily_load import (
+    NO_RETRY,
+    Retry,
+    load_bronze,
+    load_day,
+    load_gold,
+    load_silver,
+    run_daily_load,
+    run_schedule,
+)
+from rollbook.plans.loads.progress import days_taken
 from rollbook.plans.loads.refresh import refresh_from_extract
 from rollbook.plans.loads.rehearsals import first_load_bootstrap
 from rollbook.sources.lakehouse import Lakehouse
@@ -30,9 +40,9 @@ from tests.rows import MONDAY, TUESDAY, cleaned, delivered, drop_file, frame, tu
 
 
 def test_a_load_leaves_all_five_tables_as_worked_out_by_hand(spark, awkward_dir):
-    lake, tables = Lakehouse.branch(spark, awkward_dir), awkward_tables()
+    lake, tables = Lakehouse.for_job(spark, awkward_dir), awkward_tables()
 
-    report = load_day(lake, lake.read(LANDING), Run(MONDAY), retry=NO_RETRY)
+    report = load_day(lake, lake.read(LANDING), MONDAY, retry=NO_RETRY)
 
     expected = by_hand.load_day(tables, tables[LANDING.name], MONDAY)
     assert_tables_are(lake, expected)
@@ -44,14 +54,14 @@ def test_a_load_leaves_all_five_tables_as_worked_out_by_hand(spark, awkward_dir)
 def test_a_load_that_fails_at_every_table_in_turn_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     for table in LOADED_TABLES:
-        lake = Lakehouse.branch(spark, awkward_dir, str(tmp_path))
+        lake = Lakehouse.for_job(spark, awkward_dir, str(tmp_path))
         fail_publishes(lake, table)
         with pytest.raises(Outage):
-            load_day(lake, lake.read(LANDING), Run(MONDAY), retry=NO_RETRY)
+            load_day(lake, lake.read(LANDING), MONDAY, retry=NO_RETRY)
 
-    lake = Lakehouse(spark, str(tmp_path))
-    assert list(load_day(lake, lake.read(LANDING), Run(MONDAY), retry=NO_RETRY)) == [FACT.name]
-    assert load_day(lake, lake.read(LANDING), Run(MONDAY), retry=NO_RETRY) == {}
+    lake = Lakehouse.for_job(spark, awkward_dir, str(tmp_path))
+    assert list(load_day(lake, lake.read(LANDING), MONDAY, retry=NO_RETRY)) == [FACT.name]
+    assert load_day(lake, lake.read(LANDING), MONDAY, retry=NO_RETRY) == {}
     assert_tables_are(lake, by_hand.load_day(tables, tables[LANDING.name], MONDAY))
 
 
@@ -60,17 +70,17 @@ def test_a_failed_stage_is_tried_twice_more(spark, lake):
     fail_publishes(lake, SILVER, times=5)
 
     with pytest.raises(Outage):
-        load_day(lake, landed, Run(MONDAY), retry=retry)
+        load_day(lake, landed, MONDAY, retry=retry)
     assert not any(lake.exists(table) for table in (SILVER, *GOLD_TABLES))
 
-    load_day(lake, landed, Run(MONDAY), retry=retry)
+    load_day(lake, landed, MONDAY, retry=retry)
     assert (lake.read(BRONZE).count(), lake.read(FACT).count()) == (2, 1)
 
 
 def test_an_invalid_redelivery_changes_bronze_but_not_gold(spark, lake):
     rows = [delivered(final_grade="B"), delivered(day=TUESDAY, final_grade="A", enrollment_date=None)]
     for day in (MONDAY, TUESDAY):
-        load_day(lake, frame(spark, LANDING, rows), Run(day), retry=NO_RETRY)
+        load_day(lake, frame(spark, LANDING, rows), day, retry=NO_RETRY)
     assert tuples(lake.read(BRONZE), "final_grade", "processing_date") == [("A", TUESDAY)]
     assert tuples(lake.read(FACT), "final_grade", "processing_date") == [("B", MONDAY)]
 
@@ -80,24 +90,24 @@ def test_the_silver_stage_reports_its_funnel_and_refuses_nulls(spark, lake, capl
     lake.replace(BRONZE, frame(spark, BRONZE, rows))
     without_age = CleaningRules(defaults={name: value for name, value in DEFAULTS.items() if name != "age"})
     with pytest.raises(NotNullViolation, match="age"):
-        load_silver(lake, Run(MONDAY), without_age)
+        load_silver(lake, MONDAY, without_age)
     assert not lake.exists(SILVER)
 
     with caplog.at_level(logging.INFO, logger="rollbook"):
-        load_silver(lake, Run(MONDAY))
+        load_silver(lake, MONDAY)
     assert "4 Bronze rows, 3 without duplicates, 2 with all required columns" in caplog.text
 
 
 def test_no_gold_table_is_published_if_the_facts_break_not_null(spark, tmp_path):
     lake = Lakehouse(spark, write_tables(tmp_path, silver_data=[cleaned(status=None)]))
     with pytest.raises(NotNullViolation, match="status"):
-        load_gold(lake, Run(MONDAY))
+        load_gold(lake, MONDAY)
     assert Lakehouse(spark, lake.root).read(DIM_STUDENT).isEmpty()
 
 
 def test_gold_takes_one_fact_for_a_key_that_silver_repeats(spark, tmp_path):
     lake = Lakehouse(spark, write_tables(tmp_path, silver_data=[cleaned(final_grade=grade) for grade in "BAB"]))
-    load_gold(lake, Run(MONDAY))
+    load_gold(lake, MONDAY)
     assert tuples(lake.read(FACT), "final_grade") == [("A",)]
 
 
@@ -114,6 +124,27 @@ def test_a_second_run_on_one_day_loads_what_came_since_and_a_restart_does_nothin
     assert LandingFolder(spark, folders[1], EXTRACT_SCHEMA).read().count() == 6
 
 
+@pytest.mark.parametrize("evening", [[delivered("S1"), delivered("S2")], [delivered("S2")]], ids=["grown", "corrected"])
+def test_stages_that_are_run_again_for_a_day_merge_the_rows_that_are_there_now(spark, lake, evening):
+    for landed in ([delivered("S1")], evening):
+        assert load_bronze(lake, frame(spark, LANDING, landed), MONDAY)[BRONZE.name].rows_inserted == 1
+        load_silver(lake, MONDAY)
+        load_gold(lake, MONDAY)
+    assert tuples(lake.read(FACT), "student_id") == [("S1",), ("S2",)]
+
+
+def test_a_schedule_tells_which_run_added_each_fact(spark, lake, tmp_path):
+    lake.replace(FACT, frame(spark, FACT, [cleaned("S1", day=date(2024, 1, 1))]))
+    drop_file(tmp_path / "drop/a.csv", "2024-03-04 08:00", [delivered("S1"), delivered("S2", name="Bo")])
+    drop_file(tmp_path / "drop/b.csv", "2024-03-04 15:00", [delivered("S2", name="Al"), delivered("S3")])
+    starts = [(7, datetime(2024, 3, 4, 22)), (8, datetime(2024, 3, 4, 9)), (9, datetime(2024, 3, 5, 9))]
+    runs = small_frame(spark, starts, "run_id long, started_at timestamp_ntz")
+
+    star = run_schedule(lake, str(tmp_path / "drop"), str(tmp_path / "landing"), runs, NO_RETRY)
+
+    assert tuples(star, "student_id", "name", "first_run_id") == [("S1", None, None), ("S2", "Al", 8), ("S3", None, 7)]
+
+
 def test_a_first_day_without_rows_leaves_five_typed_tables_that_later_runs_keep(spark, awkward_dir, tmp_path):
     assert first_load_bootstrap(spark, awkward_dir, date(2020, 1, 1), str(tmp_path)).isEmpty()
     for table in LOADED_TABLES:
@@ -125,7 +156,7 @@ def test_a_first_day_without_rows_leaves_five_typed_tables_that_later_runs_keep(
 
 
 def test_a_refresh_replaces_all_earlier_output(spark, lake, tmp_path):
-    load_day(lake, frame(spark, LANDING, [delivered("gone")]), Run(MONDAY), retry=NO_RETRY)
+    load_day(lake, frame(spark, LANDING, [delivered("gone")]), MONDAY, retry=NO_RETRY)
     rows = [delivered(), delivered(), delivered(None), delivered("S1", "C2", completion_date=None)]
     drop_file(tmp_path / "extract.csv", "2024-03-05", rows)
 
@@ -134,4 +165,4 @@ def test_a_refresh_replaces_all_earlier_output(spark, lake, tmp_path):
     assert list(report.row_counts.values()) == [4, 3, 2, 1, 2, 2]
     assert report.facts_per_category == {"In-Progress": 1, "On-Time": 1}
     assert_tables_are(lake, by_hand.load_day({}, [row | {"processing_date": TUESDAY} for row in rows], TUESDAY))
-    assert not Run(MONDAY).has_reached(lake, FACT)
+    assert days_taken(lake, FACT) == {TUESDAY}

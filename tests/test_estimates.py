@@ -15,7 +15,7 @@ from rollbook.plans.reports.estimates import (
 )
 from rollbook.plans.reports.page import SLICERS
 from rollbook.plans.shared_sql import HAS_IDS, STAR
-from tests.expected import assert_scalable_plan, run_sql
+from tests.expected import assert_scalable_plan, plans_run, run_sql, scans_of
 from tests.rows import MONDAY, TUESDAY, delivered, frame, tuples, write_tables
 
 
@@ -59,12 +59,17 @@ def test_a_day_is_added_without_the_rows_of_earlier_days(spark, lake):
     assert tuples(students_from_sketches(lake)) == [("C1", MONDAY, 3, 2, 2), ("C1", TUESDAY, 2, 2, 3)]
 
 
-def test_days_that_have_a_sketch_are_not_read_again(spark, tmp_path):
+def test_a_day_that_has_grown_is_sketched_again_and_the_others_are_not_read(spark, tmp_path):
     sketches = str(tmp_path / "sketches")
-    approx_students_to_date(spark, write_tables(tmp_path / "monday", landing_rows=[delivered("S1")]), sketches)
-    later = write_tables(tmp_path / "tuesday", landing_rows=[delivered("unread")] * 5 + [delivered("S2", day=TUESDAY)])
-    estimates = tuples(approx_students_to_date(spark, later, sketches))
-    assert estimates == [("C1", MONDAY, 1, 1, 1), ("C1", TUESDAY, 1, 1, 2)]
+    landed = [delivered("S1"), delivered("S1", day=TUESDAY)]
+    approx_students_to_date(spark, write_tables(tmp_path / "morning", landing_rows=landed), sketches)
+    landed += [delivered(f"S{number}", day=TUESDAY) for number in range(2, 51)]
+    with plans_run(spark) as plans:
+        estimates = approx_students_to_date(spark, write_tables(tmp_path / "evening", landing_rows=landed), sketches)
+
+    assert tuples(estimates) == [("C1", MONDAY, 1, 1, 1), ("C1", TUESDAY, 50, 50, 50)]
+    counting, sketching = scans_of(plans, "landing_rows")
+    assert "student_id" not in counting and f"EqualTo(processing_date,{TUESDAY})" in sketching
 
 
 def test_the_quantiles_are_those_of_the_sorted_days(spark, source_dir):

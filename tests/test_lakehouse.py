@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.errors import ConcurrentPublish, MergeConflict, NotNullViolation
+from rollbook.errors import MergeConflict, NotNullViolation
 from rollbook.operators.frames import small_frame
-from rollbook.sources.lakehouse import MAX_FOLDERS, Lakehouse
+from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.parquet_folders import BUCKETS_SETTING
 from rollbook.table_spec import TableSpec
 from tests.rows import tuples
 
@@ -15,6 +16,7 @@ ROOMS = TableSpec(
     "rooms",
     StructType().add("room", "integer").add("use", "string", nullable=False).add("seats", "long", nullable=False),
     key=("room",),
+    bucketed=True,
 )
 STORED = [(1, "lab", 10), (2, "gym", 20), (3, "hall", 30)]
 
@@ -38,48 +40,30 @@ def folders_read(lake):
     return {path.rpartition("/")[0] for path in lake.read(ROOMS).inputFiles()}
 
 
-def test_an_upsert_writes_only_its_batch(filled, rooms):
-    before = folders_read(filled)
+def test_the_folder_of_an_upserted_table_holds_all_of_it_as_plain_parquet(spark, filled, rooms):
     metrics = filled.upsert(ROOMS, rooms((2, "art", 25), (4, "new", 5)))
 
-    assert reopened(filled) == [(1, "lab", 10), (2, "art", 25), (3, "hall", 30), (4, "new", 5)]
+    written = spark.read.parquet(filled.folder(ROOMS).path)
+    assert tuples(written) == reopened(filled) == [(1, "lab", 10), (2, "art", 25), (3, "hall", 30), (4, "new", 5)]
     assert (metrics.rows_inserted, metrics.rows_updated, metrics.rows_affected, metrics.total_rows) == (1, 1, 2, 4)
-    (added,) = folders_read(filled) - before
-    assert filled.spark.read.parquet(added).count() == 2
 
 
-def test_a_table_is_rewritten_once_most_of_its_stored_rows_are_superseded(filled, rooms):
-    for seats in (1, 2):
-        filled.upsert(ROOMS, rooms((1, "lab", seats), (2, "gym", seats)))
-
-    assert len(folders_read(filled)) == 1
-    assert reopened(filled) == [(1, "lab", 2), (2, "gym", 2), (3, "hall", 30)]
-    assert len(filled.unused_folders()) == 3
-
-
-def test_the_number_of_folders_is_bounded(filled, rooms):
-    added = [(10 + number, "new", number) for number in range(MAX_FOLDERS)]
-    for row in added:
-        filled.upsert(ROOMS, rooms(row))
-    assert len(folders_read(filled)) == 1
+def test_a_table_keeps_one_file_per_bucket_and_takes_a_new_number_of_them(filled, rooms, set_conf):
+    added = [(10 + number, "new", number) for number in range(30)]
+    for buckets in (2, 3, 3):
+        set_conf({BUCKETS_SETTING: str(buckets)})
+        filled.upsert(ROOMS, rooms(*added))
+        assert len(filled.read(ROOMS).inputFiles()) == filled.folder(ROOMS).buckets == buckets
     assert reopened(filled) == STORED + added
 
 
-def test_deduplicated_batches_are_folded_together_without_touching_the_base(filled, rooms):
-    base = folders_read(filled)
-    for seats in range(MAX_FOLDERS):
-        filled.publish(filled.stage_batch(ROOMS, rooms((1, "art", seats), (10 + seats % 2, "new", seats))))
-    assert base < folders_read(filled) and len(folders_read(filled)) == 2
-    assert reopened(filled) == [(1, "art", 15), *STORED[1:], (10, "new", 14), (11, "new", 15)]
-
-
 def test_stored_repeats_of_a_key_are_all_updated(lake, rooms):
     lake.replace(ROOMS, rooms(*STORED, (1, "old", 0), (None, "attic", 1)))
     lake.upsert(ROOMS, rooms((1, "art", 5), (None, "attic", 1)))
     assert reopened(lake) == [(1, "art", 5), (1, "art", 5), *STORED[1:], (None, "attic", 1), (None, "attic", 1)]
 
 
-@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace, Lakehouse.stage_batch])
+@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace])
 def test_nulls_in_not_null_columns_are_refused_by_name(filled, rooms, change):
     with pytest.raises(NotNullViolation) as refusal:
         change(filled, ROOMS, rooms((1, None, None), (2, None, 5)))
@@ -93,7 +77,7 @@ def test_a_conflicting_batch_is_refused(filled, rooms):
     assert reopened(filled) == STORED
 
 
-@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace, Lakehouse.stage_batch])
+@pytest.mark.parametrize("change", [Lakehouse.upsert, Lakehouse.replace])
 def test_a_failed_write_leaves_the_table_readable(filled, change):
     failing = F.when(F.col("room") == 3, F.raise_error("made-up failure")).otherwise("art")
     with pytest.raises(Exception, match="made-up failure"):
@@ -109,12 +93,27 @@ def test_staged_rows_are_seen_only_by_readers_who_open_after_the_publish(filled,
     assert reopened(filled) == [(9, "new", 9)]
 
 
-def test_a_writer_that_has_been_overtaken_cannot_publish(filled, rooms):
-    overtaken = Lakehouse(filled.spark, filled.root)
-    filled.upsert(ROOMS, rooms((4, "new", 4)))
-    with pytest.raises(ConcurrentPublish):
-        overtaken.upsert(ROOMS, rooms((5, "late", 5)))
-    assert reopened(filled) == [*STORED, (4, "new", 4)]
+def test_a_named_table_follows_every_publish_but_no_failed_write(spark, filled, rooms):
+    spark.sql("CREATE NAMESPACE other_school")
+    rooms((9, "new", 9)).write.saveAsTable("other_school.rooms")
+    for _ in range(2):
+        filled.name_tables([ROOMS], "school")
+
+    Lakehouse(spark, filled.root).upsert(ROOMS, rooms((4, "new", 4)))
+    with pytest.raises(NotNullViolation):
+        Lakehouse(spark, filled.root).replace(ROOMS, rooms((5, None, 5)))
+    Lakehouse.for_job(spark, filled.root).upsert(ROOMS, rooms((6, "trial", 6)))
+
+    assert tuples(spark.sql("SELECT * FROM school.rooms")) == [*STORED, (4, "new", 4)]
+    assert tuples(spark.sql("SELECT * FROM other_school.rooms")) == [(9, "new", 9)]
+
+
+def test_tables_can_lie_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path, rooms):
+    spark.conf.set("fs.viewfs.mounttable.school.link./tables", tmp_path.as_uri())
+    lake = Lakehouse(spark, "viewfs://school/tables/rooms")
+    lake.replace(ROOMS, rooms(*STORED))
+    lake.upsert(ROOMS, rooms((4, "new", 4)))
+    assert reopened(lake) == [*STORED, (4, "new", 4)]
 
 
 def test_only_missing_tables_are_created(filled, tmp_path):
@@ -137,20 +136,20 @@ def test_an_unreadable_table_is_an_error_and_not_an_empty_start(spark, tmp_path,
         lake.upsert(ROOMS, rooms(*STORED))
 
 
-def test_a_branch_leaves_its_origin_untouched(spark, tmp_path, rooms):
-    origin = tmp_path / "origin"
-    rooms(*STORED).write.parquet(str(origin / "rooms"))
-    files = sorted(origin.rglob("*"))
+def test_a_job_leaves_its_inputs_untouched_and_its_output_needs_none_of_them(spark, tmp_path, rooms):
+    inputs = tmp_path / "inputs"
+    rooms(*STORED).write.parquet(str(inputs / "rooms"))
+    files = sorted(inputs.rglob("*"))
 
-    branch = Lakehouse.branch(spark, str(origin))
-    branch.upsert(ROOMS, rooms((1, "art", 1)))
+    output = Lakehouse.for_job(spark, str(inputs))
+    output.upsert(ROOMS, rooms((1, "art", 1)))
 
-    assert reopened(branch) == [(1, "art", 1), *STORED[1:]]
-    assert sorted(origin.rglob("*")) == files
-    assert Path(branch.root.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert reopened(output) == [(1, "art", 1), *STORED[1:]]
+    assert sorted(inputs.rglob("*")) == files
+    (folder,) = folders_read(output)
+    assert Path(folder.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_copied_folder_uses_its_own_data(spark, filled, tmp_path):
     copy = Lakehouse(spark, str(shutil.copytree(tmp_path / "tables", tmp_path / "copy")))
-    assert copy.unused_folders() == []
     assert reopened(copy) == STORED and not folders_read(copy) & folders_read(filled)

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from rollbook.errors import MergeConflict
 from rollbook.operators.frames import small_frame
-from rollbook.operators.merge import check_merge, overlay, upsert
+from rollbook.operators.merge import MergeMetrics, action_counts, check_source, upsert
 from tests.rows import tuples
 
 SCHEMA = "key int, value string"
@@ -28,27 +28,19 @@ def test_upsert_and_its_metrics_follow_the_rules_of_merge(spark, target, source,
     expected = upsert_by_hand(target, source, null_keys_match)
 
     assert Counter(tuples(upsert(*arguments))) == Counter(expected)
-    metrics, actions = check_merge(*arguments), Counter(action for _, _, action in expected)
+    metrics = MergeMetrics(**upsert(*arguments).agg(*action_counts()).first().asDict())
+    actions = Counter(action for _, _, action in expected)
     assert (metrics.rows_inserted, metrics.rows_updated) == (actions["inserted"], actions["updated"])
     assert (metrics.rows_untouched, metrics.total_rows) == (actions["kept"], len(expected))
 
 
-@few_examples
-@given(batches=st.lists(BATCH, min_size=1, max_size=4), null_keys_match=st.booleans())
-def test_an_overlay_equals_upserting_in_turn(spark, batches, null_keys_match):
-    table = []
-    for batch in batches:
-        table = [row[:2] for row in upsert_by_hand(table, batch, null_keys_match)]
-    result = overlay([small_frame(spark, batch, SCHEMA) for batch in batches], ["key"], null_keys_match)
-    assert Counter(tuples(result)) == Counter(table)
-
-
-@pytest.mark.parametrize("target", [[], [(1, "old")]], ids=["double insert", "ambiguous update"])
-def test_a_source_that_repeats_a_key_is_refused(spark, target):
+@pytest.mark.parametrize(("key", "null_keys_match"), [(1, False), (None, True)])
+def test_a_source_that_repeats_a_key_is_refused(spark, key, null_keys_match):
     with pytest.raises(MergeConflict, match="key"):
-        check_merge(small_frame(spark, target, SCHEMA), small_frame(spark, [(1, "new")] * 2, SCHEMA), ["key"])
+        check_source(small_frame(spark, [(key, "new")] * 2, SCHEMA), ["key"], null_keys_match)
 
 
 def test_null_keys_never_conflict(spark):
     rows = small_frame(spark, [(None, "new")] * 2, SCHEMA)
-    assert check_merge(rows, rows, ["key"]).rows_inserted == 2
+    check_source(rows, ["key"])
+    assert tuples(upsert(rows, rows, ["key"]), "merge_action") == [("inserted",)] * 2 + [("kept",)] * 2

@@ -1,24 +1,28 @@
 """Properties of the plans that decide whether a job holds up on large and skewed tables."""
 
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import FACT, KEY, SILVER
+from rollbook.enrolment import BRONZE, DIM_STUDENT, FACT, KEY, LANDING, SILVER
 from rollbook.operators.dedupe import dedupe_by_key, flag_survivors
 from rollbook.operators.history import as_of_join
 from rollbook.operators.measures import DistinctCount, Slice, evaluate
-from rollbook.operators.merge import overlay, upsert
+from rollbook.operators.merge import without_newer_in
 from rollbook.operators.quality import attribute_conflicts
 from rollbook.operators.ranking import top_per_group
 from rollbook.operators.star import Star
-from rollbook.plans.layers import daily_choices, deliveries_of, on_days
-from rollbook.plans.reports import analysis, page
+from rollbook.plans.layers import daily_choices, deliveries_of
+from rollbook.plans.loads.backfill import backfill
+from rollbook.plans.loads.daily_load import NO_RETRY, load_day
+from rollbook.plans.loads.refresh import refresh_from_extract
+from rollbook.plans.reports import analysis, explore, page
 from rollbook.sources.lakehouse import Lakehouse
-from tests.expected import plan_of
-from tests.rows import MONDAY, TUESDAY, cleaned, frame
+from rollbook.streaming.loads import load_extracts
+from rollbook.streaming.monitors import track_course_measures
+from tests.expected import plan_of, plans_run, scans_of
+from tests.rows import MONDAY, THURSDAY, TUESDAY, WEDNESDAY, cleaned, delivered, drop_file, frame
 
 ROWS = 60_000
 
@@ -83,13 +87,9 @@ def test_a_hot_key_is_split_when_earlier_deliveries_are_searched(skewed, stored)
     assert "skew=true" in final_plan(daily_choices(deliveries_of(skewed, wanted)))
 
 
-def test_a_hot_key_is_split_when_a_batch_is_laid_over_a_table(skewed, stored):
-    assert "skew=true" in final_plan(overlay([skewed, stored(dedupe_by_key(skewed, KEY))], KEY))
-
-
-def test_a_key_that_the_target_repeats_is_split_in_an_upsert(skewed, stored):
-    merged = upsert(skewed, stored(dedupe_by_key(skewed, KEY)), KEY).withColumn("task", F.spark_partition_id())
-    assert max(Counter(merged.toArrow()["task"].to_pylist()).values()) < ROWS / 6
+def test_a_hot_key_is_split_when_waiting_versions_meet(skewed, stored):
+    rivals = stored(dedupe_by_key(skewed, KEY))
+    assert "skew=true" in final_plan(without_newer_in(skewed, rivals, KEY, "processing_date"))
 
 
 def test_a_hot_student_is_split_in_the_star_join(skewed, stored):
@@ -128,37 +128,54 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, set_con
     assert columns_read(job(spark, small_dir)) == needed
 
 
-def test_the_next_stage_reads_the_days_batch_alone(spark, lake):
-    lake.replace(SILVER, frame(spark, SILVER, [cleaned("S1"), cleaned("S2")]))
-    staged = lake.stage_upsert(SILVER, frame(spark, SILVER, [cleaned("S1", day=TUESDAY)]))
-    lake.publish(staged)
-    changed = lake.read(SILVER, on_days([TUESDAY]))
-    assert changed.inputFiles() == staged.new_rows.inputFiles()
-    assert f"EqualTo(processing_date,{TUESDAY})" in plan_of(changed)
+def test_after_three_loads_neither_a_read_nor_the_next_merge_shuffles_a_stored_table(spark, lake, small_dir, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    landed = Lakehouse(spark, small_dir).read(LANDING)
+    for day in (MONDAY, TUESDAY, WEDNESDAY):
+        load_day(lake, landed, day, retry=NO_RETRY)
+
+    preview = final_plan(explore.preview_table(spark, lake.root))
+    assert ("Exchange" in preview, preview.count("FileScan")) == (False, 1)
+
+    with plans_run(spark) as plans:
+        load_day(lake, landed, THURSDAY, retry=NO_RETRY)
+    stored_sides = re.findall(r"FullOuter\n((?: *:.*\n)+)", "".join(plans))
+    for table in (BRONZE, SILVER, DIM_STUDENT, FACT):
+        (stored_side,) = [side for side in stored_sides if f"/{table.name}/" in side]
+        assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    days_rows = [scan for scan in scans_of(plans, "_data/") if "Bucketed: true" not in scan]
+    assert days_rows and all(f"EqualTo(processing_date,{THURSDAY})" in scan for scan in days_rows)
+
+
+def test_a_backfill_reads_the_landed_rows_once(spark, lake, small_dir):
+    with plans_run(spark) as plans:
+        backfill(lake, Lakehouse(spark, small_dir).read(LANDING), landed_days=[MONDAY, TUESDAY, WEDNESDAY])
+    assert len(scans_of(plans, LANDING.name)) == 1
 
 
-def test_a_compacted_table_is_read_without_a_join(spark, lake):
-    lake.replace(FACT, frame(spark, FACT, [cleaned("S1"), cleaned("S2")]))
-    lake.upsert(FACT, frame(spark, FACT, [cleaned("S1", day=TUESDAY)]))
-    before = lake.read(FACT)
-    lake.compact([FACT, SILVER])
-    assert "Join" in plan_of(before) and "Join" not in plan_of(lake.read(FACT))
-    assert set(lake.read(FACT).collect()) == set(before.collect())
+def test_extracts_are_parsed_once_by_a_stream_batch_and_by_a_refresh(spark, lake, tmp_path):
+    for day in (MONDAY, TUESDAY):
+        drop_file(tmp_path / f"drop/{day}.csv", f"{day} 08:00", [delivered(), delivered("S2", enrollment_date=None)])
 
+    with plans_run(spark) as plans:
+        load_extracts(lake, str(tmp_path / "drop"), str(tmp_path / "checkpoint"))
+    assert "".join(plans).count("Scan ExistingRDD") == 1
 
-def test_the_joins_of_a_read_do_not_grow_with_the_number_of_batches(skewed):
-    assert plan_of(overlay([skewed] * 8, KEY)).count("Join") == 2
+    with plans_run(spark) as plans:
+        refresh_from_extract(lake, str(tmp_path / "drop"), WEDNESDAY)
+    assert [scan.split()[1] for scan in scans_of(plans, "/drop")] == ["text", "csv"]
 
 
-def test_a_bucketed_table_is_merged_and_read_without_a_shuffle(spark, lake, skewed, monkeypatch):
-    lake.replace(FACT, frame(spark, FACT, [cleaned(f"S{number}") for number in range(20)]))
-    lake.bucket([FACT], 5)
-    plans, first = [], type(skewed).first
-    monkeypatch.setattr(type(skewed), "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+def test_a_batch_of_course_measures_reads_the_facts_for_its_merge_and_four_columns_of_the_result(spark, lake, tmp_path):
+    lake.replace(FACT, frame(spark, FACT, [cleaned("S1")]))
+    frame(spark, SILVER, [cleaned("S2")]).write.parquet(str(tmp_path / "feed"))
+    with plans_run(spark) as plans:
+        track_course_measures(lake, str(tmp_path / "feed"), str(tmp_path / "checkpoint"))
+    merge, measures = scans_of(plans, FACT.name)
+    assert "Bucketed: true" in merge and measures.partition("ReadSchema")[2].count(",") == 3
 
-    metrics = lake.upsert(FACT, frame(spark, FACT, [cleaned(f"S{number}", day=TUESDAY) for number in range(15, 23)]))
 
-    assert (metrics.rows_updated, metrics.rows_inserted, lake.read(FACT).count()) == (5, 3, 23)
-    (counting,) = plans
-    assert "hashpartitioning" not in counting + plan_of(Lakehouse(spark, lake.root).read(FACT))
-    assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
+def test_the_report_page_reads_the_facts_three_times(spark, small_dir):
+    with plans_run(spark) as plans:
+        page.report_page_refresh(spark, small_dir).collect()
+    assert len(scans_of(plans, FACT.name)) == 3
