@@ -38,6 +38,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def in_longer_runs(starts: np.ndarray) -> np.ndarray:
+    """Whether each position shares its run, as given by ``run_starts``, with another."""
+    shared = ~starts
+    shared[:-1] |= ~starts[1:]
+    return shared
+
+
 def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """Whether each value occurs in a sorted array."""
     if not len(ascending):

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.llm.ragged import Ragged, mix, run_starts
+from rollbook.llm.ragged import Ragged, in_longer_runs, mix, run_starts
 from rollbook.llm.tokens import in_slices, to_binary, utf8
 
 KeysOf = Callable[[pa.Array], Ragged]
@@ -73,12 +73,12 @@ def _parcels(keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks on one occurrence of every key, and on all occurrences of the keys that have several."""
+    """Marks on the first occurrence of every key, and on all occurrences of the keys that have several."""
     order = np.argsort(keys)
-    opens = run_starts(keys[order])
-    first, repeated = np.ones(len(keys), bool), np.zeros(len(keys), bool)
-    first[order[~opens]] = False
-    repeated[order[~(opens & np.roll(opens, -1))]] = True
+    repeated = np.zeros(len(keys), bool)
+    repeated[order[in_longer_runs(run_starts(keys[order]))]] = True
+    first = ~repeated
+    first[np.flatnonzero(repeated)[np.unique(keys[repeated], return_index=True)[1]]] = True
     return first, repeated
 
 
