@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.frames import join_summary
 from rollbook.llm.steps import Steps
 
 LINK_SCHEMA = "id long, root long"
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, steps: Steps, links_per_task: int = L
         if parts == 1 or _all_point_to_roots(forest):
             return forest
         further = forest.groupBy("id").agg(F.min("root")).toDF("root", "further")
-        links = forest.join(further, "root", "left").select("id", F.coalesce("further", "root").alias("root"))
+        links = join_summary(forest, further, "root", "left").select("id", F.coalesce("further", "root").alias("root"))
 
 
 def union_find(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.cgk import GEOMETRIES, WindowIndex, least_edits
-from rollbook.llm.frames import digest, spare_name
+from rollbook.llm.frames import digest, join_summary, spare_name
 from rollbook.llm.steps import save_result
 from rollbook.llm.tokens import over_texts, strings
 
@@ -49,9 +49,9 @@ class Search:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """For each row: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` as sorted ``item_id`` and ``edits``."""
+    """For each row: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` of ``item_id`` and ``edits``."""
     leaks = _leaks(docs, benchmark, search).groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    rows = docs.select("doc_id", digest("text").alias("digest")).join(leaks, "digest", "left")
+    rows = join_summary(docs.select("doc_id", digest("text").alias("digest")), leaks, "digest", "left")
     contaminated = F.col("leaks").isNotNull().alias("contaminated")
     return rows.select("doc_id", contaminated, F.coalesce("leaks", F.array()).alias("leaks"))
 
@@ -60,7 +60,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     """The rows, unchanged, into which no item has leaked."""
     leaked = spare_name(docs, "digest")
     digests = _leaks(docs, benchmark, search).select(F.col("digest").alias(leaked)).distinct()
-    return docs.join(digests, digest("text") == F.col(leaked), "left_anti")
+    return join_summary(docs.withColumn(leaked, digest("text")), digests, leaked, "left_anti").drop(leaked)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -125,4 +125,6 @@ def _closest(item: str, text: str, starts: list[int], slack: int) -> int:
             stretches.append([max(0, start - slack), 0])
         stretches[-1][1] = start + len(item) + slack
     passages = [text[start:end] for start, end in stretches]
-    return 0 if any(item in passage for passage in passages) else min(least_edits(item, passage) for passage in passages)
+    if any(item in passage for passage in passages):
+        return 0
+    return min(least_edits(item, passage) for passage in passages)

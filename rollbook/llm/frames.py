@@ -24,6 +24,14 @@ def id_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, in such a way that adaptive execution can split a hot key.
+
+    It cannot while the aggregate arrives already partitioned on the key, so that side is dealt anew.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -32,4 +40,5 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A small table held in the plan itself. Unlike ``createDataFrame``, it starts no Python on the executors."""
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")))
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))

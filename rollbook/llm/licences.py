@@ -77,8 +77,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     same digest, the least name wins.
     """
     known = _known_digests(default_catalogue(docs.sparkSession) if catalogue is None else catalogue)
-    if known.count() <= MAX_BROADCAST_DIGESTS:
-        known = F.broadcast(known)
+    known = known.hint("broadcast" if known.count() <= MAX_BROADCAST_DIGESTS else "rebalance")
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), canonical_lines(F.col("text")).alias("lines"))
     entire_then_lines = F.array_prepend(F.array_remove(F.split("lines", "\n"), ""), _entire(F.col("lines")))

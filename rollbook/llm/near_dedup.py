@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import digest, id_order, spare_name
+from rollbook.llm.frames import digest, id_order, join_summary, spare_name
 from rollbook.llm.ragged import GOLDEN, Ragged, mix
 from rollbook.llm.similarity import Similarity, link_similar
 from rollbook.llm.steps import Steps, save_result
@@ -67,10 +67,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPIES
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its class) and whether it is that."""
     set_size = over_texts(partial(_set_sizes, similarity), "long")
     rows = docs.select("doc_id", set_size("text").alias("n_shingles"), digest("text").alias("digest"))
-    component_id = F.coalesce("component_id", "doc_id")
-    return rows.join(_classes(docs, similarity), "digest", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    classified = rows.join(_classes(docs, similarity), "digest", "left")
+    classified = classified.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return classified.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
@@ -79,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     leaders = _classes(docs, similarity).where("leads").withColumnRenamed("component_id", "doc_id")
     leaders = leaders.select(F.concat_ws(":", id_order(), F.hex("digest")).alias(row), F.col("leads").alias(leads))
     keyed = docs.withColumn(row, F.concat_ws(":", id_order(), F.hex(digest("text"))))
-    other_columns = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
-    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(row).orderBy(F.to_json(F.struct(other_columns)))))
+    other_columns = F.to_json(F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")))
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(row).orderBy(other_columns)))
     distinct = ranked.where(F.col(rank) == 1).join(leaders, row, "left")
     return distinct.where(F.col(leads) | ~F.coalesce("text", F.lit("")).rlike(WORD_PATTERN)).drop(row, rank, leads)
 
@@ -98,6 +97,6 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rooted = rooted.withColumn("root", F.coalesce("root", "id"))
         firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
         leads = F.col("digest") == F.col("first.digest")
-        classes = rooted.join(firsts, "root")
+        classes = join_summary(rooted, firsts, "root")
         classes = classes.select("digest", F.col("first.doc_id").alias("component_id"), leads.alias("leads"))
         return save_result(classes, "near-duplicate-classes")

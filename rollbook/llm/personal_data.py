@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import literal_rows
+from rollbook.llm.frames import join_summary, literal_rows
 from rollbook.llm.identifiers import STRICT_KINDS, TRIGGER, instance_of, mentions_in
 from rollbook.llm.steps import Steps, save_result
 from rollbook.llm.tokens import over_texts, strings
@@ -90,7 +90,7 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap, steps: Steps) -> DataFr
     beliefs = edges.withColumns({"kind": F.col("seed"), "confidence": F.lit(1.0)})
     count = 0
     for _ in range(max(1, bootstrap.rounds)):
-        votes = edges.join(_trusted_patterns(beliefs, bootstrap), "pattern")
+        votes = join_summary(edges, _trusted_patterns(beliefs, bootstrap), "pattern")
         best = votes.groupBy("instance").agg(F.max(F.struct("confidence", "kind", "pattern")).alias("best"))
         discovered = steps.save(best.select("instance", "best.*"))
         count, before = discovered.count(), count

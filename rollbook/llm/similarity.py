@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import LINK_SCHEMA, connected_components, union_find
-from rollbook.llm.ragged import GOLDEN, Ragged, mix, offsets_of, run_starts
+from rollbook.llm.frames import join_summary
+from rollbook.llm.ragged import GOLDEN, Ragged, in_longer_runs, mix, offsets_of, run_starts
 from rollbook.llm.shared_keys import even, shared_keys
 from rollbook.llm.steps import Steps
 from rollbook.llm.tokens import in_slices
@@ -45,7 +46,7 @@ class Similarity:
     percent: int
     bands: int
     rows: int
-    block_weight: int = 512 * _LEAST_WEIGHT
+    block_weight: int = 256 * _LEAST_WEIGHT
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or min(self.bands, self.rows) < 1:
@@ -54,7 +55,8 @@ class Similarity:
     def band_keys(self, texts: pa.Array) -> Ragged:
         shingles = self.shingles(texts)
         filled = shingles.lengths > 0
-        signatures = self.signatures(Ragged(shingles.values, offsets_of(shingles.lengths[filled])), self.bands * self.rows)
+        non_empty = Ragged(shingles.values, offsets_of(shingles.lengths[filled]))
+        signatures = self.signatures(non_empty, self.bands * self.rows)
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), len(signatures))
         for row in signatures.reshape(-1, self.rows).T:
             keys = keys * GOLDEN + row
@@ -67,13 +69,13 @@ def link_similar(texts: DataFrame, similarity: Similarity, steps: Steps) -> Data
     ``texts`` is a stored table of distinct ``text`` values, each with a unique ``id``.
     """
     members = steps.save(shared_keys(texts, similarity.band_keys, texts.count() * similarity.bands))
-    leaders = members.join(members.groupBy("key").agg(F.min("id").alias("leader")), "key")
+    leaders = join_summary(members, members.groupBy("key").agg(F.min("id").alias("leader")), "key")
     candidates = texts.select("id", "text").join(leaders.groupBy("id").agg(F.min("leader").alias("leader")), "id")
     candidates = steps.save(candidates.withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))))
 
     followings = candidates.groupBy("leader").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
-    home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    homes = candidates.join(followings, "leader").select("id", "leader", "weight", home.alias("home"))
+    home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("home")
+    homes = steps.save(join_summary(candidates, followings, "leader").select("id", "leader", "weight", home))
     home_seats = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "leader")).alias("id"))
     classes = connected_components(steps.save(_verify(home_seats, candidates, similarity)), steps)
 
@@ -111,7 +113,7 @@ def _in_open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
         (F.min("least_home") == F.max("greatest_home")).alias("all_met"),
         F.bit_xor("cast").alias("cast"),
     )
-    return members.join(buckets.where((F.col("other_blocks") > 0) & ~F.col("all_met")).drop("all_met"), "key")
+    return join_summary(members, buckets.where((F.col("other_blocks") > 0) & ~F.col("all_met")).drop("all_met"), "key")
 
 
 def _bucket_seats(members: DataFrame) -> DataFrame:
@@ -133,7 +135,8 @@ def _with_enough_in_common(members: DataFrame, candidates: DataFrame, similarity
     shingles = texts.mapInArrow(partial(_list_shingles, similarity), "id long, root long, shingle long")
     foreign = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("foreign"))
     enough = 100 * F.count_if("foreign") >= similarity.percent * F.count("*")
-    return shingles.join(foreign, "shingle").groupBy("id").agg(enough.alias("enough")).where("enough").select("id")
+    judged = join_summary(shingles, foreign, "shingle").groupBy("id").agg(enough.alias("enough"))
+    return judged.where("enough").select("id")
 
 
 def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +182,7 @@ def _similar_pairs(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.
     """
     order = shingles.argsort()
     opens = run_starts(shingles[order])
-    shared = ~opens
-    shared[:-1] |= shared[1:]
+    shared = in_longer_runs(opens)
     rows, columns = np.arange(len(sizes)).repeat(sizes)[order[shared]], opens[shared].cumsum() - 1
     common = np.zeros((len(sizes), len(sizes)))
     start = 0
