@@ -10,7 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollbook.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from rollbook.llm.ragged import Ragged, in_longer_runs, offsets_of, ranges, run_starts
+
+# Leaving out the settled rows takes a pass of its own, so it waits until only this share of the rows is unsettled.
+_WORTH_SKIPPING = 0.85
 
 
 class Transform(NamedTuple):
@@ -64,6 +67,11 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     longer, leading = map(np.concatenate, zip(*map(_last_to_first, shards, bases)))
     mark_rows = ranges(bases, np.array([len(shard.whole_rows) for shard in shards]))
 
+    # Whole strings get a byte beyond all others, which sorts them to the end, where they are cut off.
+    beyond = int(preceding.max()) + 1
+    preceding = preceding.astype(np.min_scalar_type(beyond))
+    preceding[longer < 0] = beyond
+
     # The interleave starts out right for one byte. A block is a run of rows that are equal as far as it is right.
     interleave = np.argsort(leading, kind="stable")
     common = np.full(len(interleave), depth, np.min_scalar_type(depth))
@@ -72,17 +80,16 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     readers, slots = np.arange(len(interleave)), np.arange(len(mark_rows), len(interleave))
     for length in range(1, depth):
         # Putting its preceding byte in front of each row, in a stable counting sort, makes it right for one more.
-        opens = common[readers] < length
-        rows = interleave[readers]
-        extended = longer[rows]
-        writers = np.flatnonzero(extended >= 0)
-        writers = writers[np.argsort(preceding[rows[writers]], kind="stable")]
-        interleave[slots] = extended[writers]
-        borders = slots[run_starts(opens.cumsum(dtype=np.int32)[writers])]
-        common[borders] = np.minimum(common[borders], length)
+        opens = common.take(readers) < length
+        rows = interleave.take(readers)
+        writers = preceding.take(rows).argsort(kind="stable")[: len(slots)]
+        interleave[slots] = longer.take(rows.take(writers))
+        borders = slots.compress(run_starts(opens.cumsum(dtype=np.int32).take(writers)))
+        common[borders] = np.minimum(common.take(borders), length)
         # A row that is alone in its block would write to the same slot in every later round.
-        unsettled = ~(opens & np.roll(opens, -1))
-        readers, slots = readers[unsettled], slots[unsettled[writers]]
+        unsettled = in_longer_runs(opens)
+        if np.count_nonzero(unsettled) < _WORTH_SKIPPING * len(readers):
+            readers, slots = readers.compress(unsettled), slots.compress(unsettled.take(writers))
     return Merged(_positions(longer, mark_rows)[interleave], common)
 
 

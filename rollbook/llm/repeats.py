@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.bwt import Transform, merge, transform
-from rollbook.llm.frames import digest, id_order
-from rollbook.llm.ragged import GOLDEN, Ragged, among, mix, offsets_of, ranges, run_starts
+from rollbook.llm.frames import digest, id_order, join_summary
+from rollbook.llm.ragged import GOLDEN, Ragged, among, in_longer_runs, mix, offsets_of, ranges, run_starts
 from rollbook.llm.shared_keys import even, shared_keys
 from rollbook.llm.steps import Steps, save_result
 from rollbook.llm.tokens import Spans, eight_bytes, hash_spans, in_slices, over_texts, runs_of, to_binary, utf8
@@ -41,7 +41,7 @@ _PIECE_COLUMNS = ("route", "content", "owner", "length")
 class Sizing:
     """How the work is cut up. None of this changes the result."""
 
-    pieces_per_group: int = 8192
+    pieces_per_group: int = 2048
     shards_per_group: int = 2
     texts_per_anchor: int = 50_000
 
@@ -90,7 +90,7 @@ def _pieces(texts: DataFrame, window: int, sizing: Sizing, steps: Steps) -> Data
     frequent = holders.groupBy("key").count().where(F.col("count") > sizing.texts_per_anchor)
     # The lowest bit of a key, which is otherwise zero, marks a frequent anchor.
     flagged = F.col("key") + F.col("count").isNotNull().cast("long")
-    anchors = holders.join(frequent, "key", "left").groupBy("id").agg(F.collect_list(flagged).alias("anchors"))
+    anchors = join_summary(holders, frequent, "key", "left").groupBy("id").agg(F.collect_list(flagged).alias("anchors"))
     anchored = texts.select("id", "owner", "text").join(anchors, "id")
     schema = "id long, owner long, offset long, route long, content long, piece binary"
     pieces = steps.save(anchored.mapInArrow(partial(_cut_into_pieces, window), schema))
@@ -102,8 +102,8 @@ def _earliest_owners(pieces: DataFrame, window: int, sizing: Sizing) -> DataFram
     """For each distinct piece, stretches from ``start`` to ``end`` whose windows have one ``earliest`` document."""
     count = pieces.agg(F.approx_count_distinct("content")).first()[0]
     group = F.pmod(F.xxhash64("route"), max(1, math.ceil(count / sizing.pieces_per_group)))
-    distinct = pieces.groupBy("route", "content", "piece").agg(F.min("owner").alias("owner"))
-    dealt = distinct.withColumns({"group": group, "shard": F.pmod("content", sizing.shards_per_group)})
+    distinct = pieces.groupBy("route", "piece").agg(F.min("owner").alias("owner"))
+    dealt = distinct.withColumns({"group": group, "shard": F.pmod(F.xxhash64("piece"), sizing.shards_per_group)})
     packed = ", ".join(f"{name} binary" for name in (*Transform._fields, *_PIECE_COLUMNS))
     transforms = dealt.groupBy("group", "shard").applyInArrow(_transform_shard, f"group long, {packed}")
 
@@ -179,8 +179,9 @@ def _cut_into_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _transform_shard(pieces: pa.Table) -> pa.Table:
     strings = utf8(pieces["piece"].combine_chunks())
-    described = pieces.append_column("length", pa.array(strings.lengths))
-    arrays = transform(strings)._asdict() | {name: described[name].to_numpy() for name in _PIECE_COLUMNS}
+    content = hash_spans(strings, Spans(strings.offsets[:-1], strings.offsets[1:], np.arange(len(strings.offsets))))
+    described = (pieces["route"].to_numpy(), content.values, pieces["owner"].to_numpy(), strings.lengths)
+    arrays = transform(strings)._asdict() | dict(zip(_PIECE_COLUMNS, described))
     return pa.table({"group": pieces["group"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
@@ -193,7 +194,7 @@ def _merge_group(shards: pa.Table, window: int) -> pa.Table:
     merged = merge(transforms, window)
 
     opens = merged.common < window
-    repeated = ~(opens & np.roll(opens, -1))
+    repeated = in_longer_runs(opens)
     suffixes, opens = merged.suffixes[repeated], opens[repeated]
     earliest = np.repeat(owner, length + 1)
     earliest[suffixes] = np.minimum.reduceat(earliest[suffixes], np.flatnonzero(opens))[opens.cumsum() - 1]
