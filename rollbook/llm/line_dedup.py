@@ -44,13 +44,12 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINES) -> Dat
     that repeat both id and text are one document and get the same result; different texts under one id are ordered by
     a hash.
     """
-    lines = F.split("text", "\n").alias("lines")
-    documents = docs.select("doc_id", id_order().alias("order"), F.xxhash64("text").alias("version"), lines)
-    first_lines = _first_lines(documents, similarity)
+    documents = docs.select("doc_id", id_order().alias("order"), F.xxhash64("text").alias("version"), "text")
+    placed = documents.join(_first_lines(documents, similarity), ["order", "version"], "left")
 
     numbered_blanks = F.transform("lines", lambda line, number: F.when(~_has_word(line), number))
     kept = F.sort_array(F.concat(F.coalesce("numbers", F.array()), F.array_compact(numbered_blanks)))
-    chosen = documents.join(first_lines, ["order", "version"], "left").select("doc_id", "lines", kept.alias("kept"))
+    chosen = placed.withColumn("lines", F.split("text", "\n")).select("doc_id", "lines", kept.alias("kept"))
     return chosen.select(
         "doc_id",
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
@@ -60,16 +59,17 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINES) -> Dat
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(WORD_PATTERN)
+    # The comparison settles all but indented lines from their first byte, without decoding them.
+    return (line >= "!") | line.rlike(WORD_PATTERN)
 
 
 def _first_lines(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """For each document, the ``numbers`` of its lines that are the first of their class."""
     with Steps(documents.sparkSession, "line-dedup") as steps:
-        occurrences = documents.select("order", "version", F.posexplode("lines").alias("number", "text"))
+        occurrences = documents.select("order", "version", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         distinct = occurrences.where(_has_word(F.col("text"))).groupBy("text")
         distinct = distinct.agg(F.min(F.struct("order", "version", "number")).alias("first"))
         lines = steps.save(distinct.withColumn("id", F.monotonically_increasing_id()))
         classes = lines.join(link_similar(lines, similarity, steps), "id", "left").groupBy(F.coalesce("root", "id"))
-        firsts = classes.agg(F.min("first").alias("first")).select("first.*")
-        return save_result(firsts.groupBy("order", "version").agg(F.collect_list("number").alias("numbers")), "first-lines")
+        firsts = classes.agg(F.min("first").alias("first")).groupBy("first.order", "first.version")
+        return save_result(firsts.agg(F.collect_list("first.number").alias("numbers")), "first-lines")

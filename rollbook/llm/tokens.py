@@ -15,7 +15,7 @@ from rollbook.llm.ragged import GOLDEN, Ragged, mix, offsets_of, ranges, run_sta
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on this much text at a time, which bounds their memory and keeps their arrays in the processor's cache.
-SLICE_BYTES = 256 * 1024
+SLICE_BYTES = 128 * 1024
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
