@@ -14,12 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollbook.llm.ragged import GOLDEN, Ragged, ranges
+from rollbook.llm.ragged import GOLDEN, Ragged, offsets_of, ranges, run_starts
 from rollbook.llm.tokens import code_points
 
 _TABLES_PER_WALK = 2
 _MAX_WALKS = 64
-_TRIALS = 1000
+_TRIALS, _TRIAL_CHARS = 1000, 2_000_000
 
 
 class Geometry(NamedTuple):
@@ -53,8 +53,8 @@ class _Walk(NamedTuple):
 class WindowIndex:
     """Bit-sampling tables over the walks of some items.
 
-    Independent walks are added until ``recall`` of a thousand trials are nominated. A trial is an item with as many
-    random edits as ``edit_rate`` allows, which is the hardest case; copies with fewer edits are found more often.
+    Independent walks are added until the share of up to a thousand trials that is nominated lies two standard errors
+    above ``recall``. A trial is an item with as many random edits as ``edit_rate`` allows, which is the hardest case.
     """
 
     def __init__(self, items: list[str], geometry: Geometry, edit_rate: float, recall: float, seed: int = 0):
@@ -64,9 +64,10 @@ class WindowIndex:
         self._item_offsets = characters.offsets
         random = np.random.default_rng(seed)
         origins = random.integers(len(items), size=_TRIALS)
-        trials = _folded([_edited(items[origin], edit_rate, random) for origin in origins])
-        found = np.zeros(_TRIALS, bool)
-        while not self.walks or found.mean() < recall:
+        origins = origins[offsets_of(characters.lengths[origins])[:-1] < _TRIAL_CHARS]
+        trials = _edited_copies(characters, origins, edit_rate, random)
+        found = np.zeros(len(origins), bool)
+        while not self.walks or found.mean() - 2 * found.std() / np.sqrt(len(found)) < recall:
             if len(self.walks) == _MAX_WALKS:
                 raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {found.mean():.2f} at this edit rate")
             self.walks.append(self._new_walk(characters, random))
@@ -89,7 +90,10 @@ class WindowIndex:
             keys = _sample(embedded, coordinates)[inside]
             occupied = np.zeros(16 << len(keys).bit_length(), bool)
             occupied[_cells(keys, occupied)] = True
-            order = keys.argsort()
+            # A periodic item has one key in many places. The windows of the outer two cover all those between.
+            order = keys.argsort(kind="stable")
+            opens = run_starts(keys[order], items.owners[inside[order]])
+            order = order[opens | np.roll(opens, -1)]
             tables.append(_Table(coordinates, keys[order], inside[order].astype(np.int32), occupied))
         return _Walk(coins, tables)
 
@@ -165,11 +169,16 @@ def _cells(keys: np.ndarray, occupied: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(65 - len(occupied).bit_length())).view(np.int64)
 
 
-def _edited(item: str, edit_rate: float, random: np.random.Generator) -> str:
-    """The item after random insertions, deletions and substitutions, a random few characters into a text."""
-    # Longer items are only easier to find, so the trials need no more than their beginnings.
-    characters = list(item[:1000])
-    for where, which, kind in random.random((int(edit_rate * len(characters)), 3)).tolist():
-        at = int(where * len(characters))
-        characters[at : at + (kind < 2 / 3)] = item[int(which * len(item))] * (kind > 1 / 3)
-    return " " * random.integers(8) + "".join(characters)
+def _edited_copies(items: Ragged, origins: np.ndarray, edit_rate: float, random: np.random.Generator) -> Ragged:
+    """Items after random edits, each a random few characters into a text of its own."""
+    texts = []
+    for origin in origins:
+        item = items.values[items.offsets[origin] : items.offsets[origin + 1]]
+        places = random.choice(len(item), int(edit_rate * len(item)), replace=False)
+        # An edited place holds no, one or two characters, of which the last is new.
+        widths = np.ones(len(item), np.int64)
+        widths[places] = random.integers(3, size=len(places))
+        edited, new = item.repeat(widths), widths.cumsum()[places[widths[places] > 0]] - 1
+        edited[new] = random.choice(item, len(new))
+        texts.append(np.concatenate([np.zeros(random.integers(8), np.uint8), edited]))
+    return Ragged(np.concatenate(texts), offsets_of([len(text) for text in texts]))
