@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.frames import literal_rows, spare_name
@@ -119,11 +119,8 @@ def _copies(plan: Column, size: Column, draw: Column) -> Column:
 
 
 def _with_plan(rows: DataFrame, plans: list[SourcePlan], name: str) -> DataFrame:
-    return rows.join(F.broadcast(_plan_table(rows.sparkSession, plans, name)), F.col("source").eqNullSafe(F.col(name).source))
-
-
-def _plan_table(spark: SparkSession, plans: list[SourcePlan], name: str) -> DataFrame:
-    return literal_rows(spark, map(asdict, plans), _PLAN_SCHEMA).select(F.struct("*").alias(name))
+    table = literal_rows(rows.sparkSession, map(asdict, plans), _PLAN_SCHEMA).select(F.struct("*").alias(name))
+    return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col(name).source))
 
 
 def _plan(sizes: DataFrame, weights: Weights, share: float, max_copies: int) -> list[SourcePlan]:

@@ -65,9 +65,16 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_manifest(read_table(spark, tables_dir, "documents"))
 
 
-def shard_manifest(docs: DataFrame) -> DataFrame:
-    """Place documents under a new slot map. Here ``slot`` is the position within the shard, counted from 0."""
-    placed = sharding.assign_shards(docs, SHARDS, new_scratch_folder(docs.sparkSession, "slot-maps"))
+def shard_manifest(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Each document's shard, and as ``slot`` its position there from 0.
+
+    With an ``output_dir``, the slot map is kept there in ``maps`` and the documents are written to ``shards``.
+    """
+    spark = docs.sparkSession
+    maps = f"{output_dir or new_scratch_folder(spark, 'sharding')}/maps"
+    placed = sharding.assign_shards(docs, SHARDS, maps)
+    if output_dir:
+        sharding.write_shards(docs, sharding.load_map(spark, maps), f"{output_dir}/shards")
     return placed.select(
         "doc_id",
         "size",

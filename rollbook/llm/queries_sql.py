@@ -73,7 +73,7 @@ windows AS (
     FROM parts
 ),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1),
-covered AS (SELECT doc_id, count(DISTINCT place + step) AS words FROM repeated, range(8) AS steps(step) GROUP BY doc_id),
+covered AS (SELECT doc_id, count(DISTINCT place + step) AS words FROM repeated, range(8) steps(step) GROUP BY doc_id),
 measured AS (
     SELECT *, len(w) AS n_words, len(regexp_replace(text, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,

@@ -27,7 +27,7 @@ def test_leaks_have_their_true_edit_distance_and_the_most_edited_reach_the_targe
     benchmark = [prose(rng.choice([4, 8, 15, 30]), seed) for seed in range(100)]
     planted = [number for number, item in enumerate(benchmark) if len(item) >= search.min_item_chars] * 5
     copies = [damaged(benchmark[number], int(search.edit_rate * len(benchmark[number])), rng) for number in planted]
-    texts = [" ".join(f"{prose(3, seed)} {copy} {prose(2, -seed)}".split()) for seed, copy in enumerate(copies, start=1000)]
+    texts = [" ".join(f"{prose(3, seed)} {copy} {prose(2, seed)}".split()) for seed, copy in enumerate(copies, 1000)]
 
     found = leaks_of(find_leaks(numbered(spark, texts), items(spark, enumerate(benchmark))))
 

@@ -47,7 +47,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rows, block_weight):
 
 def test_exactly_75_percent_links_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g h", "A  b c d\ne f g", "p q r s t u v", "p q r s t u", "é", "É"]
-    assert tuples(near_duplicate_classes(numbered(spark, texts)), "component_id") == [(0,), (0,), (2,), (3,), (4,), (5,)]
+    classes = near_duplicate_classes(numbered(spark, texts))
+    assert tuples(classes, "component_id") == [(0,), (0,), (2,), (3,), (4,), (5,)]
 
 
 def test_one_row_of_each_class_stays_even_among_repeated_rows_and_ids(spark):
@@ -60,7 +61,7 @@ def test_one_row_of_each_class_stays_even_among_repeated_rows_and_ids(spark):
 def similar_lines():
     rng = random.Random(1)
     stock = [prose(rng.choice([1, 4, 12, 40]), seed) for seed in range(40)] + ["", "  "]
-    lines = [rng.choice([line, line.upper(), f" {line}\r", reworded(line, 1, seed)]) for seed in range(8) for line in stock]
+    lines = [rng.choice([line, line.upper(), f" {line}\r", reworded(line, 1, n)]) for n in range(8) for line in stock]
     return shuffled(["\n".join(rng.sample(lines, rng.randint(1, 9))) for _ in range(80)])
 
 
@@ -113,6 +114,10 @@ def test_components_that_span_many_tasks_are_joined_up(spark):
 def test_the_holders_of_a_hot_key_are_all_found_and_meet_in_no_task(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     texts = spark.range(0, 9000, 1, 3).withColumn("text", F.lit("any"))
-    holders = shared_keys(texts, lambda batch: Ragged(np.full(len(batch), 2, np.uint64), np.arange(len(batch) + 1)), 9000)
+
+    def same_key(batch):
+        return Ragged(np.full(len(batch), 2, np.uint64), np.arange(len(batch) + 1))
+
+    holders = shared_keys(texts, same_key, 9000)
     per_task = [rows for _, rows in holders.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 9000 and max(per_task) < 3000

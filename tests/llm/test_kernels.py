@@ -19,6 +19,7 @@ from tests.llm.corpora import prose
 
 many = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 TEXTS = st.lists(st.none() | st.text("aAbé😀 \n\t\x00", max_size=40), max_size=6)
+SHARD = st.lists(st.text("ab\x00", max_size=24).map(str.encode) | st.binary(max_size=3), min_size=1, max_size=4)
 
 
 @many
@@ -62,14 +63,11 @@ def test_union_find_points_every_node_to_the_least_of_its_component(links):
 
 
 @many
-@given(
-    shards=st.lists(st.lists(st.text("ab\x00", max_size=24).map(str.encode), min_size=1, max_size=4), min_size=1, max_size=4),
-    depth=st.integers(1, 26),
-)
+@given(shards=st.lists(SHARD, min_size=1, max_size=4), depth=st.integers(1, 26))
 def test_merged_transforms_give_the_order_and_common_prefixes_of_sorting_all_suffixes(shards, depth):
     merged = bwt.merge([bwt.transform(tokens.utf8(pa.array(shard))) for shard in shards], depth)
 
-    prefixes = [string[start : start + depth] for shard in shards for string in shard for start in range(len(string) + 1)]
+    prefixes = [string[i : i + depth] for shard in shards for string in shard for i in range(len(string) + 1)]
     ordered = sorted(prefixes)
     assert sorted(merged.suffixes) == list(range(len(prefixes)))
     assert [prefixes[position] for position in merged.suffixes] == ordered
@@ -94,7 +92,7 @@ def test_walks_fall_back_into_step_after_an_insertion():
 
 
 # Made-up fragments that combine into near misses and overlaps of every strict kind.
-FRAGMENTS = ["a", "@", ".", "-", "+", " ", "\n", "é", "1", "0", "25", "256", "(", "b.c", "1.2.", "4111111111111111", "5550100"]
+FRAGMENTS = [*"a@.-+ \né10(", "25", "256", "b.c", "1.2.", "4111111111111111", "5550100"]
 
 
 @settings(many, max_examples=2000)

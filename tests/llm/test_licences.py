@@ -26,7 +26,8 @@ def test_case_layout_punctuation_copyright_lines_and_spelling_do_not_matter(spar
     variants = [
         f"MIT License\r\n\r\nCopyright (c) 2021 Kim Example\r\n\r\n{textwrap.fill(' '.join(MIT.split()), 33)}",
         f"© Example Ltd\n(C) 1999-2004 Someone Else\n{MIT.upper()}",
-        textwrap.indent(MIT.replace('"', "”").replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS"), " * "),
+        textwrap.indent(MIT.replace('"', "”"), " * "),
+        MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS"),
         MIT.replace(" and ", " & ").replace("above copyright", "above\ncopyright"),
     ]
     bullets = "Copyright 2020 Example\nAll rights reserved.\n" + BSD.replace("1. ", "* ").replace("2. ", "(b) ")
@@ -45,7 +46,8 @@ def test_no_two_licences_of_the_catalogue_share_a_digest(spark):
 
 def test_notices_count_only_as_lines_of_their_own_and_every_row_has_a_result(spark):
     dual = "Some prose.\n// SPDX-License-Identifier: Apache-2.0\nReleased under the MIT Licence!\nReleased under MIT"
-    rows = [(1, dual), (1, dual), (1, "It is not released under the MIT License."), (None, "All rights reserved."), (2, None)]
+    rows = [(1, dual), (1, dual), (1, "It is not released under the MIT License.")]
+    rows += [(None, "All rights reserved."), (2, None)]
     assert tuples(scan_licences(documents(spark, rows)), "doc_id", "licences", "n_licences") == [
         (1, [], 0),
         *[(1, ["Apache-2.0", "MIT"], 2)] * 2,
@@ -61,7 +63,8 @@ def test_a_large_catalogue_of_ones_own_is_joined_without_a_broadcast(spark, monk
     catalogue = small_frame(spark, entries, "licence string, text string")
     scanned = scan_licences(numbered(spark, ["USE IT\nÉLAN", "", None]), catalogue)
     digests = [hashlib.sha256(wording.encode()).hexdigest() for wording in ("useitélan", "", "")]
-    assert tuples(scanned, "doc_id", "canonical_sha256", "whole_text_licence") == list(zip(range(3), digests, ["House", None, None]))
+    expected = list(zip(range(3), digests, ["House", None, None]))
+    assert tuples(scanned, "doc_id", "canonical_sha256", "whole_text_licence") == expected
     assert "Broadcast" not in plan_of(scanned)
 
 

@@ -54,7 +54,8 @@ def test_given_seeds_and_key_like_strings_teach_kinds_of_their_own(spark):
 def test_overlapping_kinds_are_all_kept_for_every_row_however_odd(spark):
     text = "é 4111111111111111@192.0.2.1 +1 (202) 555-0100"
     rows = [(1, text), (1, text), (1, "other"), (None, text), (2, None), (3, "")]
-    found = [(doc_id, tuple(span[:3] for span in spans)) for doc_id, spans in find_personal_data(documents(spark, rows)).collect()]
+    results = find_personal_data(documents(spark, rows)).collect()
+    found = [(doc_id, tuple(span[:3] for span in spans)) for doc_id, spans in results]
     spans = (("email", 2, 28), ("card", 2, 18), ("ip", 19, 28), ("phone", 29, 46))
     assert Counter(found) == {(1, spans): 2, (1, ()): 1, (None, spans): 1, (2, ()): 1, (3, ()): 1}
 
@@ -67,5 +68,5 @@ def test_the_generated_corpus_has_the_strict_spans_of_the_plain_expressions(spar
         spans = brute_force.strict_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in STRICT_KINDS] == [[span[0] for span in spans].count(k) for k in STRICT_KINDS]
+        assert Counter({kind: row[f"n_{kind}"] for kind in STRICT_KINDS}) == Counter(kind for kind, _, _ in spans)
         assert set(listed) <= set(row.spans.split(","))

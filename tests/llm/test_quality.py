@@ -79,13 +79,15 @@ def labels_of(spark, rows):
 
 
 def scores_of(spark, model, texts):
-    return [score for _, score in tuples(numbered(spark, texts).select("doc_id", model.score(spark, "text").alias("score")))]
+    scored = numbered(spark, texts).withColumn("score", model.score(spark, "text"))
+    return [score for _, score in tuples(scored, "doc_id", "score")]
 
 
 @pytest.mark.parametrize("size", ["small_dir", "medium_dir", "large_dir"])
 def test_held_out_documents_of_both_labels_are_predicted_right(spark, request, size):
     tables_dir = request.getfixturevalue(size)
-    held_out = quality_scores(spark, tables_dir).where("held_out").join(read_table(spark, tables_dir, "labels"), "doc_id")
+    labels = read_table(spark, tables_dir, "labels")
+    held_out = quality_scores(spark, tables_dir).where("held_out").join(labels, "doc_id")
     right = held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert min(share for _, share in right.collect()) >= 0.9
 
@@ -95,7 +97,8 @@ def test_the_model_learns_from_words_and_from_their_order(spark):
     examples = [(f"{prose(3, seed)} {phrase}", label) for seed in range(100) for phrase, label in phrases.items()]
     docs, labels = numbered(spark, [text for text, _ in examples]), labels_of(spark, enumerate(y for _, y in examples))
     model = train(docs, labels, Training(rows_per_task=150))
-    assert [round(score) for score in scores_of(spark, model, [f"unseen words {one}" for one in phrases])] == [1, 0, 1, 0]
+    scores = scores_of(spark, model, [f"unseen words {phrase}" for phrase in phrases])
+    assert [round(score) for score in scores] == list(phrases.values())
     assert np.array_equal(train(docs.repartition(3), labels, Training(rows_per_task=150)).weights, model.weights)
 
 

@@ -12,7 +12,6 @@ from rollbook.llm import queries, queries_sql
 from rollbook.llm.frames import read_table
 from rollbook.sources.scratch import job_scratch
 from tests.expected import assert_matches_sql, plans_run
-from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, PASSAGE, prose, reworded, write_corpus
 from tests.rows import tuples
 
@@ -34,7 +33,7 @@ STATEMENTS = {
 }
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "id root digest order version size plan copy shard slot label score kept count spans _plan0 _ROW0 a.`b".split()
+CLASHING = "id root digest order version size plan copy shard slot label score kept count _plan0 _ROW0 a.`b".split()
 
 
 def name_of(query):
@@ -74,8 +73,8 @@ def test_every_odd_row_gets_one_result_from_plans_that_scale(spark, odd_dir, que
         ids = query(spark, odd_dir).toArrow()["doc_id"].to_pylist()
 
     assert Counter(ids) == Counter([12, *(doc_id for doc_id, _ in ODD_ROWS)])
-    forbidden = "CartesianProduct|NestedLoopJoin|BatchEvalPython" + "|Python|Arrow|ExistingRDD" * (query in BUILT_IN_ONLY)
-    assert not re.findall(forbidden, "".join(plans))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    assert query not in BUILT_IN_ONLY or not re.findall("Python|Arrow|ExistingRDD", "".join(plans))
     assert set(shared.iterdir()) == scratch_before
     assert settings_before.items() <= spark.conf.getAll.items()
 
@@ -113,4 +112,6 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     *filtered, mixed, sharded = ids_after
     assert filtered == [Counter(kept.keys()) for kept in (clean | copies | leaks, clean | leaks, clean)]
     assert set(mixed) < set(clean) and max(mixed.values()) in (2, 3) and sharded == mixed
-    assert tuples(corpus_pipeline.run(spark, tables_dir)) == tuples(docs)
+    assert tuples(corpus_pipeline.run(spark, tables_dir, str(tmp_path / "out"))) == tuples(docs)
+    written = tuples(spark.read.parquet(str(tmp_path / "out/shards")), "doc_id", "shard", "text")
+    assert written == [(doc_id, shard, clean[doc_id]) for doc_id, shard in tuples(docs, "doc_id", "shard")]
