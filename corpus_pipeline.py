@@ -33,9 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, rotating_weights)
 
 
-def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every row, copies included, a place of its own in one of 16 shards of nearly equal bytes."""
-    return shard_manifest(docs)
+    return shard_manifest(docs, output_dir)
 
 
 STAGES = [
@@ -47,8 +47,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before it wrote, and return the shard manifest."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading what the one before it wrote, and return the shard manifest.
+
+    With an ``output_dir``, the shards themselves and their slot map are written there too.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with Steps(spark, "corpus-pipeline") as steps:
         for number, (_, stage) in enumerate(STAGES[:-1]):
@@ -56,4 +59,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if number:
                 steps.discard(consumed)
         name, last_stage = STAGES[-1]
-        return save_result(last_stage(spark, docs, sf_dir), name)
+        return save_result(last_stage(spark, docs, sf_dir, output_dir), name)
