@@ -1,12 +1,14 @@
 """Classes of similar texts, from banded signatures and exact Jaccard checks.
 
-Every two texts that share a band end up either compared on their full shingle sets or in one class anyway. No bucket
-is capped, and no pairs are ever listed: texts meet in *tiles* of bounded size, and a tile returns a spanning forest.
-
-1. Each text goes to one tile, with the smallest text that it shares a band with. A group of near copies of any size
-   joins up here at a cost in proportion to its size.
-2. A bucket is still open if its texts lie in several classes and have not all met. Its texts are cut into blocks, and
-   the blocks meet two by two, except those of its largest class, which have nothing left to find in each other.
+Every two similar texts that share a band end up in one class. No bucket is capped, and no pairs are ever listed: texts
+meet in *tiles* of bounded size, where their full shingle sets are compared, and a tile returns a spanning forest.
+
+1. Each text goes to one tile, with the smallest text that it shares a band with as its *leader*. A group of near copies
+   of any size joins up here at a cost in proportion to its size.
+2. A bucket is still *open* if its texts lie in several classes and have not all met. They are cut into blocks, and the
+   blocks meet two by two, except those of its largest class, which have nothing left to find in each other.
+3. Where that would take very many tiles, as for the pages of one template, the texts are first sorted into new buckets
+   by their rarest shingles. This exact filter leaves few that can still link, and those go through both steps again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import LINK_SCHEMA, connected_components, union_find
@@ -38,7 +40,8 @@ class Similarity:
 
     ``shingles`` gives the shingle hashes of each text, and ``signatures`` a row of ``bands`` times ``rows`` numbers
     for each. Texts are linked if at least ``percent`` of the union of their shingles is in both. Two texts of
-    similarity ``s`` share no band with probability about ``(1 - s ** rows) ** bands``.
+    similarity ``s`` share no band with probability about ``(1 - s ** rows) ** bands``. The last two fields only say how
+    the work is cut up.
     """
 
     shingles: Callable[[pa.Array], Ragged]
@@ -47,6 +50,7 @@ class Similarity:
     bands: int
     rows: int
     block_weight: int = 256 * _LEAST_WEIGHT
+    tiles_per_bucket: int = 64
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or min(self.bands, self.rows) < 1:
@@ -73,24 +77,39 @@ def link_similar(texts: DataFrame, similarity: Similarity, steps: Steps) -> Data
     candidates = texts.select("id", "text").join(leaders.groupBy("id").agg(F.min("leader").alias("leader")), "id")
     candidates = steps.save(candidates.withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))))
 
-    followings = candidates.groupBy("leader").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
-    home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("home")
-    homes = steps.save(join_summary(candidates, followings, "leader").select("id", "leader", "weight", home))
-    home_seats = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "leader")).alias("id"))
-    classes = connected_components(steps.save(_verify(home_seats, candidates, similarity)), steps)
-
-    states = homes.join(classes, "id", "left").select("id", "weight", "home", F.coalesce("root", "id").alias("root"))
-    unsettled = steps.save(_in_open_buckets(members.join(states, "id"), similarity))
-    crowded = unsettled.where(F.col("other_blocks") > 1)
-    if not crowded.isEmpty():
-        hopeful = _with_enough_in_common(crowded.select("id", "root").distinct(), candidates, similarity)
-        thinned = _in_open_buckets(crowded.join(hopeful, "id").select("key", *states.columns), similarity)
-        unsettled = unsettled.where(F.col("other_blocks") == 1).unionByName(thinned)
+    classes, unsettled = _meet_leaders(members, candidates, None, candidates, similarity, steps)
+    others, cores = F.col("other_blocks"), F.col("core_blocks")
+    is_crowded = others * (others - 1) / 2 + others * cores > similarity.tiles_per_bucket
+    if not unsettled.where(is_crowded).isEmpty():
+        rare = _buckets_of_rare_shingles(unsettled.where(is_crowded), candidates, similarity, steps)
+        followers = rare.groupBy("id").agg(F.max_by("leader", "rest").alias("leader"))
+        followers = followers.join(candidates.select("id", "weight"), "id")
+        classes, thinned = _meet_leaders(rare.select("key", "id"), followers, classes, candidates, similarity, steps)
+        unsettled = unsettled.where(~is_crowded).unionByName(thinned)
     further_links = steps.save(_verify(_bucket_seats(unsettled), candidates, similarity))
     steps.discard(members, candidates)
     return connected_components(classes.unionByName(further_links), steps)
 
 
+def _meet_leaders(
+    members: DataFrame,
+    followers: DataFrame,
+    classes: DataFrame | None,
+    candidates: DataFrame,
+    similarity: Similarity,
+    steps: Steps,
+) -> tuple[DataFrame, DataFrame]:
+    """Seat each follower in a ``home`` tile with its leader. Returns the new classes, and members of open buckets."""
+    followings = followers.groupBy("leader").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
+    home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("home")
+    homes = steps.save(join_summary(followers, followings, "leader").select("id", "leader", "weight", home))
+    seats = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "leader")).alias("id"))
+    links = steps.save(_verify(seats, candidates, similarity))
+    classes = connected_components(links if classes is None else links.unionByName(classes), steps)
+    states = homes.join(classes, "id", "left").select("id", "weight", "home", F.coalesce("root", "id").alias("root"))
+    return classes, steps.save(_in_open_buckets(members.join(states, "id"), similarity))
+
+
 def _blocks(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.block_weight)
 
@@ -125,24 +144,50 @@ def _bucket_seats(members: DataFrame) -> DataFrame:
     return meetings.select(tile.alias("tile"), "id")
 
 
-def _with_enough_in_common(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the members that share enough of their shingles with other classes for a link to be possible.
+def _buckets_of_rare_shingles(
+    crowded: DataFrame, candidates: DataFrame, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """New buckets, by ``key``, such that every two similar members of a crowded bucket share one.
 
-    Texts that only have a passage or boilerplate in common can fill a bucket. This count, which is linear in their
-    size, clears them out before their blocks would meet two by two.
+    This is prefix filtering (Xiao et al., 2008). With shingles ordered from rare to frequent, two texts share nothing
+    before their first common one, so they share at most the ``rest`` from there on. A text enters the bucket of a
+    shingle only if that rest is enough for a link with the smallest text there. A bucket's ``leader`` is its member
+    with the most frequent and the fewest rare shingles, which the others are likeliest to link with.
     """
-    texts = candidates.join(members, "id").select("id", "root", "text")
-    shingles = texts.mapInArrow(partial(_list_shingles, similarity), "id long, root long, shingle long")
-    foreign = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("foreign"))
-    enough = 100 * F.count_if("foreign") >= similarity.percent * F.count("*")
-    judged = join_summary(shingles, foreign, "shingle").groupBy("id").agg(enough.alias("enough"))
-    return judged.where("enough").select("id")
+    texts = candidates.join(_crowds(crowded, steps), "id").select("id", "crowd", "text")
+    shingles = steps.save(texts.mapInArrow(partial(_list_shingles, similarity), "id long, key long"))
+    text = Window.partitionBy("id")
+    size = F.count("*").over(text)
+    ranked = join_summary(shingles, shingles.groupBy("key").count(), "key").withColumns(
+        {
+            "size": size,
+            "rest": size + 1 - F.row_number().over(text.orderBy("count", "key")),
+            "typical": 2 * F.sum("count").over(text) / F.max("count").over(text) - size,
+        }
+    )
+    percent, rest, size = similarity.percent, F.col("rest"), F.col("size")
+    prefixes = steps.save(ranked.where((F.col("count") > 1) & (100 * rest >= percent * size)))
+    leader = F.max(F.struct("typical", "id")).id.alias("leader")
+    paired = join_summary(prefixes, prefixes.groupBy("key").agg(F.min("size").alias("least_size"), leader), "key")
+    can_link = (100 + percent) * rest >= percent * (size + F.col("least_size"))
+    buckets = steps.save(paired.where(can_link).select("key", "id", "rest", "leader"))
+    steps.discard(shingles, prefixes)
+    return buckets
+
+
+def _crowds(crowded: DataFrame, steps: Steps) -> DataFrame:
+    """Each member's ``crowd``: the buckets, mostly one from each band, that hang together through their members."""
+    firsts = crowded.groupBy("id").agg(F.min("key").alias("first"))
+    overlaps = crowded.join(firsts, "id").where("key > first").select("key", "first").distinct().toDF("id", "root")
+    joined = connected_components(steps.save(overlaps), steps).toDF("first", "crowd")
+    return firsts.join(joined, "first", "left").select("id", F.coalesce("crowd", "first").alias("crowd"))
 
 
 def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         sets = similarity.shingles(batch["text"]).sets()
-        yield batch.select(["id", "root"]).take(sets.owners).append_column("shingle", pa.array(sets.values.view("i8")))
+        ids, crowds = (batch[name].to_numpy().repeat(sets.lengths) for name in ("id", "crowd"))
+        yield pa.record_batch({"id": ids, "key": sets.values.view(np.int64) ^ crowds})
 
 
 def _verify(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import similarity as similarity_module
 from rollbook.llm.components import LINK_SCHEMA, connected_components
 from rollbook.llm.line_dedup import SIMILAR_LINES, dedupe_lines
 from rollbook.llm.near_dedup import NEAR_COPIES, drop_near_duplicates, near_duplicate_classes
@@ -35,16 +36,40 @@ def families():
     return shuffled(family + chain + [f"{prose(8 + seed % 30, seed)} {PASSAGE}" for seed in range(100, 220)])
 
 
+def crowds():
+    """Short texts of few words, so that very many pairs lie close to the threshold on either side."""
+    rng, words = random.Random(5), prose(60, 12).split()
+    cuts = [words[rng.randrange(8) : -rng.randrange(1, 8)] for _ in range(400)]
+    edited = [[rng.choice(["", "x", f"{word} y"]) if rng.random() < 0.06 else word for word in cut] for cut in cuts]
+    return shuffled([" ".join(text) for text in edited] + [f"{PASSAGE} {prose(9 + n % 6, n)}" for n in range(20, 150)])
+
+
+TINY_BLOCKS = replace(NEAR_COPIES, block_weight=20_000)
+
+
 @pytest.mark.parametrize(
-    ("rows", "block_weight"),
-    [(ODD_ROWS, NEAR_COPIES.block_weight), (families(), NEAR_COPIES.block_weight), (families(), 20_000)],
-    ids=["odd rows", "families", "families in tiny blocks"],
+    ("rows", "similarity"),
+    [
+        (ODD_ROWS, NEAR_COPIES),
+        (families(), NEAR_COPIES),
+        (families(), replace(TINY_BLOCKS, tiles_per_bucket=10**6)),
+        (crowds(), replace(TINY_BLOCKS, tiles_per_bucket=0)),
+    ],
+    ids=["odd rows", "families", "families in tiny blocks", "crowds sorted by rare shingles"],
 )
-def test_classes_are_those_of_comparing_all_pairs(spark, rows, block_weight):
-    classes = near_duplicate_classes(documents(spark, rows), replace(NEAR_COPIES, block_weight=block_weight))
+def test_classes_are_those_of_comparing_all_pairs(spark, rows, similarity):
+    classes = near_duplicate_classes(documents(spark, rows), similarity)
     assert Counter(tuples(classes)) == Counter(brute_force.near_duplicate_classes(rows))
 
 
+def test_pages_of_one_template_that_just_fail_to_link_never_meet_block_by_block(spark, monkeypatch):
+    seats, verify = [], similarity_module._verify
+    monkeypatch.setattr(similarity_module, "_verify", lambda *given: seats.append(given[0].count()) or verify(*given))
+    pages = [f"{PASSAGE} {' '.join([f'page{number}'] * 5)} {prose(6, number)}" for number in range(1000)]
+    assert near_duplicate_classes(numbered(spark, pages), TINY_BLOCKS).where("kept").count() == len(pages)
+    assert sum(seats) < 3 * len(pages)
+
+
 def test_exactly_75_percent_links_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g h", "A  b c d\ne f g", "p q r s t u v", "p q r s t u", "é", "É"]
     classes = near_duplicate_classes(numbered(spark, texts))
