@@ -18,14 +18,14 @@ def connected_components(links: DataFrame, steps: Steps, links_per_task: int = L
     """For every linked ``id`` but the smallest of its component, that smallest one as ``root``.
 
     ``links`` is a stored table in which each ``id`` points to a smaller ``root``. In a round, each task joins up the
-    links of its share of the ids, and then every pointer jumps one step further. A component of any size is never in
-    one task, because links are dealt by the id they start from, not by the root they lead to.
+    links of its share of the ids, and then every pointer jumps one step further. Links are dealt by the id they
+    start from, not by the root they lead to, so a task holds about ``links_per_task`` however large a component is.
     """
     parts = max(1, math.ceil(links.count() / links_per_task))
     while True:
         dealt = links.withColumn("part", F.pmod(F.xxhash64("id"), parts))
         forest = steps.save(dealt.groupBy("part").applyInArrow(_contract, LINK_SCHEMA))
-        if parts == 1 or _all_point_to_roots(forest):
+        if _all_point_to_roots(forest):
             return forest
         further = forest.groupBy("id").agg(F.min("root")).toDF("root", "further")
         links = join_summary(forest, further, "root", "left").select("id", F.coalesce("further", "root").alias("root"))

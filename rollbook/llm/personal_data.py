@@ -42,8 +42,8 @@ class Bootstrap:
 
     Its confidence is its support, the summed confidence of the identifiers of its commonest kind, over the number of
     all its identifiers plus ``doubt``. An identifier of no known kind counts only ``unknown_weight`` in that number.
-    With the defaults, a pattern needs eight identifiers of one kind. ``seeds`` maps further known identifiers to
-    kinds of your choice.
+    With the defaults, a pattern needs eight identifiers of one kind. ``seeds`` maps further known addresses, codes
+    or numbers to kinds of your choice.
     """
 
     min_confidence: float = 0.8

@@ -112,6 +112,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     *filtered, mixed, sharded = ids_after
     assert filtered == [Counter(kept.keys()) for kept in (clean | copies | leaks, clean | leaks, clean)]
     assert set(mixed) < set(clean) and max(mixed.values()) in (2, 3) and sharded == mixed
-    assert tuples(corpus_pipeline.run(spark, tables_dir, str(tmp_path / "out"))) == tuples(docs)
+
+    corpus_pipeline.main([tables_dir, str(tmp_path / "out")])
+    assert tuples(spark.read.parquet(str(tmp_path / "out/manifest"))) == tuples(docs)
     written = tuples(spark.read.parquet(str(tmp_path / "out/shards")), "doc_id", "shard", "text")
     assert written == [(doc_id, shard, clean[doc_id]) for doc_id, shard in tuples(docs, "doc_id", "shard")]
