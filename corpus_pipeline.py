@@ -5,12 +5,16 @@ return rows of ``docs`` with all their columns unchanged. Documents without word
 stage, and an empty table stays empty throughout. The operators in ``rollbook.llm`` define every other odd case.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm import decontamination, mixing, near_dedup, quality_rules
 from rollbook.llm.frames import read_table
 from rollbook.llm.queries import rotating_weights, shard_manifest
 from rollbook.llm.steps import Steps, save_result
+from rollbook.session import get_session
+from rollbook.sources.scratch import job_scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 steps.discard(consumed)
         name, last_stage = STAGES[-1]
         return save_result(last_stage(spark, docs, sf_dir, output_dir), name)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards, their slot map and their manifest")
+    options = parser.parse_args(arguments)
+    spark = get_session("corpus pipeline")
+    with job_scratch(spark):
+        run(spark, options.tables, options.output).write.parquet(f"{options.output}/manifest")
+
+
+if __name__ == "__main__":
+    main()
