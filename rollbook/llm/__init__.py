@@ -1,6 +1,8 @@
 """Operators that prepare a corpus of documents for training language models.
 
-Every operator takes a DataFrame with ``doc_id`` (long) and ``text``. Nothing else in the library imports this package.
+Every operator takes a DataFrame with ``doc_id`` (long) and ``text``. Other columns are ignored or passed on unchanged,
+whatever their names. Texts of any length are processed whole, and an empty table gives an empty result. Nothing else in
+the library imports this package.
 """
 
 import sys
