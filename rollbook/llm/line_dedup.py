@@ -72,4 +72,4 @@ def _first_lines(documents: DataFrame, similarity: Similarity) -> DataFrame:
         lines = steps.save(distinct.withColumn("id", F.monotonically_increasing_id()))
         classes = lines.join(link_similar(lines, similarity, steps), "id", "left").groupBy(F.coalesce("root", "id"))
         firsts = classes.agg(F.min("first").alias("first")).groupBy("first.order", "first.version")
-        return save_result(firsts.agg(F.collect_list("first.number").alias("numbers")), "first-lines")
+        return save_result(firsts.agg(F.collect_list("first.number").alias("numbers")), "first-lines", lines.count())

@@ -99,4 +99,4 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         leads = F.col("digest") == F.col("first.digest")
         classes = join_summary(rooted, firsts, "root")
         classes = classes.select("digest", F.col("first.doc_id").alias("component_id"), leads.alias("leads"))
-        return save_result(classes, "near-duplicate-classes")
+        return save_result(classes, "near-duplicate-classes", about=texts.count())

@@ -73,7 +73,7 @@ def _repeated_windows(rows: DataFrame, window: int, sizing: Sizing) -> DataFrame
         distinct = rows.where(F.col("n_bytes") >= window).groupBy("text", "n_bytes").agg(F.min("order").alias("owner"))
         texts = steps.save(distinct.withColumns({"id": F.monotonically_increasing_id(), "digest": digest("text")}))
         pieces = _pieces(texts, window, sizing, steps)
-        names = steps.save(texts.select("id", "digest", "owner"))
+        names = steps.save(texts.select("id", "digest", "owner"), about=texts.count())
         steps.discard(texts)
         earliest = steps.save(_earliest_owners(pieces, window, sizing))
 
@@ -86,7 +86,8 @@ def _repeated_windows(rows: DataFrame, window: int, sizing: Sizing) -> DataFrame
 def _pieces(texts: DataFrame, window: int, sizing: Sizing, steps: Steps) -> DataFrame:
     """Each ``piece`` with a shared anchor, where it lies, a hash of its ``content`` and the ``route`` to deal it by."""
     expected = 2 * (texts.agg(F.sum("n_bytes")).first()[0] or 0) // (window - _anchor_bytes(window) + 2)
-    holders = steps.save(shared_keys(texts, partial(_distinct_anchors, window), expected))
+    # Typically about one anchor in eight is shared.
+    holders = steps.save(shared_keys(texts, partial(_distinct_anchors, window), expected), about=expected // 8)
     frequent = holders.groupBy("key").count().where(F.col("count") > sizing.texts_per_anchor)
     # The lowest bit of a key, which is otherwise zero, marks a frequent anchor.
     flagged = F.col("key") + F.col("count").isNotNull().cast("long")

@@ -72,7 +72,8 @@ def link_similar(texts: DataFrame, similarity: Similarity, steps: Steps) -> Data
 
     ``texts`` is a stored table of distinct ``text`` values, each with a unique ``id``.
     """
-    members = steps.save(shared_keys(texts, similarity.band_keys, texts.count() * similarity.bands))
+    count = texts.count()
+    members = steps.save(shared_keys(texts, similarity.band_keys, count * similarity.bands), about=count)
     leaders = join_summary(members, members.groupBy("key").agg(F.min("id").alias("leader")), "key")
     candidates = texts.select("id", "text").join(leaders.groupBy("id").agg(F.min("leader").alias("leader")), "id")
     candidates = steps.save(candidates.withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))))
@@ -86,7 +87,7 @@ def link_similar(texts: DataFrame, similarity: Similarity, steps: Steps) -> Data
         followers = followers.join(candidates.select("id", "weight"), "id")
         classes, thinned = _meet_leaders(rare.select("key", "id"), followers, classes, candidates, similarity, steps)
         unsettled = unsettled.where(~is_crowded).unionByName(thinned)
-    further_links = steps.save(_verify(_bucket_seats(unsettled), candidates, similarity))
+    further_links = steps.save(_verify(_bucket_seats(unsettled), candidates, similarity), about=count)
     steps.discard(members, candidates)
     return connected_components(classes.unionByName(further_links), steps)
 
@@ -102,12 +103,13 @@ def _meet_leaders(
     """Seat each follower in a ``home`` tile with its leader. Returns the new classes, and members of open buckets."""
     followings = followers.groupBy("leader").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
     home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("home")
-    homes = steps.save(join_summary(followers, followings, "leader").select("id", "leader", "weight", home))
+    count = candidates.count()
+    homes = steps.save(join_summary(followers, followings, "leader").select("id", "leader", "weight", home), count)
     seats = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "leader")).alias("id"))
-    links = steps.save(_verify(seats, candidates, similarity))
+    links = steps.save(_verify(seats, candidates, similarity), count)
     classes = connected_components(links if classes is None else links.unionByName(classes), steps)
     states = homes.join(classes, "id", "left").select("id", "weight", "home", F.coalesce("root", "id").alias("root"))
-    return classes, steps.save(_in_open_buckets(members.join(states, "id"), similarity))
+    return classes, steps.save(_in_open_buckets(members.join(states, "id"), similarity), count)
 
 
 def _blocks(weight: Column, similarity: Similarity) -> Column:
@@ -193,7 +195,8 @@ def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
 def _verify(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all similar texts with a seat in the same ``tile``."""
     seated = seats.distinct().join(candidates.select("id", "text"), "id").repartition("tile")
-    return seated.sortWithinPartitions("tile").mapInArrow(partial(_link_tiles, similarity), LINK_SCHEMA)
+    # With a full order, a task that is run again returns the very same links.
+    return seated.sortWithinPartitions("tile", "id").mapInArrow(partial(_link_tiles, similarity), LINK_SCHEMA)
 
 
 def _link_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 A step is a Parquet table in the shared scratch folder, so a lost executor costs only the step under way.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,7 @@ from rollbook.sources.files import Location
 from rollbook.sources.scratch import Scratch, new_scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_FILE = 500_000
 
 
 class Steps(Scratch):
@@ -21,10 +23,13 @@ class Steps(Scratch):
         super().__init__(spark, purpose)
         self._paths: dict[DataFrame, str] = {}
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and return them as read back."""
+    def save(self, rows: DataFrame, about: int | None = None) -> DataFrame:
+        """Compute rows once and return them as read back.
+
+        For rows without text, say ``about`` how many there are. They then fill a few files, not a tiny one per task.
+        """
         path = self.new_path()
-        saved = _store(rows, path)
+        saved = _store(rows, path, about)
         self._paths[saved] = path
         return saved
 
@@ -34,13 +39,15 @@ class Steps(Scratch):
             Location(rows.sparkSession, self._paths.pop(rows)).delete()
 
 
-def save_result(rows: DataFrame, purpose: str) -> DataFrame:
+def save_result(rows: DataFrame, purpose: str, about: int | None = None) -> DataFrame:
     """Store rows that the returned DataFrame of an operator reads, and that must therefore outlive its steps."""
-    return _store(rows, new_scratch_folder(rows.sparkSession, purpose))
+    return _store(rows, new_scratch_folder(rows.sparkSession, purpose), about)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, about: int | None) -> DataFrame:
     spark = rows.sparkSession
+    if about is not None:
+        rows = rows.repartition(max(1, math.ceil(about / _NARROW_ROWS_PER_FILE)))
     with _shuffle_files_released(spark):
         rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
