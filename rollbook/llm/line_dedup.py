@@ -2,8 +2,8 @@
 
 A line is the set of its shingles of five characters, in lower case and without the white space around it; a shorter
 one is a single shingle. MinHash signatures are banded, candidates are confirmed on their full sets of 64-bit shingle
-hashes, and union-find joins them into classes. With 16 bands of 6, a pair right at 80% is found 99.2 times in 100, and
-one at 85% 99.95 times. Equal lines are always found.
+hashes, and union-find joins them into classes. With 21 bands of 7, a pair right at 80% is found 99.3 times in 100, and
+one at 85% 99.97 times. Equal lines are always found.
 """
 
 import numpy as np
@@ -33,7 +33,7 @@ def min_hashes(shingles: Ragged, count: int) -> np.ndarray:
     return signatures.T
 
 
-SIMILAR_LINES = Similarity(character_shingles, min_hashes, percent=80, bands=16, rows=6)
+SIMILAR_LINES = Similarity(character_shingles, min_hashes, percent=80, bands=21, rows=7)
 
 
 def dedupe_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINES) -> DataFrame:
