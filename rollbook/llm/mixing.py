@@ -3,8 +3,10 @@
 Of all sampling rates that give each source its target in words, those closest in relative entropy to taking every
 document once have the form ``min(max_copies, exp(tilt * size))``, with one tilt per source. The tilts minimise the
 convex dual; Newton's method finds them, with one Spark aggregation for each gradient and Hessian. A document then
-gets its rate rounded down or up, by Pareto sampling that stops when the source's target is reached. Built-in
-functions do all the work on documents, and texts are never shuffled.
+gets its rate rounded down or up, by Pareto sampling that stops when the source's target is reached.
+
+A source's target, tilt and rounding cut-off are its *plan*. The plans are a stored table from start to end, so sources
+may be as many as web hosts. Built-in functions do all the work.
 
 A source ends within half a document of its target. Long documents move furthest from one copy. A document without
 words, null included, gets none. A null source is a source like any other, and one without a weight is left out. Rows
@@ -13,7 +15,6 @@ that repeat both id and text all count, and are rounded the same way. The same d
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,10 @@ from rollbook.llm.frames import literal_rows, spare_name
 from rollbook.llm.steps import Steps, save_result
 from rollbook.llm.tokens import WORD_PATTERN
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | DataFrame | Callable[[DataFrame], DataFrame]
 
-# A plan has a row per source and is broadcast, so more sources than this are an error.
-MAX_SOURCES = 100_000
+# At most this many plans, those of the largest sources, are broadcast. Only the other sources' rows are shuffled.
+MAX_BROADCAST_PLANS = 100_000
 
 _MAX_NEWTON_STEPS = 100
 
@@ -34,26 +34,12 @@ _MAX_NEWTON_STEPS = 100
 _DIGIT_BITS, _DIGITS = 12, 3
 
 
-@dataclass
-class SourcePlan:
-    """All that is needed to decide the copies of any document of one source."""
-
-    source: Source
-    source_size: int
-    target: float
-    max_copies: int
-    tilt: float = 0.0
-    cutoff: int = 0
-
-
-_PLAN_SCHEMA = "source string, source_size long, target double, max_copies int, tilt double, cutoff long"
-
-
 def mix_counts(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
-    ``weights`` maps sources to weights, or is a function that makes this mapping from the sources, which it gets in
-    code point order with null last. The targets add up to ``share`` of all words, as far as ``max_copies`` allows.
+    ``weights`` is a mapping, a table of ``source`` and ``weight``, or a function that makes that table from one of the
+    distinct ``source`` values. Several weights of one source add up. The targets add up to ``share`` of all words, as
+    far as ``max_copies`` allows.
     """
     sizes = save_result(_sizes(docs, seed), "mix-sizes")
     planned = _with_plan(sizes, _plan(sizes, weights, share, max_copies), "plan")
@@ -72,23 +58,6 @@ def mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int =
     return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(plan, size, copy)
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_copies: int
-) -> dict[Source, float]:
-    """Share ``total`` by weight. No source gives over ``max_copies`` times its size; the others make up for it."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    targets = dict.fromkeys(sizes, 0.0)
-    weighted = sorted((source for source in sizes if weights.get(source)), key=lambda s: sizes[s] / weights[s])
-    open_weight = math.fsum(weights[source] for source in weighted)
-    for source in weighted:
-        portion = weights[source] / max(open_weight, weights[source])
-        targets[source] = float(min(total * portion, max_copies * sizes[source]))
-        total -= targets[source]
-        open_weight -= weights[source]
-    return targets
-
-
 def _size() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
@@ -118,79 +87,128 @@ def _copies(plan: Column, size: Column, draw: Column) -> Column:
     return (F.floor(rate) + (_priority(rate, draw) < plan.cutoff).cast("int")).cast("int")
 
 
-def _with_plan(rows: DataFrame, plans: list[SourcePlan], name: str) -> DataFrame:
-    table = literal_rows(rows.sparkSession, map(asdict, plans), _PLAN_SCHEMA).select(F.struct("*").alias(name))
-    return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col(name).source))
+def _with_plan(rows: DataFrame, plans: DataFrame, name: str) -> DataFrame:
+    """The rows with their source's plan. A source that is shuffled is too small to overload a task."""
+    table, same_source = plans.select(F.struct("*").alias(name)), F.col("source").eqNullSafe(F.col(name).source)
+    large, small = F.broadcast(table.where(F.col(name).is_broadcast)), table.where(~F.col(name).is_broadcast)
+    planned = rows.join(large, same_source)
+    if small.isEmpty():
+        return planned
+    return planned.union(rows.join(large, same_source, "left_anti").join(small, same_source))
 
 
-def _plan(sizes: DataFrame, weights: Weights, share: float, max_copies: int) -> list[SourcePlan]:
+def _plan(sizes: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
     if max_copies < 1 or share < 0:
         raise ValueError("max_copies must be at least 1, and share at least 0")
     with Steps(sizes.sparkSession, "mix-plan") as steps:
         histogram = steps.save(sizes.groupBy("source", "size").count())
-        per_source = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
-        totals = dict(per_source.orderBy(F.col("source").asc_nulls_last()).take(MAX_SOURCES + 1))
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-        chosen = weights(list(totals)) if callable(weights) else weights
-        targets = capped_targets(totals, chosen, share * sum(totals.values()), max_copies)
-        plans = [SourcePlan(source, size, targets[source], max_copies) for source, size in totals.items()]
-        _solve_tilts(histogram, plans)
-    _find_cutoffs(sizes, plans)
-    return plans
+        sources = steps.save(_weighted_sources(histogram, weights).withColumn("max_copies", F.lit(max_copies)))
+        invalid = (F.col("weight") < 0) | (F.col("weight") >= math.inf)
+        totals = sources.agg(F.count("*"), F.sum("n_docs"), F.sum("source_size"), F.count_if(invalid)).first()
+        n_sources, n_docs, n_words, n_invalid = (total or 0 for total in totals)
+        if n_invalid:
+            raise ValueError("weights must be finite and not negative")
+
+        least_docs = n_docs / MAX_BROADCAST_PLANS if n_sources > MAX_BROADCAST_PLANS else 0
+        is_broadcast = (F.col("n_docs") >= least_docs).alias("is_broadcast")
+        target = _capped_target(sources, share * n_words).alias("target")
+        plans = sources.select("source", "source_size", "max_copies", target, is_broadcast)
+        return save_result(_with_cutoffs(sizes, _with_tilts(histogram, plans, steps), steps), "mix-plans")
+
+
+def _weighted_sources(histogram: DataFrame, weights: Weights) -> DataFrame:
+    """Each ``source`` that has documents, with ``n_docs``, ``source_size`` and ``weight``."""
+    if isinstance(weights, Mapping):
+        rows = ({"source": source, "weight": weight} for source, weight in weights.items())
+        weights = literal_rows(histogram.sparkSession, rows, "source string, weight double")
+    elif callable(weights):
+        weights = weights(histogram.select("source").distinct())
+    both = histogram.unionByName(weights.select("source", F.col("weight").cast("double")), allowMissingColumns=True)
+    sources = both.groupBy("source").agg(
+        F.sum("count").alias("n_docs"),
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"),
+    )
+    return sources.where(F.col("n_docs") > 0)
+
+
+def _capped_target(sources: DataFrame, words: float) -> Column:
+    """A source's part of ``words`` by weight. None gives over ``max_copies`` times its size; others make up for it.
+
+    The words for one unit of weight rise with each source that turns out to be full, until no further one does.
+    """
+    most, weight = (F.col("max_copies") * F.col("source_size")).cast("double"), F.col("weight")
+    per_weight = 0.0
+    while True:
+        full = most <= per_weight * weight
+        given, open_weight = sources.agg(F.sum(F.when(full, most).otherwise(0)), F.sum(F.when(~full, weight))).first()
+        if not open_weight or (needed := (words - given) / open_weight) <= per_weight:
+            return F.least(per_weight * weight, most)
+        per_weight = needed
+
+
+def _with_tilts(histogram: DataFrame, plans: DataFrame, steps: Steps) -> DataFrame:
+    """The plans with the ``tilt`` at which each source's expected words meet its target."""
+    mean_rate = F.try_divide("target", "source_size")
+    # At these tilts even a document of one word has the rate 0 or max_copies.
+    nothing, everything = F.lit(-1000.0), F.log("max_copies") + 1
+    extreme = F.when(F.col("target") == 0, nothing).when(mean_rate >= F.col("max_copies"), everything)
+    start = {"tilt": F.coalesce(extreme, F.lit(0.0)), "solved": extreme.isNotNull()}
+    plans = plans.withColumns(start | {"low": F.least(F.lit(0.0), F.log(mean_rate)) - 1, "high": everything})
+    for _ in range(_MAX_NEWTON_STEPS):
+        plans = steps.save(_newton_step(histogram, plans))
+        if plans.where(~F.col("solved")).isEmpty():
+            return plans.drop("solved", "low", "high")
+    raise ArithmeticError(f"the tilts did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _solve_tilts(histogram: DataFrame, plans: list[SourcePlan]) -> None:
-    """Set each tilt so that the source's expected words meet its target.
+def _newton_step(histogram: DataFrame, plans: DataFrame) -> DataFrame:
+    """Move each tilt that is not ``solved``, and narrow the interval from ``low`` to ``high`` that holds its answer.
 
     The sources share no documents, so the Hessian is diagonal. Steps are taken on the logarithm of the words, which is
-    nearly linear in the tilt. One that leaves the interval known to hold the answer is replaced by bisection.
+    nearly linear in the tilt. One that leaves the interval is replaced by bisection.
     """
-    unsolved: dict[Source, tuple[SourcePlan, float, float]] = {}
-    for plan in plans:
-        # At these tilts even a document of one word has the rate 0 or max_copies.
-        nothing, everything = -1000.0, math.log(plan.max_copies) + 1
-        if 0 < plan.target < plan.max_copies * plan.source_size:
-            unsolved[plan.source] = plan, min(0.0, math.log(plan.target / plan.source_size)) - 1, everything
-        else:
-            plan.tilt = everything if plan.target > 0 else nothing
-
-    rate = _rate(F.col("plan"), F.col("size"))
-    words = rate * F.col("size") * F.col("count")
-    slope = F.when(F.col("plan.tilt") * F.col("size") <= F.log("plan.max_copies"), words * F.col("size")).otherwise(0)
-    for _ in range(_MAX_NEWTON_STEPS):
-        if not unsolved:
-            return
-        planned = _with_plan(histogram, [plan for plan, _, _ in unsolved.values()], "plan")
-        for source, expected, hessian in planned.groupBy("source").agg(F.sum(words), F.sum(slope)).collect():
-            plan, low, high = unsolved.pop(source)
-            if abs(expected - plan.target) > max(0.25, 1e-6 * plan.target):
-                low, high = (plan.tilt, high) if expected < plan.target else (low, plan.tilt)
-                newton = plan.tilt + math.log(plan.target / expected) * expected / hessian if hessian else math.inf
-                plan.tilt = newton if low < newton < high else (low + high) / 2
-                unsolved[source] = plan, low, high
-    if unsolved:
-        raise ArithmeticError(f"the tilts of {len(unsolved)} sources did not converge")
-
-
-def _find_cutoffs(sizes: DataFrame, plans: list[SourcePlan]) -> None:
-    """Set each cut-off so that rounding up the documents of lower priority brings the source closest to its target.
+    plan, size = F.col("plan"), F.col("size")
+    words = _rate(plan, size) * size * F.col("count")
+    slope = F.when(plan.tilt * size <= F.log(plan.max_copies), words * size).otherwise(0)
+    # However many documents a source has, the histogram has only a row for each of their sizes.
+    planned = histogram.join(plans.select(F.struct("*").alias("plan")), F.col("source").eqNullSafe(plan.source))
+    sums = planned.groupBy("plan").agg(F.sum(words).alias("expected"), F.sum(slope).alias("hessian"))
+
+    expected = F.col("expected")
+    solved = plan.solved | (F.abs(expected - plan.target) <= F.greatest(F.lit(0.25), 1e-6 * plan.target))
+    low = F.when(expected < plan.target, plan.tilt).otherwise(plan.low)
+    high = F.when(expected < plan.target, plan.high).otherwise(plan.tilt)
+    newton = plan.tilt + F.try_divide((F.log(plan.target) - F.log(expected)) * expected, "hessian")
+    tilt = F.when(solved, plan.tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
+    moved = {"tilt": tilt, "solved": solved, "low": low, "high": high}
+    return sums.select(*(moved.get(name, plan[name]).alias(name) for name in plans.columns))
+
+
+def _with_cutoffs(sizes: DataFrame, plans: DataFrame, steps: Steps) -> DataFrame:
+    """The plans with the ``cutoff`` such that rounding up the documents of lower priority comes closest to the target.
 
     This is a weighted quantile. Histograms over one more digit each narrow it down, so no source is ever sorted.
     """
-    by_source = {plan.source: plan for plan in plans}
-    rate, size = _rate(F.col("plan"), F.col("size")), F.col("size")
-    for shift in range(_DIGIT_BITS * (_DIGITS - 1), -1, -_DIGIT_BITS):
-        # Priorities below and above the stretch still in question fall into the digits -1 and 4096.
-        digit = F.shiftright(_priority(rate, F.col("draw")) - F.col("plan.cutoff"), shift)
-        digit = F.greatest(F.lit(-1), F.least(digit, F.lit(1 << _DIGIT_BITS))).alias("digit")
-        bins = _with_plan(sizes, plans, "plan").groupBy("source", "plan.target", digit)
-        bins = bins.agg(F.sum(size).alias("extra"), F.sum(size * F.floor(rate)).alias("certain"))
-        whole = Window.partitionBy("source")
-        taken = F.sum("certain").over(whole) + F.sum("extra").over(whole.orderBy("digit"))
-        too_many = (taken - F.col("extra") / 2 if shift == 0 else taken) > F.col("target")
-        first_refused = bins.withColumn("too_many", too_many).groupBy("source")
-        first_refused = first_refused.agg(F.min(F.when(F.col("too_many"), F.col("digit")).otherwise(1 << _DIGIT_BITS)))
-        for source, refused in first_refused.collect():
-            plan = by_source[source]
-            plan.cutoff = min(plan.cutoff + (max(refused, 0) << shift), 1 << _DIGIT_BITS * _DIGITS)
+    plans = plans.withColumn("cutoff", F.lit(0).cast("long"))
+    for shift in range(_DIGIT_BITS * (_DIGITS - 1), 0, -_DIGIT_BITS):
+        plans = steps.save(_next_digit(sizes, plans, shift))
+    return _next_digit(sizes, plans, 0)
+
+
+def _next_digit(sizes: DataFrame, plans: DataFrame, shift: int) -> DataFrame:
+    plan, size, base = F.col("plan"), F.col("size"), 1 << _DIGIT_BITS
+    rate = _rate(plan, size)
+    # Priorities below and above the stretch still in question fall into the digits -1 and 4096.
+    digit = F.shiftright(_priority(rate, F.col("draw")) - plan.cutoff, shift)
+    digit = F.greatest(F.lit(-1), F.least(digit, F.lit(base))).alias("digit")
+    bins = _with_plan(sizes, plans, "plan").groupBy("plan", digit)
+    bins = bins.agg(F.sum(size).alias("extra"), F.sum(size * F.floor(rate)).alias("certain"))
+
+    whole = Window.partitionBy(plan.source)
+    taken = F.sum("certain").over(whole) + F.sum("extra").over(whole.orderBy("digit"))
+    too_many = (taken - F.col("extra") / 2 if shift == 0 else taken) > plan.target
+    refused = bins.select("plan", F.when(too_many, F.greatest("digit", F.lit(0))).otherwise(base).alias("digit"))
+    first_refused = refused.groupBy("plan").agg(F.min("digit").alias("digit")).select("plan.*", "digit")
+    cutoff = F.least(F.col("cutoff") + F.shiftleft("digit", shift), F.lit(base**_DIGITS))
+    return first_refused.withColumn("cutoff", cutoff).drop("digit")

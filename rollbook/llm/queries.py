@@ -17,6 +17,7 @@ from rollbook.llm import (
 )
 from rollbook.llm.frames import read_table
 from rollbook.llm.identifiers import STRICT_KINDS
+from rollbook.llm.steps import with_position
 from rollbook.sources.scratch import new_scratch_folder
 
 SHARDS = 16
@@ -136,6 +137,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
-def rotating_weights(sources: list[mixing.Source]) -> dict[mixing.Source, float]:
-    """The weights 1, 2, 3, 1, 2, 3 and so on."""
-    return {source: position % 3 + 1 for position, source in enumerate(sources)}
+def rotating_weights(sources: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, 2, 3 and so on, for the sources in code point order with null last."""
+    return with_position(sources, F.col("source").asc_nulls_last()).withColumn("weight", F.col("position") % 3 + 1)

@@ -6,8 +6,10 @@ A step is a Parquet table in the shared scratch folder, so a lost executor costs
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.sources.files import Location
 from rollbook.sources.scratch import Scratch, new_scratch_folder
@@ -44,6 +46,15 @@ def save_result(rows: DataFrame, purpose: str, about: int | None = None) -> Data
     return _store(rows, new_scratch_folder(rows.sparkSession, purpose), about)
 
 
+def with_position(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows with their ``position`` from 0 in an order without ties. Each task numbers only its own range."""
+    numbers = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id() % 2**33}
+    numbered = save_result(rows.orderBy(order).withColumns(numbers), "ordered")
+    counts = dict(numbered.groupBy("task").count().collect())
+    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0))), initial=0))
+    return numbered.withColumn("position", F.get(F.lit(starts), F.col("task")) + F.col("position")).drop("task")
+
+
 def _store(rows: DataFrame, path: str, about: int | None) -> DataFrame:
     spark = rows.sparkSession
     if about is not None:

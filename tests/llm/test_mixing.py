@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rollbook.llm import mixing
-from rollbook.llm.mixing import capped_targets, mix, mix_counts
+from rollbook.llm.mixing import mix, mix_counts
 from rollbook.llm.queries import rotating_weights, source_mix
 from rollbook.operators.frames import small_frame
 from tests.llm import brute_force
@@ -41,7 +41,8 @@ def assert_balanced(rows):
     for row in rows:
         members[row.source].append(row)
     sizes = {source: sum(row.size for row in docs) for source, docs in members.items()}
-    targets = targets_by_hand(sizes, rotating_weights(sorted(sizes, key=lambda source: (source is None, source))))
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    targets = targets_by_hand(sizes, {source: position % 3 + 1 for position, source in enumerate(in_order)})
     for source, docs in members.items():
         assert {(row.source_size, round(row.target, 6)) for row in docs} == {(sizes[source], round(targets[source], 6))}
         assert sum(row.rate * row.size for row in docs) == pytest.approx(targets[source], abs=0.25, rel=1e-6)
@@ -65,10 +66,18 @@ def test_uneven_sources_meet_their_targets_however_the_rows_are_partitioned(spar
     assert Counter(row.doc_id for row in mix(docs.repartition(5), rotating_weights).collect()) == copies
 
 
-def test_the_excess_of_a_full_source_is_shared_again_until_none_is_over():
-    sizes, weights = {"a": 1, "b": 10, "c": 89}, {"a": 1, "b": 1, "c": 1}
-    assert capped_targets(sizes, weights, 100, 3) == {"a": 3, "b": 30, "c": 67}
-    assert capped_targets(sizes, {"a": 1, "b": 0}, 100, 3) == {"a": 3, "b": 0, "c": 0}
+def test_the_excess_of_a_full_source_is_shared_again_until_none_is_over(spark):
+    docs = sourced(spark, [(1, "w", "a"), (2, "w " * 10, "b"), (3, "w " * 89, "c")])
+    listed = [("a", 2), ("b", 1), ("b", 1), ("c", 2), ("absent", 5)]
+    equal = small_frame(spark, listed, "source string, weight int")
+    assert tuples(mix_counts(docs, equal), "source", "target") == [("a", 3), ("b", 30), ("c", 67)]
+    assert tuples(mix_counts(docs, {"a": 1, "b": 0}), "source", "target") == [("a", 3), ("b", 0), ("c", 0)]
+
+
+@pytest.mark.parametrize("weight", [-1.0, math.inf, math.nan])
+def test_a_weight_that_is_negative_or_not_finite_is_refused(spark, weight):
+    with pytest.raises(ValueError, match="weights"):
+        mix_counts(sourced(spark, [(1, "w", "a")]), {"a": weight})
 
 
 @pytest.mark.parametrize(("share", "max_copies"), [(0.001, 3), (0.5, 1), (2.999, 3)])
@@ -87,7 +96,13 @@ def test_odd_rows_are_all_counted_and_a_source_without_weight_is_left_out(spark)
     assert Counter(tuples(counts, "doc_id", "size", "copies")) == Counter(expected)
 
 
-def test_more_sources_than_can_be_broadcast_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="sources"):
-        mix_counts(sourced(spark, uneven_sources()), rotating_weights)
+def test_sources_beyond_those_that_are_broadcast_are_mixed_alike(spark, monkeypatch, set_conf):
+    hosts = [(10_000 + number, "w " * (1 + number % 17), f"host-{number % 200}") for number in range(1000)]
+    docs = sourced(spark, uneven_sources() + hosts)
+    all_broadcast = tuples(mix(docs, rotating_weights), "doc_id")
+
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_PLANS", 4)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    counts = mix_counts(docs, rotating_weights).collect()
+    assert_balanced(counts)
+    assert sorted((row.doc_id,) for row in counts for _ in range(row.copies)) == all_broadcast
