@@ -2,6 +2,22 @@
 
 from collections.abc import Iterator
 
+# The parts that the BSD licences have in common.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+    DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+    DAMAGE."""
+
 # The wording of short licences, and the standard file headers of long ones.
 _TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -22,20 +38,11 @@ _TEXTS = {
         DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
         PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
         WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met:
-        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
-        following disclaimer.
-        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
-        following disclaimer in the documentation and/or other materials provided with the distribution.
-        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
-        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
-        PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
-        DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
-        PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
-        CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
-        OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
-        DAMAGE.""",
+    "BSD-2-Clause": f"{_BSD_CONDITIONS}\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"""{_BSD_CONDITIONS}
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.
+        {_BSD_DISCLAIMER}""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
@@ -53,6 +60,42 @@ _TEXTS = {
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+# The canonical digests of long licences as their stewards publish them. A second digest is that of the text up to
+# "END OF TERMS AND CONDITIONS", without the appendix on how to apply it.
+LONG_LICENCE_DIGESTS = {
+    "Apache-2.0": (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ),
+    "Artistic-1.0-Perl": ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    "CC0-1.0": ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    "GFDL-1.2-only": ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    "GFDL-1.3-only": ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+    "GPL-1.0-only": (
+        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    ),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    "GPL-3.0-only": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    ),
+    "LGPL-2.0-only": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("d3329e1581bb741f17a21009cd7177a82772c515255af77eef9564e549073fe5",),
+    "MPL-2.0": ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
+}
+
 # What each licence is called in a title or a one-line notice.
 _NAMES = {
     "MIT": ("MIT License",),

@@ -1,9 +1,9 @@
 """Licence scans by canonical digest.
 
-A text is reduced to what matters for its legal meaning: case, punctuation, layout, list markers, copyright lines and
-the choice between equivalent spellings all go. The SHA-256 of the rest is joined to the digests of known licences.
-Any change of wording gives another digest, so a modified licence is never taken for the original. Built-in functions
-do all the work.
+A text is reduced to what matters for its legal meaning: case, punctuation, layout, list markers, copyright lines, the
+holder's name in a clause against endorsement and the choice between equivalent spellings all go. The SHA-256 of the
+rest is joined to the digests of known licences. Any other change of wording gives another digest, so a modified licence
+is not taken for the original. Built-in functions do all the work.
 """
 
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.frames import literal_rows
-from rollbook.llm.licence_catalogue import known_wordings
+from rollbook.llm.licence_catalogue import LONG_LICENCE_DIGESTS, known_wordings
 
 # A catalogue of up to this many digests, some 10 MB, is broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_DIGESTS = 100_000
@@ -48,6 +48,9 @@ _LIST_MARKER = r"(?:[0-9]{1,2}[.)]|[a-z]\))(?=[ \t])"
 _IGNORED_OPENING = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 _PUNCTUATION = r"[^a-z\n&\p{L}\p{N}]++"
 
+# The canonical words around the name that each user of a BSD licence fills in.
+_BEFORE_HOLDER, _AFTER_HOLDER = "neitherthenameof", "northenamesof"
+
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, still in their lines."""
@@ -58,14 +61,24 @@ def canonical_lines(text: Column) -> Column:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The built-in licences as rows of ``licence`` and ``text``."""
-    rows = ({"licence": licence, "text": text} for licence, text in known_wordings())
-    return literal_rows(spark, rows, "licence string, text string")
+    """The built-in licences, each row with either a ``text`` or its ``canonical_sha256``."""
+    rows = [{"licence": licence, "text": text} for licence, text in known_wordings()]
+    for licence, digests in LONG_LICENCE_DIGESTS.items():
+        rows += ({"licence": licence, "canonical_sha256": digest} for digest in digests)
+    return literal_rows(spark, rows, "licence string, text string, canonical_sha256 string")
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with a file ``<licence>.txt`` for each licence, as the SPDX licence list has."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("licence", "text")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its lines, in a catalogue of ``licence`` and ``text``.
 
+    A catalogue may also have a column ``canonical_sha256``, for entries that are known by their digest alone.
+
     Returns for each row, repeated or not and with or without an id:
 
     - ``doc_id`` and ``canonical_sha256``, the digest of the entire text;
@@ -97,10 +110,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 
 def _entire(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+    wording = F.replace(lines, F.lit("\n"), F.lit(""))
+    return F.regexp_replace(wording, f"{_BEFORE_HOLDER}.{{1,80}}?{_AFTER_HOLDER}", _BEFORE_HOLDER + _AFTER_HOLDER)
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    wordings = catalogue.select("licence", _entire(canonical_lines(F.col("text"))).alias("wording"))
-    digests = wordings.where(F.col("wording") != "").groupBy(F.sha2("wording", 256).alias("digest"))
-    return digests.agg(F.min("licence").alias("licence"))
+    digest = F.sha2(F.nullif(_entire(canonical_lines(F.col("text"))), F.lit("")), 256)
+    if "canonical_sha256" in catalogue.columns:
+        digest = F.coalesce(digest, F.lower("canonical_sha256"))
+    return catalogue.groupBy(digest.alias("digest")).agg(F.min("licence").alias("licence")).dropna()

@@ -3,11 +3,14 @@
 import hashlib
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from rollbook.llm import licences
 from rollbook.llm.frames import read_table
-from rollbook.llm.licence_catalogue import known_wordings
-from rollbook.llm.licences import scan_licences
+from rollbook.llm.licence_catalogue import LONG_LICENCE_DIGESTS, known_wordings
+from rollbook.llm.licences import read_catalogue, scan_licences
 from rollbook.llm.queries import licence_scan
 from rollbook.operators.frames import small_frame
 from tests.expected import plan_of
@@ -17,6 +20,9 @@ from tests.rows import tuples
 WORDINGS = {licence: text for licence, text in reversed(list(known_wordings()))}
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-2-Clause"]
 
+# Where Debian and its descendants keep the full texts of common licences.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def whole_text_licences(spark, texts):
     return [licence for _, licence in tuples(scan_licences(numbered(spark, texts)), "doc_id", "whole_text_licence")]
@@ -39,6 +45,33 @@ def test_a_changed_word_or_an_added_clause_is_another_licence(spark):
     assert whole_text_licences(spark, texts) == [None] * 3
 
 
+def test_the_name_in_the_clause_against_endorsement_does_not_matter(spark):
+    wording = WORDINGS["BSD-3-Clause"]
+    named = wording.replace("the copyright holder nor", "Example\n& Sons, Inc. nor")
+    texts = [wording, named, named.replace("without specific", "with")]
+    assert whole_text_licences(spark, texts) == ["BSD-3-Clause", "BSD-3-Clause", None]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no copies of the long licences")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    found = {}
+    for licence in LONG_LICENCE_DIGESTS:
+        stem = licence.removesuffix("-only").removesuffix("-1.0-Perl")
+        text = (SYSTEM_LICENCES / (stem.removesuffix(".0") if "GPL" in stem else stem)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2021 Kim Example")
+        found |= {text: licence, terms: licence, filled_in: licence, f"{terms}\nNot for commercial use.": None}
+    assert whole_text_licences(spark, found) == list(found.values())
+
+
+def test_a_folder_of_text_files_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text("Use it\nas you like.\n")
+    (tmp_path / "notes.md").write_text("Not a licence")
+    texts = numbered(spark, ["USE IT AS YOU LIKE", "Not a licence"])
+    scanned = scan_licences(texts, read_catalogue(spark, str(tmp_path)))
+    assert tuples(scanned, "doc_id", "whole_text_licence") == [(0, "House-1.0"), (1, None)]
+
+
 def test_no_two_licences_of_the_catalogue_share_a_digest(spark):
     names, texts = zip(*known_wordings(), strict=True)
     assert whole_text_licences(spark, texts) == list(names)
