@@ -10,15 +10,15 @@ Every row has its own result, repeated or not and with or without an id. A null
 counts distinct identifiers, so copies of a document add no evidence. Stored steps hold identifiers only as hashes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import join_summary, literal_rows
+from rollbook.llm.frames import digest, join_summary, literal_rows, spare_name
 from rollbook.llm.identifiers import STRICT_KINDS, TRIGGER, instance_of, mentions_in
 from rollbook.llm.steps import Steps, save_result
 from rollbook.llm.tokens import over_texts, strings
@@ -59,9 +59,27 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, whether it is of a ``strict`` form,
     and otherwise the ``pattern`` that discovered it and that pattern's ``confidence``.
     """
+    return _spans(docs, F.col("doc_id"), bootstrap).withColumnRenamed("key", "doc_id")
+
+
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """The rows with each span of their ``text`` replaced by its kind, such as ``<EMAIL>``, and all else unchanged.
+
+    Spans that overlap go together, under the kind of the first. In a text with a span, bytes that are not UTF-8
+    become U+FFFD.
+    """
+    key, spans = spare_name(docs, "digest"), spare_name(docs, "spans")
+    found = _spans(docs, digest("text"), bootstrap).where(F.size("spans") > 0).distinct().toDF(key, spans)
+    rows = join_summary(docs.withColumn(key, digest("text")), found, key, "left")
+    masked = over_texts(_masked, "string")("text", spans)
+    return rows.withColumn("text", F.when(F.isnull(spans), F.col("text")).otherwise(masked)).drop(key, spans)
+
+
+def _spans(docs: DataFrame, key: Column, bootstrap: Bootstrap) -> DataFrame:
+    """The ``key`` and the ``spans`` of each row."""
     with Steps(docs.sparkSession, "personal-data") as steps:
         found = over_texts(_mentions, _MENTIONS)("text").alias("mentions")
-        rows = steps.save(docs.select("doc_id", found).withColumn("row", F.monotonically_increasing_id()))
+        rows = steps.save(docs.select(key.alias("key"), found).withColumn("row", F.monotonically_increasing_id()))
         mentions = rows.select("row", F.inline("mentions"))
         strict = mentions.where("strict").withColumns({"kind": F.col("seed"), "confidence": F.lit(1.0)})
         discovered = mentions.where(~F.col("strict")).join(_discover(mentions, bootstrap, steps), "instance")
@@ -70,10 +88,25 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         sortable = F.struct("start", F.array_position(F.lit(list(STRICT_KINDS)), F.col("kind")), span)
         spans = strict.unionByName(discovered, allowMissingColumns=True).groupBy("row")
         spans = spans.agg(F.sort_array(F.collect_list(sortable)).span.alias("spans"))
-        result = rows.join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+        result = rows.join(spans, "row", "left").select("key", F.coalesce("spans", F.array()).alias("spans"))
         return save_result(result, "personal-data-spans")
 
 
+def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = zip(strings(texts), spans.to_pylist())
+    return pa.array(["".join(_masked_pieces(text, found)) if found else None for text, found in rows], pa.string())
+
+
+def _masked_pieces(text: str, spans: list[dict]) -> Iterator[str]:
+    done = 0
+    for span in spans:
+        if span["start"] >= done:
+            yield text[done : span["start"]]
+            yield f"<{span['kind'].upper()}>"
+        done = max(done, span["end"])
+    yield text[done:]
+
+
 def _mentions(texts: pa.Array) -> pa.Array:
     triggered = pc.match_substring_regex(texts.cast(pa.large_binary()), TRIGGER).fill_null(False)
     found = map(mentions_in, strings(texts.filter(triggered)))

@@ -5,10 +5,10 @@ from collections import Counter
 
 from rollbook.llm.frames import read_table
 from rollbook.llm.identifiers import STRICT_KINDS
-from rollbook.llm.personal_data import Bootstrap, find_personal_data
+from rollbook.llm.personal_data import Bootstrap, find_personal_data, redact
 from rollbook.llm.queries import personal_data_spans
 from tests.llm import brute_force
-from tests.llm.corpora import documents, numbered
+from tests.llm.corpora import ODD_ROWS, documents, numbered
 from tests.rows import tuples
 
 SEEDS = [f"Please ring me on +44 20 7946 00{number:02} tonight" for number in range(30)]
@@ -70,3 +70,19 @@ def test_the_generated_corpus_has_the_strict_spans_of_the_plain_expressions(spar
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert Counter({kind: row[f"n_{kind}"] for kind in STRICT_KINDS}) == Counter(kind for kind, _, _ in spans)
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_redaction_replaces_strict_and_discovered_spans_and_nothing_else(spark):
+    seeds = [(100 + number, f"call me on +44 20 7946 09{number:02d}") for number in range(12)]
+    masked = {
+        "😀 kim@example.com or 192.0.2.1\n4111 1111 1111 1111.": "😀 <EMAIL> or <IP>\n<CARD>.",
+        "overlapping a@192.0.2.1, twice a@192.0.2.1": "overlapping <EMAIL>, twice <EMAIL>",
+        "call me on 020 7946 0123 later": "call me on <PHONE> later",
+    } | {text: "call me on <PHONE>" for _, text in seeds}
+    rows = ODD_ROWS + seeds + [(None, text) for text in masked] * 2
+    docs = documents(spark, rows).selectExpr("*", "7 AS spans", "8 AS _digest0")
+
+    redacted = redact(docs)
+    assert redacted.columns == docs.columns
+    assert Counter(tuples(redacted)) == Counter((doc_id, masked.get(text, text), 7, 8) for doc_id, text in rows)
+    assert redact(docs.limit(0)).isEmpty()
