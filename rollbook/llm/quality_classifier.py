@@ -5,6 +5,7 @@ words. A shape keeps a word's capitals, its closing punctuation and whether it e
 hundred labels speak for words and languages that they do not contain. Nothing but the text enters a score.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from rollbook.llm.steps import Steps
 from rollbook.llm.tokens import hash_spans, over_texts, slices, utf8, words_of
+from rollbook.sources.files import Location
 
 # Each byte stands for itself in a shape, except that capitals, digits and all other letters form one class each.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint64)
@@ -56,6 +58,19 @@ class QualityModel:
         """The probability of label 1. A text without words, null included, gets that of the intercept alone."""
         return over_texts(partial(_score, spark.sparkContext.broadcast(self.weights)), "double")(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights that are not zero to a new JSON file, so that later corpora are scored alike."""
+        used = np.flatnonzero(self.weights)
+        sparse = {"size": len(self.weights), "indices": used.tolist(), "values": self.weights[used].tolist()}
+        Location(spark, path).write_text(json.dumps(sparse))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        sparse = json.loads(Location(spark, path).read_text())
+        weights = np.zeros(sparse["size"], np.float32)
+        weights[sparse["indices"]] = sparse["values"]
+        return cls(weights)
+
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Fit the model to the documents that ``labels``, of ``doc_id`` and ``label``, marks as 0 or 1.

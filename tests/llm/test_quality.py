@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import quality_rules
 from rollbook.llm.frames import read_table
-from rollbook.llm.quality_classifier import Training, train
+from rollbook.llm.quality_classifier import QualityModel, Training, train
 from rollbook.llm.quality_rules import BASE, BITS, STANDARD, WELL_FORMED, ablations, apply_policy, build_ledger
 from rollbook.llm.queries import quality_scores
 from rollbook.operators.frames import small_frame
@@ -110,6 +110,14 @@ def test_a_stronger_penalty_or_a_smaller_sample_leaves_fewer_weights(spark):
     assert max(penalised, sampled) < usual / 5
 
 
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0)]])
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, labels):
+    texts, path = [PASSAGE, PASSAGE.upper(), prose(20, 7), None], str(tmp_path / "model.json")
+    model = train(numbered(spark, texts), labels_of(spark, labels))
+    model.save(spark, path)
+    assert scores_of(spark, QualityModel.load(spark, path), texts) == scores_of(spark, model, texts)
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path_factory):
     rows = [(doc_id, prose(20, doc_id)) for doc_id in range(30)]
 
