@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.frames import spare_name
 from rollbook.llm.steps import save_result
 from rollbook.sources.files import Location
 
@@ -95,9 +96,18 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write the rows as Parquet under ``path/shard=<n>``, without a shuffle. A column named ``shard`` is replaced."""
-    shard = slot_map.shard(slot_map.slot(F.xxhash64(_text())))
-    docs.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
+    """Write the rows as Parquet under ``path/shard=<n>``. A column named ``shard`` is replaced.
+
+    A shard's files, taken by their part number, hold its rows in the order of the ``position`` from ``assign_shards``.
+    """
+    text_hash, lane = spare_name(docs, "text_hash"), spare_name(docs, "lane")
+    hashed = docs.withColumn(text_hash, F.xxhash64(_text()))
+    placed = hashed.withColumns({"shard": slot_map.shard(slot_map.slot(F.col(text_hash))), lane: _lane(text_hash)})
+    placed.orderBy("shard", lane, text_hash, "doc_id").drop(lane, text_hash).write.partitionBy("shard").parquet(path)
+
+
+def _lane(text_hash: str) -> Column:
+    return F.pmod(F.xxhash64(text_hash, "doc_id"), LANES)
 
 
 def _text() -> Column:
@@ -166,7 +176,7 @@ def _publish(slot_map: SlotMap, maps: Location) -> None:
 
 
 def _with_positions(placed: DataFrame) -> DataFrame:
-    laned = placed.withColumn("lane", F.pmod(F.xxhash64("text_hash", "doc_id"), LANES))
+    laned = placed.withColumn("lane", _lane("text_hash"))
     earlier_lanes = Window.partitionBy("shard").orderBy("lane")
     # At most LANES rows per shard, whatever the number of records.
     starts = laned.groupBy("shard", "lane").count()

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.llm.frames import read_table
@@ -72,6 +73,20 @@ def test_odd_rows_are_all_placed_and_come_back_from_their_shards_files(spark, ma
     assert Counter((row.doc_id, row.size, row.text_crc32, row.shard) for row in placed) == Counter(expected)
 
 
+def test_a_position_is_the_row_number_within_the_files_of_its_shard(spark, corpus, maps, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    places = tuples(assign_shards(corpus, 3, maps), "shard", "position", "doc_id")
+    write_shards(corpus, load_map(spark, maps), str(tmp_path / "shards"))
+
+    written = []
+    for shard in range(3):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*"))
+        assert len(files) > 1
+        ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+        written += [(shard, position, doc_id) for position, doc_id in enumerate(ids)]
+    assert written == places
+
+
 def test_more_shards_than_slots_are_refused(spark, corpus, maps):
     with pytest.raises(ValueError, match="slots"):
         assign_shards(corpus, 9, maps, slots=8)
