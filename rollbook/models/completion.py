@@ -42,7 +42,7 @@ def completion_days_forecast(spark: SparkSession, tables_dir: str, term_start: d
         rows = star.joined().join(courses, "course_id", "left")
         numbers = percentage_features({"attendance_rate": mean_attendance})
         learner = LinearRegression(regParam=TRAIT_PRIOR_ROWS / training_rows, standardization=False)
-        rows = fit_and_predict(learner, rows.where(is_training), rows, numbers, days - usual_days)
+        rows = fit_and_predict(lambda _: learner, rows.where(is_training), rows, numbers, days - usual_days)
         predicted = F.greatest(usual_days + F.col("prediction"), F.lit(0.0))
     else:
         rows, predicted = star.fact, F.lit(None).cast("double")

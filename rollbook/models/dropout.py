@@ -1,7 +1,11 @@
 """The risk that an enrolment gets dropped."""
 
 from datetime import date
+from functools import partial
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,9 @@ from rollbook.plans.gold_model import student_star
 
 _PERCENTAGES = ("attendance_rate", "quiz_average_score", "assignment_average_score")
 
+# Spark solves the normal equations for at most this many features.
+_MAX_NEWTON_FEATURES = 4096
+
 
 def dropout_risk_model(spark: SparkSession, tables_dir: str, term_start: date = TERM_START) -> DataFrame:
     """A ``dropout_risk`` between 0 and 1 for every enrolment from ``term_start`` on.
@@ -35,9 +42,16 @@ def dropout_risk_model(spark: SparkSession, tables_dir: str, term_start: date =
     scored = rows.where(enrolled >= term_start)
     if 0 < dropouts < training_rows:
         numbers = percentage_features(dict(zip(_PERCENTAGES, means, strict=True)))
-        # Newton's method takes about six passes over the rows, where a gradient method takes dozens.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=TRAIT_PRIOR_ROWS / training_rows, tol=1e-3)
-        scored = fit_and_predict(learner, rows.where(is_training), scored, numbers, dropped)
+        learner_for = partial(_logistic_regression, TRAIT_PRIOR_ROWS / training_rows)
+        scored = fit_and_predict(learner_for, rows.where(is_training), scored, numbers, dropped)
+        risk = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
     else:
-        scored = scored.withColumn("prediction", F.lit((dropouts + 1) / (training_rows + 2)))
-    return scored.select(*KEY, "status", F.col("prediction").alias("dropout_risk"))
+        risk = F.lit((dropouts + 1) / (training_rows + 2))
+    return scored.select(*KEY, "status", risk.alias("dropout_risk"))
+
+
+def _logistic_regression(penalty: float, features: int) -> Estimator:
+    """Newton's method takes about six passes over the rows. L-BFGS takes dozens, but any number of features."""
+    if features <= _MAX_NEWTON_FEATURES:
+        return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    return LogisticRegression(regParam=penalty, standardization=False)

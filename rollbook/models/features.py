@@ -1,6 +1,6 @@
 """The inputs of the linear models: percentages as numbers, and every value of every student trait as an indicator."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Estimator
@@ -32,13 +32,17 @@ def percentage_features(means: Mapping[str, float]) -> list[Column]:
 
 
 def fit_and_predict(
-    learner: Estimator, training: DataFrame, scored: DataFrame, numbers: Sequence[Column], label: Column
+    learner_for: Callable[[int], Estimator],
+    training: DataFrame,
+    scored: DataFrame,
+    numbers: Sequence[Column],
+    label: Column,
 ) -> DataFrame:
     """Train on the ``numbers`` and the student traits of some rows, and return others with their ``prediction``.
 
     Traits are a sparse vector with a place for every value in the training rows, however rare; the learner's penalty
     shrinks the rare ones. A missing student or an unseen value sets no place. The training rows are joined once
-    however many passes the learner makes.
+    however many passes the learner makes. ``learner_for`` is told the number of features.
     """
     traits = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name)) for name in STUDENT_TRAITS)))
     named = {f"number_{position}": number for position, number in enumerate(numbers)}
@@ -48,7 +52,7 @@ def fit_and_predict(
         values = sorted(value for (value,) in examples.select(F.explode("traits")).distinct().collect())
         indicators = CountVectorizerModel.from_vocabulary(values or [""], inputCol="traits", outputCol="indicators")
         assembler = VectorAssembler(inputCols=[*named, "indicators"], outputCol="features")
-        model = learner.fit(assembler.transform(indicators.transform(examples)))
+        model = learner_for(len(named) + len(values)).fit(assembler.transform(indicators.transform(examples)))
     finally:
         examples.unpersist()
     return model.transform(assembler.transform(indicators.transform(scored.withColumns(inputs))))

@@ -101,6 +101,18 @@ def test_a_trait_that_few_students_have_still_counts(spark, tmp_path):
         assert rare > 1.1 * common
 
 
+def test_traits_with_thousands_of_spellings_are_all_features(spark, tmp_path):
+    students = [cleaned(f"S{n}", gender=f"spelling {n}") for n in range(5000)]
+    outcomes = [{"status": "Dropped", "attendance_rate": 30.0}, {"status": "Completed", "attendance_rate": 90.0}]
+    facts = [cleaned(f"S{n}", enrollment_date=EARLIER, **outcomes[n % 2]) for n in range(5000)]
+    facts += [cleaned(f"S{n}", "C2", enrollment_date=LATER, **outcomes[n]) for n in range(2)]
+    tables_dir = write_tables(tmp_path, fact_enrolment=facts, dim_student=students)
+
+    (_, absent), (_, present) = tuples(dropout_risk_model(spark, tables_dir), "student_id", "dropout_risk")
+    assert 0 < present < 0.5 < absent < 1
+    assert completion_days_forecast(spark, tables_dir).where("predicted_days >= 0").count() == 2
+
+
 def test_segments_that_have_not_settled_are_an_error(spark, small_dir, monkeypatch):
     monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
     with pytest.raises(ArithmeticError, match="settle"):
