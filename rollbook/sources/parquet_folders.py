@@ -28,11 +28,17 @@ class Folder(NamedTuple):
 
 
 def bucket_count(spark: SparkSession, before: Folder | None) -> int:
-    """The session's setting, or else what the table has. A first write takes one per core or per stored gigabyte."""
-    if chosen := spark.conf.get(BUCKETS_SETTING, None) or (before and before.buckets):
+    """The session's setting, or else enough buckets for each to hold at most a gigabyte of what is stored.
+
+    A first write takes at least one per core. A table keeps its number until it outgrows it and then at least doubles
+    it, so the merges that shuffle stored rows become ever rarer.
+    """
+    if chosen := spark.conf.get(BUCKETS_SETTING, None):
         return int(chosen)
-    stored_bytes = Location(spark, before.path).size() if before else 0
-    return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / _BYTES_PER_BUCKET))
+    needed = math.ceil(Location(spark, before.path).size() / _BYTES_PER_BUCKET) if before else 0
+    if not (before and before.buckets):
+        return max(spark.sparkContext.defaultParallelism, needed)
+    return before.buckets if needed <= before.buckets else max(2 * before.buckets, needed)
 
 
 def write_folder(rows: DataFrame, table: TableSpec, folder: Folder) -> Folder:

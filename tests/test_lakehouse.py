@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from rollbook.errors import MergeConflict, NotNullViolation
 from rollbook.operators.frames import small_frame
+from rollbook.sources import parquet_folders
+from rollbook.sources.files import Location
 from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.parquet_folders import BUCKETS_SETTING
 from rollbook.table_spec import TableSpec
@@ -57,6 +59,17 @@ def test_a_table_keeps_one_file_per_bucket_and_takes_a_new_number_of_them(filled
     assert reopened(filled) == STORED + added
 
 
+def test_a_table_that_outgrows_its_buckets_doubles_them(spark, filled, rooms, set_conf, monkeypatch):
+    set_conf({BUCKETS_SETTING: ""})
+    filled.upsert(ROOMS, rooms((4, "new", 5)))
+    assert filled.folder(ROOMS).buckets == 2
+
+    monkeypatch.setattr(parquet_folders, "_BYTES_PER_BUCKET", 0.4 * Location(spark, filled.folder(ROOMS).path).size())
+    filled.upsert(ROOMS, rooms((4, "art", 6)))
+    assert filled.folder(ROOMS).buckets == 4
+    assert reopened(filled) == [*STORED, (4, "art", 6)]
+
+
 def test_stored_repeats_of_a_key_are_all_updated(lake, rooms):
     lake.replace(ROOMS, rooms(*STORED, (1, "old", 0), (None, "attic", 1)))
     lake.upsert(ROOMS, rooms((1, "art", 5), (None, "attic", 1)))
