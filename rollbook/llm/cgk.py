@@ -78,7 +78,8 @@ class WindowIndex:
     def windows(self, texts: list[str]) -> list[list[int]]:
         """The nominated windows, sorted, each as its text, its item and where in the text the item would start."""
         collisions = np.concatenate(list(self._collisions(_folded(texts), self.walks)), axis=1)
-        return np.unique(collisions.T, axis=0).tolist()
+        collisions = collisions[:, np.lexsort(collisions[::-1])]
+        return collisions.T[run_starts(*collisions)].tolist()
 
     def _new_walk(self, items: Ragged, random: np.random.Generator) -> _Walk:
         coins = random.integers(256, size=(self.geometry.steps, 2), dtype=np.uint8) | np.array([1, 0], np.uint8)
@@ -126,6 +127,21 @@ def embed(characters: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> tupl
     return embedded, at
 
 
+def may_be_within(item: str, text: str, edits: int) -> bool:
+    """False only if ``least_edits`` exceeds ``edits``. This is much quicker where a mere phrase is shared.
+
+    The item is cut into the shortest pieces that the text lacks, and each of them needs an edit of its own.
+    """
+    piece = ""
+    for character in item:
+        piece += character
+        if piece not in text:
+            if not edits:
+                return False
+            piece, edits = "", edits - 1
+    return True
+
+
 def least_edits(item: str, text: str) -> int:
     """The edit distance between the item and the substring of the text closest to it, by Myers' bit vectors."""
     positions: dict[str, int] = {}

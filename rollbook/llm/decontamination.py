@@ -20,7 +20,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.cgk import GEOMETRIES, WindowIndex, least_edits
+from rollbook.llm.cgk import GEOMETRIES, WindowIndex, least_edits, may_be_within
 from rollbook.llm.frames import digest, join_summary, spare_name
 from rollbook.llm.steps import save_result
 from rollbook.llm.tokens import over_texts, strings
@@ -110,21 +110,26 @@ def _search_texts(indexes: Broadcast, search: Search, batch: pa.Array) -> pa.Arr
     for items, index in indexes.value:
         for (row, number), windows in groupby(index.windows(texts), key=lambda window: window[:2]):
             item_id, item = items[number]
-            allowed = int(search.edit_rate * len(item))
-            edits = _closest(item, texts[row], [start for _, _, start in windows], allowed + index.geometry.stride)
-            if edits <= allowed:
+            allowed, starts = int(search.edit_rate * len(item)), [start for _, _, start in windows]
+            passages = _passages(texts[row], starts, len(item), allowed + index.geometry.stride)
+            if (edits := _closest(item, passages, allowed)) <= allowed:
                 leaks[row].append((item_id, edits))
     return pa.array(leaks, pa.list_(_LEAK))
 
 
-def _closest(item: str, text: str, starts: list[int], slack: int) -> int:
-    """The least edit distance of the item within the windows at these ascending starts, each widened by ``slack``."""
+def _passages(text: str, starts: list[int], length: int, slack: int) -> list[str]:
+    """The windows at these ascending starts, each widened by ``slack`` and joined with those that it overlaps."""
     stretches: list[list[int]] = []
     for start in starts:
         if not stretches or start - slack > stretches[-1][1]:
             stretches.append([max(0, start - slack), 0])
-        stretches[-1][1] = start + len(item) + slack
-    passages = [text[start:end] for start, end in stretches]
+        stretches[-1][1] = start + length + slack
+    return [text[start:end] for start, end in stretches]
+
+
+def _closest(item: str, passages: list[str], allowed: int) -> int:
+    """The least edit distance of the item within any passage, or some number above ``allowed`` if it is that far."""
     if any(item in passage for passage in passages):
         return 0
-    return min(least_edits(item, passage) for passage in passages)
+    near = (passage for passage in set(passages) if may_be_within(item, passage, allowed))
+    return min((least_edits(item, passage) for passage in near), default=allowed + 1)

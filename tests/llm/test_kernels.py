@@ -80,6 +80,17 @@ def test_bit_vectors_give_the_edit_distance_of_the_table(item, text):
     assert cgk.least_edits(item, text) == brute_force.least_edits(item, text)
 
 
+@many
+@given(item=st.text("abé", min_size=1, max_size=40), text=st.text("abé", max_size=50))
+def test_the_quick_bound_never_rules_out_the_true_edit_distance(item, text):
+    assert cgk.may_be_within(item, text, brute_force.least_edits(item, text))
+
+
+def test_the_quick_bound_rules_out_a_text_that_shares_only_a_phrase():
+    item, text = (f"which of the following is correct? {prose(30, seed)}" for seed in (0, 1))
+    assert not cgk.may_be_within(item, text, len(item) * 15 // 100)
+
+
 def test_walks_fall_back_into_step_after_an_insertion():
     text = np.frombuffer(prose(100, 0).encode(), np.uint8)
     both, random = np.concatenate([text, np.insert(text, 5, ord("#"))]), np.random.default_rng(0)
