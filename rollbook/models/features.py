@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.enrolment import STUDENT_TRAITS
+from rollbook.sources.scratch import Scratch
 
 # Enrolments before this day train the models, and those from it on are scored.
 TERM_START = date(2023, 9, 1)
@@ -55,9 +57,19 @@ def fit_and_predict(
         model = learner_for(len(named) + len(values)).fit(assembler.transform(indicators.transform(examples)))
     finally:
         examples.unpersist()
+    if isinstance(model, LogisticRegressionModel):
+        model = _without_summary(model, scored.sparkSession)
     return model.transform(assembler.transform(indicators.transform(scored.withColumns(inputs))))
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Its training summary holds the session, which cannot be sent to tasks once an upsert has observed metrics."""
+    with Scratch(spark, "model") as scratch:
+        path = scratch.new_path()
+        model.save(path)
+        return LogisticRegressionModel.load(path)
+
+
 def _recorded(name: str) -> Column:
     """A percentage, or null if it is out of range or is the zero that stands in for a gap."""
     value = F.col(name)

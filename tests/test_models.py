@@ -6,6 +6,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from rollbook.models import course_effects, segments
 from rollbook.models.completion import completion_days_forecast
@@ -101,7 +103,8 @@ def test_a_trait_that_few_students_have_still_counts(spark, tmp_path):
         assert rare > 1.1 * common
 
 
-def test_traits_with_thousands_of_spellings_are_all_features(spark, tmp_path):
+def test_traits_with_thousands_of_spellings_are_all_features_also_after_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     students = [cleaned(f"S{n}", gender=f"spelling {n}") for n in range(5000)]
     outcomes = [{"status": "Dropped", "attendance_rate": 30.0}, {"status": "Completed", "attendance_rate": 90.0}]
     facts = [cleaned(f"S{n}", enrollment_date=EARLIER, **outcomes[n % 2]) for n in range(5000)]
