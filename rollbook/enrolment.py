@@ -87,7 +87,8 @@ def _dimension(name: str, key: str, attributes: Sequence[str], bucketed: bool =
 
 
 def _enrolments(name: str, schema: StructType) -> TableSpec:
-    return TableSpec(name, schema, KEY, bucketed=True, sorted_by=("processing_date",))
+    # Bucketed like the student dimension, so that all rows of a student have the same bucket in every layer.
+    return TableSpec(name, schema, KEY, bucketed=True, sorted_by=("processing_date",), bucketed_on=("student_id",))
 
 
 # What reports and models group students by.

@@ -9,6 +9,8 @@ from rollbook.enrolment import DIM_COURSE, DIM_STUDENT, FACT, KEY
 from rollbook.operators.measures import Count, DistinctCount, Mean, Sum
 from rollbook.operators.star import Star
 from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.parquet_folders import joins_by_bucket
+from rollbook.sources.scratch import materialise
 from rollbook.table_spec import TableSpec
 
 TOTAL_STUDENTS = DistinctCount("total_students", "student_id")
@@ -29,6 +31,19 @@ def read_star(lake: Lakehouse, dimensions: Sequence[TableSpec] = (DIM_STUDENT, D
     return Star(lake.read(FACT), KEY, {dimension.key[0]: lake.read(dimension) for dimension in dimensions})
 
 
+def loaded_star(lake: Lakehouse, per_enrolment: DataFrame | None = None) -> DataFrame:
+    """The joined star as a load returns it, with any further columns ``per_enrolment``.
+
+    The facts meet their students and those columns in the buckets in which the load left them.
+    """
+    dimensions = {dimension.key[0]: lake.read_by_bucket(dimension) for dimension in (DIM_STUDENT, DIM_COURSE)}
+    joined = Star(lake.read_by_bucket(FACT), KEY, dimensions).joined()
+    if per_enrolment is None:
+        return joined
+    with joins_by_bucket(lake.spark):
+        return materialise(joined.join(per_enrolment, list(KEY), "left"), "star")
+
+
 def student_star(spark: SparkSession, tables_dir: str) -> Star:
     """The stored facts with the student dimension."""
     return read_star(Lakehouse(spark, tables_dir), [DIM_STUDENT])

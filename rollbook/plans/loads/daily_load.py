@@ -32,8 +32,9 @@ from rollbook.operators.cleaning import drop_missing_required
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import MergeMetrics
-from rollbook.plans.gold_model import read_star
+from rollbook.plans.gold_model import loaded_star
 from rollbook.plans.layers import clean, daily_choices, gold_rows, latest_versions, on_days
+from rollbook.plans.loads.choices import store_choices
 from rollbook.plans.loads.gate import DayLimits, check_landed_day
 from rollbook.plans.loads.ingest import MIN_ROWS, land_new_extracts
 from rollbook.plans.loads.progress import (
@@ -48,6 +49,7 @@ from rollbook.session import side_by_side
 from rollbook.sources.drop_folder import as_utc
 from rollbook.sources.lakehouse import Lakehouse, Staged
 from rollbook.sources.landing import LandingFolder
+from rollbook.sources.parquet_folders import dealt
 from rollbook.sources.scratch import Scratch
 from rollbook.table_spec import TableSpec
 
@@ -114,8 +116,8 @@ def run_schedule(
             sightings.append(merged.select(*KEY, F.lit(turn).alias("turn")))
     lake.create_missing(LOADED_TABLES)
     run_ids = F.lit([run_id for _, run_id in schedule]).cast("array<long>")
-    first_runs = union_all(sightings).groupBy(*KEY).agg(F.get(run_ids, F.min("turn")).alias("first_run_id"))
-    return read_star(lake).joined().join(first_runs, list(KEY), "left")
+    beside_facts = dealt(union_all(sightings), FACT, lake.folder(FACT).buckets)
+    return loaded_star(lake, beside_facts.groupBy(*KEY).agg(F.get(run_ids, F.min("turn")).alias("first_run_id")))
 
 
 def load_day(
@@ -147,12 +149,12 @@ def load_bronze(lake: Lakehouse, landed: DataFrame, day: date) -> LoadReport:
     """
     refuse_held(lake, [day])
     with Scratch(lake.spark, "choices") as scratch:
-        choices = scratch.materialise(daily_choices(landed.where(on_days([day]))))
+        choices, buckets = store_choices(lake, landed.where(on_days([day])), scratch)
         if not (new := new_for_bronze(lake, choices)):
             log.info("%s: nothing has landed that Bronze lacks", day)
             lake.create_missing([BRONZE])
             return {}
-        return _publish(lake, day, [lake.stage_upsert(BRONZE, choices)], new)
+        return _publish(lake, day, [lake.stage_upsert(BRONZE, choices, buckets)], new)
 
 
 def load_silver(lake: Lakehouse, day: date, rules: CleaningRules = STANDARD_RULES) -> LoadReport:
@@ -161,10 +163,10 @@ def load_silver(lake: Lakehouse, day: date, rules: CleaningRules = STANDARD_RULE
     An invalid row is dropped, which leaves the enrolment's earlier Silver row in place.
     """
     refuse_held(lake, [day])
-    changed = lake.read(BRONZE).where(on_days([day]))
+    changed = lake.read_by_bucket(BRONZE).where(on_days([day]))
     counts = count_keys(changed, KEY)
     complete = drop_missing_required(daily_choices(changed) if counts.repeated else changed, REQUIRED)
-    merge = partial(lake.stage_upsert, SILVER, clean(complete, rules))
+    merge = partial(lake.stage_upsert, SILVER, clean(complete, rules), lake.buckets_for(LOADED_TABLES))
     staged, complete_rows = side_by_side(lake.spark, [merge, complete.count])
     funnel = (counts.rows, counts.keys, complete_rows)
     log.info("%s: %d Bronze rows, %d without duplicates, %d with all required columns", day, *funnel)
@@ -177,21 +179,21 @@ def load_gold(lake: Lakehouse, day: date, tables: Sequence[TableSpec] = GOLD_TAB
     The three merges are written and checked side by side, and none is published unless all have passed.
     """
     refuse_held(lake, [day])
-    changed = lake.read(SILVER).where(on_days([day]))
-    merges = [partial(stage_gold_table, lake, table, gold_rows(changed, table)) for table in tables]
+    changed, buckets = lake.read_by_bucket(SILVER).where(on_days([day])), lake.buckets_for(LOADED_TABLES)
+    merges = [partial(stage_gold_table, lake, table, gold_rows(changed, table), buckets) for table in tables]
     return _publish(lake, day, side_by_side(lake.spark, merges))
 
 
-def stage_gold_table(lake: Lakehouse, table: TableSpec, rows: DataFrame) -> Staged:
+def stage_gold_table(lake: Lakehouse, table: TableSpec, rows: DataFrame, buckets: int | None = None) -> Staged:
     """Stage the merge of a table's ``gold_rows``, with one source row per key.
 
     Silver repeats a key only after a rebuild from a Bronze that does. The facts are ranked in that case alone.
     """
     try:
-        return lake.stage_upsert(table, rows)
+        return lake.stage_upsert(table, rows, buckets)
     except MergeConflict as conflict:
         log.warning("%s takes the least of each enrolment's rows, as %s", table.name, conflict)
-        return lake.stage_upsert(table, latest_versions(rows))
+        return lake.stage_upsert(table, latest_versions(rows), buckets)
 
 
 def _publish(lake: Lakehouse, day: date, merges: Sequence[Staged], landed: dict[date, str] | None = None) -> LoadReport:

@@ -24,7 +24,16 @@ from rollbook.operators.merge import MergeMetrics, action_counts, check_source,
 from rollbook.operators.quality import check_not_null
 from rollbook.session import side_by_side
 from rollbook.sources.files import Location
-from rollbook.sources.parquet_folders import Folder, bucket_count, name_folder, read_bucketed, write_folder
+from rollbook.sources.parquet_folders import (
+    Folder,
+    bucket_count,
+    dealt,
+    joins_by_bucket,
+    name_folder,
+    read_bucketed,
+    read_plain,
+    write_folder,
+)
 from rollbook.sources.scratch import new_scratch_folder
 from rollbook.table_spec import TableSpec
 
@@ -76,7 +85,9 @@ class Lakehouse:
     def folder(self, table: TableSpec) -> Folder | None:
         """Where the whole table lies now; none if it does not exist."""
         if published := self._current["tables"].get(table.name):
-            return self._own_folder(table, **published)
+            # Buckets on other columns than the table now declares are of no use, and count as none.
+            usable = tuple(published.get("bucket_key", table.key)) == table.bucket_key
+            return self._own_folder(table, published["version"], published["buckets"] if usable else 0)
         if self._inputs:
             return self._inputs.folder(table)
         plain = (self._root / name for name in (f"{table.name}.parquet", table.name))
@@ -96,34 +107,46 @@ class Lakehouse:
         folder = self.folder(table)
         return self._scan(table, folder) if folder else small_frame(self.spark, [], table.schema.toNullable())
 
+    def read_by_bucket(self, table: TableSpec) -> DataFrame:
+        """The table with one partition per bucket, if it has buckets. Like a write, this uses the session's catalog."""
+        folder = self.folder(table)
+        return read_bucketed(self.spark, table, folder) if folder else self.read(table)
+
+    def buckets_for(self, tables: Sequence[TableSpec], *batches: Folder) -> int:
+        """One number of buckets that suits all of the tables, and any batches that are about to go into them."""
+        stored = [folder for table in tables if table.bucketed and (folder := self.folder(table))]
+        return bucket_count(self.spark, [*stored, *batches])
+
     def stage_replace(self, table: TableSpec, rows: DataFrame) -> Staged:
         """Write ``rows`` as the whole of the table. Raises ``NotNullViolation`` if they break its declaration."""
         folder = self._next_folder(table)
-        folder = write_folder(_dealt(table.conform(rows), table, folder), table, folder)
+        folder = write_folder(dealt(table.conform(rows), table, folder.buckets), table, folder)
         written = self._scan(table, folder)
         check_not_null(written, table.not_null, table.name)
         return Staged(table, folder, written)
 
-    def stage_upsert(self, table: TableSpec, batch: DataFrame) -> Staged:
+    def stage_upsert(self, table: TableSpec, batch: DataFrame, buckets: int | None = None) -> Staged:
         """Write the table as it is after an upsert of ``batch`` on its key. A missing table is created.
 
         A batch with a repeated key or a forbidden null raises ``MergeConflict`` or ``NotNullViolation`` before the
         table is read. A bucketed table is then read and written once, bucket by bucket; only the batch is shuffled.
+        Not even that is, if the batch already lies in the number of ``buckets`` that the table is to have.
         """
-        batch = table.conform(batch).persist()
-        try:
-            check_source(batch, table.key, table.null_keys_match)
-            check_not_null(batch, table.not_null, table.name)
-            before, folder = self.folder(table), self._next_folder(table)
-            if before and before.buckets == folder.buckets > 0:
-                stored = read_bucketed(self.spark, table, before)
-            else:
-                stored = _dealt(self.read_or_empty(table), table, folder)
-            merged = upsert(stored, _dealt(batch, table, folder), table.key, table.null_keys_match)
-            actions = Observation()
-            folder = write_folder(merged.observe(actions, *action_counts()).drop("merge_action"), table, folder)
-        finally:
-            batch.unpersist()
+        with joins_by_bucket(self.spark):
+            batch = table.conform(batch).persist()
+            try:
+                check_source(batch, table.key, table.null_keys_match)
+                check_not_null(batch, table.not_null, table.name)
+                before, folder = self.folder(table), self._next_folder(table, buckets)
+                if before and before.buckets == folder.buckets > 0:
+                    stored = read_bucketed(self.spark, table, before)
+                else:
+                    stored = dealt(self.read_or_empty(table), table, folder.buckets)
+                merged = upsert(stored, dealt(batch, table, folder.buckets), table.key, table.null_keys_match)
+                actions = Observation()
+                folder = write_folder(merged.observe(actions, *action_counts()).drop("merge_action"), table, folder)
+            finally:
+                batch.unpersist()
         return Staged(table, folder, self._scan(table, folder), MergeMetrics(**actions.get))
 
     def publish(
@@ -134,7 +157,7 @@ class Lakehouse:
         A restarted job reads those notes to tell which of its steps took effect. ``names`` gives tables a qualified
         name in the session's catalog, which this and every later publish then points to their current folder.
         """
-        folders = {one.table.name: {"version": one.folder.version, "buckets": one.folder.buckets} for one in staged}
+        folders = {one.table.name: _pointer_to(one) for one in staged}
         changes = {"tables": folders, "names": names or {}, "progress": progress or {}}
         current = {part: {**self._current[part], **changes[part]} for part in changes}
         (self._root / POINTER).replace_text(json.dumps(current, indent=1))
@@ -170,11 +193,11 @@ class Lakehouse:
         return side_by_side(self.spark, [partial(self.stage_replace, one, self.read_or_empty(one)) for one in tables])
 
     def _scan(self, table: TableSpec, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(folder.path)
+        return read_plain(self.spark, table, folder)
 
-    def _next_folder(self, table: TableSpec) -> Folder:
+    def _next_folder(self, table: TableSpec, buckets: int | None = None) -> Folder:
         version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex}"
-        return self._own_folder(table, version, bucket_count(self.spark, self.folder(table)) if table.bucketed else 0)
+        return self._own_folder(table, version, (buckets or self.buckets_for([table])) if table.bucketed else 0)
 
     def _own_folder(self, table: TableSpec, version: str, buckets: int) -> Folder:
         return Folder(self._data_path(table.name, version), version, buckets)
@@ -183,6 +206,6 @@ class Lakehouse:
         return f"{self.root}/data/{table_name}/{version}"
 
 
-def _dealt(rows: DataFrame, table: TableSpec, folder: Folder) -> DataFrame:
-    """The rows with one partition for each bucket of the folder."""
-    return rows.repartition(folder.buckets, *table.key) if folder.buckets else rows
+def _pointer_to(staged: Staged) -> dict[str, object]:
+    folder = staged.folder
+    return {"version": folder.version, "buckets": folder.buckets, "bucket_key": list(staged.table.bucket_key)}

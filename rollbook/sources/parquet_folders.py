@@ -1,22 +1,33 @@
-"""A whole table as one Parquet folder, plain or bucketed on the table's key.
+"""A whole table as one Parquet folder, plain or bucketed on the table's key or a part of it.
 
 A bucketed folder is joined on that key without a shuffle. Spark learns of buckets only through its catalog, so such a
 folder is registered as an external table for the moment of a merge. Every other reader sees ordinary Parquet.
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.sources.files import Location
 from rollbook.table_spec import TableSpec
 
 BUCKETS_SETTING = "spark.rollbook.buckets"
-_BYTES_PER_BUCKET = 2**30
+
+# One task sorts a bucket, whose rows take over ten times their Parquet size in memory.
+_BYTES_PER_BUCKET = 2**25
+_ROOM_TO_GROW = 4
+
+_NEEDS_WHOLE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
+_setting_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_usual_setting: dict[SparkSession, str] = {}
 
 
 class Folder(NamedTuple):
@@ -27,25 +38,60 @@ class Folder(NamedTuple):
     buckets: int = 0
 
 
-def bucket_count(spark: SparkSession, before: Folder | None) -> int:
-    """The session's setting, or else enough buckets for each to hold at most a gigabyte of what is stored.
+def bucket_count(spark: SparkSession, folders: Sequence[Folder]) -> int:
+    """The session's setting, or else enough buckets for each to hold at most 32 MB of the largest of the folders.
 
-    A first write takes at least one per core. A table keeps its number until it outgrows it and then at least doubles
-    it, so the merges that shuffle stored rows become ever rarer.
+    A first write takes at least one per core and leaves room to grow. Tables keep their number until they outgrow it
+    and then at least double it, so the merges that shuffle stored rows become ever rarer.
     """
     if chosen := spark.conf.get(BUCKETS_SETTING, None):
         return int(chosen)
-    needed = math.ceil(Location(spark, before.path).size() / _BYTES_PER_BUCKET) if before else 0
-    if not (before and before.buckets):
-        return max(spark.sparkContext.defaultParallelism, needed)
-    return before.buckets if needed <= before.buckets else max(2 * before.buckets, needed)
+    needed = max((Location(spark, folder.path).size() for folder in folders), default=0) / _BYTES_PER_BUCKET
+    buckets = max((folder.buckets for folder in folders), default=0)
+    if not buckets:
+        buckets = max(spark.sparkContext.defaultParallelism, math.ceil(_ROOM_TO_GROW * needed))
+    elif needed > buckets:
+        buckets = max(2 * buckets, math.ceil(needed))
+    return min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def bucket_of(table: TableSpec, buckets: int) -> Column:
+    """The bucket to which a row of the table is dealt."""
+    return F.pmod(F.hash(*table.bucket_key), F.lit(buckets))
+
+
+def dealt(rows: DataFrame, table: TableSpec, buckets: int) -> DataFrame:
+    """The rows with one partition for each bucket, if there are any. Spark leaves alone rows that lie so already."""
+    return rows.repartition(buckets, *table.bucket_key) if buckets else rows
+
+
+@contextmanager
+def joins_by_bucket(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run in the block use buckets on a part of their key, which Spark would shuffle again.
+
+    The setting belongs to the whole session and blocks run side by side, so the last one to end restores it.
+    """
+    with _setting_lock:
+        if not _open_blocks[spark]:
+            _usual_setting[spark] = spark.conf.get(_NEEDS_WHOLE_KEY)
+            spark.conf.set(_NEEDS_WHOLE_KEY, "false")
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(_NEEDS_WHOLE_KEY, _usual_setting.pop(spark))
 
 
 def write_folder(rows: DataFrame, table: TableSpec, folder: Folder) -> Folder:
     """Write a folder that does not exist yet, from rows that come with one partition per bucket, and describe it."""
     spark = rows.sparkSession
+    writer = rows.write.option("compression", "zstd")
     if folder.buckets:
-        writer = rows.write.bucketBy(folder.buckets, *table.key)
+        writer = writer.bucketBy(folder.buckets, *table.bucket_key)
         with _external_table(spark) as name:
             writer = writer.sortBy(*table.sorted_by) if table.sorted_by else writer
             writer.saveAsTable(name, format="parquet", path=folder.path)
@@ -54,13 +100,20 @@ def write_folder(rows: DataFrame, table: TableSpec, folder: Folder) -> Folder:
             rows.limit(0).write.mode("append").parquet(folder.path)
             return folder._replace(buckets=0)
     else:
-        rows.write.parquet(folder.path)
+        writer.parquet(folder.path)
     return folder
 
 
+def read_plain(spark: SparkSession, table: TableSpec, folder: Folder) -> DataFrame:
+    """The rows of a folder as one ordinary scan."""
+    return spark.read.schema(table.schema).parquet(folder.path)
+
+
 def read_bucketed(spark: SparkSession, table: TableSpec, folder: Folder) -> DataFrame:
-    """The rows of a bucketed folder, with one partition per bucket."""
-    columns, key = table.schema.toNullable().toDDL(), ", ".join(f"`{name}`" for name in table.key)
+    """The rows of a folder, with one partition per bucket if it has buckets."""
+    if not folder.buckets:
+        return read_plain(spark, table, folder)
+    columns, key = table.schema.toNullable().toDDL(), ", ".join(f"`{name}`" for name in table.bucket_key)
     with _external_table(spark) as name:
         definition = f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {folder.buckets} BUCKETS"
         spark.sql(definition + " LOCATION {path}", path=folder.path)

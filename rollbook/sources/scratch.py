@@ -7,12 +7,15 @@ only the columns they need, and Spark knows their true size when it chooses a jo
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.files import Location
+from rollbook.sources.parquet_folders import Folder, read_bucketed, write_folder
+from rollbook.table_spec import TableSpec
 
 _SETTING = "spark.checkpoint.dir"
 _OWNER = "rollbook.scratch.owner"
@@ -71,6 +74,11 @@ class Scratch:
         """Compute rows once and return them as read back."""
         return _write_and_read(rows, self.new_path(), self._spark)
 
+    def materialise_in_buckets(self, rows: DataFrame, like: TableSpec, buckets: int) -> DataFrame:
+        """The same for rows that have been dealt to a table's buckets, which come back with one partition for each."""
+        table = replace(like, schema=rows.schema)
+        return read_bucketed(self._spark, table, write_folder(rows, table, Folder(self.new_path(), "scratch", buckets)))
+
 
 @cache
 def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:

@@ -11,8 +11,8 @@ class TableSpec:
     """A table's name, columns and merge key. Fields declared not nullable are checked before every publish.
 
     As in SQL, a null in the key matches nothing, unless ``null_keys_match`` makes it an ordinary value. A table that
-    grows with the data and takes upserts is ``bucketed`` on its key. ``sorted_by`` orders the rows of each bucket, so
-    that a filter on those columns skips most of every file.
+    grows with the data and takes upserts is ``bucketed`` on its key, or on the part of it named in ``bucketed_on``.
+    ``sorted_by`` orders the rows of each bucket, so that a filter on those columns skips most of every file.
     """
 
     name: str
@@ -21,6 +21,11 @@ class TableSpec:
     null_keys_match: bool = False
     bucketed: bool = False
     sorted_by: tuple[str, ...] = ()
+    bucketed_on: tuple[str, ...] = ()
+
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        return self.bucketed_on or self.key
 
     @property
     def columns(self) -> list[str]:

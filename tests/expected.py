@@ -80,6 +80,22 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==(\n\1 .*)*", "", run.physicalPlanDescription()))
 
 
+@contextlib.contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, how many rows each stage that ran in it sent into a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> list:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found))
+
+    counts, last_before = [], max((stage.stageId() for stage in stages()), default=-1)
+    yield counts
+    counts.extend(stage.shuffleWriteRecords() for stage in stages() if stage.stageId() > last_before)
+
+
 def scans_of(plans: list[str], place: str) -> list[str]:
     """The file scans, in the plans of ``plans_run``, of locations that contain ``place``."""
     return re.findall(rf"FileScan .*Location: \S+ paths\)\[[^\]]*{re.escape(place)}.*", "\n".join(plans))

@@ -1,4 +1,6 @@
+import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from rollbook.errors import MergeConflict, NotNullViolation
 from rollbook.operators.frames import small_frame
 from rollbook.sources import parquet_folders
 from rollbook.sources.files import Location
-from rollbook.sources.lakehouse import Lakehouse
+from rollbook.sources.lakehouse import POINTER, Lakehouse
 from rollbook.sources.parquet_folders import BUCKETS_SETTING
 from rollbook.table_spec import TableSpec
 from tests.rows import tuples
@@ -70,6 +72,27 @@ def test_a_table_that_outgrows_its_buckets_doubles_them(spark, filled, rooms, se
     assert reopened(filled) == [*STORED, (4, "art", 6)]
 
 
+@pytest.mark.parametrize("recorded", [True, False])
+def test_buckets_on_other_columns_are_dealt_again(spark, lake, rooms, tmp_path, recorded):
+    on_whole_key = replace(ROOMS, key=("room", "use"))
+    lake.replace(on_whole_key, rooms(*((room, "lab", 1) for room in range(20))))
+    if not recorded:
+        pointer = tmp_path / "tables" / POINTER
+        current = json.loads(pointer.read_text())
+        del current["tables"][ROOMS.name]["bucket_key"]
+        pointer.write_text(json.dumps(current))
+
+    changed = [(room, "lab", 2) for room in range(20)]
+    Lakehouse(spark, lake.root).upsert(replace(on_whole_key, bucketed_on=("room",)), rooms(*changed))
+    assert reopened(lake) == changed
+
+
+def test_a_refused_upsert_leaves_the_settings_of_the_session_as_they_were(spark, filled, rooms):
+    with pytest.raises(MergeConflict):
+        filled.upsert(ROOMS, rooms((1, "art", 1), (1, "gym", 2)))
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_stored_repeats_of_a_key_are_all_updated(lake, rooms):
     lake.replace(ROOMS, rooms(*STORED, (1, "old", 0), (None, "attic", 1)))
     lake.upsert(ROOMS, rooms((1, "art", 5), (None, "attic", 1)))
