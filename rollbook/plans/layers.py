@@ -112,10 +112,13 @@ def rejected_keys(bronze: DataFrame, rules: CleaningRules = STANDARD_RULES) -> D
     return drop_missing_required(bronze, KEY).where(~is_valid(rules.date_format)).select(*KEY)
 
 
-def deliveries_of(delivered: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """The delivered rows of just these enrolments, ready to be ranked."""
+def deliveries_of(delivered: DataFrame, enrolments: DataFrame, in_buckets: bool = False) -> DataFrame:
+    """The delivered rows of just these enrolments, which have both ids, ready to be ranked.
+
+    Rows that lie ``in_buckets`` stay there.
+    """
     # After a plain join Spark would keep its partitioning for the ranking, and so leave a hot key in one task.
-    return with_key_in(delivered, enrolments, KEY, null_keys_match=True)
+    return with_key_in(delivered, enrolments, KEY, null_keys_match=not in_buckets)
 
 
 def newest_first() -> list[Column]:

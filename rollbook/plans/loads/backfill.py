@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, SILVER, STANDARD_RULES, CleaningRules
+from rollbook.enrolment import BRONZE, GOLD_TABLES, KEY, LOADED_TABLES, SILVER, STANDARD_RULES, CleaningRules
 from rollbook.operators.dedupe import count_keys
 from rollbook.operators.frames import union_all
 from rollbook.operators.merge import without_newer_in
@@ -31,6 +31,7 @@ from rollbook.plans.layers import (
     on_days,
     rejected_keys,
 )
+from rollbook.plans.loads.choices import Choices, store_choices
 from rollbook.plans.loads.daily_load import stage_gold_table
 from rollbook.plans.loads.progress import (
     RELEASED,
@@ -44,6 +45,7 @@ from rollbook.plans.loads.progress import (
 )
 from rollbook.session import side_by_side
 from rollbook.sources.lakehouse import Lakehouse, Progress, Staged
+from rollbook.sources.parquet_folders import dealt, joins_by_bucket, read_bucketed
 from rollbook.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -84,8 +86,8 @@ def admit_to_bronze(lake: Lakehouse, landed: DataFrame, days: Sequence[date]) ->
     """Merge some landed days into Bronze alone, from where ``catch_up`` takes them on."""
     for days_of_pass in _passes(lake, days, DAYS_PER_PASS):
         with Scratch(lake.spark, "choices") as scratch:
-            choices = scratch.materialise(daily_choices(landed.where(on_days(days_of_pass))))
-            if new := new_for_bronze(lake, choices):
+            choices = store_choices(lake, landed.where(on_days(days_of_pass)), scratch)
+            if new := new_for_bronze(lake, choices.rows):
                 choices, _ = _with_later_days(lake, landed, choices, days_of_pass, scratch)
                 _publish(lake, [_stage_bronze(lake, choices, new)], {BRONZE.name: new}, new)
 
@@ -105,7 +107,7 @@ def catch_up(lake: Lakehouse, rules: CleaningRules = STANDARD_RULES, days_per_pa
         waiting = _to_silver(lake.read_or_empty(BRONZE).where(on_days(due[SILVER.name])), rules)
         rivals = lake.read_or_empty(SILVER).where(F.col("processing_date") > days[0])
         offers = without_newer_in(waiting, rivals, KEY, "processing_date")
-        _publish(lake, _stage_silver_and_gold(lake, offers, from_then_on, due), due)
+        _publish(lake, _stage_silver_and_gold(lake, offers, from_then_on, due, lake.buckets_for(LOADED_TABLES)), due)
         moved += days
     return moved
 
@@ -135,37 +137,49 @@ def _load_pass(
     """Merge some landed days once into each of the five tables, and return those that any table lacked.
 
     Nearly every enrolment's last choice is valid, and goes from Bronze on to Silver as it does in a daily load. The
-    earlier days are searched only for the others.
+    earlier days are searched only for the others. All of this happens within the buckets of the choices.
     """
     with Scratch(lake.spark, "choices") as scratch:
-        choices = scratch.materialise(daily_choices(landed.where(on_days(days))))
-        new = new_for_bronze(lake, choices)
+        choices = store_choices(lake, landed.where(on_days(days)), scratch)
+        new = new_for_bronze(lake, choices.rows)
         due = _days_due(lake, days, new)
         if not _all_of(due):
             return []
         choices, days = _with_later_days(lake, landed, choices, days, scratch)
-        waiting = lake.read_or_empty(BRONZE).where(on_days(days))
+        stored = lake.folder(BRONZE)
+        in_buckets = stored is not None and stored.buckets == choices.buckets
+        waiting = (lake.read_by_bucket(BRONZE) if in_buckets else lake.read_or_empty(BRONZE)).where(on_days(days))
         merges = [_stage_bronze(lake, choices, new)] if new else []
-        changed = merges[0].rows.where(on_days(days)) if new else waiting
-        searches = [partial(scratch.materialise, rejected_keys(changed, rules)), partial(_to_silver, changed, rules)]
-        rejected, accepted = side_by_side(lake.spark, searches)
-        earlier = _versions_passed_on(deliveries_of(choices, rejected), deliveries_of(waiting, rejected))
-        offers = accepted.unionByName(latest_versions(clean(earlier, rules)))
-        _publish(lake, merges + _stage_silver_and_gold(lake, offers, days, due), due, new, notes)
+        changed = _by_bucket(merges[0]).where(on_days(days)) if new else waiting
+        # Looking up a bucket's rejected keys saves sorting all of its choices again.
+        rejected = rejected_keys(changed, rules).hint("shuffle_hash")
+        earlier = _versions_passed_on(
+            deliveries_of(choices.rows, rejected, in_buckets=True), deliveries_of(waiting, rejected, in_buckets)
+        )
+        valid = (_to_silver(changed, rules), latest_versions(clean(earlier, rules)))
+        # Spark forgets the buckets in a union, and writing the rows takes far less space than shuffling them.
+        offers = union_all(dealt(rows, SILVER, choices.buckets) for rows in valid)
+        with joins_by_bucket(lake.spark):
+            offers = scratch.materialise_in_buckets(offers, SILVER, choices.buckets)
+        _publish(lake, merges + _stage_silver_and_gold(lake, offers, days, due, choices.buckets), due, new, notes)
     return _all_of(due)
 
 
 def _with_later_days(
-    lake: Lakehouse, landed: DataFrame, choices: DataFrame, days: Sequence[date], scratch: Scratch
-) -> tuple[DataFrame, list[date]]:
+    lake: Lakehouse, landed: DataFrame, choices: Choices, days: Sequence[date], scratch: Scratch
+) -> tuple[Choices, list[date]]:
     """Add the choices, and the days, that Bronze has already taken although they come after the first of ``days``."""
     if later := [day for day in days_in_bronze(lake) if day > days[0] and day not in days]:
-        choices = choices.unionByName(scratch.materialise(daily_choices(landed.where(on_days(later)))))
+        choices = store_choices(lake, landed.where(on_days([*days, *later])), scratch)
     return choices, [*days, *later]
 
 
-def _stage_bronze(lake: Lakehouse, choices: DataFrame, new: Collection[date]) -> Staged:
-    return lake.stage_upsert(BRONZE, latest_versions(choices).where(on_days(new)))
+def _stage_bronze(lake: Lakehouse, choices: Choices, new: Collection[date]) -> Staged:
+    return lake.stage_upsert(BRONZE, latest_versions(choices.rows).where(on_days(new)), choices.buckets)
+
+
+def _by_bucket(staged: Staged) -> DataFrame:
+    return read_bucketed(staged.rows.sparkSession, staged.table, staged.folder)
 
 
 def _to_silver(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -186,11 +200,13 @@ def _versions_passed_on(choices: DataFrame, waiting: DataFrame) -> DataFrame:
     return passed_on.drop("delivered", "passed_on")
 
 
-def _stage_silver_and_gold(lake: Lakehouse, offers: DataFrame, days: Sequence[date], due: DaysDue) -> list[Staged]:
-    silver = [lake.stage_upsert(SILVER, offers.where(on_days(due[SILVER.name])))] if due[SILVER.name] else []
-    changed = (silver[0].rows if silver else lake.read(SILVER)).where(on_days(days))
+def _stage_silver_and_gold(
+    lake: Lakehouse, offers: DataFrame, days: Sequence[date], due: DaysDue, buckets: int
+) -> list[Staged]:
+    silver = [lake.stage_upsert(SILVER, offers.where(on_days(due[SILVER.name])), buckets)] if due[SILVER.name] else []
+    changed = (_by_bucket(silver[0]) if silver else lake.read_by_bucket(SILVER)).where(on_days(days))
     merges = [
-        partial(stage_gold_table, lake, table, gold_rows(changed, table).where(on_days(due[table.name])))
+        partial(stage_gold_table, lake, table, gold_rows(changed, table).where(on_days(due[table.name])), buckets)
         for table in GOLD_TABLES
         if due[table.name]
     ]

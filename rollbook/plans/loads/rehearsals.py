@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.enrolment import DIM_STUDENT, FACT, KEY, LANDING, LOADED_TABLES, SILVER
 from rollbook.operators.frames import union_all
 from rollbook.operators.quality import column_listing
-from rollbook.plans.gold_model import read_star
+from rollbook.plans.gold_model import loaded_star, read_star
 from rollbook.plans.loads.backfill import backfill, catch_up, release_day
 from rollbook.plans.loads.daily_load import NO_RETRY, load_day, load_gold, load_silver
 from rollbook.plans.loads.gate import STANDARD_LIMITS, DayLimits, hold_breaching_days
@@ -44,7 +44,7 @@ def silver_to_gold(
     """The joined star after the Silver rows of ``run_date`` have been merged into its three tables."""
     lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     load_gold(lake, run_date)
-    return read_star(lake).joined()
+    return loaded_star(lake)
 
 
 def first_load_bootstrap(
@@ -67,14 +67,14 @@ def backfill_landed_days(
     """The joined star after the landed days of a range have been loaded in date order."""
     lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     backfill(lake, lake.read(LANDING), first_day, last_day)
-    return read_star(lake).joined()
+    return loaded_star(lake)
 
 
 def catch_up_lagging_layers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The joined star after every day waiting in Bronze or Silver has been moved on."""
     lake = Lakehouse.for_job(spark, tables_dir, output_dir)
     catch_up(lake)
-    return read_star(lake).joined()
+    return loaded_star(lake)
 
 
 def release_held_day(

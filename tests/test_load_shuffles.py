@@ -7,12 +7,13 @@ import pytest
 
 from rollbook.enrolment import BRONZE, LANDING, LOADED_TABLES
 from rollbook.operators.frames import small_frame
+from rollbook.plans.loads import rehearsals
 from rollbook.plans.loads.catalogue import LOAD_RUNS
 from rollbook.plans.loads.daily_load import NO_RETRY, load_bronze, load_day, run_schedule
 from rollbook.sources import parquet_folders
 from rollbook.sources.parquet_folders import BUCKETS_SETTING
 from tests.expected import rows_shuffled
-from tests.rows import MONDAY, TUESDAY, delivered, drop_file, frame, records, tuples
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, drop_file, frame, records, tuples, write_tables
 
 ENROLMENTS = [(f"S{student}", course) for student in range(500) for course in ("C1", "C2")]
 
@@ -65,3 +66,12 @@ def test_a_large_first_load_gives_all_tables_the_same_larger_number_of_buckets(s
     load_day(lake, frame(spark, LANDING, bulky), MONDAY, retry=NO_RETRY)
     (buckets,) = bucket_counts(lake)
     assert buckets > spark.sparkContext.defaultParallelism
+
+
+def test_a_backfill_shuffles_each_landed_row_once(spark, tmp_path):
+    rejected = delivered(*ENROLMENTS[0], TUESDAY, enrollment_date=None)
+    landed = [*deliveries(MONDAY), rejected, *deliveries(TUESDAY, ENROLMENTS[1:])]
+    with rows_shuffled(spark) as shuffled:
+        star = records(rehearsals.backfill_landed_days(spark, write_tables(tmp_path, landing_rows=landed)))
+    assert sorted(row["processing_date"] for row in star) == [MONDAY] + [TUESDAY] * (len(ENROLMENTS) - 1)
+    assert len(landed) <= sum(shuffled) <= len(landed) + FEW
