@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.enrolment import DIM_STUDENT, FACT, KEY, LANDING, LOADED_TABLES, SILVER
 from rollbook.operators.frames import union_all
 from rollbook.operators.quality import column_listing
-from rollbook.plans.gold_model import loaded_star, read_star
+from rollbook.plans.gold_model import loaded_star
 from rollbook.plans.loads.backfill import backfill, catch_up, release_day
 from rollbook.plans.loads.daily_load import NO_RETRY, load_day, load_gold, load_silver
 from rollbook.plans.loads.gate import STANDARD_LIMITS, DayLimits, hold_breaching_days
@@ -92,11 +92,11 @@ def release_held_day(
     gated = Lakehouse(spark, output_dir or new_scratch_folder(spark, "tables"))
     backfill(gated, landed, landed_days=hold_breaching_days(gated, limits.profile(landed)))
     gated.create_missing(LOADED_TABLES)
-    before = gated.read(FACT).select(*KEY, F.col("processing_date").alias("date_before_release"))
+    before = gated.read_by_bucket(FACT).select(*KEY, F.col("processing_date").alias("date_before_release"))
 
     released = Lakehouse(spark, gated.root)
     release_day(released, landed, day)
-    return read_star(released).joined().join(before, list(KEY), "left")
+    return loaded_star(released, before)
 
 
 def publish_named_tables(

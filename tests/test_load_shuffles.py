@@ -75,3 +75,13 @@ def test_a_backfill_shuffles_each_landed_row_once(spark, tmp_path):
         star = records(rehearsals.backfill_landed_days(spark, write_tables(tmp_path, landing_rows=landed)))
     assert sorted(row["processing_date"] for row in star) == [MONDAY] + [TUESDAY] * (len(ENROLMENTS) - 1)
     assert len(landed) <= sum(shuffled) <= len(landed) + FEW
+
+
+def test_a_release_shuffles_only_the_held_day_and_the_days_after_it(spark, tmp_path):
+    held, later = deliveries(TUESDAY, ENROLMENTS[:50]), deliveries(WEDNESDAY, ENROLMENTS[25:100])
+    landed = deliveries(MONDAY) + held + later
+    with rows_shuffled(spark) as shuffled:
+        star = records(rehearsals.release_held_day(spark, write_tables(tmp_path, landing_rows=landed), TUESDAY))
+    dates = sorted((row["date_before_release"], row["processing_date"]) for row in star)
+    assert dates == [(MONDAY, MONDAY)] * 900 + [(MONDAY, TUESDAY)] * 25 + [(WEDNESDAY, WEDNESDAY)] * 75
+    assert len(landed) <= sum(shuffled) <= len(landed + held + later) + FEW
