@@ -117,9 +117,9 @@ class Lakehouse:
         stored = [folder for table in tables if table.bucketed and (folder := self.folder(table))]
         return bucket_count(self.spark, [*stored, *batches])
 
-    def stage_replace(self, table: TableSpec, rows: DataFrame) -> Staged:
+    def stage_replace(self, table: TableSpec, rows: DataFrame, buckets: int | None = None) -> Staged:
         """Write ``rows`` as the whole of the table. Raises ``NotNullViolation`` if they break its declaration."""
-        folder = self._next_folder(table)
+        folder = self._next_folder(table, buckets)
         folder = write_folder(dealt(table.conform(rows), table, folder.buckets), table, folder)
         written = self._scan(table, folder)
         check_not_null(written, table.not_null, table.name)
@@ -180,17 +180,18 @@ class Lakehouse:
     def create_missing(self, tables: Sequence[TableSpec]) -> None:
         """Create, empty and with its declared types, each of the tables that does not exist."""
         if missing := [table for table in tables if not self.exists(table)]:
-            self.publish(*self._stage_as_they_are(missing))
+            self.publish(*self._stage_as_they_are(missing, self.buckets_for(tables)))
 
     def name_tables(self, tables: Sequence[TableSpec], namespace: str) -> None:
         """Make each table readable as ``<namespace>.<table>`` from now on. One that is only an input is copied here."""
         borrowed = [table for table in tables if table.name not in self._current["tables"]]
         names = {table.name: f"{namespace}.{table.name}" for table in tables}
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        self.publish(*self._stage_as_they_are(borrowed), names=names)
+        self.publish(*self._stage_as_they_are(borrowed, self.buckets_for(tables)), names=names)
 
-    def _stage_as_they_are(self, tables: Sequence[TableSpec]) -> list[Staged]:
-        return side_by_side(self.spark, [partial(self.stage_replace, one, self.read_or_empty(one)) for one in tables])
+    def _stage_as_they_are(self, tables: Sequence[TableSpec], buckets: int) -> list[Staged]:
+        copies = [partial(self.stage_replace, table, self.read_or_empty(table), buckets) for table in tables]
+        return side_by_side(self.spark, copies)
 
     def _scan(self, table: TableSpec, folder: Folder) -> DataFrame:
         return read_plain(self.spark, table, folder)

@@ -5,15 +5,17 @@ from random import Random
 
 import pytest
 
-from rollbook.enrolment import BRONZE, LANDING, LOADED_TABLES
+from rollbook.enrolment import BRONZE, FACT, LANDING, LOADED_TABLES
 from rollbook.operators.frames import small_frame
 from rollbook.plans.loads import rehearsals
+from rollbook.plans.loads.backfill import backfill
 from rollbook.plans.loads.catalogue import LOAD_RUNS
 from rollbook.plans.loads.daily_load import NO_RETRY, load_bronze, load_day, run_schedule
 from rollbook.sources import parquet_folders
+from rollbook.sources.lakehouse import Lakehouse
 from rollbook.sources.parquet_folders import BUCKETS_SETTING
 from tests.expected import rows_shuffled
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, delivered, drop_file, frame, records, tuples, write_tables
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, cleaned, delivered, drop_file, frame, records, tuples, write_tables
 
 ENROLMENTS = [(f"S{student}", course) for student in range(500) for course in ("C1", "C2")]
 
@@ -85,3 +87,16 @@ def test_a_release_shuffles_only_the_held_day_and_the_days_after_it(spark, tmp_p
     dates = sorted((row["date_before_release"], row["processing_date"]) for row in star)
     assert dates == [(MONDAY, MONDAY)] * 900 + [(MONDAY, TUESDAY)] * 25 + [(WEDNESDAY, WEDNESDAY)] * 75
     assert len(landed) <= sum(shuffled) <= len(landed + held + later) + FEW
+
+
+def test_a_load_does_not_shuffle_tables_of_unequal_size_again_once_they_are_named(spark, tmp_path, bulky):
+    rows = [cleaned(student, course) for student, course in ENROLMENTS]
+    stored = {"bronze_data": bulky, "silver_data": rows, "fact_enrolment": rows, "dim_student": rows[::2]}
+    lake = Lakehouse.for_job(spark, write_tables(tmp_path, **stored))
+    lake.name_tables(LOADED_TABLES, "unequal_tables")
+    assert len(bucket_counts(lake)) == 1
+
+    with rows_shuffled(spark) as shuffled:
+        backfill(lake, frame(spark, LANDING, deliveries(TUESDAY)))
+    assert tuples(spark.table(f"unequal_tables.{FACT.name}"), "processing_date") == [(TUESDAY,)] * len(ENROLMENTS)
+    assert [count for count in shuffled if count >= len(stored["dim_student"])] == [len(ENROLMENTS)]
